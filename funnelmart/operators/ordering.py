@@ -1,0 +1,152 @@
+"""Order-dependent work on groups that may be too large for one task."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from funnelmart.functions.columns import ColumnOrName
+from funnelmart.operators.skew import HotKeys
+from funnelmart.session import materialize
+
+SLICE = "_slice"
+
+# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
+_ROW_NUMBER_BITS = 33
+_MEDIAN_BAND_BITS = 12
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's smallest row by the ``order`` columns, nulls first, with just those columns.
+
+    This is an aggregation and not a window, so a large group shrinks before the shuffle.
+    """
+    return rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("row")).select(*keys, "row.*")
+
+
+def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's greatest row by the ``order`` columns, nulls lowest, with just those columns."""
+    return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("row")).select(*keys, "row.*")
+
+
+def _partition_in_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Range-partition the rows and number the ranges in ``SLICE``.
+
+    Ordering ties by their source partition lets a flood of exact copies span several ranges.
+    """
+    return (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*order, "_source")
+        .drop("_source")
+        .withColumn(SLICE, F.spark_partition_id())
+    )
+
+
+def slice_hot_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """Add ``SLICE``, which cuts each hot group into task-sized runs and rises along ``order``.
+
+    Other groups stay whole, with a null slice.
+    """
+    whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
+    if not hot:
+        return whole
+    # Range bounds come from a sample, so the slices are stored to keep them the same for all uses.
+    sliced = materialize(_partition_in_order(rows.where(hot.is_hot), [*keys, *order]))
+    return whole.where(~hot.is_hot).unionByName(sliced)
+
+
+def _lead_in_rows(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
+) -> DataFrame:
+    """For each slice, named in ``_serves``, copies of at least the ``depth`` rows before it."""
+    newest_first = Window.partitionBy(*keys, SLICE).orderBy(*map(F.desc, order))
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(-depth, -1)
+    tails = (
+        sliced.where(F.isnotnull(SLICE))
+        .withColumn("_from_end", F.row_number().over(newest_first))
+        .where(F.col("_from_end") <= depth)
+        .groupBy(*keys, SLICE)
+        .agg(F.collect_list(F.struct(*sliced.columns)).alias("tail"))
+    )
+    lead_in = F.flatten(F.collect_list("tail").over(earlier_slices))
+    return tails.select(F.col(SLICE).alias("_serves"), lead_in.alias("lead_in")).select(
+        "_serves", F.inline("lead_in")
+    )
+
+
+def look_back(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    depth: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Add window columns that read no further than ``depth`` rows back in their group.
+
+    ``columns`` builds them from the ordered window. Rows that tie in ``order`` must be equal in
+    what the columns read. A hot group is worked on in slices, each of which borrows the rows just
+    before it, so the result is that of one window over the whole group.
+    """
+    if hot is None:
+        hot = HotKeys.measure(rows, keys)
+    if not hot:
+        return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
+    sliced = slice_hot_groups(rows, keys, order, hot)
+    window = Window.partitionBy(*keys, "_serves").orderBy(SLICE, *order)
+    return (
+        sliced.withColumn("_serves", F.col(SLICE))
+        .unionByName(_lead_in_rows(sliced, keys, order, depth))
+        .withColumns(dict(columns(window)))
+        .where(F.col("_serves").eqNullSafe(F.col(SLICE)))
+        .drop("_serves", SLICE)
+    )
+
+
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Sort a whole table and number its rows from 1 in a first column, without a global window.
+
+    Each range of the sort numbers its own rows and adds the sizes of the ranges before it. The
+    result's partitions are in order, so writing it gives files that are in order too.
+    """
+    place = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
+    ranges = materialize(
+        _partition_in_order(rows, order).sortWithinPartitions(*order).withColumn("_place", place)
+    )
+    rows_before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
+    offsets = ranges.groupBy(SLICE).count().select(SLICE, rows_before.alias("_offset"))
+    number = F.col("_offset") + F.col("_place") + 1
+    # There is one offset per shuffle partition, whatever the size of the table.
+    return ranges.join(F.broadcast(offsets), SLICE).select(number.alias(name), *rows.columns)
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``median`` of a non-null whole-number column per non-null key, averaging the middle two.
+
+    Spark's own median gathers a group's distinct values in one task. Here a coarse histogram finds
+    the band or two that hold the middle, and only those bands, of 4,096 values each, are ranked.
+    """
+    count, size, before = F.col("count"), F.col("size"), F.col("before")
+    holds_middle = (2 * before <= size) & (2 * (before + count) >= size)
+    group = Window.partitionBy(*keys)
+    banded = rows.select(*keys, value, F.shiftright(value, _MEDIAN_BAND_BITS).alias("band"))
+    middle_bands = (
+        banded.groupBy(*keys, "band")
+        .count()
+        .withColumn("size", F.sum(count).over(group))
+        .withColumn("before", F.sum(count).over(group.orderBy("band")) - count)
+        .where(holds_middle)
+        .drop("count")
+    )
+    within_band = Window.partitionBy(*keys, "band").orderBy(value)
+    return (
+        banded.groupBy(*keys, "band", value)
+        .count()
+        .join(middle_bands, [*keys, "band"])
+        .withColumn("before", before + F.sum(count).over(within_band) - count)
+        .where(holds_middle)
+        .groupBy(*keys)
+        .agg(F.avg(value).alias("median"))
+    )

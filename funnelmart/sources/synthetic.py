@@ -1,0 +1,187 @@
+"""Synthetic raw tables of any size, with the reporting gaps that real ones have.
+
+Every value is a repeatable draw from the row's key, so a seed gives the same table on any cluster.
+"""
+
+import datetime as dt
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from funnelmart.config import CustomerStatuses, Funnel
+from funnelmart.functions.columns import first_match
+from funnelmart.functions.draws import DEFAULT_SEED, uniform
+from funnelmart.operators.calendars import DateOrColumn, calendar_grid
+from funnelmart.operators.sampling import inject_nulls, weighted_category
+from funnelmart.sources.raw import BUDGETS, CONVERSIONS, CRM_EVENTS, SPEND_REPORTS
+
+
+class Span(NamedTuple):
+    """The values from ``low`` up to but excluding ``low + width``."""
+
+    low: float
+    width: float | Column
+
+    def whole(self, draw: Column) -> Column:
+        """The whole number that a uniform draw picks."""
+        return self.low + F.floor(draw * self.width)
+
+    def money(self, draw: Column, factor: float | Column = 1.0) -> Column:
+        """The amount that a uniform draw picks, times ``factor``, to the penny."""
+        return F.round((self.low + draw * self.width) * factor, 2)
+
+
+# The generated channels with their traffic labels, in the order of their campaign ids.
+CHANNELS = {
+    "LinkedIn Ads": "linkedin / cpc",
+    "Google Ads": "google / cpc",
+    "Organic Search": "google / organic",
+    "Email": "outreach / email",
+    "Events": "events / webinar",
+}
+FIRST_CAMPAIGN_ID = 101
+FIRST_DAY = dt.date(2025, 1, 1)
+LAST_DAY = dt.date(2026, 5, 20)
+USER_NUMBERS = Span(100_000, 900_000)
+
+# Daily traffic, the channels that do not track impressions, and the share of missing figures.
+_IMPRESSIONS = Span(500, 30_000)
+_CLICKS = Span(10, 800)
+_SESSIONS = Span(5, 600)
+_UNTRACKED_CHANNELS = ("Organic Search", "Email", "Events")
+GAP_RATES = {"clicks": 0.03, "sessions": 0.02}
+
+# Daily spend of the paid channels, with the share of days on which they spend.
+_DAILY_SPEND = {
+    "LinkedIn Ads": (Span(200, 2_000), 1.0),
+    "Google Ads": (Span(100, 1_500), 1.0),
+    "Events": (Span(500, 5_000), 0.08),
+}
+
+# Monthly budgets: a base and a width per quarter, scaled by the quarter's factor. Events have
+# budgets only in the months of the event calendar.
+_QUARTER_FACTORS = [0.8, 1.0, 1.3, 1.1]
+_QUARTERLY_BUDGETS = {
+    "LinkedIn Ads": (15_000, [20_000, 25_000, 30_000, 25_000]),
+    "Google Ads": (10_000, [15_000, 20_000, 25_000, 20_000]),
+}
+_EVENT_BUDGET = Span(5_000, 15_000)
+_EVENT_MONTHS = (3, 6, 9, 11)
+
+# The mix of funnel stages and of customer statuses, with contract values and recurring revenue.
+STAGE_WEIGHTS = {"MQL": 0.35, "Demo Request": 0.30, "Trial Sign-up": 0.25, "Closed Won": 0.10}
+STATUS_WEIGHTS = {"Churned": 0.15, "Expanded": 0.15, "At Risk": 0.20, "Active": 0.50}
+_CONTRACT_VALUE = Span(500, 25_000)
+_RECURRING_REVENUE = Span(500, 4_500)
+
+
+def id_range(spark: SparkSession, rows: int) -> DataFrame:
+    """Rows with an ``id`` from 1 to ``rows``."""
+    return spark.range(1, rows + 1)
+
+
+def campaign_roster(spark: SparkSession, campaigns: int = len(CHANNELS)) -> DataFrame:
+    """Campaigns with consecutive ids that take the channels in turn."""
+    turn = ((F.col("id") - 1) % len(CHANNELS)).cast("int")
+    return id_range(spark, campaigns).select(
+        (F.col("id") + FIRST_CAMPAIGN_ID - 1).alias("campaign_id"),
+        F.lit(list(CHANNELS))[turn].alias("channel"),
+        F.lit(list(CHANNELS.values()))[turn].alias("source_medium"),
+    )
+
+
+def gen_marketing_perf(
+    campaigns: DataFrame,
+    start: DateOrColumn = FIRST_DAY,
+    end: DateOrColumn = LAST_DAY,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """One spend report for each campaign and day. Channels without a spend pattern report none."""
+    key, channel = ["campaign_id", "date"], F.col("channel")
+
+    def draw(purpose: str) -> Column:
+        return uniform(key, purpose, seed)
+
+    spend = first_match(
+        (channel == label, F.when(draw("spends") < share, span.money(draw("spend"))).otherwise(0.0))
+        for label, (span, share) in _DAILY_SPEND.items()
+    )
+    impressions = _IMPRESSIONS.whole(draw("impressions"))
+    reports = calendar_grid(campaigns, start, end).withColumns(
+        {
+            "impressions": F.when(~channel.isin(*_UNTRACKED_CHANNELS), impressions),
+            "clicks": _CLICKS.whole(draw("clicks")),
+            "spend": spend,
+            "sessions": _SESSIONS.whole(draw("sessions")),
+        }
+    )
+    return inject_nulls(reports, key, GAP_RATES, seed).select(*SPEND_REPORTS.columns)
+
+
+def gen_campaign_budgets(
+    campaigns: DataFrame,
+    start: DateOrColumn = FIRST_DAY,
+    end: DateOrColumn = LAST_DAY,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """One budget for each campaign and month. Channels without a budget pattern get 0."""
+    channel, quarter = F.col("channel"), F.quarter("budget_month") - 1
+    draw = uniform(["campaign_id", "budget_month"], "budget", seed)
+    factor = F.lit(_QUARTER_FACTORS)[quarter]
+    steady = [
+        (channel == label, Span(base, F.lit(widths)[quarter]).money(draw, factor))
+        for label, (base, widths) in _QUARTERLY_BUDGETS.items()
+    ]
+    has_event = (channel == "Events") & F.month("budget_month").isin(*_EVENT_MONTHS)
+    amount = first_match([*steady, (has_event, _EVENT_BUDGET.money(draw))], otherwise=0.0)
+    months = calendar_grid(campaigns, start, end, "month", "budget_month")
+    return months.withColumn("monthly_allocated_budget", amount).select(*BUDGETS.columns)
+
+
+def _user_events(
+    ids: DataFrame, date: str, start: dt.date, days: int, users: Span, seed: int
+) -> DataFrame:
+    """Give each id a random user, and a random day in the column named by ``date``."""
+    number = users.whole(uniform(["id"], f"user for {date}", seed))
+    day = Span(0, days).whole(uniform(["id"], date, seed)).cast("int")
+    user = F.concat(F.lit("USR-"), number.cast("string"))
+    return ids.withColumns({"user_id": user, date: F.lit(start) + day})
+
+
+def gen_conversions(
+    ids: DataFrame,
+    start: dt.date = FIRST_DAY,
+    days: int = 420,
+    campaigns: Span = Span(FIRST_CAMPAIGN_ID, len(CHANNELS)),
+    users: Span = USER_NUMBERS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """One conversion for each row of ``id_range``. Exactly the won deals have revenue."""
+    events = _user_events(ids, "conversion_date", start, days, users, seed)
+    revenue = _CONTRACT_VALUE.money(uniform(["id"], "revenue", seed))
+    return (
+        weighted_category(events, ["id"], STAGE_WEIGHTS, seed, "conversion_type")
+        .withColumn("conversion_id", F.col("id"))
+        .withColumn("campaign_id", campaigns.whole(uniform(["id"], "campaign", seed)))
+        .withColumn("revenue", F.when(F.col("conversion_type") == Funnel().won, revenue))
+        .select(*CONVERSIONS.columns)
+    )
+
+
+def gen_crm_events(
+    ids: DataFrame,
+    start: dt.date = FIRST_DAY,
+    days: int = 505,
+    users: Span = USER_NUMBERS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """One status change for each row of ``id_range``. Exactly the churned have no revenue."""
+    events = _user_events(ids, "status_change_date", start, days, users, seed)
+    pays = F.col("customer_status") != CustomerStatuses().churned
+    revenue = _RECURRING_REVENUE.whole(uniform(["id"], "recurring revenue", seed))
+    return (
+        weighted_category(events, ["id"], STATUS_WEIGHTS, seed, "customer_status")
+        .withColumn("monthly_recurring_revenue", F.when(pays, revenue))
+        .select(*CRM_EVENTS.columns)
+    )
