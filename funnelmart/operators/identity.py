@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.columns import ascii_lower, blank_to_null
 from funnelmart.operators.joins import lookup_join
-from funnelmart.session import materialize
+from funnelmart.session import write_scratch
 
 
 def identity_links(contacts: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
     followed = lookup_join(rows, lookup, [column], "left")
-    return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return followed.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,14 +69,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     for seed in count():
-        edges = materialize(_both_ways(edges))
+        edges = write_scratch(_both_ways(edges))
         leaders = _pick_leaders(edges, seed)
         if edges.isEmpty():
             break
         passes.append(leaders)
         edges = _follow(_follow(edges, "node", leaders), "other", leaders)
     for earlier in reversed(passes):
-        leaders = materialize(_follow(earlier, "leader", leaders))
+        leaders = write_scratch(_follow(earlier, "leader", leaders))
     return leaders
 
 

@@ -55,6 +55,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_scratch(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size Spark then knows.
+
+    A checkpoint inherits its plan's size estimate, which grows without bound in a loop of joins.
+    """
+    path = new_scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Passing them through Arrow starts no Python workers."""
     fields = StructType.fromDDL(schema)

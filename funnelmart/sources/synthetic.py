@@ -185,3 +185,31 @@ def gen_crm_events(
         .withColumn("monthly_recurring_revenue", F.when(pays, revenue))
         .select(*CRM_EVENTS.columns)
     )
+
+
+def _loaded_next_day(rows: DataFrame, date: str) -> DataFrame:
+    return rows.withColumn("loaded_at", (F.col(date) + 1).cast("timestamp_ntz"))
+
+
+def write_raw_tables(
+    spark: SparkSession, folder: str, scale: int = 1, seed: int = DEFAULT_SEED
+) -> None:
+    """Write the four core tables into a folder that does not hold them yet.
+
+    Each unit of ``scale`` adds five campaigns, 10,000 conversions and 4,500 status changes.
+    """
+    campaigns = Span(FIRST_CAMPAIGN_ID, len(CHANNELS) * scale)
+    users = Span(USER_NUMBERS.low, USER_NUMBERS.width * scale)
+    roster = campaign_roster(spark, campaigns.width)
+    conversions = gen_conversions(
+        id_range(spark, 10_000 * scale), campaigns=campaigns, users=users, seed=seed
+    )
+    crm_events = gen_crm_events(id_range(spark, 4_500 * scale), users=users, seed=seed)
+    tables = [
+        (SPEND_REPORTS, _loaded_next_day(gen_marketing_perf(roster, seed=seed), "date")),
+        (CONVERSIONS, _loaded_next_day(conversions, "conversion_date")),
+        (CRM_EVENTS, _loaded_next_day(crm_events, "status_change_date")),
+        (BUDGETS, gen_campaign_budgets(roster, seed=seed)),
+    ]
+    for table, rows in tables:
+        rows.write.parquet(table.path(folder))

@@ -13,8 +13,9 @@ writer at a time.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,11 @@ _DELETED = "_deleted"
 
 @dataclass(frozen=True)
 class _Commit:
-    """A table's state. With ``keys``, rows in later folders replace those in earlier ones."""
+    """A table's state: its ``base`` folders, and later ``changes`` that replace rows by ``keys``."""
 
     schema: dict
-    folders: list[str] = field(default_factory=list)
+    base: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     bookmark: Bookmark | None = None
 
@@ -62,13 +64,13 @@ class Warehouse:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up the table. After ``replace`` there is exactly one."""
-        return [self._data_path(name, folder) for folder in self._latest(name).folders]
+        latest = self._latest(name)
+        return self._paths(name, latest.base + latest.changes)
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders of earlier versions and of unfinished writes. Ask while no job is writing."""
-        current = self._latest(name).folders
-        stored = Folder(self.spark, f"{self.root}/{name}/data").names()
-        return [self._data_path(name, folder) for folder in stored if folder not in current]
+        stored = self._paths(name, Folder(self.spark, f"{self.root}/{name}/data").names())
+        return sorted(set(stored) - set(self.folders(name)))
 
     def read(self, name: str) -> DataFrame:
         """The table as of now. Later writes do not change the returned rows."""
@@ -91,8 +93,8 @@ class Warehouse:
         latest = self._latest(name)
         if latest.keys:
             raise ValueError(f"{name} has merged changes by {latest.keys}; merge into it instead")
-        folders = [*latest.folders, self._write(name, rows.to(self._schema(latest)))]
-        self._commit(name, replace(latest, folders=folders, bookmark=bookmark))
+        folder = self._write(name, rows.to(self._schema(latest)))
+        self._commit(name, _Commit(latest.schema, [*latest.base, folder], bookmark=bookmark))
 
     def merge(
         self,
@@ -114,30 +116,34 @@ class Warehouse:
             raise ValueError(f"{name} is merged by {latest.keys}, not by {list(keys)}")
         flagged = changes.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when)
         folder = self._write(name, flagged.to(self._schema(latest).add(_DELETED, "boolean")))
-        merged = _Commit(latest.schema, [*latest.folders, folder], list(keys), bookmark)
-        if len(latest.folders) > MAX_PENDING_MERGES:
+        merged = _Commit(latest.schema, latest.base, [*latest.changes, folder], list(keys), bookmark)
+        if len(merged.changes) > MAX_PENDING_MERGES:
             self.replace(name, self._rows(name, merged), bookmark)
         else:
             self._commit(name, merged)
 
     def _rows(self, name: str, commit: _Commit) -> DataFrame:
         schema = self._schema(commit)
-        paths = [self._data_path(name, folder) for folder in commit.folders]
-        if not paths:
+        layers = [folders for folders in (commit.base, *zip(commit.changes)) if folders]
+        if not layers:
             return self.spark.createDataFrame([], schema).limit(0)
-        if not commit.keys:
-            return self.spark.read.schema(schema).parquet(*paths)
-        scan = self.spark.read.schema(schema.add(_DELETED, "boolean")).parquet
+        if not commit.changes:
+            return self.spark.read.schema(schema).parquet(*self._paths(name, commit.base))
+        reader = self.spark.read.schema(schema.add(_DELETED, "boolean"))
+
+        def scan(*layers: Sequence[str]) -> DataFrame:
+            return reader.parquet(*self._paths(name, list(chain(*layers))))
+
         survivors = [
-            without_keys(scan(path), scan(*paths[later:]), commit.keys)
-            for later, path in enumerate(paths[:-1], 1)
+            without_keys(scan(layer), scan(*layers[later:]), commit.keys)
+            for later, layer in enumerate(layers[:-1], 1)
         ]
-        current = reduce(DataFrame.unionByName, survivors, scan(paths[-1]))
+        current = reduce(DataFrame.unionByName, survivors, scan(layers[-1]))
         return current.where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
-        rows.write.parquet(self._data_path(name, folder))
+        rows.write.parquet(*self._paths(name, [folder]))
         return folder
 
     def _commit(self, name: str, commit: _Commit) -> None:
@@ -157,8 +163,8 @@ class Warehouse:
     def _log(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{name}/commits")
 
-    def _data_path(self, name: str, folder: str) -> str:
-        return f"{self.root}/{name}/data/{folder}"
+    def _paths(self, name: str, folders: Sequence[str]) -> list[str]:
+        return [f"{self.root}/{name}/data/{folder}" for folder in folders]
 
     @staticmethod
     def _schema(commit: _Commit) -> StructType:

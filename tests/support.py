@@ -2,15 +2,23 @@
 
 import datetime as dt
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmart.jobs import expected_sql
+from funnelmart.sources.files import Folder
 from funnelmart.sources.raw import RawTable
 
 _ARROW_TYPES = {
@@ -66,7 +74,7 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -91,3 +99,29 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             f"{name} differs in {len(wrong)} rows, such as {actual.take(wrong[:1]).to_pylist()} "
             f"instead of {expected.take(wrong[:1]).to_pylist()}"
         )
+
+
+def expected_frame(name: str, folder: Path | str) -> pd.DataFrame:
+    """A job's result according to its SQL, as the input for a brute-force computation."""
+    return run_sql(expected_sql(name), folder).to_pandas()
+
+
+class SimulatedStop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Kill the enclosed job just before, or just after, the given one of its warehouse commits."""
+    commit, commits = Folder.create_text, count(1)
+
+    def stopping_commit(folder: Folder, name: str, text: str) -> None:
+        stops = next(commits) == number
+        if after or not stops:
+            commit(folder, name, text)
+        if stops:
+            raise SimulatedStop("simulated stop")
+
+    with patch.object(Folder, "create_text", stopping_commit):
+        with pytest.raises((SimulatedStop, StreamingQueryException), match="simulated stop"):
+            yield

@@ -1,0 +1,27 @@
+"""Every job that has SQL gives that SQL's result, on realistic and on hostile tables."""
+
+import inspect
+
+import pytest
+
+from funnelmart.jobs import all_jobs, expected_sql
+from funnelmart.streaming.sinks import StreamOptions
+from tests.support import assert_same_table, run_sql
+
+JOBS = all_jobs()
+WITH_SQL = sorted(name for name in JOBS if expected_sql(name))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_realistic_tables(spark, small_tables, name):
+    assert_same_table(JOBS[name](spark, small_tables), run_sql(expected_sql(name), small_tables))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_hostile_tables_with_hot_keys_split(spark, odd_tables, name):
+    is_stream = "options" in inspect.signature(JOBS[name]).parameters
+    in_batches = {"options": StreamOptions(files_per_batch=1)} if is_stream else {}
+    expected = run_sql(expected_sql(name), odd_tables)
+    assert expected.num_rows > 0
+    assert_same_table(JOBS[name](spark, odd_tables, **in_batches), expected)
