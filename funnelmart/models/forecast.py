@@ -15,7 +15,8 @@ def _lead_in_days(plan_days: DataFrame, mix: DataFrame, config: MarketingConfig)
     """Per scenario, the last actual days before its plan whose spend still carries over."""
     spend = [f"spend_{channel.suffix}" for channel in config.adstocked_channels]
     starts = plan_days.groupBy("scenario").agg(F.min("date").alias("date"))
-    actuals = mix.where(F.isnotnull("date")).select("date", F.struct("date", *spend).alias("actual"))
+    actual = F.struct("date", *spend).alias("actual")
+    actuals = mix.where(F.isnotnull("date")).select("date", actual)
     timeline = actuals.join(starts.select("date").distinct(), "date", "full")
     in_time = Window.orderBy("date")
     earlier = (

@@ -95,9 +95,9 @@ class _Profile:
 
     def centred_vectors(self, training: DataFrame, label: Column) -> DataFrame:
         """MLlib's input. Constant features are left out, as they would make the fit singular."""
-        centred = (F.zeroifnull(F.col(name) - self.means[name]).alias(name) for name in self.varying)
-        assembler = VectorAssembler(inputCols=list(self.varying), outputCol="features")
-        return assembler.transform(training.select(label.alias("label"), *centred))
+        centred = {name: F.zeroifnull(F.col(name) - self.means[name]) for name in self.varying}
+        assembler = VectorAssembler(inputCols=list(centred), outputCol="features")
+        return assembler.transform(training.withColumns({**centred, "label": label}))
 
     def model(self, centre: float, coefficients: Sequence[float]) -> LinearModel:
         """The model that scores ``centre`` for a row with every feature at its mean."""

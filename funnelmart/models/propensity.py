@@ -65,15 +65,13 @@ def _paying_customers(events: DataFrame, cutoff: dt.date, config: MarketingConfi
 
     Snapshot 0 is taken at the cutoff, and snapshot n is n horizons before it.
     """
+    snapshot_date = F.lit(cutoff) - F.col("snapshot") * CHURN_HORIZON_DAYS
     days_ahead = F.col("days_ahead")
     is_past, is_churn = days_ahead < 0, has_status(config.statuses.churned)
     return (
         dated_events(events)
         .withColumn("snapshot", F.explode(F.lit(list(range(_TRAINING_SNAPSHOTS + 1)))))
-        .withColumn(
-            "days_ahead",
-            F.datediff("status_change_date", F.lit(cutoff)) + F.col("snapshot") * CHURN_HORIZON_DAYS,
-        )
+        .withColumn("days_ahead", F.datediff("status_change_date", snapshot_date))
         .where(is_past | (is_churn & (days_ahead < CHURN_HORIZON_DAYS)))
         .groupBy("user_id", "snapshot")
         .agg(

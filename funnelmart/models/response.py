@@ -66,12 +66,14 @@ def adstock_by_decay(
 
     ``signals`` maps a name, returned as ``channel``, to a column. Nulls and missing days are 0.
     """
-    long = days.select(
-        "date", *(F.zeroifnull(column).cast("double").alias(name) for name, column in signals.items())
-    ).unpivot("date", list(signals), "channel", "spend")
+    filled = (F.zeroifnull(column).cast("double").alias(name) for name, column in signals.items())
+    grid = (
+        days.select("date", *filled)
+        .unpivot("date", list(signals), "channel", "spend")
+        .withColumn("decay_pct", F.explode(F.lit(list(percentages))))
+    )
     series = ["channel", "decay_pct"]
-    dense = fill_gaps(long.withColumn("decay_pct", F.explode(F.lit(list(percentages)))), series, "date")
-    decayed = dense.withColumn("decay", F.col("decay_pct") / 100)
+    decayed = fill_gaps(grid, series, "date").withColumn("decay", F.col("decay_pct") / 100)
     return with_weeks_of_adstock(decayed, series, {"adstock": weeks})
 
 

@@ -12,16 +12,10 @@ from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.functions.columns import all_present, ascii_lower, blank_to_null, total
 from funnelmart.functions.dates import month_start
 from funnelmart.functions.labels import is_win
-from funnelmart.functions.money import money_sum
+from funnelmart.functions.money import money_sum, pence, pounds
+from funnelmart.operators.groups import last_per_group, with_group_values
 from funnelmart.operators.joins import lookup_join
-from funnelmart.operators.journeys import (
-    JOURNEY,
-    TOUCH_ORDER,
-    daily_wins,
-    journey_touches,
-    journey_values,
-)
-from funnelmart.operators.ordering import last_per_group
+from funnelmart.operators.journeys import JOURNEY, TOUCH_ORDER, journey_events
 from funnelmart.session import materialize
 
 LINEAR = "linear"
@@ -29,11 +23,15 @@ POSITION = "position"
 MODELS = (LINEAR, POSITION)
 
 
+def _even_share() -> Column:
+    return 1 / F.greatest("touches", F.lit(1))
+
+
 def _position_share(end_share: float) -> Column:
-    touches, touch = F.col("touches"), F.col("touchpoint_id")
-    at_an_end = (touch == F.col("first_touch")) | (touch == F.col("last_touch"))
+    touches = F.col("touches")
+    at_an_end = F.struct(*TOUCH_ORDER).isin(F.col("first_touch"), F.col("last_touch"))
     return (
-        F.when(touches <= 2, 1 / touches)
+        F.when(touches <= 2, _even_share())
         .when(at_an_end, end_share)
         .otherwise(F.try_divide(F.lit(1 - 2 * end_share), touches - 2))
     )
@@ -51,25 +49,28 @@ def touch_credits(
     ``wins`` and ``revenue`` are what is being shared, and the columns named after the models hold
     the row's share of them.
     """
-    wins = materialize(daily_wins(conversions, config, buyer))
-    on_journeys = materialize(journey_touches(touches, wins, buyer))
-    place = F.struct(*TOUCH_ORDER)
-    journeys = on_journeys.groupBy(*JOURNEY).agg(
-        F.count("*").alias("touches"),
-        F.min(place)["touchpoint_id"].alias("first_touch"),
-        F.max(place)["touchpoint_id"].alias("last_touch"),
-    )
-    shared = lookup_join(on_journeys, journeys.join(journey_values(wins), JOURNEY), JOURNEY).select(
-        *wins.columns,
-        (1 / F.col("touches")).alias(LINEAR),
-        _position_share(end_share).alias(POSITION),
-    )
-    unshared = (
-        lookup_join(wins, journeys.select(*JOURNEY, "touches"), JOURNEY, "left")
-        .where(F.isnull("touches"))
-        .select(*wins.columns, *(F.lit(1.0).alias(model) for model in MODELS))
+    events, hot = journey_events(conversions, touches, config, buyer)
+    is_touch = F.isnotnull("touchpoint_id")
+    place = F.when(is_touch, F.struct(*TOUCH_ORDER))
+    per_journey = {
+        "touches": F.count("touchpoint_id"),
+        "first_touch": F.min(place),
+        "last_touch": F.max(place),
+        "journey_wins": F.sum("wins"),
+        "journey_pence": F.sum(pence("revenue")),
+    }
+    return (
+        with_group_values(events, JOURNEY, per_journey, hot)
+        .where(is_touch | (F.col("touches") == 0))
+        .select(
+            *JOURNEY,
+            "campaign_id",
+            F.when(is_touch, F.col("journey_wins")).otherwise(F.col("wins")).alias("wins"),
+            F.when(is_touch, pounds("journey_pence")).otherwise(F.col("revenue")).alias("revenue"),
+            _even_share().alias(LINEAR),
+            _position_share(end_share).alias(POSITION),
+        )
     )
-    return shared.unionByName(unshared)
 
 
 def _credited(model: str) -> list[Column]:
@@ -147,11 +148,15 @@ def account_credits(
     Undated wins and users without an account are left out.
     """
     accounts = materialize(user_accounts(contacts))
-    wins = conversions.where(is_win(config) & all_present("user_id", "conversion_date"))
-    tagged = touches.where(all_present("user_id", "campaign_id"))
+
+    def by_account(events: DataFrame, *columns: str) -> DataFrame:
+        joined = lookup_join(events.select("user_id", *columns), accounts, ["user_id"])
+        return materialize(joined.drop("user_id"))
+
+    wins = conversions.where(is_win(config) & F.isnotnull("conversion_date"))
     credits = touch_credits(
-        lookup_join(wins, accounts, ["user_id"]),
-        lookup_join(tagged.select("user_id", *TOUCH_ORDER, "campaign_id"), accounts, ["user_id"]),
+        by_account(wins, "conversion_date", "conversion_type", "campaign_id", "revenue"),
+        by_account(touches.where(F.isnotnull("campaign_id")), *TOUCH_ORDER, "campaign_id"),
         config,
         buyer="account",
     )

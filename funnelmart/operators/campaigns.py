@@ -11,9 +11,10 @@ from funnelmart.functions.columns import all_present, total
 from funnelmart.functions.labels import channel_spend_type
 from funnelmart.functions.money import money_sum, pence, pounds
 from funnelmart.operators.calendars import fill_gaps, sum_into_periods
-from funnelmart.operators.joins import lookup_join
-from funnelmart.operators.ordering import last_per_group
+from funnelmart.operators.groups import last_per_group
+from funnelmart.operators.joins import lookup_join, with_true_size
 from funnelmart.operators.performance import CAMPAIGN_DAY, daily_funnel
+from funnelmart.operators.skew import clustered
 
 
 def dim_campaigns(reports: DataFrame, config: MarketingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -42,7 +43,7 @@ def attach_channel_to_events(events: DataFrame, campaigns: DataFrame, how: str)
     With ``how="inner"``, events whose campaign has no channel are left out.
     """
     channels = campaigns.select("campaign_id", "channel").where(F.isnotnull("channel"))
-    return lookup_join(events, channels, ["campaign_id"], how)
+    return lookup_join(events, with_true_size(channels), ["campaign_id"], how)
 
 
 def campaign_versions(reports: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def campaign_versions(reports: DataFrame) -> DataFrame:
     A day's label is that of its latest report. ``valid_to`` is exclusive, and null while current.
     """
     days = last_per_group(
-        reports.where(all_present(*CAMPAIGN_DAY)),
+        clustered(reports.where(all_present(*CAMPAIGN_DAY)), ["campaign_id"]),
         CAMPAIGN_DAY,
         ["loaded_at", "channel", "source_medium"],
     )

@@ -14,7 +14,8 @@ from funnelmart.functions.labels import is_win, won_revenue
 from funnelmart.functions.metrics import retention_rate
 from funnelmart.functions.money import money_per, money_sum
 from funnelmart.operators.campaigns import attach_channel
-from funnelmart.operators.joins import lookup_join
+from funnelmart.operators.groups import with_group_values
+from funnelmart.operators.skew import clustered
 
 COHORT = ["cohort_month", "campaign_id"]
 MATRIX_KEY = ["acquisition_cohort_month", "acquisition_campaign_id", "cohort_age_month"]
@@ -23,38 +24,49 @@ MATRIX_KEY = ["acquisition_cohort_month", "acquisition_campaign_id", "cohort_age
 _FIRST_ROW = ["conversion_date", "conversion_id", "campaign_id"]
 
 
-def user_acquisition(conversions: DataFrame, *extra_measures: Column) -> DataFrame:
-    """Per user, when, by which campaign and at which stage they were acquired.
+def _first_sightings() -> dict[str, Column]:
+    """Aggregates over a user's conversions, from which ``_acquisition`` is read."""
+    return {
+        "acquisition_date": F.min("conversion_date"),
+        "first_row": F.min(F.struct(*_FIRST_ROW, "conversion_type")),
+    }
 
-    Campaign and stage come from one and the same conversion. Works on streams too.
+
+def _acquisition() -> list[Column]:
+    """When, by which campaign and at which stage a user was acquired."""
+    return [
+        F.col("acquisition_date"),
+        month_start("acquisition_date").alias("acquisition_cohort_month"),
+        F.col("first_row.campaign_id").alias("acquisition_campaign_id"),
+        F.col("first_row.conversion_type").alias("acquisition_conversion_type"),
+    ]
+
+
+def user_acquisition(conversions: DataFrame, /, **measures: Column) -> DataFrame:
+    """Per user, their acquisition and any further aggregate ``measures``. Works on streams too.
+
+    Campaign and stage come from one and the same conversion.
     """
-    first = F.min(F.struct(*_FIRST_ROW, "conversion_type"))
+    aggregates = _first_sightings() | measures
     return (
         conversions.where(F.isnotnull("user_id"))
         .groupBy("user_id")
-        .agg(
-            F.min("conversion_date").alias("acquisition_date"),
-            month_start(F.min("conversion_date")).alias("acquisition_cohort_month"),
-            first["campaign_id"].alias("acquisition_campaign_id"),
-            first["conversion_type"].alias("acquisition_conversion_type"),
-            *extra_measures,
-        )
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select("user_id", *_acquisition(), *measures)
     )
 
 
 def user_lifecycle(conversions: DataFrame) -> DataFrame:
     """Every conversion that has a user, tagged with that user's acquisition and its age."""
-    events = conversions.where(F.isnotnull("user_id")).select(
+    events = conversions.where(F.isnotnull("user_id"))
+    return with_group_values(events, ["user_id"], _first_sightings()).select(
         "conversion_id",
         "user_id",
         "conversion_date",
         "conversion_type",
         F.zeroifnull("revenue").alias("revenue"),
-    )
-    acquired = user_acquisition(conversions)
-    age = cohort_age_month("conversion_date", "acquisition_cohort_month")
-    return lookup_join(events, acquired, ["user_id"]).select(
-        *events.columns, *acquired.drop("user_id").columns, age.alias("cohort_age_month")
+        *_acquisition(),
+        cohort_age_month("conversion_date", "acquisition_date").alias("cohort_age_month"),
     )
 
 
@@ -89,6 +101,12 @@ def by_user_month(activity: DataFrame, *further_keys: str) -> DataFrame:
     )
 
 
+def monthly_activity(conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per user and month with a conversion."""
+    by_user = clustered(conversions.where(F.isnotnull("user_id")), ["user_id"])
+    return by_user_month(conversion_activity(by_user, config))
+
+
 def with_cohort(user_months: DataFrame) -> DataFrame:
     """Add to each user-month the user's cohort, its ``age`` and whether it has their first win."""
     user = Window.partitionBy("user_id")
@@ -152,20 +170,7 @@ def with_lifetime_value(cells: DataFrame, campaigns: DataFrame, *kept: str) -> D
 
 
 def cohort_ltv_matrix(
-    conversions: DataFrame,
-    campaigns: DataFrame,
-    config: MarketingConfig = DEFAULT_CONFIG,
-    persons: DataFrame | None = None,
+    conversions: DataFrame, campaigns: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Retention and LTV per acquisition month and campaign, for each age with activity.
-
-    ``persons`` maps ``user_id`` to ``person_id``. With it the matrix counts persons, and a user
-    whom it does not list is a person alone.
-    """
-    user_months = by_user_month(conversion_activity(conversions, config))
-    if persons is not None:
-        resolved = user_months.join(persons, "user_id", "left")
-        user_months = by_user_month(
-            resolved.withColumn("user_id", F.coalesce("person_id", "user_id"))
-        )
-    return with_lifetime_value(cohort_activity(user_months), campaigns)
+    """Retention and LTV per acquisition month and campaign, for each age with activity."""
+    return with_lifetime_value(cohort_activity(monthly_activity(conversions, config)), campaigns)

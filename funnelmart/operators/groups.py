@@ -1,4 +1,4 @@
-"""Order-dependent work on groups that may be too large for one task."""
+"""Windows, ranks and medians over groups that may be too large for one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelmart.functions.columns import ColumnOrName
+from funnelmart.operators.joins import lookup_join
 from funnelmart.operators.skew import HotKeys
 from funnelmart.session import materialize
 
@@ -29,6 +30,30 @@ def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("row")).select(*keys, "row.*")
 
 
+def with_group_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Add to every row the values of plain aggregate functions over its group.
+
+    Ordinary groups take one window. Hot groups are aggregated and joined back, which costs more
+    but never needs a whole group in one task.
+    """
+    if hot is None:
+        hot = HotKeys.measure(rows, keys)
+    group = Window.partitionBy(*keys)
+    windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+    if not hot:
+        return rows.withColumns(windowed)
+    ordinary, crowded = hot.separate(rows)
+    values = crowded.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return ordinary.withColumns(windowed).unionByName(
+        lookup_join(crowded, values, keys, hot=hot, null_safe=True)
+    )
+
+
 def _partition_in_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Range-partition the rows and number the ranges in ``SLICE``.
 

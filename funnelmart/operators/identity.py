@@ -1,13 +1,13 @@
 """Identity resolution: merge the user ids that belong to one person."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.functions.columns import ascii_lower, blank_to_null
+from funnelmart.operators.groups import with_group_values
 from funnelmart.operators.joins import lookup_join
-from funnelmart.session import write_scratch
+from funnelmart.operators.skew import HotKeys
+from funnelmart.session import materialize, write_scratch
 
 
 def identity_links(contacts: DataFrame) -> DataFrame:
@@ -24,83 +24,72 @@ def identity_links(contacts: DataFrame) -> DataFrame:
         F.col("user_id").alias("node"), F.explode(identifiers).alias("identifier")
     )
     claims = claims.where(F.isnotnull("identifier"))
-    shared = (
-        claims.groupBy("identifier")
-        .agg(F.min("node").alias("other"), F.max("node").alias("greatest"))
-        .where(F.col("other") != F.col("greatest"))
-        .drop("greatest")
-    )
-    return lookup_join(claims, shared, ["identifier"]).select("node", "other")
+    linked = with_group_values(claims, ["identifier"], {"other": F.min("node")})
+    return linked.where(F.col("node") != F.col("other")).select("node", "other")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each distinct edge between two different nodes, once in each direction."""
-    flipped = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return (
-        edges.where(F.col("node") != F.col("other"))
-        .select(F.inline(F.array(F.struct("node", "other"), flipped)))
-        .distinct()
-    )
-
+def _shorten_paths(edges: DataFrame) -> DataFrame:
+    """One pass over edges from a greater ``node`` to a smaller ``other``, marking those it moved.
 
-def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node, the ``leader`` with the smallest hash among itself and its neighbours."""
-    ends = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
-        for end in ("node", "other")
+    Each node first hands its greater neighbours, and then its smaller ones, to the smallest node
+    that it knows. Every edge gives exactly one edge, and connected nodes stay connected.
+    """
+    node, other, smallest = F.col("node"), F.col("other"), F.col("smallest")
+    find_smallest = {"smallest": F.min(F.least(node, other))}
+    both_ways = edges.select(F.stack(F.lit(2), node, other, other, node).alias("node", "other"))
+    hot = HotKeys.measure(both_ways, ["node"])
+    handed_down = (
+        with_group_values(both_ways, ["node"], find_smallest, hot)
+        .where(other > node)
+        .select(other.alias("node"), smallest.alias("other"), (smallest != node).alias("moved"))
+    )
+    return with_group_values(handed_down, ["node"], find_smallest, hot).select(
+        F.when(other == smallest, node).otherwise(other).alias("node"),
+        smallest.alias("other"),
+        (F.col("moved") | (other != smallest)).alias("moved"),
     )
-    return edges.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("leader"))
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    followed = lookup_join(rows, lookup, [column], "left")
-    return followed.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` that has an edge a ``leader`` which it shares with its component.
+    """Every ``node`` with an edge to an ``other``, and the ``smallest`` node that it can reach.
 
-    Each pass merges every node into a randomly ranked neighbour and keeps only the edges between
-    the merged groups. That removes a fixed share of the nodes on average, so the number of passes
-    grows with the logarithm of a component's size even for a chain (Boegeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    Passes repeat until each component is a star around its smallest node. A pass about halves the
+    length of a chain (the large-star and small-star steps of Kiveris and others, "Connected
+    components in MapReduce and beyond", 2014).
     """
-    passes = []
-    for seed in count():
-        edges = write_scratch(_both_ways(edges))
-        leaders = _pick_leaders(edges, seed)
-        if edges.isEmpty():
-            break
-        passes.append(leaders)
-        edges = _follow(_follow(edges, "node", leaders), "other", leaders)
-    for earlier in reversed(passes):
-        leaders = write_scratch(_follow(earlier, "leader", leaders))
-    return leaders
+    node, other = F.col("node"), F.col("other")
+    downhill = edges.select(F.greatest(node, other), F.least(node, other)).toDF("node", "other")
+    edges = materialize(downhill.where(node != other).distinct().withColumn("moved", F.lit(True)))
+    while not edges.where("moved").isEmpty():
+        edges = materialize(_shorten_paths(edges))
+    members = F.explode(F.array(node, other)).alias("node")
+    return edges.select(members, other.alias("smallest")).distinct()
 
 
 def linked_persons(contacts: DataFrame) -> DataFrame:
-    """The users who are linked to others, each with their person's smallest user id and size."""
-    members = connected_components(identity_links(contacts))
-    persons = members.groupBy("leader").agg(
-        F.min("node").alias("person_id"), F.count("*").alias("person_users")
-    )
-    return lookup_join(members, persons, ["leader"]).select(
-        F.col("node").alias("user_id"), "person_id", "person_users"
-    )
+    """The users who are linked to others, each with the smallest user id of their person."""
+    return connected_components(identity_links(contacts)).toDF("user_id", "person_id")
 
 
 def resolve_identities(contacts: DataFrame, conversions: DataFrame) -> DataFrame:
     """Every user of either table with their person. An unlinked user is a person alone."""
     users = contacts.select("user_id").union(conversions.select("user_id"))
+    persons = with_group_values(
+        materialize(linked_persons(contacts)), ["person_id"], {"person_users": F.count("*")}
+    )
     return (
         users.where(F.isnotnull("user_id"))
         .distinct()
-        .join(linked_persons(contacts), "user_id", "left")
+        .join(persons, "user_id", "left")
         .select(
             "user_id",
             F.coalesce("person_id", "user_id").alias("person_id"),
             F.coalesce("person_users", F.lit(1)).alias("person_users"),
         )
     )
+
+
+def by_person(events: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The events with each ``user_id`` replaced by that of its person."""
+    resolved = lookup_join(events, write_scratch(linked_persons(contacts)), ["user_id"], "left")
+    return resolved.withColumn("user_id", F.coalesce("person_id", "user_id")).select(events.columns)

@@ -17,7 +17,7 @@ from funnelmart.operators.campaigns import attach_channel
 from funnelmart.operators.joins import lookup_join, null_safe_join, with_keys
 from funnelmart.operators.pacing import PACING_KEY, budget_pacing
 from funnelmart.operators.performance import CAMPAIGN_DAY, daily_funnel, performance_from_funnel
-from funnelmart.session import materialize
+from funnelmart.session import materialize, write_scratch
 
 IS_NEW = "is_new"
 
@@ -37,7 +37,7 @@ def flagged_performance(
     reports: DataFrame, conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The performance fact, with ``is_new_row`` and its number of ``new_conversions``."""
-    funnel = daily_funnel(conversions, config, F.count_if(IS_NEW).alias("new_conversions"))
+    funnel = daily_funnel(conversions, config, new_conversions=F.count_if(IS_NEW))
     return performance_from_funnel(reports.withColumnRenamed(IS_NEW, "is_new_row"), funnel, config)
 
 
@@ -50,14 +50,14 @@ def performance_changes(
     """
     day = F.coalesce("date", first_possible_day())
     new_conversions = conversions.where(IS_NEW).withColumnRenamed("conversion_date", "date")
-    touched = materialize(
+    touched = write_scratch(
         reports.where(IS_NEW)
         .select(*CAMPAIGN_DAY)
         .union(new_conversions.where(all_present(*CAMPAIGN_DAY)).select(*CAMPAIGN_DAY))
         .groupBy("campaign_id")
         .agg(F.min(day).alias("touched_from"))
     )
-    history = null_safe_join(reports, touched, ["campaign_id"], "inner")
+    history = lookup_join(reports, touched, ["campaign_id"], null_safe=True)
     recent = lookup_join(conversions, touched, ["campaign_id"]).where(
         F.col("conversion_date") >= F.col("touched_from")
     )
@@ -75,8 +75,9 @@ def pacing_changes(
     config: MarketingConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """The new rows of every touched campaign-month, with the ``previous_status`` of each."""
-    reports = reports.select(*PACING_KEY, "spend", IS_NEW, month_start("date").alias("budget_month"))
-    touched = materialize(reports.where(IS_NEW).select(*CAMPAIGN_MONTH).distinct())
+    month = month_start("date").alias("budget_month")
+    reports = reports.select(*PACING_KEY, "spend", IS_NEW, month)
+    touched = write_scratch(reports.where(IS_NEW).select(*CAMPAIGN_MONTH).distinct())
     repaced = budget_pacing(with_keys(reports, touched, CAMPAIGN_MONTH), budgets, config)
     previous = with_keys(stored, touched, CAMPAIGN_MONTH).select(
         *PACING_KEY, F.col("pacing_status_alert").alias("previous_status")
@@ -86,9 +87,9 @@ def pacing_changes(
 
 def _cell_corrections(conversions: DataFrame, config: MarketingConfig) -> DataFrame:
     """Cells that take out what the delivery's users used to add, and put in what they add now."""
-    activity = cohorts.conversion_activity(conversions, config)
-    touched = lookup_join(activity, activity.where(IS_NEW).select("user_id").distinct(), ["user_id"])
-    user_months = materialize(cohorts.by_user_month(touched, IS_NEW))
+    touched = with_keys(conversions, conversions.where(IS_NEW), ["user_id"])
+    activity = cohorts.conversion_activity(touched, config)
+    user_months = materialize(cohorts.by_user_month(activity, IS_NEW))
     before = cohorts.cohort_activity(user_months.where(~F.col(IS_NEW)))
     after = cohorts.cohort_activity(cohorts.by_user_month(user_months))
     measures = ("active_users", "revenue", "won_revenue", "wins")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.functions.columns import blank_to_null, first_match
-from funnelmart.operators.ordering import last_per_group
+from funnelmart.operators.groups import last_per_group
 from funnelmart.sources.raw import CONVERSIONS, SPEND_REPORTS
 
 # The accepted text forms of the feed's typed fields. The others hold any text.

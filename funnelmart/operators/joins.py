@@ -7,14 +7,31 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.columns import all_of
 from funnelmart.operators.skew import HotKeys
+from funnelmart.session import shuffle_partitions, write_scratch
 
 _SALT = "_salt"
+_LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether each of ``parts`` equal parts is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * parts
+
+
+def with_true_size(lookup: DataFrame) -> DataFrame:
+    """Store a lookup that may only seem too large to broadcast, so that its real size decides.
+
+    Spark takes an aggregate to be as large as its input.
+    """
+    return lookup if fits_broadcast(lookup) else write_scratch(lookup)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` with null matching null, keeping the left side's key columns."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def lookup_join(
@@ -23,44 +40,43 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Join many ``facts`` per key to one ``lookup`` row per key, as an inner or a left join.
+    """Join many ``facts`` per key to one ``lookup`` row per key.
 
     A lookup within the session's broadcast limit is broadcast. Otherwise both sides are shuffled,
     and the facts of hot keys are spread over several tasks that each get a copy of the lookup row.
     Spark's own skew handling is not enough here: it passes over any join whose lookup comes
     straight from an aggregation on the same key.
 
-    ``hot`` saves measuring the facts again, and may be about only some of the keys. The keys must
-    have the same types on both sides.
+    ``hot`` saves measuring the facts again, and may be about only some of the keys.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
+    if how not in _LOOKUP_JOINS:
+        raise ValueError(f"A lookup join is one of {_LOOKUP_JOINS}, not {how!r}")
+    join = null_safe_join if null_safe else type(facts).join
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
+        return join(facts, F.broadcast(lookup), list(keys), how)
+    if fits_broadcast(lookup, parts=shuffle_partitions(facts.sparkSession)):
+        lookup = lookup.hint("shuffle_hash")
     if hot is None:
         hot = HotKeys.measure(facts, keys)
     if not hot:
-        return facts.join(lookup, list(keys), how)
+        return join(facts, lookup, list(keys), how)
     # The partition number spreads exact copies. Neither it nor the hash depends on row order, so a
     # retried task sends each row where the lost one did.
     salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), hot.parts)
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.parts - 1)))
-    return facts.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` with null matching null, keeping the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    # Hot keys are recognized by their hash, which depends on their type.
+    as_in_facts = {key: F.col(key).cast(facts.schema[key].dataType) for key in hot.keys}
+    every_salt = F.explode(F.sequence(F.lit(0), hot.parts - 1))
+    copies = lookup.withColumns(as_in_facts).withColumn(_SALT, every_salt)
+    return join(facts.withColumn(_SALT, salt), copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``; null matches null."""
-    return null_safe_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    return lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi", null_safe=True)
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``; null matches null."""
-    return null_safe_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
+    return lookup_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti", null_safe=True)

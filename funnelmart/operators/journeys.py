@@ -5,7 +5,9 @@ campaign, from the day after their previous win through the day of this one. Win
 share a journey, so ``buyer`` and ``win_date`` identify it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
@@ -13,9 +15,9 @@ from funnelmart.functions.columns import all_present, first_at_or_after
 from funnelmart.functions.labels import is_win
 from funnelmart.functions.money import money_sum
 from funnelmart.operators.campaigns import attach_channel_to_events
-from funnelmart.operators.joins import lookup_join
-from funnelmart.operators.ordering import SLICE, slice_hot_groups
-from funnelmart.operators.skew import HotKeys
+from funnelmart.operators.groups import SLICE, slice_hot_groups
+from funnelmart.operators.joins import lookup_join, with_keys
+from funnelmart.operators.skew import HotKeys, clustered
 from funnelmart.session import materialize
 
 JOURNEY = ["buyer", "win_date"]
@@ -23,28 +25,8 @@ TOUCH_ORDER = ["touched_at", "touchpoint_id"]
 PATH_SEPARATOR = " > "
 
 
-def daily_wins(
-    conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG, buyer: str = "user_id"
-) -> DataFrame:
-    """Wins and their revenue per journey and campaign named on the conversion."""
-    return (
-        conversions.where(is_win(config))
-        .groupBy(
-            F.col(buyer).alias("buyer"), F.col("conversion_date").alias("win_date"), "campaign_id"
-        )
-        .agg(F.count("*").alias("wins"), money_sum("revenue").alias("revenue"))
-    )
-
-
-def journey_values(wins: DataFrame) -> DataFrame:
-    """Wins and revenue per journey, from the result of ``daily_wins``."""
-    return wins.groupBy(*JOURNEY).agg(
-        F.sum("wins").alias("wins"), money_sum("revenue").alias("revenue")
-    )
-
-
-def journey_touches(touches: DataFrame, wins: DataFrame, buyer: str = "user_id") -> DataFrame:
-    """The distinct touches that belong to a journey, each with that journey's key.
+def _touches_on_journeys(touches: DataFrame, wins: DataFrame, hot: HotKeys) -> DataFrame:
+    """The touches that belong to a journey, each with that journey's ``win_date``.
 
     A buyer's win dates travel as one array, no longer than the calendar, in which each touch looks
     up the next win. Touches are never paired with all of their buyer's wins.
@@ -54,75 +36,116 @@ def journey_touches(touches: DataFrame, wins: DataFrame, buyer: str = "user_id")
         .groupBy("buyer")
         .agg(F.sort_array(F.collect_set("win_date")).alias("win_dates"))
     )
-    tagged = touches.where(all_present(buyer, "campaign_id")).select(
-        F.col(buyer).alias("buyer"), *TOUCH_ORDER, "campaign_id"
-    )
     day, win_dates = F.col("touched_at").cast("date"), F.col("win_dates")
     return (
-        lookup_join(tagged, calendars, ["buyer"])
+        lookup_join(touches, calendars, ["buyer"], hot=hot)
         .where(day <= F.element_at(win_dates, -1))
-        .withColumn("win_date", first_at_or_after(win_dates, day))
-        .select(*JOURNEY, *TOUCH_ORDER, "campaign_id")
-        .distinct()
+        .select(*touches.columns, first_at_or_after(win_dates, day).alias("win_date"))
     )
 
 
+def journey_events(
+    conversions: DataFrame,
+    touches: DataFrame,
+    config: MarketingConfig = DEFAULT_CONFIG,
+    buyer: str = "user_id",
+) -> tuple[DataFrame, HotKeys]:
+    """All wins and the distinct touches of their journeys in one table, and the hot buyers.
+
+    A row without a ``touchpoint_id`` holds the ``wins`` and ``revenue`` of one journey for the
+    campaign named on those conversions. A win without a buyer or a date has a null in its key.
+    """
+    wins = conversions.where(is_win(config)).select(
+        F.col(buyer).alias("buyer"),
+        F.col("conversion_date").alias("win_date"),
+        "campaign_id",
+        "revenue",
+    )
+    tagged = touches.where(all_present(buyer, "campaign_id")).select(
+        F.col(buyer).alias("buyer"), *TOUCH_ORDER, "campaign_id"
+    )
+    hot = HotKeys.measure(wins.select("buyer").union(tagged.select("buyer")), ["buyer"])
+    events = wins.unionByName(_touches_on_journeys(tagged, wins, hot), allowMissingColumns=True)
+    distinct = (
+        clustered(events, JOURNEY, hot)
+        .groupBy(*JOURNEY, *TOUCH_ORDER, "campaign_id")
+        .agg(
+            F.count_if(F.isnull("touchpoint_id")).alias("wins"),
+            money_sum("revenue").alias("revenue"),
+        )
+    )
+    return distinct, hot
+
+
 def _without_repeats(names: Column) -> Column:
     """An array without the elements that equal their left neighbour."""
     return F.filter(names, lambda name, place: ~name.eqNullSafe(F.get(names, place - 1)))
 
 
-def _count_paths(journeys: DataFrame) -> DataFrame:
-    """Wins, revenue and mean length per path, from journeys with ``steps`` and their values."""
-    return journeys.groupBy(F.array_join("steps", PATH_SEPARATOR).alias("path")).agg(
+def _joined_up(pieces: GroupedData, order: Sequence[str]) -> DataFrame:
+    """Join each group's pieces of a journey, in order, into one piece."""
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "steps")))
+    return pieces.agg(
+        F.flatten(in_order["steps"]).alias("steps"),
+        F.sum("touches").alias("touches"),
         F.sum("wins").alias("wins"),
         money_sum("revenue").alias("revenue"),
-        (F.sum(F.col("touches") * F.col("wins").cast("double")) / F.sum("wins")).alias(
-            "mean_touches"
-        ),
+    ).withColumn("steps", _without_repeats(F.col("steps")))
+
+
+def _count_paths(journeys: DataFrame) -> DataFrame:
+    """Wins, revenue and mean number of touches per path of whole journeys."""
+    touches, wins = F.col("touches"), F.col("wins")
+    return (
+        journeys.where(touches > 0)
+        .groupBy(F.array_join("steps", PATH_SEPARATOR).alias("path"))
+        .agg(
+            F.sum(wins).alias("wins"),
+            money_sum("revenue").alias("revenue"),
+            (F.sum(touches * wins.cast("double")) / F.sum(wins)).alias("mean_touches"),
+        )
     )
 
 
-def _join_contending_pieces(pieces: DataFrame, top: int) -> DataFrame:
+def _path_lengths(pieces: DataFrame) -> DataFrame:
+    """Each journey's ``wins`` and the ``length`` of its path, without spelling the path out."""
+    first = F.try_element_at("steps", F.lit(1))
+    outlines = pieces.select(
+        *JOURNEY,
+        SLICE,
+        "wins",
+        F.length(F.array_join("steps", PATH_SEPARATOR)).alias("length"),
+        first.alias("first"),
+        F.try_element_at("steps", F.lit(-1)).alias("last"),
+    )
+    previous = F.lag("last").over(Window.partitionBy(*JOURNEY).orderBy(SLICE))
+    joint = (
+        F.when(previous == F.col("first"), -F.length("first"))
+        .when(previous.isNotNull(), len(PATH_SEPARATOR))
+        .otherwise(0)
+    )
+    return (
+        outlines.withColumn("length", F.col("length") + joint)
+        .groupBy(*JOURNEY)
+        .agg(F.sum("length").alias("length"), F.sum("wins").alias("wins"))
+    )
+
+
+def _contending_journeys(pieces: DataFrame, top: int) -> DataFrame:
     """Put sliced journeys back together, except those whose path provably misses the top.
 
-    A journey that spans several slices is too long to spell out lightly. Equal paths have the same
-    length and ends, so the wins of all journeys alike in those bound the wins of its path. It is
-    needed only if that bound reaches the wins of the last of the top unsliced paths.
+    Such a path can be too long to spell out. Equal paths are equally long, so the wins of all
+    journeys of its length bound its own. It is needed only if that bound reaches the wins of the
+    last of the top paths of unsliced journeys.
     """
-    in_order = Window.partitionBy(*JOURNEY).orderBy(SLICE)
-    continues = F.col("first").eqNullSafe(F.lag("last").over(in_order))
-    outlines = (
-        pieces.select(
-            *JOURNEY,
-            SLICE,
-            "wins",
-            F.length(F.array_join("steps", PATH_SEPARATOR)).alias("characters"),
-            F.element_at("steps", 1).alias("first"),
-            F.element_at("steps", -1).alias("last"),
-        )
-        .withColumn(
-            "characters",
-            F.col("characters") + F.when(continues, -F.length("first")).otherwise(len(PATH_SEPARATOR)),
-        )
-        .groupBy(*JOURNEY, "wins")
-        .agg(F.sum("characters").alias("characters"), (F.count("*") > 1).alias("is_sliced"))
-    )
-    sliced = materialize(outlines.where("is_sliced").select(*JOURNEY, "characters"))
-    whole = pieces.join(sliced, JOURNEY, "left_anti").drop(SLICE)
+    whole = pieces.where(F.isnull(SLICE)).drop(SLICE)
     leaders = _count_paths(whole).orderBy(F.desc("wins")).limit(top)
     entry_bar = leaders.agg(F.when(F.count("*") == top, F.min("wins")).otherwise(0)).scalar()
-    contending_lengths = (
-        outlines.groupBy("characters").agg(F.sum("wins").alias("wins")).where(F.col("wins") >= entry_bar)
-    )
-    contenders = sliced.join(contending_lengths, "characters", "left_semi")
-    in_slice_order = F.sort_array(F.collect_list(F.struct(SLICE, "steps")))
-    return whole.unionByName(
-        pieces.join(contenders, JOURNEY, "left_semi")
-        .groupBy(*JOURNEY, "wins", "revenue")
-        .agg(F.flatten(in_slice_order["steps"]).alias("steps"), F.sum("touches").alias("touches"))
-        .withColumn("steps", _without_repeats(F.col("steps")))
-    )
+    lengths = materialize(_path_lengths(pieces))
+    in_reach = lengths.groupBy("length").agg(F.sum("wins").alias("wins"))
+    contenders = with_keys(lengths, in_reach.where(F.col("wins") >= entry_bar), ["length"])
+    needed = with_keys(pieces.where(F.isnotnull(SLICE)), contenders, JOURNEY)
+    return whole.unionByName(_joined_up(needed.groupBy(*JOURNEY), [SLICE]))
 
 
 def top_paths(
@@ -133,20 +156,16 @@ def top_paths(
     top: int = 100,
 ) -> DataFrame:
     """The channel sequences that most often lead to a win. Equal neighbours count as one step."""
-    wins = materialize(daily_wins(conversions, config))
-    on_journeys = materialize(journey_touches(touches, wins))
-    hot = HotKeys.measure(on_journeys, JOURNEY)
-    named = attach_channel_to_events(on_journeys, campaigns, "left").fillna({"channel": "Unknown"})
-    in_touch_order = F.sort_array(F.collect_list(F.struct(*TOUCH_ORDER, "channel")))
-    journeys = (
-        slice_hot_groups(named, JOURNEY, TOUCH_ORDER, hot)
-        .groupBy(*JOURNEY, SLICE)
-        .agg(in_touch_order["channel"].alias("steps"), F.count("*").alias("touches"))
-        .withColumn("steps", _without_repeats(F.col("steps")))
-        .join(journey_values(wins), JOURNEY)
+    events, hot = journey_events(conversions, touches, config)
+    is_touch = F.isnotnull("touchpoint_id").cast("int")
+    steps = F.array_repeat(F.coalesce("channel", F.lit("Unknown")), is_touch)
+    named = attach_channel_to_events(events, campaigns, "left").select(
+        *JOURNEY, *TOUCH_ORDER, steps.alias("steps"), is_touch.alias("touches"), "wins", "revenue"
     )
+    slices = slice_hot_groups(named, JOURNEY, TOUCH_ORDER, hot).groupBy(*JOURNEY, SLICE)
+    journeys = _joined_up(slices, TOUCH_ORDER)
     if hot:
-        journeys = _join_contending_pieces(materialize(journeys), top)
+        journeys = _contending_journeys(materialize(journeys), top)
     ranking = [F.desc("wins"), F.asc("path")]
     rank = F.row_number().over(Window.orderBy(*ranking)).cast("long")
     return _count_paths(journeys).orderBy(*ranking).limit(top).select(rank.alias("rank"), "*")

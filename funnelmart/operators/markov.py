@@ -12,9 +12,9 @@ from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.functions.columns import all_present
 from funnelmart.functions.labels import is_win
 from funnelmart.operators.campaigns import attach_channel_to_events
+from funnelmart.operators.groups import look_back
 from funnelmart.operators.joins import lookup_join
 from funnelmart.operators.journeys import TOUCH_ORDER
-from funnelmart.operators.ordering import look_back
 from funnelmart.operators.skew import HotKeys
 from funnelmart.session import materialize, small_frame
 
@@ -102,6 +102,6 @@ def removal_effects(steps: DataFrame) -> DataFrame:
     steps = materialize(steps)
     channels = steps.select("channel").distinct().count()
     if channels > MAX_CHANNELS:
-        raise ValueError(f"Found {channels} channel labels; clean them up to {MAX_CHANNELS} at most")
+        raise ValueError(f"Found {channels} channel labels, more than {MAX_CHANNELS}")
     rows = _solve_chain(steps.collect()) if channels else []
     return small_frame(steps.sparkSession, rows, _RESULT_SCHEMA)

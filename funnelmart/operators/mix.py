@@ -11,8 +11,8 @@ from funnelmart.functions.labels import in_mix_channel, paid_channel_flag
 from funnelmart.functions.money import money_sum, pence, pounds, round_half_away
 from funnelmart.functions.response import adstock, hill
 from funnelmart.operators.calendars import fill_gaps
-from funnelmart.operators.joins import lookup_join
-from funnelmart.operators.ordering import exact_median
+from funnelmart.operators.groups import exact_median
+from funnelmart.operators.joins import lookup_join, with_true_size
 from funnelmart.session import materialize
 
 SERIES = ["campaign_id", "channel"]
@@ -156,7 +156,7 @@ def hill_saturation(
     medians = exact_median(spending, ["channel"], "pence").select(
         "channel", pounds("median").alias("half_saturation")
     )
-    return lookup_join(days, medians, ["channel"], "left").select(
+    return lookup_join(days, with_true_size(medians), ["channel"], "left").select(
         "date",
         *SERIES,
         "spend",

@@ -11,7 +11,7 @@ from funnelmart.functions.labels import PAID, channel_spend_type
 from funnelmart.functions.money import money_sum, pence, pounds
 from funnelmart.operators.budgets import BUDGET, CAMPAIGN_MONTH, attach_budget
 from funnelmart.operators.calendars import calendar_grid, sum_into_periods
-from funnelmart.operators.joins import lookup_join
+from funnelmart.operators.joins import lookup_join, with_true_size
 from funnelmart.operators.performance import CAMPAIGN_DAY
 
 PACING_KEY = ["date", "campaign_id", "channel"]
@@ -169,7 +169,8 @@ def weekday_weighted_pacing(
 ) -> DataFrame:
     """Pace steadily paid channels against a target that follows their weekly rhythm."""
     paid = reports.where(all_present(*PACING_KEY) & (channel_spend_type(config) == PAID))
-    days = lookup_join(daily_spend(paid), _weekday_profiles(paid), ["channel", "date"])
+    profiles = with_true_size(_weekday_profiles(paid))
+    days = lookup_join(daily_spend(paid), profiles, ["channel", "date"])
     through_date = Window.partitionBy(*CAMPAIGN_MONTH).orderBy("date")
     paced = attach_budget(days, budgets).select(
         *PACING_KEY,

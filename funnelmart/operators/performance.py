@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.functions import metrics
-from funnelmart.functions.labels import paid_channel_flag, won_revenue
+from funnelmart.functions.labels import is_win, paid_channel_flag, won_revenue
 from funnelmart.functions.money import money_per, money_sum
+from funnelmart.operators.groups import look_back
 from funnelmart.operators.joins import lookup_join
-from funnelmart.operators.ordering import look_back
 from funnelmart.operators.skew import HotKeys
 from funnelmart.sources.raw import SPEND_REPORTS
 
@@ -44,15 +44,18 @@ PERFORMANCE_COLUMNS = [
 
 
 def daily_funnel(
-    conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG, *extra_measures: Column
+    conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG, **measures: Column
 ) -> DataFrame:
-    """Conversions by stage and won revenue per day and campaign. Works on streams too."""
-    kind = F.col("conversion_type")
+    """Per day and campaign: conversions by stage, won revenue and any further ``measures``.
+
+    Works on streams too.
+    """
+    kind, stages = F.col("conversion_type"), zip(STAGE_COUNTS, config.funnel)
     return conversions.groupBy("conversion_date", "campaign_id").agg(
         F.count("*").alias("total_conversions"),
-        *(F.count_if(kind == stage).alias(name) for name, stage in zip(STAGE_COUNTS, config.funnel)),
+        *(F.count_if(kind == stage).alias(name) for name, stage in stages),
         money_sum(won_revenue(config)).alias("attributed_revenue"),
-        *extra_measures,
+        *(measure.alias(name) for name, measure in measures.items()),
     )
 
 
@@ -116,6 +119,20 @@ def report_metrics(
     return with_efficiency_metrics(attributed, config)
 
 
+def win_metrics(
+    reports: DataFrame, conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The columns of ``report_metrics`` that need only the wins, a small part of the funnel."""
+    return report_metrics(reports, conversions.where(is_win(config)), config).select(
+        *reports.columns,
+        "is_paid_channel",
+        "analytical_spend",
+        "closed_won_count",
+        "attributed_revenue",
+        "cac",
+    )
+
+
 def performance_from_funnel(
     reports: DataFrame, funnel: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from funnelmart.functions.dates import by_calendar_day, month_start, trailing_su
 from funnelmart.functions.labels import is_win
 from funnelmart.functions.metrics import click_dropoff_volume, return_on_spend
 from funnelmart.functions.money import as_fraction, money_sum, pence, pounds
-from funnelmart.operators.ordering import number_rows
+from funnelmart.operators.groups import number_rows
 from funnelmart.operators.performance import CAMPAIGN_DAY
 
 _QUANTILE_ACCURACY = 10_000
@@ -56,24 +56,24 @@ def channel_scorecard(performance: DataFrame) -> DataFrame:
         .groupBy(month_start("date").alias("month"), "channel")
         .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
     )
-    level = F.lit(["month_channel", "month", "channel", "total"])[F.grouping_id().cast("int")]
+    sums = [total(name).alias(name) for name in measures]
+    level = F.lit(["month_channel", "month", "channel"])[F.grouping_id().cast("int")]
+    subtotals = cells.groupingSets(
+        [["month", "channel"], ["month"], ["channel"]], "month", "channel"
+    ).agg(level.alias("level"), *sums)
+    # Unlike an empty grouping set, a plain aggregation has its one row even without input.
+    grand_total = cells.agg(F.lit("total").alias("level"), *sums)
+    ratios = {
+        "click_through_rate": F.try_divide(100.0 * F.col("tracked_clicks"), "tracked_impressions"),
+        "conversion_rate": F.try_divide(100.0 * F.col("total_conversions"), "sessions"),
+        "cost_per_mql": F.try_divide(pounds("spend"), "mql_count"),
+        "cac": F.try_divide(pounds("paid_spend"), "paid_wins"),
+        "roas": F.try_divide("paid_revenue", "paid_spend"),
+    }
     return (
-        cells.cube("month", "channel")
-        .agg(level.alias("level"), *(total(name).alias(name) for name in measures))
-        .select(
-            "level",
-            "month",
-            "channel",
-            *shown,
-            F.try_divide(100.0 * F.col("tracked_clicks"), "tracked_impressions").alias(
-                "click_through_rate"
-            ),
-            F.try_divide(100.0 * F.col("total_conversions"), "sessions").alias("conversion_rate"),
-            F.try_divide(pounds("spend"), "mql_count").alias("cost_per_mql"),
-            F.try_divide(pounds("paid_spend"), "paid_wins").alias("cac"),
-            F.try_divide("paid_revenue", "paid_spend").alias("roas"),
-        )
-        .withColumns({name: pounds(name) for name in ("spend", "attributed_revenue")})
+        subtotals.unionByName(grand_total, allowMissingColumns=True)
+        .withColumns({**ratios, **{name: pounds(name) for name in ("spend", "attributed_revenue")}})
+        .select("level", "month", "channel", *shown, *ratios)
     )
 
 

@@ -11,8 +11,8 @@ from funnelmart.functions.metrics import sales_cycle_days
 from funnelmart.functions.money import money_sum, pence, pounds
 from funnelmart.operators.calendars import fill_gaps
 from funnelmart.operators.campaigns import attach_channel_to_events
+from funnelmart.operators.groups import first_per_group
 from funnelmart.operators.joins import lookup_join
-from funnelmart.operators.ordering import first_per_group
 
 MONTHS_PER_YEAR = 12
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmart.session import shuffle_partitions
+from funnelmart.session import shuffle_partitions, write_scratch
 
 # Session setting: a key with no more rows than this is never worth splitting.
 MIN_HOT_ROWS = "spark.funnelmart.minHotKeyRows"
@@ -73,5 +73,19 @@ class HotKeys:
         splits = F.create_map(*(F.lit(number) for pair in self.splits.items() for number in pair))
         return F.when(self.is_hot, splits[_bucket(self.keys, self.buckets)]).otherwise(1)
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys, which are stored for repeated use."""
+        return rows.where(~self.is_hot), write_scratch(rows.where(self.is_hot))
+
 
 NO_HOT_KEYS = HotKeys(keys=(), buckets=1, splits={})
+
+
+def clustered(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """Shuffle once by ``keys``, so that later aggregations and windows within a key need not.
+
+    With a hot key the rows stay where they are, and the next aggregation shrinks them first.
+    """
+    if hot is None:
+        hot = HotKeys.measure(rows, keys)
+    return rows if hot else rows.repartition(*keys)

@@ -12,7 +12,8 @@ from funnelmart.functions.columns import all_present, total
 from funnelmart.functions.dates import month_from_number, month_number
 from funnelmart.functions.labels import has_status
 from funnelmart.operators.calendars import fill_gaps
-from funnelmart.operators.ordering import last_per_group, look_back
+from funnelmart.operators.groups import last_per_group, look_back
+from funnelmart.operators.skew import clustered
 
 MRR = "monthly_recurring_revenue"
 
@@ -50,7 +51,7 @@ def _monthly_changes(events: DataFrame, config: MarketingConfig) -> DataFrame:
     pays = (F.col(MRR) > 0) & ~has_status(config.statuses.churned)
     in_time = Window.partitionBy("user_id").orderBy("month")
     return (
-        last_per_group(by_month, ["user_id", "month"], EVENT_ORDER)
+        last_per_group(clustered(by_month, ["user_id"]), ["user_id", "month"], EVENT_ORDER)
         .withColumn("after", F.when(pays, F.col(MRR)).otherwise(0))
         .select(
             "month",

@@ -12,48 +12,66 @@ from funnelmart.functions.columns import all_present
 from funnelmart.functions.dates import wall_clock
 from funnelmart.operators.joins import lookup_join
 from funnelmart.operators.journeys import TOUCH_ORDER
+from funnelmart.operators.skew import HotKeys, clustered
 
 SESSION_KEY = ["user_id", "session_start"]
 MATCH_KEY = ["conversion_id", "conversion_date", "user_id"]
+ENTRY_TOUCH = "entry_touchpoint_id"
 IS_ABSORBED = "is_absorbed"
 
 
-def touch_bursts(touches: DataFrame, gap: dt.timedelta) -> DataFrame:
-    """Distinct touches grouped by user and clock slot of length ``gap``, shaped like sessions.
+def touches_as_sessions(touches: DataFrame) -> DataFrame:
+    """Each touch that has a user as a session of its own. Works on streams too."""
+    return touches.where(F.isnotnull("user_id")).select(
+        "user_id",
+        F.col("touched_at").alias("session_start"),
+        F.col("touched_at").alias("session_end"),
+        F.lit(1).cast("long").alias("touches"),
+        F.col("campaign_id").alias("entry_campaign_id"),
+        F.col("landing_url").alias("entry_url"),
+        F.col("touchpoint_id").alias(ENTRY_TOUCH),
+    )
+
+
+def _bursts(pieces: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """Merge the new pieces of a user that start within one clock slot of length ``gap``.
 
-    No slot can hold a break between sessions. Reducing to slots first therefore loses nothing, and
-    leaves a busy user with only as many rows as the clock has slots.
+    No slot can hold a break between sessions, or the starts of two known ones. Merging therefore
+    loses nothing, and leaves the busiest user with at most two rows per slot.
     """
-    elapsed = F.col("touched_at") - wall_clock(dt.datetime.min)
-    entry = F.min(F.struct(*TOUCH_ORDER, "campaign_id", "landing_url"))
+    elapsed = F.col("session_start") - wall_clock(dt.datetime.min)
+    entry = F.struct("session_start", ENTRY_TOUCH, "entry_campaign_id", "entry_url")
     return (
-        touches.where(F.isnotnull("user_id"))
-        .groupBy("user_id", F.call_function("div", elapsed, F.lit(gap)).alias("slot"))
+        pieces.groupBy("user_id", F.call_function("div", elapsed, F.lit(gap)), "is_new")
         .agg(
-            entry["touched_at"].alias("session_start"),
-            F.max("touched_at").alias("session_end"),
-            F.count("*").alias("touches"),
-            entry["campaign_id"].alias("entry_campaign_id"),
-            entry["landing_url"].alias("entry_url"),
-            entry["touchpoint_id"].alias("entry_touchpoint_id"),
+            F.min(entry).alias("entry"),
+            F.max("session_end").alias("session_end"),
+            F.sum("touches").alias("touches"),
         )
-        .drop("slot")
+        .select("*", "entry.*")
+        .select(pieces.columns)
     )
 
 
-def session_changes(sessions: DataFrame, bursts: DataFrame, gap: dt.timedelta) -> DataFrame:
-    """The sessions that new ``touch_bursts`` start, extend or fuse.
+def session_changes(known: DataFrame, arrivals: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """The sessions that new ``touches_as_sessions`` start, extend or fuse. Copies count once.
 
-    A known session that has become part of another comes back with ``is_absorbed`` set.
+    A ``known`` session that has become part of another comes back with ``is_absorbed`` set.
     """
-    in_time = Window.partitionBy("user_id").orderBy("session_start", "entry_touchpoint_id")
+    is_absorbed, is_new = F.col(IS_ABSORBED), F.col("is_new")
+    pieces = known.withColumn("is_new", F.lit(False)).unionByName(
+        arrivals.withColumn("is_new", F.lit(True))
+    )
+    hot = HotKeys.measure(arrivals, ["user_id"])
+    pieces = clustered(pieces, ["user_id"], hot).distinct()
+    if hot:
+        pieces = _bursts(pieces, gap)
+    in_time = Window.partitionBy("user_id").orderBy("session_start", ENTRY_TOUCH)
     busy_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    carries_on = F.col("session_start") - busy_until <= gap
     session = Window.partitionBy("user_id", "session")
-    is_absorbed, is_new = F.col(IS_ABSORBED), F.col("is_new")
     return (
-        sessions.withColumn("is_new", F.lit(False))
-        .unionByName(bursts.withColumn("is_new", F.lit(True)))
-        .withColumn(IS_ABSORBED, (F.col("session_start") - busy_until <= gap).eqNullSafe(True))
+        pieces.withColumn(IS_ABSORBED, carries_on.eqNullSafe(True))
         .withColumn("session", F.count_if(~is_absorbed).over(in_time))
         .withColumns(
             {
@@ -63,7 +81,7 @@ def session_changes(sessions: DataFrame, bursts: DataFrame, gap: dt.timedelta) -
             }
         )
         .where(F.col("has_changed") & ~(is_absorbed & is_new))
-        .select(*bursts.columns, IS_ABSORBED)
+        .select(*arrivals.columns, IS_ABSORBED)
     )
 
 
@@ -80,23 +98,38 @@ def user_timeline(conversions: DataFrame, touches: DataFrame) -> DataFrame:
     return converted.unionByName(touched, allowMissingColumns=True)
 
 
-def condense_timeline(timeline: DataFrame) -> DataFrame:
-    """Keep each conversion once, and of a user's touches only the last of each day."""
-    return timeline.groupBy("user_id", "date", "conversion_id").agg(F.max("touch").alias("touch"))
+def history_around(history: DataFrame, arrivals: DataFrame, lookback_days: int) -> DataFrame:
+    """The conversions that new timeline rows may affect, and all touches that could match any."""
+    spans = arrivals.groupBy("user_id").agg(
+        F.min("date").alias("first"), (F.max("date") + lookback_days).alias("last")
+    )
+    earliest = F.col("first") - F.when(F.isnull("touch"), 0).otherwise(lookback_days)
+    return (
+        lookup_join(history, spans, ["user_id"])
+        .where(F.col("date").between(earliest, F.col("last")))
+        .select(history.columns)
+    )
 
 
 def match_last_touch(timeline: DataFrame, lookback_days: int) -> DataFrame:
-    """Each distinct conversion of a ``user_timeline`` with its last touch within the lookback."""
+    """Each distinct conversion of a ``user_timeline`` with its last touch within the lookback.
+
+    The latest touch is carried along each user's timeline, so no pairs are formed. For a hot user
+    it is carried along one row per day, and joined back to their conversions.
+    """
     latest = F.max("touch").over(Window.partitionBy("user_id").orderBy("date"))
+    if hot := HotKeys.measure(timeline, ["user_id"]):
+        ordinary, crowded = hot.separate(timeline)
+        user_day = ["user_id", "date"]
+        days = crowded.groupBy(*user_day).agg(F.max("touch").alias("touch"))
+        carried = ordinary.withColumn("touch", latest).unionByName(
+            lookup_join(crowded.drop("touch"), days.withColumn("touch", latest), user_day, hot=hot)
+        )
+    else:
+        carried = timeline.withColumn("touch", latest)
     is_recent = F.datediff("date", F.col("touch.touched_at").cast("date")) <= lookback_days
-    last_touches = (
-        timeline.groupBy("user_id", "date")
-        .agg(F.max("touch").alias("touch"), F.count("conversion_id").alias("conversions"))
-        .withColumn("touch", latest)
-        .where((F.col("conversions") > 0) & is_recent)
-    )
-    conversions = timeline.where(F.isnotnull("conversion_id")).drop("touch").distinct()
-    return lookup_join(conversions, last_touches, ["user_id", "date"], "left").select(
+    conversions = carried.where(F.isnotnull("conversion_id")).distinct()
+    return conversions.withColumn("touch", F.when(is_recent, F.col("touch"))).select(
         "conversion_id",
         F.col("date").alias("conversion_date"),
         "user_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.config import MarketingConfig
 from funnelmart.operators.campaigns import dim_campaigns
-from funnelmart.operators.performance import report_metrics
+from funnelmart.operators.performance import report_metrics, win_metrics
 from funnelmart.sources.raw import CONVERSIONS, SPEND_REPORTS
 
 
@@ -17,3 +17,9 @@ def read_performance(spark: SparkSession, input_dir: str, config: MarketingConfi
     """The performance fact without its rolling average, straight from the raw tables."""
     reports, conversions = SPEND_REPORTS.read(spark, input_dir), CONVERSIONS.read(spark, input_dir)
     return report_metrics(reports, conversions, config)
+
+
+def read_win_metrics(spark: SparkSession, input_dir: str, config: MarketingConfig) -> DataFrame:
+    """The part of ``read_performance`` that needs only the won deals."""
+    reports, conversions = SPEND_REPORTS.read(spark, input_dir), CONVERSIONS.read(spark, input_dir)
+    return win_metrics(reports, conversions, config)

@@ -58,7 +58,8 @@ def account_attribution(
 ) -> DataFrame:
     """Campaign credits per company, over the touches of its whole buying committee."""
     conversions, touches = _conversions_and_touches(spark, input_dir)
-    return attribution.account_credits(conversions, touches, CONTACTS.read(spark, input_dir), config)
+    contacts = CONTACTS.read(spark, input_dir)
+    return attribution.account_credits(conversions, touches, contacts, config)
 
 
 def journey_paths(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.operators import cohorts, identity, retention
+from funnelmart.operators.campaigns import dim_campaigns
 from funnelmart.plans._inputs import read_campaigns
 from funnelmart.sources.raw import CONTACTS, CONVERSIONS, LOGINS, SPEND_REPORTS
 from funnelmart.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ def ltv_cac_payback(
 ) -> DataFrame:
     """Each channel cohort's value against its acquisition spend, and when that is paid back."""
     conversions, reports = CONVERSIONS.read(spark, input_dir), SPEND_REPORTS.read(spark, input_dir)
-    return retention.ltv_cac_payback(conversions, reports, read_campaigns(spark, input_dir), config)
+    return retention.ltv_cac_payback(conversions, reports, dim_campaigns(reports), config)
 
 
 def channel_ltv_curves(
@@ -70,5 +71,5 @@ def cohort_ltv_resolved(
 ) -> DataFrame:
     """The cohort matrix over persons, so that a buyer with several user ids is acquired once."""
     conversions, campaigns = CONVERSIONS.read(spark, input_dir), read_campaigns(spark, input_dir)
-    persons = identity.linked_persons(CONTACTS.read(spark, input_dir))
-    return cohorts.cohort_ltv_matrix(conversions, campaigns, config, persons)
+    resolved = identity.by_person(conversions, CONTACTS.read(spark, input_dir))
+    return cohorts.cohort_ltv_matrix(resolved, campaigns, config)

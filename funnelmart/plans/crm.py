@@ -61,7 +61,8 @@ def opportunity_win_model(
     train_before: dt.date = dt.date(2025, 1, 1),
 ) -> DataFrame:
     """Each opportunity's chance of being won and its expected value."""
-    opportunities, campaigns = OPPORTUNITIES.read(spark, input_dir), read_campaigns(spark, input_dir)
+    opportunities = OPPORTUNITIES.read(spark, input_dir)
+    campaigns = read_campaigns(spark, input_dir)
     return propensity.score_opportunities(opportunities, campaigns, train_before, config)
 
 

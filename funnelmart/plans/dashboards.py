@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.operators import audiences, reporting
-from funnelmart.plans._inputs import read_campaigns, read_performance
+from funnelmart.plans._inputs import read_campaigns, read_performance, read_win_metrics
 from funnelmart.sources.raw import CONVERSIONS, SPEND_REPORTS, TOUCHPOINTS
 from funnelmart.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def campaign_leaderboard(
     spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The ten paid campaigns with the best return in each month and channel."""
-    return reporting.campaign_leaderboard(read_performance(spark, input_dir, config))
+    return reporting.campaign_leaderboard(read_win_metrics(spark, input_dir, config))
 
 
 def trailing_campaign_efficiency(
@@ -53,7 +53,7 @@ def approx_cac_quantiles(
     spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The estimated spread of daily acquisition cost by channel and quarter."""
-    return reporting.cac_quantiles(read_performance(spark, input_dir, config), config)
+    return reporting.cac_quantiles(read_win_metrics(spark, input_dir, config), config)
 
 
 def approx_channel_reach(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.models import forecast, training
 from funnelmart.models.linear import LinearModel, evaluate_model, global_explain
 from funnelmart.operators.mix import mmm_features
-from funnelmart.plans._inputs import read_performance
-from funnelmart.session import materialize
+from funnelmart.plans._inputs import read_win_metrics
+from funnelmart.session import materialize, side_by_side
 from funnelmart.sources.raw import OPPORTUNITIES, SPEND_PLANS
 from funnelmart.sources.warehouse import Warehouse
 
@@ -25,8 +25,8 @@ CAC_CRM_MODEL = "cac_model_crm"
 def _model_inputs(
     spark: SparkSession, input_dir: str, config: MarketingConfig
 ) -> training.ModelInputs:
-    performance = read_performance(spark, input_dir, config)
-    return training.ModelInputs(performance, mmm_features(performance, config), config)
+    performance = read_win_metrics(spark, input_dir, config)
+    return training.ModelInputs(performance, materialize(mmm_features(performance, config)), config)
 
 
 def _load_model(warehouse: Warehouse, name: str, fit: Callable[[], LinearModel]) -> LinearModel:
@@ -35,11 +35,19 @@ def _load_model(warehouse: Warehouse, name: str, fit: Callable[[], LinearModel])
     return LinearModel.from_terms(warehouse.read(name))
 
 
+def _load_both_models(warehouse: Warehouse, inputs: training.ModelInputs) -> list[LinearModel]:
+    return side_by_side(
+        warehouse.spark,
+        lambda: _load_model(warehouse, REVENUE_MODEL, inputs.fit_revenue_model),
+        lambda: _load_model(warehouse, CAC_MODEL, inputs.fit_cac_model),
+    )
+
+
 def revenue_training_set(
     spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The daily features and label of the revenue model, split in time."""
-    mix = mmm_features(read_performance(spark, input_dir, config), config)
+    mix = mmm_features(read_win_metrics(spark, input_dir, config), config)
     return training.revenue_training_set(mix, config)
 
 
@@ -47,7 +55,7 @@ def cac_training_set(
     spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each paid campaign-day's acquisition cost with that day's features, split in time."""
-    performance = read_performance(spark, input_dir, config)
+    performance = read_win_metrics(spark, input_dir, config)
     return training.cac_training_set(mmm_features(performance, config), performance, config)
 
 
@@ -96,15 +104,13 @@ def model_evaluation(
     config: MarketingConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """The errors of both stored models on their training rows and on the later, held-out rows."""
-    warehouse, inputs = Warehouse(spark, output_dir), _model_inputs(spark, input_dir, config)
-
-    def evaluate(name: str, fit: Callable[[], LinearModel], rows: DataFrame, label: str):
-        errors = evaluate_model(_load_model(warehouse, name, fit), rows, label)
-        return errors.select(F.lit(name).alias("model"), "*")
-
-    return evaluate(
-        REVENUE_MODEL, inputs.fit_revenue_model, inputs.revenue_set, training.REVENUE_LABEL
-    ).unionByName(evaluate(CAC_MODEL, inputs.fit_cac_model, inputs.cac_set, training.CAC_LABEL))
+    inputs = _model_inputs(spark, input_dir, config)
+    revenue, cac = _load_both_models(Warehouse(spark, output_dir), inputs)
+    of_revenue = evaluate_model(revenue, inputs.revenue_set, training.REVENUE_LABEL)
+    of_cac = evaluate_model(cac, inputs.cac_set, training.CAC_LABEL)
+    return of_revenue.select(F.lit(REVENUE_MODEL).alias("model"), "*").unionByName(
+        of_cac.select(F.lit(CAC_MODEL).alias("model"), "*")
+    )
 
 
 def cac_global_explain(
@@ -127,9 +133,8 @@ def spend_plan_forecast(
 ) -> DataFrame:
     """Daily revenue and acquisition cost that the stored models predict for each spend plan."""
     plans = SPEND_PLANS.read(spark, input_dir)
-    warehouse, inputs = Warehouse(spark, output_dir), _model_inputs(spark, input_dir, config)
-    revenue = _load_model(warehouse, REVENUE_MODEL, inputs.fit_revenue_model)
-    cac = _load_model(warehouse, CAC_MODEL, inputs.fit_cac_model)
+    inputs = _model_inputs(spark, input_dir, config)
+    revenue, cac = _load_both_models(Warehouse(spark, output_dir), inputs)
     return forecast.predict_from_spend(plans, inputs.mix, revenue, cac, config)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.models import contributions, response
 from funnelmart.operators import mix
-from funnelmart.plans._inputs import read_performance
+from funnelmart.plans._inputs import read_win_metrics
 from funnelmart.sources.raw import CONVERSIONS, SPEND_REPORTS
 
 
@@ -34,7 +34,7 @@ def adstock_decay_calibration(
     spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """A grid of decay rates, scored by how well each predicts held-out revenue."""
-    days = mix.channel_pivot(read_performance(spark, input_dir, config), config)
+    days = mix.channel_pivot(read_win_metrics(spark, input_dir, config), config)
     return response.calibrate_decays(days, config)
 
 
@@ -50,4 +50,4 @@ def mmm_channel_contributions(
     spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Daily revenue split into baseline and channels, with learned carry-over and saturation."""
-    return contributions.channel_contributions(read_performance(spark, input_dir, config), config)
+    return contributions.channel_contributions(read_win_metrics(spark, input_dir, config), config)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from funnelmart.operators.pacing import budget_pacing
 from funnelmart.operators.performance import marketing_performance
 from funnelmart.plans import marts
 from funnelmart.plans.forecasting import CAC_MODEL, REVENUE_MODEL
+from funnelmart.session import side_by_side
 from funnelmart.sources.raw import BUDGETS, CONVERSIONS, SPEND_REPORTS
 from funnelmart.sources.warehouse import Warehouse
 
@@ -31,11 +33,6 @@ def _summary(job: str, kind: str, rows: DataFrame, control_total: Column) -> Dat
     )
 
 
-def _model_summary(job: str, terms: DataFrame, training_set: DataFrame) -> DataFrame:
-    predictions = F.sum(LinearModel.from_terms(terms).score())
-    return _summary(job, "model", training_set.where("is_train"), predictions)
-
-
 def full_refresh(
     spark: SparkSession,
     input_dir: str,
@@ -59,22 +56,35 @@ def full_refresh(
             return warehouse.read(name)
         return warehouse.replace(name, build(*inputs), this_run)
 
-    campaigns = store(marts.CAMPAIGNS_TABLE, dim_campaigns, reports, config)
-    performance = store(marts.PERFORMANCE_TABLE, marketing_performance, reports, conversions, config)
-    pacing = store(marts.PACING_TABLE, budget_pacing, reports, budgets, config)
-    cohorts = store(marts.COHORTS_TABLE, cohort_ltv_matrix, conversions, campaigns, config)
-    mix = store(marts.MIX_TABLE, mmm_features, performance, config)
-    inputs = ModelInputs(performance, mix, config)
-    revenue = store(REVENUE_MODEL, lambda: inputs.fit_revenue_model().to_terms(spark))
-    cac = store(CAC_MODEL, lambda: inputs.fit_cac_model().to_terms(spark))
+    def cohort_tables() -> list[DataFrame]:
+        campaigns = store(marts.CAMPAIGNS_TABLE, dim_campaigns, reports, config)
+        cohorts = store(marts.COHORTS_TABLE, cohort_ltv_matrix, conversions, campaigns, config)
+        return [
+            _summary("dim_campaigns", "table", campaigns, F.lit(None)),
+            _summary("cohort_ltv_matrix", "table", cohorts, money_sum("gross_period_revenue")),
+        ]
+
+    def pacing_table() -> list[DataFrame]:
+        pacing = store(marts.PACING_TABLE, budget_pacing, reports, budgets, config)
+        return [_summary("budget_pacing", "table", pacing, money_sum("daily_actual_spend"))]
+
+    def model(name: str, fit: Callable[[], LinearModel], training_set: DataFrame) -> DataFrame:
+        stored = LinearModel.from_terms(store(name, lambda: fit().to_terms(spark)))
+        return _summary(name, "model", training_set.where("is_train"), F.sum(stored.score()))
+
+    def performance_tables_and_models() -> list[DataFrame]:
+        fact = store(marts.PERFORMANCE_TABLE, marketing_performance, reports, conversions, config)
+        mix = store(marts.MIX_TABLE, mmm_features, fact, config)
+        inputs = ModelInputs(fact, mix, config)
+        return [
+            _summary("marketing_performance", "table", fact, money_sum("attributed_revenue")),
+            _summary("mmm_features", "table", mix, money_sum("total_revenue")),
+            *side_by_side(
+                spark,
+                lambda: model(REVENUE_MODEL, inputs.fit_revenue_model, inputs.revenue_set),
+                lambda: model(CAC_MODEL, inputs.fit_cac_model, inputs.cac_set),
+            ),
+        ]
 
-    summaries = [
-        _summary("dim_campaigns", "table", campaigns, F.lit(None)),
-        _summary("marketing_performance", "table", performance, money_sum("attributed_revenue")),
-        _summary("budget_pacing", "table", pacing, money_sum("daily_actual_spend")),
-        _summary("cohort_ltv_matrix", "table", cohorts, money_sum("gross_period_revenue")),
-        _summary("mmm_features", "table", mix, money_sum("total_revenue")),
-        _model_summary(REVENUE_MODEL, revenue, inputs.revenue_set),
-        _model_summary(CAC_MODEL, cac, inputs.cac_set),
-    ]
-    return reduce(DataFrame.unionByName, summaries)
+    branches = side_by_side(spark, cohort_tables, pacing_table, performance_tables_and_models)
+    return reduce(DataFrame.unionByName, chain(*branches))

@@ -1,5 +1,6 @@
 -- Sessions of the zero-cost channels, carried over three rows.
-SELECT *, COLUMNS('sessions_.*')::DOUBLE + lag(COLUMNS('sessions_.*'), 1, 0) OVER (ORDER BY date) / 2
+SELECT *, COLUMNS('sessions_.*')::DOUBLE
+          + lag(COLUMNS('sessions_.*'), 1, 0) OVER (ORDER BY date) / 2
           + lag(COLUMNS('sessions_.*'), 2, 0) OVER (ORDER BY date) / 4 AS 'adstock_\0'
 FROM (
     SELECT date,

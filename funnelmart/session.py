@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -58,7 +61,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def write_scratch(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size Spark then knows.
 
-    A checkpoint inherits its plan's size estimate, which grows without bound in a loop of joins.
+    A checkpoint inherits its plan's size estimate, which is far too high after an aggregation and
+    grows without bound in a loop of joins.
     """
     path = new_scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
@@ -72,6 +76,13 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(columns), fields).coalesce(1)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one's small stages do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -34,7 +34,7 @@ _DELETED = "_deleted"
 
 @dataclass(frozen=True)
 class _Commit:
-    """A table's state: its ``base`` folders, and later ``changes`` that replace rows by ``keys``."""
+    """A table's state: its ``base`` folders, and ``changes`` that replace rows by ``keys``."""
 
     schema: dict
     base: list[str] = field(default_factory=list)
@@ -116,8 +116,9 @@ class Warehouse:
             raise ValueError(f"{name} is merged by {latest.keys}, not by {list(keys)}")
         flagged = changes.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when)
         folder = self._write(name, flagged.to(self._schema(latest).add(_DELETED, "boolean")))
-        merged = _Commit(latest.schema, latest.base, [*latest.changes, folder], list(keys), bookmark)
-        if len(merged.changes) > MAX_PENDING_MERGES:
+        pending = [*latest.changes, folder]
+        merged = _Commit(latest.schema, latest.base, pending, list(keys), bookmark)
+        if len(pending) > MAX_PENDING_MERGES:
             self.replace(name, self._rows(name, merged), bookmark)
         else:
             self._commit(name, merged)

@@ -19,9 +19,10 @@ from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming.sinks import (
     CATCH_UP,
     StreamOptions,
-    await_streams,
-    start_appends,
-    start_upserts,
+    append_once,
+    not_yet_stored,
+    run_stream,
+    upsert_stream,
 )
 
 FUNNEL_TABLE = "live_daily_funnel"
@@ -42,23 +43,7 @@ def stream_daily_funnel(
     warehouse = Warehouse(spark, output_dir)
     funnel = daily_funnel(CONVERSIONS.stream(spark, input_dir, options.files_per_batch), config)
     keys = ["conversion_date", "campaign_id"]
-    await_streams(start_upserts(funnel, warehouse, FUNNEL_TABLE, keys, options))
-    return warehouse.read(FUNNEL_TABLE)
-
-
-def _first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines the
-    copies before the shuffle, and the batches' timestamps tell whether the row is new.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    return upsert_stream(funnel, warehouse, FUNNEL_TABLE, keys, options)
 
 
 def stream_conversion_dedup(
@@ -68,16 +53,23 @@ def stream_conversion_dedup(
     config: MarketingConfig = DEFAULT_CONFIG,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Stage each distinct conversion once, and quarantine rows without an id or a date."""
+    """Stage each distinct conversion once, and quarantine rows without an id or a date.
+
+    A copy may come months later. The table itself therefore serves as the memory of what has been
+    seen, where ``dropDuplicates`` would keep a second copy of it as state.
+    """
     warehouse = Warehouse(spark, output_dir)
     arriving = CONVERSIONS.with_load_time.stream(spark, input_dir, options.files_per_batch)
-    distinct = _first_occurrences(stage_conversions(arriving, config))
-    keyless = arriving.where(~all_present("conversion_id", "conversion_date"))
-    await_streams(
-        start_appends(distinct, warehouse, CONVERSIONS_TABLE, options),
-        start_appends(keyless, warehouse, QUARANTINE_TABLE, options),
-    )
-    return warehouse.read(CONVERSIONS_TABLE)
+    warehouse.create_if_missing(CONVERSIONS_TABLE, stage_conversions(arriving, config).schema)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        keyless = batch.where(~all_present("conversion_id", "conversion_date"))
+        append_once(warehouse, QUARANTINE_TABLE, keyless, batch_id)
+        staged = stage_conversions(batch, config)
+        fresh = not_yet_stored(staged, warehouse, CONVERSIONS_TABLE, "conversion_id")
+        append_once(warehouse, CONVERSIONS_TABLE, fresh.distinct(), batch_id)
+
+    return run_stream(arriving, warehouse, CONVERSIONS_TABLE, apply_batch, options)
 
 
 def stream_user_acquisition(
@@ -91,11 +83,10 @@ def stream_user_acquisition(
     warehouse = Warehouse(spark, output_dir)
     profiles = user_acquisition(
         CONVERSIONS.stream(spark, input_dir, options.files_per_batch),
-        F.count("*").alias("conversions"),
-        money_sum(won_revenue(config)).alias("closed_won_revenue"),
+        conversions=F.count("*"),
+        closed_won_revenue=money_sum(won_revenue(config)),
     )
-    await_streams(start_upserts(profiles, warehouse, ACQUISITION_TABLE, ["user_id"], options))
-    return warehouse.read(ACQUISITION_TABLE)
+    return upsert_stream(profiles, warehouse, ACQUISITION_TABLE, ["user_id"], options)
 
 
 def stream_customer_status(
@@ -109,5 +100,4 @@ def stream_customer_status(
     warehouse = Warehouse(spark, output_dir)
     events = CRM_EVENTS.with_load_time.stream(spark, input_dir, options.files_per_batch)
     statuses = customer_status(events, config)
-    await_streams(start_upserts(statuses, warehouse, STATUS_TABLE, ["user_id"], options))
-    return warehouse.read(STATUS_TABLE)
+    return upsert_stream(statuses, warehouse, STATUS_TABLE, ["user_id"], options)

@@ -5,8 +5,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
+from funnelmart.operators.joins import with_keys, without_keys
+from funnelmart.session import materialize
 from funnelmart.sources.warehouse import Bookmark, Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -17,6 +19,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -47,74 +50,67 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def start_stream(
+def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     table: str,
     apply_batch: BatchHandler,
     options: StreamOptions = CATCH_UP,
-) -> StreamingQuery:
-    """Pass each batch of new or changed rows to ``apply_batch``, which maintains ``table``.
+) -> DataFrame:
+    """Pass each batch of new or changed rows to ``apply_batch``; return ``table`` at the end.
 
-    The stream's progress is kept inside the table's folder, so that the two stay together.
+    The stream's progress is kept inside the table's folder, so that the two stay together. After
+    an untimely stop Spark repeats the last batch, which ``apply_batch`` must allow for.
     """
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     with _state_on_disk(stream.sparkSession):
-        return (
+        query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(apply_batch)
             .option("checkpointLocation", f"{warehouse.root}/{table}/stream")
             .trigger(**trigger)
             .start()
         )
-
-
-def await_streams(*queries: StreamingQuery) -> None:
-    """Wait until all the queries end. If one fails, stop the others and raise its error."""
-    running = list(queries)
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
-
-
-def batch_bookmark(batch_id: int) -> Bookmark:
-    """The bookmark that marks a batch as applied."""
-    return {"batch": batch_id}
-
+        query.stop()
+    return warehouse.read(table)
 
-def is_applied(warehouse: Warehouse, table: str, batch_id: int) -> bool:
-    """Whether the table already holds this batch, which Spark repeats after an untimely stop."""
-    return warehouse.bookmark(table) == batch_bookmark(batch_id)
 
-
-def start_upserts(
+def upsert_stream(
     changes: DataFrame,
     warehouse: Warehouse,
     table: str,
     keys: Sequence[str],
     options: StreamOptions = CATCH_UP,
-) -> StreamingQuery:
+) -> DataFrame:
     """Keep a table equal to a streaming aggregation. Repeating a batch rewrites the same rows."""
     warehouse.create_if_missing(table, changes.schema)
-    return start_stream(
+    return run_stream(
         changes, warehouse, table, lambda batch, _: warehouse.merge(table, batch, keys), options
     )
 
 
-def start_appends(
-    rows: DataFrame, warehouse: Warehouse, table: str, options: StreamOptions = CATCH_UP
-) -> StreamingQuery:
-    """Add each batch of a stream to a table exactly once."""
+def batch_bookmark(batch_id: int) -> Bookmark:
+    """The bookmark that marks a batch as applied to a table."""
+    return {"batch": batch_id}
+
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if is_applied(warehouse, table, batch_id):
-            # The batch must still be computed, or the stream's own state would miss it.
-            batch.write.format("noop").mode("append").save()
-        else:
-            warehouse.append(table, batch, batch_bookmark(batch_id))
+def append_once(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows, unless the table already holds that batch."""
+    if warehouse.bookmark(table) != batch_bookmark(batch_id):
+        warehouse.append(table, rows, batch_bookmark(batch_id))
 
-    warehouse.create_if_missing(table, rows.schema)
-    return start_stream(rows, warehouse, table, append, options)
+
+def not_yet_stored(batch: DataFrame, warehouse: Warehouse, table: str, id_column: str) -> DataFrame:
+    """The rows of a batch that a table lacks, compared in all of the table's columns.
+
+    Ids rise with time, so the batch's range of ids lets the scan skip most older files, and only
+    stored rows with one of the batch's ids are compared.
+    """
+    if not warehouse.folders(table):
+        return batch
+    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
+    nearby = warehouse.read(table).where(F.col(id_column).between(lowest, highest))
+    return without_keys(batch, materialize(with_keys(nearby, batch, [id_column])), nearby.columns)

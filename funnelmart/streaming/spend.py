@@ -7,7 +7,7 @@ from funnelmart.operators.budgets import CAMPAIGN_MONTH
 from funnelmart.operators.pacing import current_alerts
 from funnelmart.sources.raw import BUDGETS, SPEND_REPORTS
 from funnelmart.sources.warehouse import Warehouse
-from funnelmart.streaming.sinks import CATCH_UP, StreamOptions, await_streams, start_upserts
+from funnelmart.streaming.sinks import CATCH_UP, StreamOptions, upsert_stream
 
 ALERTS_TABLE = "live_pacing_alerts"
 
@@ -23,5 +23,4 @@ def stream_pacing_alerts(
     warehouse = Warehouse(spark, output_dir)
     reports = SPEND_REPORTS.stream(spark, input_dir, options.files_per_batch)
     alerts = current_alerts(reports, BUDGETS.read(spark, input_dir), config)
-    await_streams(start_upserts(alerts, warehouse, ALERTS_TABLE, CAMPAIGN_MONTH, options))
-    return warehouse.read(ALERTS_TABLE)
+    return upsert_stream(alerts, warehouse, ALERTS_TABLE, CAMPAIGN_MONTH, options)

@@ -8,19 +8,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelmart.operators import visits
-from funnelmart.operators.joins import lookup_join, with_keys, without_keys
+from funnelmart.operators.joins import with_keys
 from funnelmart.session import materialize
 from funnelmart.sources.raw import CONVERSIONS, TOUCHPOINTS
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming.sinks import (
     CATCH_UP,
     StreamOptions,
-    await_streams,
+    append_once,
     batch_bookmark,
-    is_applied,
-    start_stream,
+    not_yet_stored,
+    run_stream,
 )
 
 SESSIONS_TABLE = "live_touch_sessions"
@@ -28,16 +29,10 @@ SEEN_TOUCHES_TABLE = "live_touch_sessions_seen"
 MATCHES_TABLE = "live_last_touch"
 TIMELINE_TABLE = "live_last_touch_timeline"
 
-
-def _unseen_touches(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The distinct touches of a batch whose ids no earlier batch had."""
-    touches = batch.distinct()
-    if not warehouse.exists(SEEN_TOUCHES_TABLE):
-        return touches
-    # Ids rise with arrival, so their range lets the scan skip most of the older files.
-    lowest, highest = batch.agg(F.min("touchpoint_id"), F.max("touchpoint_id")).first()
-    seen = warehouse.read(SEEN_TOUCHES_TABLE).where(F.col("touchpoint_id").between(lowest, highest))
-    return without_keys(touches, seen, ["touchpoint_id"])
+_MATCHES_SCHEMA = (
+    "conversion_id bigint, conversion_date date, user_id string, touchpoint_id bigint, "
+    "touched_at timestamp_ntz, touch_campaign_id bigint"
+)
 
 
 def stream_touch_sessions(
@@ -50,27 +45,26 @@ def stream_touch_sessions(
     """Keep each user's visits current, with the campaign and page that began them."""
     warehouse = Warehouse(spark, output_dir)
     touches = TOUCHPOINTS.stream(spark, input_dir, options.files_per_batch)
-    touches = touches.where(F.isnotnull("user_id")).drop("touch_type")
-    warehouse.create_if_missing(SESSIONS_TABLE, visits.touch_bursts(touches, gap).schema)
+    arrivals = visits.touches_as_sessions(touches)
+    warehouse.create_if_missing(SESSIONS_TABLE, arrivals.schema)
+    warehouse.create_if_missing(SEEN_TOUCHES_TABLE, arrivals.select(visits.ENTRY_TOUCH).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # The ids are recorded last, so a batch that is repeated before that still finds them new.
-        if is_applied(warehouse, SEEN_TOUCHES_TABLE, batch_id):
-            return
-        unseen, bookmark = materialize(_unseen_touches(batch, warehouse)), batch_bookmark(batch_id)
-        if not is_applied(warehouse, SESSIONS_TABLE, batch_id):
+        unseen = not_yet_stored(batch, warehouse, SEEN_TOUCHES_TABLE, visits.ENTRY_TOUCH)
+        if warehouse.bookmark(SESSIONS_TABLE) != batch_bookmark(batch_id):
             known = with_keys(warehouse.read(SESSIONS_TABLE), unseen, ["user_id"])
             warehouse.merge(
                 SESSIONS_TABLE,
-                visits.session_changes(known, visits.touch_bursts(unseen, gap), gap),
+                visits.session_changes(known, unseen, gap),
                 visits.SESSION_KEY,
                 delete_when=F.col(visits.IS_ABSORBED),
-                bookmark=bookmark,
+                bookmark=batch_bookmark(batch_id),
             )
-        warehouse.append(SEEN_TOUCHES_TABLE, unseen.select("touchpoint_id"), bookmark)
+        # The ids are recorded last, so a batch that is repeated before that still finds them new.
+        append_once(warehouse, SEEN_TOUCHES_TABLE, unseen.select(visits.ENTRY_TOUCH), batch_id)
 
-    await_streams(start_stream(touches, warehouse, SESSIONS_TABLE, apply_batch, options))
-    return warehouse.read(SESSIONS_TABLE).drop("entry_touchpoint_id")
+    sessions = run_stream(arrivals, warehouse, SESSIONS_TABLE, apply_batch, options)
+    return sessions.drop(visits.ENTRY_TOUCH)
 
 
 def stream_last_touch(
@@ -87,21 +81,15 @@ def stream_last_touch(
         TOUCHPOINTS.stream(spark, input_dir, options.files_per_batch),
     )
     warehouse.create_if_missing(TIMELINE_TABLE, timeline.schema)
-    no_matches = visits.match_last_touch(warehouse.read(TIMELINE_TABLE).limit(0), lookback_days)
-    warehouse.create_if_missing(MATCHES_TABLE, no_matches.schema)
+    warehouse.create_if_missing(MATCHES_TABLE, StructType.fromDDL(_MATCHES_SCHEMA))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if not is_applied(warehouse, TIMELINE_TABLE, batch_id):
-            arrived = visits.condense_timeline(batch)
-            warehouse.append(TIMELINE_TABLE, arrived, batch_bookmark(batch_id))
-        spans = batch.groupBy("user_id").agg(
-            F.min("date").alias("first"), (F.max("date") + lookback_days).alias("last")
-        )
-        history = lookup_join(warehouse.read(TIMELINE_TABLE), spans, ["user_id"])
-        earliest = F.when(F.isnull("touch"), F.col("first")).otherwise(F.col("first") - lookback_days)
-        affected = history.where(F.col("date").between(earliest, F.col("last")))
-        matches = visits.match_last_touch(materialize(affected.drop("first", "last")), lookback_days)
+        relevant = batch
+        if warehouse.folders(TIMELINE_TABLE):
+            history = visits.history_around(warehouse.read(TIMELINE_TABLE), batch, lookback_days)
+            relevant = batch.unionByName(materialize(history))
+        matches = visits.match_last_touch(relevant, lookback_days)
         warehouse.merge(MATCHES_TABLE, matches, visits.MATCH_KEY)
+        append_once(warehouse, TIMELINE_TABLE, batch, batch_id)
 
-    await_streams(start_stream(timeline, warehouse, MATCHES_TABLE, apply_batch, options))
-    return warehouse.read(MATCHES_TABLE)
+    return run_stream(timeline, warehouse, MATCHES_TABLE, apply_batch, options)

@@ -7,6 +7,7 @@ import datetime as dt
 import random
 from pathlib import Path
 
+from funnelmart.config import CustomerStatuses
 from funnelmart.sources import raw
 from tests.support import deliver
 
@@ -15,7 +16,7 @@ FILES_PER_TABLE = 3
 CHANNELS = ["LinkedIn Ads", "Google Ads", "Organic Search", "Email", "Events", "Email Nurture"]
 ODD_LABELS = ["email", " Events", "", "Ärger", "～", "\U0001f4e3", "A > B", "Unknown"]
 STAGES = ["MQL", "Demo Request", "Trial Sign-up", "Closed Won", "Closed Won", "closed won", ""]
-STATUSES = ["Active", "At Risk", "Expanded", "Churned", "Active Free Tier", "Upgraded to Premium", ""]
+STATUSES = [*CustomerStatuses(), ""]
 AMOUNTS = [0.0, 0.01, 0.05, 1.15, 2.5, 10.01, 85.0, 100.0, 115.0, -0.05, -100.0, 50000.0]
 FAULTY_NUMBERS = ["", " ", "-1", "+1", "1.0", "9223372036854775808", "１２", "7\n", "\t7", "NaN"]
 FAULTY_DATES = ["2025-02-29", "0000-01-01", "2025-5-1", "01/05/2025", "2025-05-01 00:00", ""]
@@ -115,9 +116,8 @@ def _opportunities(odd):
         quote = odd.amount(), odd.choice(["Small", "Enterprise"]), odd.randrange(101)
         terms = odd.randrange(300), odd.date(), odd.choice([-1, 0, 1, 12, 36])
         dates = odd.date(), odd.maybe(odd.date())
-        return number, odd.user(), odd.maybe(odd.campaign()), *dates, stage, *map(
-            odd.maybe, quote + terms
-        )
+        origin = odd.user(), odd.maybe(odd.campaign())
+        return number, *origin, *dates, stage, *map(odd.maybe, quote + terms)
 
     return [opportunity(number) for number in range(300)]
 

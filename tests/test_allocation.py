@@ -21,10 +21,12 @@ def assert_optimal(allocation):
     low, high = 1e-30, 1e30
     for _ in range(200):
         middle = (low * high) ** 0.5
-        low, high = (middle, high) if at_marginal_return(middle).sum() > spend.sum() else (low, middle)
+        overspends = at_marginal_return(middle).sum() > spend.sum()
+        low, high = (middle, high) if overspends else (low, middle)
     best = at_marginal_return(low)
     np.testing.assert_allclose(rows.allocated_spend, best, rtol=1e-8)
-    np.testing.assert_allclose(rows.expected_revenue, 2 * revenue * best / (best + spend), rtol=1e-8)
+    best_revenue = 2 * revenue * best / (best + spend)
+    np.testing.assert_allclose(rows.expected_revenue, best_revenue, rtol=1e-8)
     assert rows.allocated_spend.sum() == pytest.approx(spend.sum(), rel=1e-10)
 
 

@@ -55,7 +55,8 @@ def test_overlap(spark, tables, visitors):
 
 def test_cac_quantiles(spark, tables):
     groups = run_sql(
-        f"""SELECT channel, date_trunc('quarter', date)::DATE AS quarter, list(cac ORDER BY cac) costs
+        f"""SELECT channel, date_trunc('quarter', date)::DATE AS quarter,
+                   list(cac ORDER BY cac) AS costs
             FROM ({expected_sql("marketing_performance")})
             WHERE date IS NOT NULL AND cac IS NOT NULL GROUP BY ALL""",
         tables,
@@ -71,4 +72,5 @@ def test_cac_quantiles(spark, tables):
         for row in own:
             assert (row.campaign_days, row.outlier_days) == (size, outliers)
             places = [place for place, value in enumerate(values, 1) if value == row.approx_cac]
-            assert min(abs(place - size * row.percentile / 100) for place in places) <= size / 100 + 1
+            ideal = size * row.percentile / 100
+            assert min(abs(place - ideal) for place in places) <= size / 100 + 1

@@ -27,8 +27,8 @@ def test_ratios_round_exact_halves_away_from_zero(spark, places):
     for _ in range(3000):
         factor = draw.randrange(1, 10 ** draw.randrange(1, 6))
         half = (2 * draw.randrange(10 ** draw.randrange(6)) + 1) * factor
-        signs = draw.choice([1, -1]), draw.choice([1, -1])
-        pairs += [(signs[0] * (half + off), signs[1] * 2 * factor * 10**places) for off in (-1, 0, 1)]
+        sign, divisor = draw.choice([1, -1]), draw.choice([2, -2]) * factor * 10**places
+        pairs += [(sign * (half + offset), divisor) for offset in (-1, 0, 1)]
     rows = frame(spark, "n bigint, d bigint", pairs)
     for n, d, ratio in rows.withColumn("ratio", money.rounded_ratio("n", "d", places)).collect():
         assert repr(ratio) == repr(exactly_rounded(Fraction(n, d), places))

@@ -24,10 +24,8 @@ def test_components_of_a_long_chain_a_star_and_small_groups(spark):
     groups = [names[:300], names[300:690], names[690:692], names[692:]]
     edges = [*pairwise(groups[0]), *((groups[1][0], leaf) for leaf in groups[1]), tuple(groups[2])]
     edges += [(a, b) for a in groups[3] for b in groups[3]]
-    members = {}
-    for node, leader in connected_components(frame(spark, "node string, other string", edges)).collect():
-        members.setdefault(leader, []).append(node)
-    assert sorted(map(sorted, members.values())) == sorted(map(sorted, groups))
+    components = connected_components(frame(spark, "node string, other string", edges))
+    assert bag(components) == bag((node, min(group)) for group in groups for node in group)
 
 
 def test_a_much_shared_device_gives_one_edge_per_user(spark):
@@ -106,5 +104,5 @@ def test_removal_effects(spark, request, tables):
 
 
 def test_removal_effects_are_null_when_nobody_wins(spark):
-    effects = removal_effects(frame(spark, STEPS, [(None, "Email", 2, 0), ("Email", "Email", 1, 0)]))
-    assert bag(effects) == bag([("Email", 3, 0, 0, None, None)])
+    steps = frame(spark, STEPS, [(None, "Email", 2, 0), ("Email", "Email", 1, 0)])
+    assert bag(removal_effects(steps)) == bag([("Email", 3, 0, 0, None, None)])

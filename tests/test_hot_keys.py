@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from funnelmart.operators.groups import exact_median, look_back, number_rows
 from funnelmart.operators.joins import fits_broadcast, lookup_join, with_keys, without_keys
-from funnelmart.operators.ordering import exact_median, look_back, number_rows
 from funnelmart.operators.skew import HotKeys
 from tests.support import bag, frame
 

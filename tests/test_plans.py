@@ -1,0 +1,64 @@
+"""Properties that every job must have: scalable plans, and an answer for empty tables."""
+
+import re
+
+import pytest
+
+from funnelmart.jobs import all_jobs, expected_sql
+from funnelmart.operators.performance import win_metrics
+from funnelmart.plans import mix
+from funnelmart.sources.raw import CONVERSIONS, SPEND_REPORTS
+from tests.odd_tables import odd_rows
+from tests.support import assert_same_table, deliver, run_sql
+
+JOBS = all_jobs()
+NEED_TRAINING_ROWS = {
+    "cac_global_explain",
+    "cac_model",
+    "cac_model_crm",
+    "full_refresh",
+    "mmm_channel_contributions",
+    "model_evaluation",
+    "revenue_model",
+    "spend_plan_forecast",
+    "spend_scenario_comparison",
+}
+
+
+@pytest.fixture(scope="module")
+def empty_tables(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty_tables")
+    for table, _ in odd_rows(seed=0):
+        deliver(folder, table, [])
+    return folder
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_empty_tables(spark, empty_tables, name):
+    if name in NEED_TRAINING_ROWS:
+        with pytest.raises(ValueError, match="Cannot fit"):
+            JOBS[name](spark, empty_tables)
+    elif sql := expected_sql(name):
+        assert_same_table(JOBS[name](spark, empty_tables), run_sql(sql, empty_tables))
+    else:
+        assert JOBS[name](spark, empty_tables).collect() == []
+
+
+def scans(rows, capsys):
+    """The pushed filters and the columns of each Parquet scan in a plan."""
+    rows.explain("formatted")
+    found = re.findall(r"(?:PushedFilters: (.*)\n)?ReadSchema: (.*)", capsys.readouterr().out)
+    return [(filters, re.findall(r"(\w+):", columns)) for filters, columns in found]
+
+
+def test_filters_and_column_choices_reach_the_scan(spark, small_tables, capsys):
+    [(filters, columns)] = scans(mix.adstock_long_window(spark, small_tables), capsys)
+    assert "In(channel" in filters and "IsNotNull(date)" in filters
+    assert columns == ["date", "campaign_id", "channel", "spend"]
+
+
+def test_acquisition_cost_reads_only_the_wins(spark, small_tables, capsys):
+    inputs = (table.read(spark, small_tables) for table in (SPEND_REPORTS, CONVERSIONS))
+    _, (filters, columns) = scans(win_metrics(*inputs).select("cac"), capsys)
+    assert "conversion_type,Closed Won" in filters
+    assert columns == ["conversion_date", "campaign_id", "conversion_type"]

@@ -49,8 +49,8 @@ def test_weights_must_add_up_to_one(spark):
 
 def test_gaps_hit_whole_campaign_days_independently(spark, large_tables):
     masked = sampling.inject_nulls(spark, large_tables)
-    original = run_sql("SELECT date, campaign_id, clicks, sessions FROM marketing_perf_raw", large_tables)
-    assert_same_table(masked.select(original.column_names), original)
+    kept = ["date", "campaign_id", "clicks", "sessions"]
+    assert_same_table(masked.select(kept), SPEND_REPORTS.read(spark, large_tables).select(kept))
     rows = masked.toArrow().to_pandas().dropna(subset=["clicks", "sessions"])
     for column in ("clicks", "sessions"):
         rows[f"no_{column}"] = rows[f"masked_{column}"].isna()

@@ -2,7 +2,6 @@
 
 import random
 
-import pyarrow.compute as pc
 import pytest
 
 from funnelmart.jobs import all_jobs, expected_sql
@@ -88,7 +87,7 @@ def test_refreshes_follow_deliveries_through_stops_and_repeats(spark, tmp_path,
 
 def test_a_late_first_conversion_moves_a_user_and_a_new_label_reaches_old_cohorts(spark, tmp_path):
     conversions = raw.CONVERSIONS.with_load_time
-    deliver(tmp_path, raw.SPEND_REPORTS, [(None, 1, "Email"), (None, 2, "Email"), (None, 3, "Email")])
+    deliver(tmp_path, raw.SPEND_REPORTS, [(None, campaign, "Email") for campaign in (1, 2, 3)])
     deliver(tmp_path, conversions, [(2, "2025-04-10", 1, "mover", "Closed Won", 9, "2025-04-11")])
     deliver(tmp_path, conversions, [(3, "2025-04-10", 3, "stayer", "MQL", None, "2025-04-11")])
     JOBS["cohort_incremental_refresh"](spark, tmp_path, tmp_path / "out")
@@ -118,7 +117,7 @@ def test_feed_lines_are_all_accepted_or_quarantined_once(spark, odd_tables, tmp_
     warehouse, typed = Warehouse(spark, tmp_path), expected_sql("conversion_feed_load")
     assert_same_table(
         warehouse.read(loading.ACCEPTED_FEED_TABLE).drop("received_at"),
-        run_sql(typed, odd_tables).filter(pc.field("reject_reason").is_null()).drop("reject_reason"),
+        run_sql(f"FROM ({typed}) WHERE reject_reason IS NULL", odd_tables).drop("reject_reason"),
     )
     with_original_text = f"""
         SELECT f.*, reject_reason FROM conversion_feed_raw f JOIN ({typed}) USING (feed_id)
@@ -136,7 +135,8 @@ def test_feed_merge_survives_a_stop_later_source_rows_and_a_repeat(spark, tmp_pa
     deliver_loaded(tmp_path, "2025-05-20", "9999")
     expected = run_sql(expected_sql("conversion_feed_merge"), tmp_path)
     for _ in range(2):
-        assert_same_table(loading.conversion_feed_merge(spark, tmp_path, tmp_path / "out"), expected)
+        merged = loading.conversion_feed_merge(spark, tmp_path, tmp_path / "out")
+        assert_same_table(merged, expected)
 
 
 def test_report_deliveries_may_overlap_and_come_in_any_order(spark, tmp_path):

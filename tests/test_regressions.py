@@ -92,7 +92,8 @@ def test_evaluation(spark, tables, stored, fits):
     for row in rows:
         fit, is_train = fits[row.model], row.split == "train"
         dates = fit.rows.date[fit.rows.is_train == is_train]
-        assert (row.row_count, row.first_date, row.last_date) == (len(dates), min(dates), max(dates))
+        assert row.row_count == len(dates)
+        assert (row.first_date, row.last_date) == (min(dates), max(dates))
         assert (row.mae, row.rmse, row.r2) == close_to(fit.errors(is_train))
 
 
@@ -170,7 +171,9 @@ def test_decay_calibration(spark, tables):
             weights = (row[f"{name}_decay_pct"] / 100) ** lags.clip(0) * (lags >= 0) * (lags < 28)
             days[name] = weights @ days[f"spend_{name}"].fillna(0)
         fit = NumpyFit(days, ["linkedin", "google"], "total_revenue")
-        assert tuple(row)[2:6] == close_to((*fit.weights, fit.errors(True)[1], fit.errors(False)[1]))
+        assert [row.linkedin_weight, row.google_weight] == close_to(list(fit.weights))
+        assert row.train_rmse == close_to(fit.errors(is_train=True)[1])
+        assert row.eval_rmse == close_to(fit.errors(is_train=False)[1])
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.eval_rmse)]
 
 
@@ -179,8 +182,8 @@ def test_decay_calibration_prefers_the_lowest_decay_for_an_unused_channel(spark)
     revenue = [50 + sum(0.5**k * spend[n - k] for k in range(min(n + 1, 28))) for n in range(60)]
     dates = [day("2025-01-01") + dt.timedelta(n) for n in range(60)]
     shape = "date date, spend_linkedin double, total_revenue double, spend_google double"
-    best = calibrate_decays(frame(spark, shape, zip(dates, spend, revenue))).where("is_best").first()
-    assert tuple(best)[:6] == close_to((50, 0, 1, 0, 0, 0))
+    grid = calibrate_decays(frame(spark, shape, zip(dates, spend, revenue)))
+    assert tuple(grid.where("is_best").first())[:6] == close_to((50, 0, 1, 0, 0, 0))
 
 
 def test_applying_a_stored_model_does_not_train_it_again(spark, small_tables, tmp_path):
@@ -213,7 +216,9 @@ def test_dependent_features_still_give_a_least_squares_fit(spark, size):
 
 
 def test_equal_labels_give_a_flat_model_without_r2(spark):
-    rows = spark.range(9).selectExpr("id AS a", "0.1D AS y", "true AS is_train", "current_date() date")
+    rows = spark.range(9).selectExpr(
+        "id AS a", "0.1D AS y", "true AS is_train", "DATE '2025-01-01' AS date"
+    )
     model = fit_least_squares(rows, ["a"], "y")
     assert (model.weights, model.intercept) == ({"a": 0}, close_to(0.1))
     assert evaluate_model(model, rows, "y").first().r2 is None

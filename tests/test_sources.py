@@ -45,7 +45,7 @@ def test_narrower_types_are_widened_and_further_columns_ignored(spark):
 def test_staging_casts_strictly(spark, set_conf, ansi):
     set_conf("spark.sql.ansi.enabled", ansi)
     good = frame(spark, UNTYPED_CONVERSIONS, [("1", "2025-01-01", None, "u", "MQL", None)])
-    assert bag(stage_conversions(good)) == bag([(1, day("2025-01-01"), None, "u", "MQL", 0, False, 1)])
+    assert stage_conversions(good).first() == (1, day("2025-01-01"), None, "u", "MQL", 0, False, 1)
     for bad in [("one", "2025-01-01"), ("1", "2025-01-01", "2", "u", "MQL", "much")]:
         with pytest.raises(PySparkException, match="Cannot read"):
             stage_conversions(frame(spark, UNTYPED_CONVERSIONS, [bad])).collect()
