@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.columns import ColumnOrName, as_column
 
+DAYS_PER_WEEK = 7
+MONTHS_PER_YEAR = 12
+
 
 def wall_clock(moment: dt.datetime) -> Column:
     """A timestamp literal without a time zone, which no session setting can shift."""
@@ -24,13 +27,13 @@ def month_start(date: ColumnOrName) -> Column:
 
 
 def month_number(date: ColumnOrName) -> Column:
-    """Months since January of year 0, so that consecutive months are consecutive integers."""
-    return (F.year(date) * 12 + F.month(date) - 1).cast("long")
+    """Months since January of year 1, so that consecutive months are consecutive integers."""
+    return ((F.year(date) - 1) * MONTHS_PER_YEAR + F.month(date) - 1).cast("long")
 
 
 def month_from_number(number: ColumnOrName) -> Column:
     """The first day of a month given by ``month_number``."""
-    return F.add_months(first_possible_day(), (as_column(number) - 12).cast("int"))
+    return F.add_months(first_possible_day(), as_column(number).cast("int"))
 
 
 def cohort_age_month(date: ColumnOrName, cohort_month: ColumnOrName) -> Column:

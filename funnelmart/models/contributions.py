@@ -1,6 +1,6 @@
 """A marketing-mix model that splits daily revenue into a baseline and channel contributions.
 
-    revenue = trend + weekday effects + sum over channels of weight * hill(adstock(exposure))
+    revenue = the weekday's baseline + sum over channels of weight * hill(adstock(exposure))
 
 Exposure is spend, or sessions for a zero-cost channel. Each channel's decay, half-saturation point
 and curve shape are learned from a fixed grid of candidates, and its weight may not be negative.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig, MixChannel
 from funnelmart.functions.columns import add_up, total
+from funnelmart.functions.dates import DAYS_PER_WEEK
 from funnelmart.functions.labels import in_mix_channel
 from funnelmart.functions.money import money_sum
 from funnelmart.functions.response import hill
@@ -86,9 +87,11 @@ def _candidate_curves(days: DataFrame, suffixes: Sequence[str]) -> DataFrame:
 
 
 def _controls() -> list[Column]:
-    """The baseline's terms: a linear trend, and an effect for each weekday but Sunday."""
-    weekdays = [(F.dayofweek("date") == day).cast("double") for day in range(2, 8)]
-    return [F.unix_date("date").cast("double"), *weekdays]
+    """The baseline's terms: an effect for each weekday but Sunday.
+
+    There is no trend, because over a year or two it would pick up the season and extend it.
+    """
+    return [(F.dayofweek("date") == day).cast("double") for day in range(2, DAYS_PER_WEEK + 1)]
 
 
 def _search(correlation: np.ndarray, controls: range, channels: Sequence[range]) -> _Fit:

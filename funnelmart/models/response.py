@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.functions.columns import first_match
-from funnelmart.functions.dates import by_calendar_day
+from funnelmart.functions.dates import DAYS_PER_WEEK, by_calendar_day
 from funnelmart.functions.labels import in_mix_channel
 from funnelmart.functions.money import pence, pounds
 from funnelmart.functions.response import decayed_sum
@@ -73,7 +73,8 @@ def adstock_by_decay(
         .withColumn("decay_pct", F.explode(F.lit(list(percentages))))
     )
     series = ["channel", "decay_pct"]
-    decayed = fill_gaps(grid, series, "date").withColumn("decay", F.col("decay_pct") / 100)
+    dense = fill_gaps(grid, series, "date", at_most=weeks * DAYS_PER_WEEK)
+    decayed = dense.withColumn("decay", F.col("decay_pct") / 100)
     return with_weeks_of_adstock(decayed, series, {"adstock": weeks})
 
 

@@ -45,12 +45,17 @@ def date_spine(
 
 
 def fill_gaps(
-    series: DataFrame, keys: Sequence[str], position: str, through: Column | None = None
+    series: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    through: Column | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Give each series a row for every step from its first, with 0 in the other columns.
 
     ``series`` has one row per key and ``position``, which is a date or a whole number. A series
-    ends on its last row, or runs on to ``through``, which is evaluated on that row.
+    ends on its last row, or runs on to ``through``, which is evaluated on that row. ``at_most``
+    limits the rows added to one gap, for windows that look back no further than that.
     """
     here = F.col(position)
     before_next = F.lead(position).over(Window.partitionBy(*keys).orderBy(position)) - 1
@@ -58,7 +63,7 @@ def fill_gaps(
     measures = [column for column in series.columns if column not in (*keys, position)]
     step = F.col("_step")
     return (
-        series.withColumn("_steps", (covers_until - here).cast("int"))
+        series.withColumn("_steps", F.least((covers_until - here).cast("int"), F.lit(at_most)))
         .withColumn("_step", F.explode(F.sequence(F.lit(0), "_steps")))
         .select(
             *keys,

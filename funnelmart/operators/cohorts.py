@@ -4,6 +4,8 @@ Conversions are first reduced to one row per user and month. However many conver
 has, every later step then sees only a calendar's worth of rows for it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,56 +79,41 @@ def cohort_sizes(acquired: DataFrame) -> DataFrame:
     )
 
 
-def conversion_activity(
-    conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    """Each conversion that has a user, with the measures that ``by_user_month`` adds up."""
-    return conversions.where(F.isnotnull("user_id")).withColumns(
-        {
-            "month": month_start("conversion_date"),
-            "first_row": F.struct(*_FIRST_ROW),
-            "won_revenue": won_revenue(config),
-            "wins": is_win(config).cast("long"),
-        }
-    )
-
-
-def by_user_month(activity: DataFrame, *further_keys: str) -> DataFrame:
-    """Reduce activity to one row per user and month. Its own output can be reduced again."""
-    return activity.groupBy("user_id", "month", *further_keys).agg(
-        F.min("first_row").alias("first_row"),
-        money_sum("revenue").alias("revenue"),
-        money_sum("won_revenue").alias("won_revenue"),
-        F.sum("wins").alias("wins"),
+def _user_months(conversions: DataFrame, user: Sequence[str], config: MarketingConfig) -> DataFrame:
+    """One row per user and month with a conversion, with the user's cohort and its ``age``."""
+    month, whole_life = F.col("month"), Window.partitionBy(*user)
+    cohort_month = F.min(month).over(whole_life)
+    first_win = F.min(F.when(F.col("wins") > 0, month)).over(whole_life)
+    return (
+        clustered(conversions.where(F.isnotnull("user_id")), ["user_id"])
+        .groupBy(*user, month_start("conversion_date").alias("month"))
+        .agg(
+            F.min(F.struct(*_FIRST_ROW)).alias("first_row"),
+            money_sum("revenue").alias("revenue"),
+            money_sum(won_revenue(config)).alias("won_revenue"),
+            F.count_if(is_win(config)).alias("wins"),
+        )
+        .withColumns(
+            {
+                "cohort_month": cohort_month,
+                "campaign_id": F.min("first_row").over(whole_life)["campaign_id"],
+                "age": cohort_age_month(month, cohort_month),
+                "has_first_win": month == first_win,
+            }
+        )
     )
 
 
-def monthly_activity(conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per user and month with a conversion."""
-    by_user = clustered(conversions.where(F.isnotnull("user_id")), ["user_id"])
-    return by_user_month(conversion_activity(by_user, config))
-
-
-def with_cohort(user_months: DataFrame) -> DataFrame:
-    """Add to each user-month the user's cohort, its ``age`` and whether it has their first win."""
-    user = Window.partitionBy("user_id")
-    month = F.col("month")
-    cohort_month = F.min(month).over(user)
-    return user_months.withColumns(
-        {
-            "cohort_month": cohort_month,
-            "campaign_id": F.min("first_row").over(user)["campaign_id"],
-            "age": cohort_age_month(month, cohort_month),
-            "has_first_win": month == F.min(F.when(F.col("wins") > 0, month)).over(user),
-        }
-    )
-
+def cohort_activity(
+    conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG, per: Sequence[str] = ()
+) -> DataFrame:
+    """The cells of the cohort matrix: active users, wins and revenue per cohort and age.
 
-def cohort_activity(user_months: DataFrame) -> DataFrame:
-    """The cells of the cohort matrix: active users, wins and revenue per cohort and age."""
+    With ``per``, each value of those columns gets cohorts and cells of its own.
+    """
     return (
-        with_cohort(user_months)
-        .groupBy(*COHORT, "age")
+        _user_months(conversions, ["user_id", *per], config)
+        .groupBy(*per, *COHORT, "age")
         .agg(
             F.count("*").alias("active_users"),
             money_sum("revenue").alias("revenue"),
@@ -173,4 +160,4 @@ def cohort_ltv_matrix(
     conversions: DataFrame, campaigns: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Retention and LTV per acquisition month and campaign, for each age with activity."""
-    return with_lifetime_value(cohort_activity(monthly_activity(conversions, config)), campaigns)
+    return with_lifetime_value(cohort_activity(conversions, config), campaigns)

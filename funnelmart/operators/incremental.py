@@ -87,14 +87,12 @@ def pacing_changes(
 
 def _cell_corrections(conversions: DataFrame, config: MarketingConfig) -> DataFrame:
     """Cells that take out what the delivery's users used to add, and put in what they add now."""
-    touched = with_keys(conversions, conversions.where(IS_NEW), ["user_id"])
-    activity = cohorts.conversion_activity(touched, config)
-    user_months = materialize(cohorts.by_user_month(activity, IS_NEW))
-    before = cohorts.cohort_activity(user_months.where(~F.col(IS_NEW)))
-    after = cohorts.cohort_activity(cohorts.by_user_month(user_months))
+    touched = materialize(with_keys(conversions, conversions.where(IS_NEW), ["user_id"]))
+    signs = F.when(F.col(IS_NEW), F.lit([1])).otherwise(F.lit([1, -1]))
+    cells = cohorts.cohort_activity(touched.withColumn("sign", F.explode(signs)), config, ["sign"])
     measures = ("active_users", "revenue", "won_revenue", "wins")
-    undone = before.withColumns({name: -F.col(name) for name in measures})
-    return after.unionByName(undone).select(*_CELL_COLUMNS)
+    signed = cells.withColumns({name: F.col("sign") * F.col(name) for name in measures})
+    return signed.select(*_CELL_COLUMNS)
 
 
 def cohort_changes(
@@ -105,8 +103,7 @@ def cohort_changes(
 ) -> DataFrame:
     """The new cells of every cohort that the delivery or a relabelled campaign changes.
 
-    Each has its ``previous_active_users``. A cell that has lost all of its users comes back with
-    nothing but its key, to be deleted.
+    Each has its ``previous_active_users``. Cells that are left without users are to be deleted.
     """
     corrections = materialize(_cell_corrections(conversions, config))
     stored = stored.select(
@@ -118,7 +115,7 @@ def cohort_changes(
         ~F.col("channel").eqNullSafe(F.col("acquisition_channel"))
     )
     touched = corrections.select(*cohorts.COHORT).union(relabelled.select(*cohorts.COHORT))
-    cells = materialize(
+    cells = (
         with_keys(stored, touched, cohorts.COHORT)
         .unionByName(corrections, allowMissingColumns=True)
         .groupBy(*cohorts.COHORT, "age")
@@ -130,7 +127,4 @@ def cohort_changes(
             F.max("previous_active_users").alias("previous_active_users"),
         )
     )
-    is_active = F.col("active_users") > 0
-    emptied = cells.where(~is_active).select(*cohorts.COHORT, "age").toDF(*cohorts.MATRIX_KEY)
-    kept = cohorts.with_lifetime_value(cells.where(is_active), campaigns, "previous_active_users")
-    return kept.unionByName(emptied, allowMissingColumns=True)
+    return cohorts.with_lifetime_value(cells, campaigns, "previous_active_users")

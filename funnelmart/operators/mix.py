@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.functions.columns import add_up, all_present, first_match, total
+from funnelmart.functions.dates import DAYS_PER_WEEK
 from funnelmart.functions.labels import in_mix_channel, paid_channel_flag
 from funnelmart.functions.money import money_sum, pence, pounds, round_half_away
 from funnelmart.functions.response import adstock, hill
@@ -16,7 +17,6 @@ from funnelmart.operators.joins import lookup_join, with_true_size
 from funnelmart.session import materialize
 
 SERIES = ["campaign_id", "channel"]
-_WEEK = 7
 
 
 def channel_totals(
@@ -107,9 +107,9 @@ def with_weeks_of_adstock(
     def carried(column: str, lags: range) -> Column:
         return add_up(F.pow("decay", lag) * F.lag(column, lag, 0).over(in_time) for lag in lags)
 
-    spans = {name: range(0, count * _WEEK, _WEEK) for name, count in weeks.items()}
+    spans = {name: range(0, count * DAYS_PER_WEEK, DAYS_PER_WEEK) for name, count in weeks.items()}
     return (
-        days.withColumn("_week", carried("spend", range(_WEEK)))
+        days.withColumn("_week", carried("spend", range(DAYS_PER_WEEK)))
         .withColumns({name: carried("_week", lags) for name, lags in spans.items()})
         .drop("_week")
     )
@@ -134,12 +134,12 @@ def long_window_adstock(
     reports: DataFrame, config: MarketingConfig = DEFAULT_CONFIG, weeks: Sequence[int] = (4, 8)
 ) -> DataFrame:
     """Each campaign's spend carried over whole weeks, including the tail after it stops."""
-    tail_end = F.col("date") + (max(weeks) * _WEEK - 1)
+    tail_end = F.col("date") + (max(weeks) * DAYS_PER_WEEK - 1)
     days = fill_gaps(adstocked_series(reports, config), SERIES, "date", through=tail_end)
     decay = first_match(
         (in_mix_channel(channel), channel.decay) for channel in config.adstocked_channels
     )
-    spans = {f"adstock_{count * _WEEK}d": count for count in weeks}
+    spans = {f"adstock_{count * DAYS_PER_WEEK}d": count for count in weeks}
     return with_weeks_of_adstock(days.withColumn("decay", decay), SERIES, spans).drop("decay")
 
 

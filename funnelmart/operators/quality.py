@@ -128,7 +128,7 @@ def id_gaps(rows: DataFrame, column: str) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     return (
         reduce(DataFrame.unionByName, steps)
-        .where(after - 1 > before)
+        .where(F.try_add(before, F.lit(1)) < after)
         .select(
             (before + 1).alias("gap_start"),
             (after - 1).alias("gap_end"),

@@ -14,7 +14,7 @@ from funnelmart.functions.dates import cohort_age_month, distinct_days_of_month,
 from funnelmart.functions.money import money_sum
 from funnelmart.operators.calendars import fill_gaps
 from funnelmart.operators.campaigns import attach_channel
-from funnelmart.operators.cohorts import COHORT, cohort_activity, monthly_activity, user_acquisition
+from funnelmart.operators.cohorts import COHORT, cohort_activity, user_acquisition
 
 CHANNEL_COHORT = ["cohort_month", "channel"]
 
@@ -27,7 +27,7 @@ def _channel_cells(
     conversions: DataFrame, campaigns: DataFrame, config: MarketingConfig
 ) -> DataFrame:
     """Active users, new customers and won revenue per acquisition month, channel and age."""
-    cells = cohort_activity(monthly_activity(_dated(conversions), config))
+    cells = cohort_activity(_dated(conversions), config)
     return (
         attach_channel(cells, campaigns)
         .groupBy(*CHANNEL_COHORT, F.col("age").alias("age_month"))

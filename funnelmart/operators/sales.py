@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.functions.columns import total
-from funnelmart.functions.dates import month_from_number, month_number
+from funnelmart.functions.dates import MONTHS_PER_YEAR, month_from_number, month_number
 from funnelmart.functions.labels import is_win
 from funnelmart.functions.metrics import sales_cycle_days
 from funnelmart.functions.money import money_sum, pence, pounds
@@ -14,8 +14,6 @@ from funnelmart.operators.campaigns import attach_channel_to_events
 from funnelmart.operators.groups import first_per_group
 from funnelmart.operators.joins import lookup_join
 
-MONTHS_PER_YEAR = 12
-
 
 def opportunity_velocity(
     opportunities: DataFrame, campaigns: DataFrame, config: MarketingConfig = DEFAULT_CONFIG

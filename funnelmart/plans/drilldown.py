@@ -58,5 +58,4 @@ def cohort_activity(
     spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Active users, revenue, wins and first-time customers per cohort and age."""
-    conversions = CONVERSIONS.read(spark, input_dir)
-    return cohorts.cohort_activity(cohorts.monthly_activity(conversions, config))
+    return cohorts.cohort_activity(CONVERSIONS.read(spark, input_dir), config)

@@ -42,7 +42,7 @@ class _Mart:
     changes: Callable[..., DataFrame]
     keys: Sequence[str]
     unchanged: Mapping[str, Column]
-    delete_when: Column | None = None
+    delete_when: Column | bool = False
 
     def refresh(self, warehouse: Warehouse, first_cutoff: dt.datetime) -> DataFrame:
         """Bring the stored table up to date and return it."""
@@ -145,6 +145,6 @@ def cohort_incremental_refresh(
         changes=lambda *inputs: incremental.cohort_changes(*inputs, campaigns, config),
         keys=cohorts.MATRIX_KEY,
         unchanged={"previous_active_users": F.col("active_users_in_period")},
-        delete_when=F.isnull("active_users_in_period"),
+        delete_when=F.col("active_users_in_period") == 0,
     )
     return mart.refresh(warehouse, first_cutoff)

@@ -20,6 +20,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
 
+    def has_file(self, name: str) -> bool:
+        """Whether the folder holds a plain file of this name."""
+        return self._files.isFile(self._hadoop_path(self.path, name))
+
     def read_text(self, name: str) -> str:
         """The contents of one file."""
         stream = self._files.open(self._hadoop_path(self.path, name))

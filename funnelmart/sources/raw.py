@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmart.sources.files import Folder
+
 # Stored types that are accepted in place of a declared type.
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 _READABLE_AS = {
@@ -78,8 +80,10 @@ class RawTable:
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream's plain path must be a folder, while a pattern may also match a single file.
-        return reader.parquet(f"{str(input_dir).rstrip('/')}/{{{self.name}.parquet}}")
+        folder, _, entry = self.path(input_dir).rpartition("/")
+        # A stream's path must be a folder or a pattern, so a single file goes in as a pattern.
+        is_file = Folder(spark, folder).has_file(entry)
+        return reader.parquet(f"{folder}/{{{entry}}}" if is_file else f"{folder}/{entry}")
 
 
 SPEND_REPORTS = RawTable(

@@ -12,10 +12,10 @@ writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from funnelmart.sources.files import Folder
 
 Bookmark = Mapping[str, str | int]
 
-# Merged changes are applied on reading until this many have piled up; then they are folded in.
+# Merged changes are applied on reading. When more than this many have piled up, they are combined.
 MAX_PENDING_MERGES = 8
 _DELETED = "_deleted"
 
@@ -37,11 +37,23 @@ class _Commit:
     """A table's state: its ``base`` folders, and ``changes`` that replace rows by ``keys``."""
 
     schema: dict
-    base: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+    base: Sequence[str] = ()
+    changes: Sequence[str] = ()
+    keys: Sequence[str] = ()
     bookmark: Bookmark | None = None
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema).toNullable()
+
+    @property
+    def change_columns(self) -> StructType:
+        return self.columns.add(_DELETED, "boolean")
+
+
+def _not_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED)
+
 
 class Warehouse:
     """The tables under ``root``, or under a new scratch folder if no root is given.
@@ -56,16 +68,16 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table has been stored."""
-        return bool(self._commit_names(name))
+        return self._log(name).has_file("1.json")
 
     def bookmark(self, name: str) -> Bookmark:
         """The bookmark of the table's latest write; empty without one."""
         return (self._latest(name).bookmark if self.exists(name) else None) or {}
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up the table. After ``replace`` there is exactly one."""
+        """The Parquet folders of the table. After ``replace`` or ``compact`` there is just one."""
         latest = self._latest(name)
-        return self._paths(name, latest.base + latest.changes)
+        return self._paths(name, [*latest.base, *latest.changes])
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders of earlier versions and of unfinished writes. Ask while no job is writing."""
@@ -74,7 +86,14 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as of now. Later writes do not change the returned rows."""
-        return self._rows(name, self._latest(name))
+        latest = self._latest(name)
+        if not latest.base:
+            return self.spark.createDataFrame([], latest.columns).limit(0)
+        base = self._scan(name, latest.base, latest.columns)
+        if not latest.changes:
+            return base
+        kept = without_keys(base, self._scan(name, latest.changes, latest.columns), latest.keys)
+        return kept.unionByName(_not_deleted(self._net_changes(name, latest)))
 
     def create_if_missing(self, name: str, schema: StructType) -> None:
         """Make sure that the table exists, if only without rows."""
@@ -83,17 +102,20 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, bookmark: Bookmark | None = None) -> DataFrame:
         """Store ``rows`` in place of the table's earlier contents, and read them back."""
-        commit = _Commit(rows.schema.jsonValue(), [self._write(name, rows)], bookmark=bookmark)
-        self._commit(name, commit)
-        return self._rows(name, commit)
+        folder = self._write(name, rows)
+        self._commit(name, _Commit(rows.schema.jsonValue(), [folder], bookmark=bookmark))
+        return self.read(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a much-changed table as one plain folder, which is faster to read."""
+        self.replace(name, self.read(name), self.bookmark(name))
 
     def append(self, name: str, rows: DataFrame, bookmark: Bookmark | None = None) -> None:
         """Add rows to a table that is only ever added to."""
-        self.create_if_missing(name, rows.schema)
-        latest = self._latest(name)
-        if latest.keys:
+        latest = self._latest_or_new(name, rows)
+        if latest.changes:
             raise ValueError(f"{name} has merged changes by {latest.keys}; merge into it instead")
-        folder = self._write(name, rows.to(self._schema(latest)))
+        folder = self._write(name, rows.to(latest.columns))
         self._commit(name, _Commit(latest.schema, [*latest.base, folder], bookmark=bookmark))
 
     def merge(
@@ -102,7 +124,7 @@ class Warehouse:
         changes: DataFrame,
         keys: Sequence[str],
         *,
-        delete_when: Column | None = None,
+        delete_when: Column | bool = False,
         bookmark: Bookmark | None = None,
     ) -> None:
         """Replace the stored rows of every key in ``changes``, writing only the changes.
@@ -110,63 +132,60 @@ class Warehouse:
         Null key values match each other. A change that meets ``delete_when`` removes its key's
         rows and is not itself stored.
         """
-        self.create_if_missing(name, changes.schema)
-        latest = self._latest(name)
-        if latest.keys and latest.keys != list(keys):
+        latest = self._latest_or_new(name, changes)
+        if latest.changes and latest.keys != list(keys):
             raise ValueError(f"{name} is merged by {latest.keys}, not by {list(keys)}")
-        flagged = changes.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when)
-        folder = self._write(name, flagged.to(self._schema(latest).add(_DELETED, "boolean")))
-        pending = [*latest.changes, folder]
-        merged = _Commit(latest.schema, latest.base, pending, list(keys), bookmark)
-        if len(pending) > MAX_PENDING_MERGES:
-            self.replace(name, self._rows(name, merged), bookmark)
-        else:
-            self._commit(name, merged)
-
-    def _rows(self, name: str, commit: _Commit) -> DataFrame:
-        schema = self._schema(commit)
-        layers = [folders for folders in (commit.base, *zip(commit.changes)) if folders]
-        if not layers:
-            return self.spark.createDataFrame([], schema).limit(0)
-        if not commit.changes:
-            return self.spark.read.schema(schema).parquet(*self._paths(name, commit.base))
-        reader = self.spark.read.schema(schema.add(_DELETED, "boolean"))
-
-        def scan(*layers: Sequence[str]) -> DataFrame:
-            return reader.parquet(*self._paths(name, list(chain(*layers))))
-
-        survivors = [
-            without_keys(scan(layer), scan(*layers[later:]), commit.keys)
-            for later, layer in enumerate(layers[:-1], 1)
-        ]
-        current = reduce(DataFrame.unionByName, survivors, scan(layers[-1]))
-        return current.where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED)
+        flagged = changes.withColumn(_DELETED, F.lit(delete_when)).to(latest.change_columns)
+        if not latest.base:
+            self.replace(name, _not_deleted(flagged), bookmark)
+            return
+        earlier = latest.changes
+        if len(earlier) >= MAX_PENDING_MERGES:
+            earlier = [self._write(name, self._net_changes(name, latest))]
+        pending = [*earlier, self._write(name, flagged)]
+        self._commit(name, _Commit(latest.schema, latest.base, pending, keys, bookmark))
+
+    def _net_changes(self, name: str, commit: _Commit) -> DataFrame:
+        """The pending changes that no later one has replaced."""
+
+        def scan(folders: Sequence[str]) -> DataFrame:
+            return self._scan(name, folders, commit.change_columns)
+
+        survivors = (
+            without_keys(scan([folder]), scan(commit.changes[later:]), commit.keys)
+            for later, folder in enumerate(commit.changes[:-1], 1)
+        )
+        return reduce(DataFrame.unionByName, survivors, scan(commit.changes[-1:]))
+
+    def _scan(self, name: str, folders: Sequence[str], columns: StructType) -> DataFrame:
+        return self.spark.read.schema(columns).parquet(*self._paths(name, folders))
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         rows.write.parquet(*self._paths(name, [folder]))
         return folder
 
-    def _commit(self, name: str, commit: _Commit) -> None:
-        names = self._commit_names(name)
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._log(name).create_text(f"{number:010d}.json", json.dumps(asdict(commit)))
-
-    def _latest(self, name: str) -> _Commit:
-        names = self._commit_names(name)
-        if not names:
-            raise FileNotFoundError(f"{self.root} holds no table named {name}")
-        return _Commit(**json.loads(self._log(name).read_text(names[-1])))
-
-    def _commit_names(self, name: str) -> list[str]:
-        return [entry for entry in self._log(name).names() if entry.endswith(".json")]
+    def _paths(self, name: str, folders: Sequence[str]) -> list[str]:
+        return [f"{self.root}/{name}/data/{folder}" for folder in folders]
 
     def _log(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{name}/commits")
 
-    def _paths(self, name: str, folders: Sequence[str]) -> list[str]:
-        return [f"{self.root}/{name}/data/{folder}" for folder in folders]
+    def _commit_count(self, name: str) -> int:
+        """Commits are numbered without gaps, so a long log need not be listed."""
+        log, beyond = self._log(name), 1
+        while log.has_file(f"{beyond}.json"):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not log.has_file(f"{n}.json"))
+
+    def _commit(self, name: str, commit: _Commit) -> None:
+        number = self._commit_count(name) + 1
+        self._log(name).create_text(f"{number}.json", json.dumps(asdict(commit)))
+
+    def _latest(self, name: str) -> _Commit:
+        if not (number := self._commit_count(name)):
+            raise FileNotFoundError(f"{self.root} holds no table named {name}")
+        return _Commit(**json.loads(self._log(name).read_text(f"{number}.json")))
 
-    @staticmethod
-    def _schema(commit: _Commit) -> StructType:
-        return StructType.fromJson(commit.schema).toNullable()
+    def _latest_or_new(self, name: str, rows: DataFrame) -> _Commit:
+        return self._latest(name) if self.exists(name) else _Commit(rows.schema.jsonValue())

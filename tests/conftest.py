@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from funnelmart.operators.skew import MIN_HOT_ROWS
 from funnelmart.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -27,28 +27,9 @@ def spark():
 
 
 @pytest.fixture
-def set_conf(spark):
-    """A function that changes a session setting for the length of one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(set_conf):
-    """Send small tables down the paths for large ones: shuffled joins and split hot keys."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_conf(MIN_HOT_ROWS, "5")
+def as_if_large(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -18,6 +18,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.jobs import expected_sql
+from funnelmart.operators.skew import MIN_HOT_ROWS
 from funnelmart.sources.files import Folder
 from funnelmart.sources.raw import RawTable
 
@@ -31,6 +32,13 @@ _ARROW_TYPES = {
 }
 _PARSERS = {"date": dt.date.fromisoformat, "timestamp_ntz": dt.datetime.fromisoformat}
 
+# Settings that send small tables down the paths for large ones: shuffled joins and split hot keys.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    MIN_HOT_ROWS: "5",
+}
+
 day = dt.date.fromisoformat
 moment = dt.datetime.fromisoformat
 
@@ -106,6 +114,22 @@ def expected_frame(name: str, folder: Path | str) -> pd.DataFrame:
     return run_sql(expected_sql(name), folder).to_pandas()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 class SimulatedStop(Exception):
     """Stands for a job being killed."""
 

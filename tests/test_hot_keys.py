@@ -7,10 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from funnelmart.operators.groups import exact_median, look_back, number_rows
-from funnelmart.operators.joins import fits_broadcast, lookup_join, with_keys, without_keys
+from funnelmart.operators.groups import exact_median, look_back, number_rows, with_group_values
+from funnelmart.operators.joins import (
+    fits_broadcast,
+    lookup_join,
+    with_keys,
+    with_true_size,
+    without_keys,
+)
 from funnelmart.operators.skew import HotKeys
-from tests.support import bag, frame
+from tests.support import bag, frame, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -45,11 +51,20 @@ def test_lookup_join_spreads_a_hot_key(skewed, how):
     assert largest_share(joined) < 0.3
 
 
-def test_broadcasts_follow_the_sessions_limit(spark, set_conf):
+def test_broadcasts_follow_the_sessions_limit(spark):
     assert not fits_broadcast(spark.range(10))
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "1MB")
-    assert fits_broadcast(spark.range(10))
-    assert not fits_broadcast(spark.range(10**6))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        digits = spark.range(10**6).groupBy((F.col("id") % 10).alias("digit")).count()
+        assert not fits_broadcast(digits)
+        assert fits_broadcast(with_true_size(digits))
+        assert not fits_broadcast(with_true_size(spark.range(10**6)))
+
+
+def test_group_values_spread_a_hot_group(skewed):
+    in_one_window = skewed.withColumn("sum", F.sum("value").over(Window.partitionBy("key")))
+    split = with_group_values(skewed, ["key"], {"sum": F.sum("value")})
+    assert bag(split) == bag(in_one_window)
+    assert largest_share(split) < 0.3
 
 
 def recent_values(window):

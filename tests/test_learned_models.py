@@ -95,7 +95,7 @@ def test_mix_model_recovers_planted_curves(spark):
         "LinkedIn Ads": ("linkedin", 0.5, 1.0, 1.0, 0),
     }
     dates = [day("2024-01-01") + dt.timedelta(n) for n in range(size)]
-    rows, effects = [], {"baseline": 1000 + 2 * np.arange(size)}
+    rows, effects = [], {"baseline": 1000 + 200 * (np.arange(size) % 7)}
     for label, (suffix, decay, multiple, shape, weight) in planted.items():
         spend = draw.exponential(500, size).round(2)
         carried = np.convolve(spend, decay ** np.arange(56))[:size]
@@ -113,6 +113,13 @@ def test_mix_model_recovers_planted_curves(spark):
     assert curves.loc[["google", "events"]].values.tolist() == [[0.3, 1.0], [0.8, 2.0]]
 
 
+def test_mix_model_predicts_later_days_better_than_the_training_mean(spark, large_tables):
+    days = mix.mmm_channel_contributions(spark, large_tables).where("component = 'residual'")
+    later, earlier = (rows for _, rows in days.toPandas().groupby("is_train"))
+    around_the_mean = later.total_revenue - earlier.total_revenue.mean()
+    assert (later.contribution**2).sum() < (around_the_mean**2).sum()
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
 def test_contributions_add_up_to_each_days_revenue(spark, request, tables):
     folder = request.getfixturevalue(tables)

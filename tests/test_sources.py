@@ -13,7 +13,7 @@ from funnelmart.plans import dashboards, marts
 from funnelmart.session import CHECKPOINT_DIR, shared_folder
 from funnelmart.sources.raw import BUDGETS, CONVERSIONS, LOGINS, SPEND_REPORTS, SchemaError
 from funnelmart.sources.warehouse import MAX_PENDING_MERGES, Warehouse
-from tests.support import bag, day, deliver, frame, stop_at_commit
+from tests.support import bag, day, deliver, frame, session_settings, stop_at_commit
 
 PAIRS = "key bigint, value string"
 UNTYPED_CONVERSIONS = ", ".join(f"{column} string" for column in CONVERSIONS.columns)
@@ -41,9 +41,14 @@ def test_narrower_types_are_widened_and_further_columns_ignored(spark):
     assert bag(conformed) == bag([(day("2025-01-01"), 7, None, 12.34)])
 
 
-@pytest.mark.parametrize("ansi", ["true", "false"])
-def test_staging_casts_strictly(spark, set_conf, ansi):
-    set_conf("spark.sql.ansi.enabled", ansi)
+@pytest.fixture(params=["true", "false"])
+def either_ansi_mode(spark, request):
+    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("either_ansi_mode")
+def test_staging_casts_strictly(spark):
     good = frame(spark, UNTYPED_CONVERSIONS, [("1", "2025-01-01", None, "u", "MQL", None)])
     assert stage_conversions(good).first() == (1, day("2025-01-01"), None, "u", "MQL", 0, False, 1)
     for bad in [("one", "2025-01-01"), ("1", "2025-01-01", "2", "u", "MQL", "much")]:
@@ -53,7 +58,7 @@ def test_staging_casts_strictly(spark, set_conf, ansi):
         stage_conversions(good.drop("revenue"))
 
 
-def test_scratch_space_is_where_the_session_says(spark, set_conf, tmp_path):
+def test_scratch_space_is_where_the_session_says(spark):
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={CHECKPOINT_DIR: "hdfs:///scratch"}, sparkContext=cluster)
     assert shared_folder(configured) == "hdfs:///scratch"
@@ -94,13 +99,22 @@ def test_merge_replaces_inserts_and_deletes_by_key(spark, warehouse):
         warehouse.append("pairs", changes)
 
 
-def test_many_merges_are_folded_into_one_folder(spark, warehouse):
-    expected = {}
-    for step in range(MAX_PENDING_MERGES + 3):
-        expected[step % 4] = str(step)
-        warehouse.merge("pairs", frame(spark, PAIRS, [(step % 4, str(step))]), ["key"])
-        assert len(warehouse.folders("pairs")) <= MAX_PENDING_MERGES + 1
-    assert bag(warehouse.read("pairs")) == bag(expected.items())
+def test_many_merges_are_combined_without_rewriting_the_table(spark, warehouse):
+    expected = {key: "stored" for key in range(20)}
+    warehouse.replace("pairs", frame(spark, PAIRS, expected.items()))
+    [base] = warehouse.folders("pairs")
+    for step in range(MAX_PENDING_MERGES + 2):
+        changes = {step % 3: f"step {step}", 19 - step: None}
+        expected |= changes
+        rows = frame(spark, PAIRS, changes.items())
+        warehouse.merge("pairs", rows, ["key"], delete_when=F.isnull("value"), bookmark={"n": step})
+    remaining = bag((key, value) for key, value in expected.items() if value)
+    assert bag(warehouse.read("pairs")) == remaining
+    assert base in warehouse.folders("pairs") and len(warehouse.folders("pairs")) == 4
+
+    warehouse.compact("pairs")
+    assert bag(spark.read.parquet(*warehouse.folders("pairs"))) == remaining
+    assert warehouse.bookmark("pairs") == {"n": MAX_PENDING_MERGES + 1}
 
 
 def test_appended_rows_survive_a_later_merge_of_other_keys(spark, warehouse):

@@ -3,11 +3,12 @@
 import pytest
 
 from funnelmart.jobs import all_jobs, expected_sql
+from funnelmart.operators.performance import daily_funnel
 from funnelmart.sources.raw import CONVERSIONS, TOUCHPOINTS
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming import conversions, touches
 from tests.odd_tables import odd_rows
-from tests.support import assert_same_table, bag, deliver, moment, run_sql, stop_at_commit
+from tests.support import assert_same_table, bag, deliver, frame, moment, run_sql, stop_at_commit
 
 JOBS = all_jobs()
 
@@ -81,3 +82,9 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, small_tables,
     offsets = tmp_path / conversions.FUNNEL_TABLE / "stream" / "offsets" / "0"
     assert "RocksDBStateStoreProvider" in offsets.read_text()
     assert spark.conf.getAll == before
+
+
+def test_a_table_partitioned_into_folders_keeps_its_partition_column(spark, tmp_path):
+    rows = frame(spark, CONVERSIONS, [(1, "2025-01-01", 7), (2, "2025-01-02", 7)])
+    rows.write.partitionBy("conversion_date").parquet(CONVERSIONS.path(tmp_path))
+    assert_same_table(conversions.stream_daily_funnel(spark, tmp_path), daily_funnel(rows))
