@@ -16,14 +16,9 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(operator.and_, conditions)
-
-
 def all_present(*columns: ColumnOrName) -> Column:
     """True when none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return all_of(F.isnotnull(column) for column in columns)
+    return reduce(operator.and_, map(F.isnotnull, columns))
 
 
 def add_up(terms: Iterable[Column]) -> Column:

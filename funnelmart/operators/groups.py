@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.columns import ColumnOrName
 from funnelmart.operators.joins import lookup_join
-from funnelmart.operators.skew import HotKeys
-from funnelmart.session import materialize
+from funnelmart.operators.skew import HotKeys, min_hot_rows, spread
+from funnelmart.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _ROW_NUMBER_BITS = 33
+# Spark numbers its files with five digits, so any more would not sort by name.
+_MAX_FILES = 100_000
 _MEDIAN_BAND_BITS = 12
 
 
@@ -54,14 +56,14 @@ def with_group_values(
     )
 
 
-def _partition_in_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _partition_in_order(rows: DataFrame, order: Sequence[ColumnOrName], slices: int) -> DataFrame:
     """Range-partition the rows and number the ranges in ``SLICE``.
 
     Ordering ties by their source partition lets a flood of exact copies span several ranges.
     """
     return (
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
+        .repartitionByRange(slices, *order, "_source")
         .drop("_source")
         .withColumn(SLICE, F.spark_partition_id())
     )
@@ -77,9 +79,9 @@ def slice_hot_groups(
     whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
     if not hot:
         return whole
+    sliced = _partition_in_order(rows.where(hot.is_hot), [*keys, *order], hot.total_parts)
     # Range bounds come from a sample, so the slices are stored to keep them the same for all uses.
-    sliced = materialize(_partition_in_order(rows.where(hot.is_hot), [*keys, *order]))
-    return whole.where(~hot.is_hot).unionByName(sliced)
+    return whole.where(~hot.is_hot).unionByName(materialize(sliced))
 
 
 def _lead_in_rows(
@@ -120,10 +122,10 @@ def look_back(
     if not hot:
         return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
     sliced = slice_hot_groups(rows, keys, order, hot)
+    own_rows = sliced.withColumn("_serves", F.col(SLICE))
     window = Window.partitionBy(*keys, "_serves").orderBy(SLICE, *order)
     return (
-        sliced.withColumn("_serves", F.col(SLICE))
-        .unionByName(_lead_in_rows(sliced, keys, order, depth))
+        spread(own_rows.unionByName(_lead_in_rows(sliced, keys, order, depth)), [*keys, "_serves"])
         .withColumns(dict(columns(window)))
         .where(F.col("_serves").eqNullSafe(F.col(SLICE)))
         .drop("_serves", SLICE)
@@ -137,9 +139,10 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     result's partitions are in order, so writing it gives files that are in order too.
     """
     place = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
-    ranges = materialize(
-        _partition_in_order(rows, order).sortWithinPartitions(*order).withColumn("_place", place)
-    )
+    spark = rows.sparkSession
+    slices = min(1 + rows.count() // min_hot_rows(spark), shuffle_partitions(spark), _MAX_FILES)
+    in_order = _partition_in_order(rows, order, slices).sortWithinPartitions(*order)
+    ranges = materialize(in_order.withColumn("_place", place))
     rows_before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
     offsets = ranges.groupBy(SLICE).count().select(SLICE, rows_before.alias("_offset"))
     number = F.col("_offset") + F.col("_place") + 1

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.functions.columns import all_of
-from funnelmart.operators.skew import HotKeys
+from funnelmart.operators.skew import NO_HOT_KEYS, HotKeys, spread
 from funnelmart.session import shuffle_partitions, write_scratch
 
 _SALT = "_salt"
+_PACKED_KEYS = "_keys"
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -27,11 +27,32 @@ def with_true_size(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else write_scratch(lookup)
 
 
+def _with_packed_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their keys in one struct, within which null equals null."""
+    packed = F.struct(*keys)
+    return left.withColumn(_PACKED_KEYS, packed), right.withColumn(_PACKED_KEYS, packed).drop(*keys)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null matching null, keeping the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    left, right = _with_packed_keys(left, right, keys)
+    return left.join(right, _PACKED_KEYS, how).drop(_PACKED_KEYS)
+
+
+def _salted(facts: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Give each fact one of its key's salts, and repeat each lookup row for all of them."""
+    # The partition number spreads exact copies. Neither it nor the hash depends on row order, so a
+    # retried task sends each row where the lost one did.
+    salt = F.pmod(F.hash(*facts.columns) + F.spark_partition_id().cast("long"), hot.parts)
+    every_salt = F.explode(F.sequence(F.lit(0), hot.parts - 1))
+    # Hot keys are recognized by their hash, which depends on their type.
+    as_in_facts = {key: F.col(key).cast(facts.schema[key].dataType) for key in hot.keys}
+    return (
+        facts.withColumn(_SALT, salt.cast("int")),
+        lookup.withColumns(as_in_facts).withColumn(_SALT, every_salt),
+    )
 
 
 def lookup_join(
@@ -53,23 +74,21 @@ def lookup_join(
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"A lookup join is one of {_LOOKUP_JOINS}, not {how!r}")
-    join = null_safe_join if null_safe else type(facts).join
     if fits_broadcast(lookup):
-        return join(facts, F.broadcast(lookup), list(keys), how)
-    if fits_broadcast(lookup, parts=shuffle_partitions(facts.sparkSession)):
+        lookup, hot = F.broadcast(lookup), NO_HOT_KEYS
+    elif fits_broadcast(lookup, parts=shuffle_partitions(facts.sparkSession)):
         lookup = lookup.hint("shuffle_hash")
     if hot is None:
         hot = HotKeys.measure(facts, keys)
-    if not hot:
-        return join(facts, lookup, list(keys), how)
-    # The partition number spreads exact copies. Neither it nor the hash depends on row order, so a
-    # retried task sends each row where the lost one did.
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), hot.parts)
-    # Hot keys are recognized by their hash, which depends on their type.
-    as_in_facts = {key: F.col(key).cast(facts.schema[key].dataType) for key in hot.keys}
-    every_salt = F.explode(F.sequence(F.lit(0), hot.parts - 1))
-    copies = lookup.withColumns(as_in_facts).withColumn(_SALT, every_salt)
-    return join(facts.withColumn(_SALT, salt), copies, [*keys, _SALT], how).drop(_SALT)
+    if hot:
+        facts, lookup = _salted(facts, lookup, hot)
+        keys = [*keys, _SALT]
+    if null_safe:
+        facts, lookup = _with_packed_keys(facts, lookup, keys)
+        keys = [_PACKED_KEYS]
+    if hot:
+        facts = spread(facts, keys)
+    return facts.join(lookup, list(keys), how).drop(_SALT, _PACKED_KEYS)
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -74,7 +74,8 @@ def journey_events(
             money_sum("revenue").alias("revenue"),
         )
     )
-    return distinct, hot
+    # Splitting hot journeys reads the events more than once.
+    return (materialize(distinct) if hot else distinct), hot
 
 
 def _without_repeats(names: Column) -> Column:

@@ -73,6 +73,11 @@ class HotKeys:
         splits = F.create_map(*(F.lit(number) for pair in self.splits.items() for number in pair))
         return F.when(self.is_hot, splits[_bucket(self.keys, self.buckets)]).otherwise(1)
 
+    @property
+    def total_parts(self) -> int:
+        """The number of parts of all hot keys together."""
+        return sum(self.splits.values())
+
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys, which are stored for repeated use."""
         return rows.where(~self.is_hot), write_scratch(rows.where(self.is_hot))
@@ -81,6 +86,15 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys(keys=(), buckets=1, splits={})
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle split keys into a fixed number of partitions.
+
+    Left to itself, Spark merges partitions by their compressed size. Copies compress to almost
+    nothing, so it would put their parts back together.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def clustered(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Shuffle once by ``keys``, so that later aggregations and windows within a key need not.
 
