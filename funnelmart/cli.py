@@ -3,6 +3,7 @@
 import argparse
 import datetime as dt
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,13 @@ _JOB_OPTIONS = {
 
 def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="funnelmart", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which also overrides the recommended ones",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
 
@@ -68,13 +76,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     parser = _parser(sorted(jobs))
     args = parser.parse_args(argv)
+    settings = dict(setting.partition("=")[::2] for setting in args.conf)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("funnelmart").setLevel(logging.INFO)
     if args.command == "list":
         for name, job in sorted(jobs.items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "generate":
-        write_raw_tables(build_session(), args.output, args.scale)
+        write_raw_tables(build_session(settings), args.output, args.scale)
     else:
         job = jobs[args.job]
         if unknown := _job_arguments(args).keys() - inspect.signature(job).parameters.keys():
             parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
-        _run(build_session(), job, args)
+        _run(build_session(settings), job, args)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.columns import ColumnOrName
 from funnelmart.operators.joins import lookup_join
-from funnelmart.operators.skew import HotKeys, min_hot_rows, spread
+from funnelmart.operators.skew import HotKeys, min_hot_rows
 from funnelmart.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
@@ -122,10 +122,11 @@ def look_back(
     if not hot:
         return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
     sliced = slice_hot_groups(rows, keys, order, hot)
-    own_rows = sliced.withColumn("_serves", F.col(SLICE))
+    lead_in = _lead_in_rows(sliced, keys, order, depth)
+    with_lead_in = sliced.withColumn("_serves", F.col(SLICE)).unionByName(lead_in)
     window = Window.partitionBy(*keys, "_serves").orderBy(SLICE, *order)
     return (
-        spread(own_rows.unionByName(_lead_in_rows(sliced, keys, order, depth)), [*keys, "_serves"])
+        hot.spread(with_lead_in, [*keys, "_serves"])
         .withColumns(dict(columns(window)))
         .where(F.col("_serves").eqNullSafe(F.col(SLICE)))
         .drop("_serves", SLICE)

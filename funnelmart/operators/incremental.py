@@ -33,7 +33,13 @@ _CELL_COLUMNS = {
 }
 
 
-def flagged_performance(
+def _not_before(rows: DataFrame, date: str, touched: DataFrame, touched_date: str) -> DataFrame:
+    """Leave out rows dated before everything touched, with a filter that lets scans skip files."""
+    earliest = touched.agg(F.min(touched_date)).scalar()
+    return rows.where((F.col(date) >= earliest) | F.isnull(date))
+
+
+def _flagged_performance(
     reports: DataFrame, conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The performance fact, with ``is_new_row`` and its number of ``new_conversions``."""
@@ -58,11 +64,10 @@ def performance_changes(
         .agg(F.min(day).alias("touched_from"))
     )
     history = lookup_join(reports, touched, ["campaign_id"], null_safe=True)
-    recent = lookup_join(conversions, touched, ["campaign_id"]).where(
-        F.col("conversion_date") >= F.col("touched_from")
-    )
+    recent = _not_before(conversions, "conversion_date", touched, "touched_from")
+    recent = lookup_join(recent, touched, ["campaign_id"]).where("conversion_date >= touched_from")
     return (
-        flagged_performance(history, recent, config)
+        _flagged_performance(history, recent, config)
         .where(day >= F.col("touched_from"))
         .drop("touched_from")
     )
@@ -78,8 +83,13 @@ def pacing_changes(
     month = month_start("date").alias("budget_month")
     reports = reports.select(*PACING_KEY, "spend", IS_NEW, month)
     touched = write_scratch(reports.where(IS_NEW).select(*CAMPAIGN_MONTH).distinct())
-    repaced = budget_pacing(with_keys(reports, touched, CAMPAIGN_MONTH), budgets, config)
-    previous = with_keys(stored, touched, CAMPAIGN_MONTH).select(
+
+    def in_touched_months(rows: DataFrame) -> DataFrame:
+        recent = _not_before(rows, "date", touched, "budget_month")
+        return with_keys(recent, touched, CAMPAIGN_MONTH)
+
+    repaced = budget_pacing(in_touched_months(reports), budgets, config)
+    previous = in_touched_months(stored).select(
         *PACING_KEY, F.col("pacing_status_alert").alias("previous_status")
     )
     return null_safe_join(repaced, previous, PACING_KEY, "left")

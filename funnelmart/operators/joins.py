@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.operators.skew import NO_HOT_KEYS, HotKeys, spread
+from funnelmart.operators.skew import NO_HOT_KEYS, HotKeys
 from funnelmart.session import shuffle_partitions, write_scratch
 
 _SALT = "_salt"
@@ -65,7 +65,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join many ``facts`` per key to one ``lookup`` row per key.
 
-    A lookup within the session's broadcast limit is broadcast. Otherwise both sides are shuffled,
+    Spark broadcasts a lookup that is within the session's limit. Otherwise both sides are shuffled,
     and the facts of hot keys are spread over several tasks that each get a copy of the lookup row.
     Spark's own skew handling is not enough here: it passes over any join whose lookup comes
     straight from an aggregation on the same key.
@@ -75,7 +75,7 @@ def lookup_join(
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"A lookup join is one of {_LOOKUP_JOINS}, not {how!r}")
     if fits_broadcast(lookup):
-        lookup, hot = F.broadcast(lookup), NO_HOT_KEYS
+        hot = NO_HOT_KEYS
     elif fits_broadcast(lookup, parts=shuffle_partitions(facts.sparkSession)):
         lookup = lookup.hint("shuffle_hash")
     if hot is None:
@@ -87,7 +87,7 @@ def lookup_join(
         facts, lookup = _with_packed_keys(facts, lookup, keys)
         keys = [_PACKED_KEYS]
     if hot:
-        facts = spread(facts, keys)
+        facts = hot.spread(facts, keys)
     return facts.join(lookup, list(keys), how).drop(_SALT, _PACKED_KEYS)
 
 

@@ -5,6 +5,7 @@ table under one key. Aggregations cope, as Spark combines rows before it shuffle
 windows do not, so they ask ``HotKeys`` which keys to split. Results are the same either way.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,16 +15,22 @@ from pyspark.sql import functions as F
 
 from funnelmart.session import shuffle_partitions, write_scratch
 
+log = logging.getLogger(__name__)
+
 # Session setting: a key with no more rows than this is never worth splitting.
 MIN_HOT_ROWS = "spark.funnelmart.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 25_000
 
+# An oversized key holds up its stage once it has this many rows, or this share of all rows.
+_SLOW_ROWS = 1_000_000
+_SLOW_SHARE = 1 / 16
+
 _BUCKETS_PER_PARTITION = 64
 _MAX_BUCKETS = 65_536
 
 
 def min_hot_rows(spark: SparkSession) -> int:
-    """The row count up to which a key is left to one task."""
+    """The row count up to which a key is always left to one task."""
     return int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
@@ -42,22 +49,26 @@ class HotKeys:
     keys: tuple[str, ...]
     buckets: int
     splits: Mapping[int, int]
+    partitions: int
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count ``rows`` by bucket. Hot means more than half of an even partition's share."""
+        """Count ``rows`` by bucket, and plan parts of half the size from which a bucket is hot."""
         partitions = shuffle_partitions(rows.sparkSession)
         buckets = min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
         counts = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
-        # On very wide shuffles a bucket must also stand out from the other buckets.
-        share = max(0.5 / partitions, 4 / buckets)
-        limit = max(sum(counts.values()) * share, min_hot_rows(rows.sparkSession))
+        total = sum(counts.values())
+        oversized = max(total / partitions / 2, 4 * total / buckets)
+        slow = min(total * _SLOW_SHARE, _SLOW_ROWS)
+        limit = max(oversized, slow, min_hot_rows(rows.sparkSession), 1)
         splits = {
             bucket: math.ceil(2 * count / limit)
             for bucket, count in counts.items()
             if count > limit
         }
-        return cls(tuple(keys), buckets, splits)
+        if splits:
+            log.info("Splitting about %d hot values of %s", len(splits), ", ".join(keys))
+        return cls(tuple(keys), buckets, splits, min(partitions, math.ceil(4 * total / limit)))
 
     def __bool__(self) -> bool:
         return bool(self.splits)
@@ -82,17 +93,16 @@ class HotKeys:
         """The rows of ordinary keys, and those of hot keys, which are stored for repeated use."""
         return rows.where(~self.is_hot), write_scratch(rows.where(self.is_hot))
 
+    def spread(self, rows: DataFrame, split_keys: Sequence[str]) -> DataFrame:
+        """Shuffle rows by their split keys into a number of partitions that suits their count.
 
-NO_HOT_KEYS = HotKeys(keys=(), buckets=1, splits={})
+        Left to itself, Spark merges partitions by their compressed size. Copies compress to almost
+        nothing, so it would put their parts back together.
+        """
+        return rows.repartition(self.partitions, *split_keys)
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle split keys into a fixed number of partitions.
-
-    Left to itself, Spark merges partitions by their compressed size. Copies compress to almost
-    nothing, so it would put their parts back together.
-    """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+NO_HOT_KEYS = HotKeys(keys=(), buckets=1, splits={}, partitions=1)
 
 
 def clustered(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:

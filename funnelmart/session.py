@@ -19,7 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Wide shuffles report only average block sizes unless asked, which hides skew from Spark.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

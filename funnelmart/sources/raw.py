@@ -76,14 +76,22 @@ class RawTable:
     def stream(
         self, spark: SparkSession, input_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """The table as a stream of arriving files, read with the declared schema."""
+        """The table as a stream of arriving files, read with the declared schema.
+
+        Files that are already there are checked first, since a missing column would read as null.
+        """
+        try:
+            self.read(spark, input_dir)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        folder, _, entry = self.path(input_dir).rpartition("/")
         # A stream's path must be a folder or a pattern, so a single file goes in as a pattern.
-        is_file = Folder(spark, folder).has_file(entry)
-        return reader.parquet(f"{folder}/{{{entry}}}" if is_file else f"{folder}/{entry}")
+        parent, _, entry = self.path(input_dir).rpartition("/")
+        is_file = Folder(spark, parent).has_file(entry)
+        return reader.parquet(f"{parent}/{{{entry}}}" if is_file else self.path(input_dir))
 
 
 SPEND_REPORTS = RawTable(

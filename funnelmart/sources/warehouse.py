@@ -11,6 +11,7 @@ writer at a time.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -25,6 +26,8 @@ from funnelmart.operators.joins import without_keys
 from funnelmart.session import new_scratch_folder
 from funnelmart.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 Bookmark = Mapping[str, str | int]
 
 # Merged changes are applied on reading. When more than this many have piled up, they are combined.
@@ -68,7 +71,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table has been stored."""
-        return self._log(name).has_file("1.json")
+        return self._commits(name).has_file("1.json")
 
     def bookmark(self, name: str) -> Bookmark:
         """The bookmark of the table's latest write; empty without one."""
@@ -168,24 +171,25 @@ class Warehouse:
     def _paths(self, name: str, folders: Sequence[str]) -> list[str]:
         return [f"{self.root}/{name}/data/{folder}" for folder in folders]
 
-    def _log(self, name: str) -> Folder:
+    def _commits(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{name}/commits")
 
     def _commit_count(self, name: str) -> int:
-        """Commits are numbered without gaps, so a long log need not be listed."""
-        log, beyond = self._log(name), 1
-        while log.has_file(f"{beyond}.json"):
+        """Commits are numbered without gaps, so the folder need not be listed."""
+        commits, beyond = self._commits(name), 1
+        while commits.has_file(f"{beyond}.json"):
             beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda n: not log.has_file(f"{n}.json"))
+        return bisect_left(range(1, beyond), True, key=lambda n: not commits.has_file(f"{n}.json"))
 
     def _commit(self, name: str, commit: _Commit) -> None:
         number = self._commit_count(name) + 1
-        self._log(name).create_text(f"{number}.json", json.dumps(asdict(commit)))
+        self._commits(name).create_text(f"{number}.json", json.dumps(asdict(commit)))
+        log.info("Stored version %d of %s/%s", number, self.root, name)
 
     def _latest(self, name: str) -> _Commit:
         if not (number := self._commit_count(name)):
             raise FileNotFoundError(f"{self.root} holds no table named {name}")
-        return _Commit(**json.loads(self._log(name).read_text(f"{number}.json")))
+        return _Commit(**json.loads(self._commits(name).read_text(f"{number}.json")))
 
     def _latest_or_new(self, name: str, rows: DataFrame) -> _Commit:
         return self._latest(name) if self.exists(name) else _Commit(rows.schema.jsonValue())

@@ -9,7 +9,7 @@ from funnelmart.sources.warehouse import Warehouse
 
 @pytest.fixture(autouse=True)
 def in_the_test_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -1,10 +1,12 @@
 """Streams pick up where they stopped, whenever that was."""
 
+from pathlib import Path
+
 import pytest
 
 from funnelmart.jobs import all_jobs, expected_sql
 from funnelmart.operators.performance import daily_funnel
-from funnelmart.sources.raw import CONVERSIONS, TOUCHPOINTS
+from funnelmart.sources.raw import CONVERSIONS, TOUCHPOINTS, RawTable, SchemaError
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming import conversions, touches
 from tests.odd_tables import odd_rows
@@ -88,3 +90,11 @@ def test_a_table_partitioned_into_folders_keeps_its_partition_column(spark, tmp_
     rows = frame(spark, CONVERSIONS, [(1, "2025-01-01", 7), (2, "2025-01-02", 7)])
     rows.write.partitionBy("conversion_date").parquet(CONVERSIONS.path(tmp_path))
     assert_same_table(conversions.stream_daily_funnel(spark, tmp_path), daily_funnel(rows))
+
+
+def test_a_stream_may_start_before_its_first_file_but_not_on_wrong_files(spark, tmp_path):
+    Path(CONVERSIONS.path(tmp_path)).mkdir()
+    assert conversions.stream_daily_funnel(spark, tmp_path).collect() == []
+    deliver(tmp_path, RawTable(CONVERSIONS.name, {"conversion_id": "bigint"}), [(1,)])
+    with pytest.raises(SchemaError, match="revenue"):
+        conversions.stream_daily_funnel(spark, tmp_path)
