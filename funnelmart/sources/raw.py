@@ -6,6 +6,7 @@ A table is the Parquet file or folder ``<input_dir>/<name>.parquet``.
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.sources.files import Folder
