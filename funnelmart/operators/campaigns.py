@@ -14,7 +14,7 @@ from funnelmart.operators.calendars import fill_gaps, sum_into_periods
 from funnelmart.operators.groups import last_per_group
 from funnelmart.operators.joins import lookup_join, with_true_size
 from funnelmart.operators.performance import CAMPAIGN_DAY, daily_funnel
-from funnelmart.operators.skew import clustered
+from funnelmart.operators.skew import HotKeys, clustered
 
 
 def dim_campaigns(reports: DataFrame, config: MarketingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -37,13 +37,15 @@ def attach_channel(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     return rows.join(campaigns.select("campaign_id", "channel"), "campaign_id", "left")
 
 
-def attach_channel_to_events(events: DataFrame, campaigns: DataFrame, how: str) -> DataFrame:
+def attach_channel_to_events(
+    events: DataFrame, campaigns: DataFrame, how: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``channel`` to single events, of which one campaign may have any number.
 
     With ``how="inner"``, events whose campaign has no channel are left out.
     """
     channels = campaigns.select("campaign_id", "channel").where(F.isnotnull("channel"))
-    return lookup_join(events, with_true_size(channels), ["campaign_id"], how)
+    return lookup_join(events, with_true_size(channels), ["campaign_id"], how, hot)
 
 
 def campaign_versions(reports: DataFrame) -> DataFrame:

@@ -158,9 +158,12 @@ def top_paths(
 ) -> DataFrame:
     """The channel sequences that most often lead to a win. Equal neighbours count as one step."""
     events, hot = journey_events(conversions, touches, config)
+    # Hot campaigns are measured on the inputs, which saves computing the events twice.
+    mentions = touches.select("campaign_id").union(conversions.select("campaign_id"))
+    hot_campaigns = HotKeys.measure(mentions, ["campaign_id"])
     is_touch = F.isnotnull("touchpoint_id").cast("int")
     steps = F.array_repeat(F.coalesce("channel", F.lit("Unknown")), is_touch)
-    named = attach_channel_to_events(events, campaigns, "left").select(
+    named = attach_channel_to_events(events, campaigns, "left", hot_campaigns).select(
         *JOURNEY, *TOUCH_ORDER, steps.alias("steps"), is_touch.alias("touches"), "wins", "revenue"
     )
     slices = slice_hot_groups(named, JOURNEY, TOUCH_ORDER, hot).groupBy(*JOURNEY, SLICE)

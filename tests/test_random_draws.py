@@ -22,11 +22,16 @@ def assert_fills(values, low, high):
     assert low <= values.min() <= low + margin and high - margin <= values.max() <= high
 
 
-def test_groups_have_their_weights_and_agree_with_the_draw(spark, medium_tables):
-    groups = sampling.weighted_category(spark, medium_tables)
+@pytest.fixture(params=["large_tables", "odd_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_groups_have_their_weights_and_agree_with_the_draw(spark, tables):
+    groups = sampling.weighted_category(spark, tables)
     counted = """SELECT user_id, count(*) AS conversions FROM conversion_raw
                  WHERE user_id IS NOT NULL GROUP BY ALL"""
-    assert_same_table(groups.select("user_id", "conversions"), run_sql(counted, medium_tables))
+    assert_same_table(groups.select("user_id", "conversions"), run_sql(counted, tables))
     users = groups.toPandas()
     for name, low, high in [("a", 0, 0.35), ("b", 0.35, 0.65), ("c", 0.65, 0.9), ("d", 0.9, 1)]:
         assert (users.draw.between(low, high, inclusive="left") == (users.category == name)).all()
@@ -47,10 +52,10 @@ def test_weights_must_add_up_to_one(spark):
         weighted_category(spark.range(1), ["id"], {"x": 0.5, "y": 0.4})
 
 
-def test_gaps_hit_whole_campaign_days_independently(spark, large_tables):
-    masked = sampling.inject_nulls(spark, large_tables)
+def test_gaps_hit_whole_campaign_days_independently(spark, tables):
+    masked = sampling.inject_nulls(spark, tables)
     kept = ["date", "campaign_id", "clicks", "sessions"]
-    assert_same_table(masked.select(kept), SPEND_REPORTS.read(spark, large_tables).select(kept))
+    assert_same_table(masked.select(kept), SPEND_REPORTS.read(spark, tables).select(kept))
     rows = masked.toArrow().to_pandas().dropna(subset=["clicks", "sessions"])
     for column in ("clicks", "sessions"):
         rows[f"no_{column}"] = rows[f"masked_{column}"].isna()

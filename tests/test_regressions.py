@@ -114,7 +114,7 @@ def rounded_adstock(series, decay):
     return [at(place) for place in range(len(series))]
 
 
-def test_forecast(spark, tables, stored, fits):
+def test_forecast_and_scenario_totals(spark, tables, stored, fits):
     patterns = {"linkedin": "LinkedIn Ads", "google": "Google Ads", "email": "Email%"}
     patterns |= {"organic": "Organic Search", "events": "Events"}
     sums = ", ".join(
@@ -142,6 +142,14 @@ def test_forecast(spark, tables, stored, fits):
     actual = forecast.orderBy("scenario", "plan_date").toPandas()
     pd.testing.assert_frame_equal(actual, days[actual.columns], rtol=1e-8)
 
+    scenarios = forecasting.spend_scenario_comparison(spark, tables, stored.root).collect()
+    assert len(scenarios) == days.scenario.nunique() and any(row.is_efficient for row in scenarios)
+    for row in scenarios:
+        plan = days[days.scenario == row.scenario]
+        spend, revenue = plan.planned_spend.sum(), plan.predicted_revenue.sum()
+        expected = len(plan), spend, revenue, plan.predicted_cac.mean(), revenue / spend
+        assert tuple(row)[1:6] == close_to(expected)
+
 
 def test_crm_features_use_only_what_was_known_before_the_day(spark, tables):
     featured = f"""
