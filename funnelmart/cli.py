@@ -5,17 +5,25 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from funnelmart.config import MarketingConfig
 from funnelmart.jobs import Job, all_jobs
 from funnelmart.session import build_session
 from funnelmart.sources.synthetic import write_raw_tables
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming.sinks import StreamOptions
 
+
+def _config_file(path: str) -> MarketingConfig:
+    return MarketingConfig.from_json(Path(path).read_text(encoding="utf-8"))
+
+
 # Job parameters that can be set on the command line, with their parsers and meanings.
 _JOB_OPTIONS = {
+    "config": (_config_file, "a JSON file with changes to the business vocabulary"),
     "run_id": (str, "resume the full refresh that was started under this name"),
     "first_cutoff": (dt.datetime.fromisoformat, "build a missing mart from earlier loads"),
     "loaded_since": (dt.datetime.fromisoformat, "upsert the reports loaded from this time on"),

@@ -4,6 +4,7 @@ Labels are matched exactly, so case and white space matter. Pass a different ``M
 a job or operator to use another channel set or funnel.
 """
 
+import json
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -97,6 +98,20 @@ class MarketingConfig:
     cac_outlier_limit: float = 50_000
     eval_fraction: float = 0.2
 
+    @classmethod
+    def from_json(cls, text: str) -> "MarketingConfig":
+        """The defaults, changed by a JSON object such as ``{"funnel": {"won": "Sold"}}``."""
+        defaults = cls()
+
+        def typed(name: str, value: object) -> object:
+            if name == "mix_channels":
+                return tuple(MixChannel(**channel) for channel in value)
+            if isinstance(value, dict):
+                return getattr(defaults, name)._replace(**value)
+            return tuple(value) if isinstance(value, list) else value
+
+        return cls(**{name: typed(name, value) for name, value in json.loads(text).items()})
+
     @property
     def adstocked_channels(self) -> tuple[MixChannel, ...]:
         """The mix channels whose spend carries over."""

@@ -38,6 +38,11 @@ def total(column: ColumnOrName) -> Column:
     return F.zeroifnull(F.sum(column))
 
 
+def single_bit(place: Column) -> Column:
+    """A long with just the bit at ``place``, 0 to 63, set. ``bit_or`` gathers these into a set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
 def blank_to_null(text: ColumnOrName) -> Column:
     """Text without its outer spaces, or null when nothing else is left."""
     return F.nullif(F.trim(text), F.lit(""))
@@ -55,7 +60,7 @@ def first_at_or_after(sorted_values: Column, value: Column) -> Column:
     """
 
     def skip_smaller(skipped: Column, power: Column) -> Column:
-        further = skipped + F.call_function("shiftleft", F.lit(1), power)
+        further = skipped + single_bit(power).cast("int")
         return F.when(F.get(sorted_values, further - 1) < value, further).otherwise(skipped)
 
     powers = F.sequence(F.log2(F.size(sorted_values)).cast("int"), F.lit(0))

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from funnelmart.functions.columns import ColumnOrName, as_column
+from funnelmart.functions.columns import ColumnOrName, as_column, single_bit
 
 DAYS_PER_WEEK = 7
 MONTHS_PER_YEAR = 12
@@ -51,8 +51,7 @@ def distinct_days_of_month(date: ColumnOrName) -> Column:
 
     The days are bits of one integer, which saves the second shuffle of a distinct count.
     """
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(date))
-    return F.bit_count(F.bit_or(day_bit)).cast("long")
+    return F.bit_count(F.bit_or(single_bit(F.dayofmonth(date)))).cast("long")
 
 
 def calendar_features(date: ColumnOrName) -> dict[str, Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
+from funnelmart.functions.columns import single_bit
 from funnelmart.functions.labels import has_status, in_mix_channel
 from funnelmart.models.linear import fit_logistic
 from funnelmart.operators.campaigns import attach_channel_to_events
@@ -91,8 +92,7 @@ def _login_days(logins: DataFrame, cutoff: dt.date) -> DataFrame:
     age = days_back % CHURN_HORIZON_DAYS
 
     def days_with_login(first: int, last: int) -> Column:
-        day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), age - first)
-        return F.bit_count(F.bit_or(F.when(age.between(first, last), day_bit)))
+        return F.bit_count(F.bit_or(F.when(age.between(first, last), single_bit(age - first))))
 
     return (
         logins.where(days_back.between(0, (_TRAINING_SNAPSHOTS + 1) * CHURN_HORIZON_DAYS - 1))

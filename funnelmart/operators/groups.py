@@ -16,6 +16,7 @@ SLICE = "_slice"
 _ROW_NUMBER_BITS = 33
 # Spark numbers its files with five digits, so any more would not sort by name.
 _MAX_FILES = 100_000
+# A median is first narrowed down to bands of 2**12 neighbouring values.
 _MEDIAN_BAND_BITS = 12
 
 
@@ -155,7 +156,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of a non-null whole-number column per non-null key, averaging the middle two.
 
     Spark's own median gathers a group's distinct values in one task. Here a coarse histogram finds
-    the band or two that hold the middle, and only those bands, of 4,096 values each, are ranked.
+    the band or two that hold the middle, and only those bands are ranked.
     """
     count, size, before = F.col("count"), F.col("size"), F.col("before")
     holds_middle = (2 * before <= size) & (2 * (before + count) >= size)

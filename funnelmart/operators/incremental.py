@@ -1,7 +1,7 @@
 """Work out which rows of a stored mart a new delivery changes.
 
 The raw inputs carry an ``is_new`` flag for the rows of the delivery, which may be dated any time.
-Only the campaigns, months or users that it touches are shuffled and computed again.
+Only the campaigns, months or users that it touches are computed again.
 """
 
 from pyspark.sql import DataFrame
@@ -14,14 +14,14 @@ from funnelmart.functions.money import money_sum
 from funnelmart.operators import cohorts
 from funnelmart.operators.budgets import CAMPAIGN_MONTH
 from funnelmart.operators.campaigns import attach_channel
-from funnelmart.operators.joins import lookup_join, null_safe_join, with_keys
+from funnelmart.operators.joins import lookup_join, null_safe_join, with_keys, with_true_size
 from funnelmart.operators.pacing import PACING_KEY, budget_pacing
 from funnelmart.operators.performance import CAMPAIGN_DAY, daily_funnel, performance_from_funnel
 from funnelmart.session import materialize, write_scratch
 
 IS_NEW = "is_new"
 
-# The additive columns of the stored cohort matrix, by the name that they have in its cells.
+# The key and the additive columns of the stored cohort matrix, by their names in its cells.
 _CELL_COLUMNS = {
     "cohort_month": "acquisition_cohort_month",
     "campaign_id": "acquisition_campaign_id",
@@ -40,7 +40,7 @@ def _not_before(rows: DataFrame, date: str, touched: DataFrame, touched_date: st
 
 
 def _flagged_performance(
-    reports: DataFrame, conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
+    reports: DataFrame, conversions: DataFrame, config: MarketingConfig
 ) -> DataFrame:
     """The performance fact, with ``is_new_row`` and its number of ``new_conversions``."""
     funnel = daily_funnel(conversions, config, new_conversions=F.count_if(IS_NEW))
@@ -97,7 +97,8 @@ def pacing_changes(
 
 def _cell_corrections(conversions: DataFrame, config: MarketingConfig) -> DataFrame:
     """Cells that take out what the delivery's users used to add, and put in what they add now."""
-    touched = materialize(with_keys(conversions, conversions.where(IS_NEW), ["user_id"]))
+    users = with_true_size(conversions.where(IS_NEW).select("user_id"))
+    touched = materialize(with_keys(conversions, users, ["user_id"]))
     signs = F.when(F.col(IS_NEW), F.lit([1])).otherwise(F.lit([1, -1]))
     cells = cohorts.cohort_activity(touched.withColumn("sign", F.explode(signs)), config, ["sign"])
     measures = ("active_users", "revenue", "won_revenue", "wins")

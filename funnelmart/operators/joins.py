@@ -22,7 +22,7 @@ def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
 def with_true_size(lookup: DataFrame) -> DataFrame:
     """Store a lookup that may only seem too large to broadcast, so that its real size decides.
 
-    Spark takes an aggregate to be as large as its input.
+    Spark takes the result of a filter or an aggregation to have as many rows as its input.
     """
     return lookup if fits_broadcast(lookup) else write_scratch(lookup)
 

@@ -7,15 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
-from funnelmart.functions.columns import all_present, total
+from funnelmart.functions.columns import all_present, single_bit, total
 from funnelmart.functions.labels import has_status, is_win
+from funnelmart.session import materialize
 from funnelmart.sources.raw import BUDGETS, CONVERSIONS, CRM_EVENTS, SPEND_REPORTS
 
 # A row test, by its kind and column, with the condition on which a row fails it.
 RowTests = Mapping[tuple[str, str], Column]
 
-_ID_BITS = 64
-_BLOCK_BITS = 16
+# Ids are packed 2**6 to a word. Words then fall into ever larger blocks, by the ids' higher bits,
+# and no block has more than 2**16 members.
+_WORD_BITS = 6
+_BLOCK_BITS = (18, 34, 50)
 
 
 def not_null(*columns: str) -> RowTests:
@@ -104,27 +107,43 @@ def check_sources(
     return reduce(DataFrame.unionByName, results)
 
 
+def _id_at(position: Column) -> Column:
+    """The id that a position in a word's ``bits``, counted from 1, stands for."""
+    return F.col("base") + (position - 1)
+
+
+def _steps_within_words(words: DataFrame) -> DataFrame:
+    """The ids ``before`` and ``after`` each run of zeros between ones in ``bits``, as in "1001"."""
+    position = F.col("position")
+    up_to_previous_id = F.rtrim(F.left("bits", position - 1), F.lit("0"))
+    return (
+        words.where(F.col("bits").contains("10"))
+        .withColumn("position", F.explode(F.sequence(F.instr("bits", "10") + 2, F.length("bits"))))
+        .where(F.substring("bits", position - 1, 2) == "01")
+        .select(_id_at(F.length(up_to_previous_id)), _id_at(position))
+        .toDF("before", "after")
+    )
+
+
 def id_gaps(rows: DataFrame, column: str) -> DataFrame:
     """The runs of whole numbers that are missing between a column's smallest and greatest value.
 
-    The range is never listed and the ids are never sorted as a whole. Gaps are found within blocks
-    of 65,536 ids, then between the blocks of each 65,536 blocks, and so on up.
+    The range is never listed and the ids are never sorted as a whole. They are shuffled as the bits
+    of words. Gaps are found within words, then between the words of a block, and so on up.
     """
-    ids = F.col("ids")
-    blocks = (
+    place = F.pmod(column, F.lit(1 << _WORD_BITS))
+    words = materialize(
         rows.where(F.isnotnull(column))
-        .groupBy(F.shiftright(column, _BLOCK_BITS))
-        .agg(F.sort_array(F.collect_set(column)).alias("ids"))
+        .groupBy((F.col(column) - place).alias("base"))
+        .agg(F.reverse(F.bin(F.bit_or(single_bit(place)))).alias("bits"))
     )
-    neighbours = F.arrays_zip(ids.alias("before"), F.slice(ids, 2, F.size(ids)).alias("after"))
-    steps = [blocks.select(F.inline(neighbours))]
-    spans = blocks.select(F.element_at(ids, 1).alias("low"), F.element_at(ids, -1).alias("high"))
-    for bits in range(2 * _BLOCK_BITS, _ID_BITS + 1, _BLOCK_BITS):
-        parent = F.shiftright("low", bits) if bits < _ID_BITS else F.lit(0)
-        spans = spans.withColumn("parent", parent)
-        before = F.lag("high").over(Window.partitionBy("parent").orderBy("low"))
+    steps = [_steps_within_words(words)]
+    spans = words.select(_id_at(F.instr("bits", "1")), _id_at(F.length("bits"))).toDF("low", "high")
+    for block in (*(F.shiftright("low", bits) for bits in _BLOCK_BITS), F.lit(0)):
+        spans = spans.withColumn("block", block)
+        before = F.lag("high").over(Window.partitionBy("block").orderBy("low"))
         steps.append(spans.select(before.alias("before"), F.col("low").alias("after")))
-        spans = spans.groupBy("parent").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        spans = spans.groupBy("block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     before, after = F.col("before"), F.col("after")
     return (
         reduce(DataFrame.unionByName, steps)

@@ -31,7 +31,7 @@ _MAX_BUCKETS = 65_536
 
 def min_hot_rows(spark: SparkSession) -> int:
     """The row count up to which a key is always left to one task."""
-    return int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+    return max(int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS))), 1)
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -60,7 +60,7 @@ class HotKeys:
         total = sum(counts.values())
         oversized = max(total / partitions / 2, 4 * total / buckets)
         slow = min(total * _SLOW_SHARE, _SLOW_ROWS)
-        limit = max(oversized, slow, min_hot_rows(rows.sparkSession), 1)
+        limit = max(oversized, slow, min_hot_rows(rows.sparkSession))
         splits = {
             bucket: math.ceil(2 * count / limit)
             for bucket, count in counts.items()

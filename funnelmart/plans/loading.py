@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelmart.functions.columns import all_present
 from funnelmart.functions.dates import wall_clock
 from funnelmart.operators import ingest
-from funnelmart.operators.joins import with_keys
+from funnelmart.operators.joins import with_keys, with_true_size
 from funnelmart.plans.incremental import FIRST_CUTOFF
 from funnelmart.session import materialize
 from funnelmart.sources.raw import CONVERSION_FEED, CONVERSIONS, SPEND_REPORTS
@@ -72,9 +72,11 @@ def upsert_reports(warehouse: Warehouse, delivery: DataFrame) -> None:
     has_key = all_present(*ingest.REPORT_KEY)
     warehouse.merge(KEYLESS_REPORTS_TABLE, delivery.where(~has_key).distinct(), delivery.columns)
     keyed = delivery.where(has_key)
-    warehouse.create_if_missing(REPORT_VERSIONS_TABLE, keyed.schema)
-    known = with_keys(warehouse.read(REPORT_VERSIONS_TABLE), keyed, ingest.REPORT_KEY)
-    versions = materialize(ingest.report_versions(known.unionByName(keyed)))
+    if warehouse.exists(REPORT_VERSIONS_TABLE):
+        touched = with_true_size(keyed.select(*ingest.REPORT_KEY))
+        known = with_keys(warehouse.read(REPORT_VERSIONS_TABLE), touched, ingest.REPORT_KEY)
+        keyed = keyed.unionByName(known)
+    versions = materialize(ingest.report_versions(keyed))
     warehouse.merge(REPORT_VERSIONS_TABLE, versions, ingest.REPORT_KEY)
     warehouse.merge(CURRENT_REPORTS_TABLE, ingest.current_reports(versions), ingest.REPORT_KEY)
 

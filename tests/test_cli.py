@@ -1,10 +1,15 @@
 """The command line, from generated tables to stored results."""
 
+import json
+
 import pytest
 
 from funnelmart import cli
+from funnelmart.config import MarketingConfig
 from funnelmart.jobs import all_jobs
+from funnelmart.sources.raw import SPEND_REPORTS
 from funnelmart.sources.warehouse import Warehouse
+from tests.support import deliver
 
 
 @pytest.fixture(autouse=True)
@@ -41,3 +46,18 @@ def test_an_option_of_another_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "dim_campaigns", "--input", "in", "--output", "out", "--seed", "1"])
     assert "dim_campaigns does not take seed" in capsys.readouterr().err
+
+
+def test_a_config_file_changes_the_vocabulary(spark, tmp_path):
+    changes = {
+        "zero_cost_channels": ["Podcast"],
+        "paid_band": {"upper": 1.5},
+        "mix_channels": [{"suffix": "podcast", "label": "Podcast"}],
+    }
+    (tmp_path / "config.json").write_text(json.dumps(changes))
+    deliver(tmp_path, SPEND_REPORTS, [{"date": "2025-01-01", "channel": "Podcast", "sessions": 8}])
+    folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/out"]
+    cli.main(["run", "free_channel_adstock", *folders, "--config", f"{tmp_path}/config.json"])
+    stored = Warehouse(spark, tmp_path / "out").read("free_channel_adstock")
+    assert stored.first().adstock_sessions_podcast == 8
+    assert MarketingConfig.from_json(json.dumps(changes)).paid_band == (0.85, 1.5)
