@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.draws import DEFAULT_SEED
 from funnelmart.operators import sampling
+from funnelmart.session import shuffle_partitions
 from funnelmart.sources import synthetic
 from funnelmart.sources.raw import CONVERSIONS, CRM_EVENTS, SPEND_REPORTS
 
@@ -37,7 +38,10 @@ def inject_nulls(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED)
 
 
 def _flights(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each reporting campaign with its labels and its ``first`` and ``last`` day."""
+    """Each reporting campaign with its labels and its ``first`` and ``last`` day.
+
+    Each row grows into many, so they are spread over more partitions than their size calls for.
+    """
     return (
         SPEND_REPORTS.read(spark, input_dir)
         .where(F.isnotnull("campaign_id"))
@@ -48,6 +52,7 @@ def _flights(spark: SparkSession, input_dir: str) -> DataFrame:
             F.min("date").alias("first"),
             F.max("date").alias("last"),
         )
+        .repartition(shuffle_partitions(spark), "campaign_id")
     )
 
 

@@ -56,7 +56,7 @@ def test_campaigns_with_spend_and_revenue_get_the_best_split(spark, request, tab
         ),
     ],
 )
-def test_awkward_portfolios(spark, campaigns):
+def test_awkward_sets_of_campaigns(spark, campaigns):
     rows = [(number, *campaign) for number, campaign in enumerate(campaigns)]
     assert_optimal(allocate_budget(frame(spark, RETURNS, rows)))
 
