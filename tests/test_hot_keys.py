@@ -94,6 +94,17 @@ def test_look_back_reaches_across_slices_shorter_than_its_depth(spark):
     assert bag(look_back(rows, ["key"], ["value"], 6, recent_values)) == bag(in_one_window)
 
 
+def test_recomputed_shuffles_send_each_row_to_the_same_partition(spark, skewed):
+    sliced = look_back(skewed, ["key"], ["value"], 6, recent_values)
+    salted = lookup_join(sliced, skewed.groupBy("key").count(), ["key"], "left")
+    placed = salted.withColumn("partition", F.spark_partition_id())
+    before = bag(placed)
+    # Spark forgets an executor's shuffle output in this way when it loses that executor.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(placed) == before
+
+
 def test_rows_are_numbered_in_order_across_partitions(skewed):
     numbered = number_rows(skewed, [F.desc("key"), "value"], "position")
     in_order = skewed.orderBy(F.desc("key"), "value").collect()
