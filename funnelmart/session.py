@@ -59,14 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_scratch(rows: DataFrame) -> DataFrame:
+def write_scratch(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size Spark then knows.
 
     A checkpoint inherits its plan's size estimate, which is far too high after an aggregation and
     grows without bound in a loop of joins.
     """
     path = new_scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
