@@ -6,36 +6,25 @@ tokenization DFA", 2024). A word is encoded by finding the one path that spells
 ever ranked or applied at run time. Ids are decoded by emitting the labels of their arcs.
 """
 
-import re
 from array import array
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from funnelmart.llm.arrays import offsets_of
 from funnelmart.llm.batches import Texts, map_texts, prepare_workers
-from funnelmart.llm.pieces import PieceEncoder, read_byte_level_bpe
+from funnelmart.llm.pieces import SYMBOL_OF_BYTE, TextEncoder, added_tokens, read_byte_level_bpe
 
 START = 0
 NO_ARC = -1
 
 
-def _byte_of_symbol() -> dict[str, int]:
-    """Vocabularies write printable bytes as themselves, and the rest as U+0100 onwards."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(0x100)) - set(printable))
-    return {chr(byte): byte for byte in printable} | {
-        chr(0x100 + place): byte for place, byte in enumerate(others)
-    }
-
-
 class TokenAutomaton:
     """The automaton of a vocabulary and its merges, which are listed by priority.
 
@@ -130,28 +119,16 @@ class TokenAutomaton:
         return labels
 
 
-class AutomatonEncoder(PieceEncoder):
-    """Splits text at added tokens and into words, and sends each word through the automaton."""
+class AutomatonEncoder(TextEncoder):
+    """Sends each pre-split word through the automaton."""
 
     def __init__(self, spec: dict):
         super().__init__(spec)
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self._automaton = TokenAutomaton(spec["model"]["vocab"], merges)
-        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def encode_pieces(self, pieces: list[str]) -> Iterable[Sequence[int]]:
-        words_of = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        for piece in pieces:
-            ids = []
-            for part in self._around_added.split(piece):
-                if part in self._added:
-                    ids.append(self._added[part])
-                else:
-                    for word, _ in words_of(part):
-                        ids += self._automaton.path(word)
-            yield ids
+
+    def encode_word(self, word: str) -> list[int]:
+        return self._automaton.path(word)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -173,11 +150,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def _arc_labels(spec: dict) -> pa.Array:
     """The bytes of every id, and then an empty label for ids that the vocabulary lacks."""
-    byte_of = _byte_of_symbol()
-    added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    byte_of = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
     labels = {
         number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-        for token, number in (spec["model"]["vocab"] | added).items()
+        for token, number in (spec["model"]["vocab"] | added_tokens(spec)).items()
     }
     return pa.array([labels.get(n, b"") for n in range(max(labels) + 2)], pa.large_binary())
 

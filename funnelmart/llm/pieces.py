@@ -5,22 +5,29 @@ be cut wherever that split is certain to cut it too, and the ids of the pieces c
 """
 
 import json
-import os
+import re
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Iterable, Sequence
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
+from tokenizers.pre_tokenizers import ByteLevel
 
 from funnelmart.llm.batches import Texts, byte_set
 
-# A worker remembers the ids of up to twice this many bytes of pieces, counting their overhead.
-_MEMORY_BYTES = 48 << 20
-_ENTRY_OVERHEAD = 110
+# Vocabularies write printable bytes as themselves, and the others as U+0100 onwards.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+SYMBOL_OF_BYTE = {byte: chr(byte) for byte in _PRINTABLE} | {
+    byte: chr(0x100 + place) for place, byte in enumerate(sorted({*range(0x100)} - {*_PRINTABLE}))
+}
+
+# A worker remembers pieces and their ids up to this size, and then forgets the less used half.
+_MEMORY_BYTES = 32 << 20
+_ENTRY_OVERHEAD = 24
 
 _ASCII_SPACE = b" \t\n\r"
 _PUNCTUATION = b'.,;:!?)"*#$%&'
@@ -29,6 +36,9 @@ _CONTROL_OR_SPACE = byte_set(bytes(range(0x21)))
 # White space beyond ASCII has one of these first bytes, and is two and three bytes long.
 _SPACE_LEAD_OF_TWO = byte_set(b"\xc2")
 _SPACE_LEAD_OF_THREE = byte_set(b"\xe1\xe2\xe3")
+_MAY_START_SPACE = _CONTROL_OR_SPACE | _SPACE_LEAD_OF_TWO | _SPACE_LEAD_OF_THREE
+# Latin, Greek and Cyrillic letters after at most one space, which no version of Unicode splits.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
 
 
 def read_byte_level_bpe(tokenizer_file: str) -> dict:
@@ -38,6 +48,7 @@ def read_byte_level_bpe(tokenizer_file: str) -> dict:
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     plain = (
         model.get("type") == "BPE"
+        and model["vocab"].keys() >= set(SYMBOL_OF_BYTE.values())
         and not any(map(model.get, model_options))
         and not spec.get("normalizer")
         and splitter.get("type") == "ByteLevel"
@@ -50,79 +61,109 @@ def read_byte_level_bpe(tokenizer_file: str) -> dict:
     )
     if not plain:
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
-    return {**spec, "truncation": None, "padding": None}
+    return spec
+
 
+def added_tokens(spec: dict) -> dict[str, int]:
+    """The tokens that are matched whole before text is split into words, with their ids."""
+    return {token["content"]: token["id"] for token in spec["added_tokens"]}
 
-class PieceEncoder(ABC):
-    """Encodes whole texts, asking ``encode_pieces`` only about pieces that it has not met lately."""
 
-    def __init__(self, spec: dict):
-        in_added_tokens = byte_set("".join(t["content"] for t in spec["added_tokens"]).encode())
-        self._spaces = byte_set(_ASCII_SPACE) & ~in_added_tokens
-        self._cut_before = self._spaces | byte_set(_PUNCTUATION) & ~in_added_tokens
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-        self._recent_bytes = 0
+class TextEncoder(ABC):
+    """Encodes whole texts, asking ``encode_word`` only about pieces that it has not met lately."""
+
+    def __init__(self, spec: dict, memory_bytes: int = _MEMORY_BYTES):
+        self._added = added_tokens(spec)
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._splitter = ByteLevel(add_prefix_space=False)
+        outside_added = ~byte_set("".join(self._added).encode())
+        self._spaces = byte_set(_ASCII_SPACE) & outside_added
+        self._cut_before = byte_set(_ASCII_SPACE + _PUNCTUATION) & outside_added
+        self._memory_bytes = memory_bytes
+        self._pieces = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.int32()))
+        self._uses = np.zeros(0)
 
     @abstractmethod
-    def encode_pieces(self, pieces: list[str]) -> Iterable[Sequence[int]]:
-        """The ids of each piece, as if it were a text of its own."""
+    def encode_word(self, word: str) -> list[int]:
+        """The ids of one pre-split word, which is written in the symbols of its bytes."""
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
-        cuts = self._cuts(texts)
-        pieces, numbers = Texts(texts.data, cuts).distinct()
-        known = pa.array(self._packed_ids(pieces.to_arrow().to_numpy(False)), pa.large_binary())
-        packed = Texts.from_arrow(known.take(numbers))
-        offsets = packed.offsets[np.searchsorted(cuts, texts.offsets)]
-        return packed.data.view(np.int32), offsets // 4
+        cuts, known = self._cuts(texts), len(self._pieces)
+        pieces = Texts(texts.data, cuts).to_arrow(pa.large_string())
+        # Values are numbered as they first appear, so remembered pieces keep their numbers.
+        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        numbers = coded.indices[known:].to_numpy()
+        self._ids = pa.concat_arrays([self._ids, self._encode_pieces(coded.dictionary[known:])])
+        self._pieces = coded.dictionary
+        encoded = self._ids.take(numbers)
+        self._count_uses(numbers)
+        offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
+        return encoded.flatten().to_numpy(), offsets
 
     def _cuts(self, texts: Texts) -> np.ndarray:
-        """Cut before white space that follows none, and before punctuation that ends a word."""
+        """Cut before a run of white space, before a word's punctuation and after a lone newline."""
         data = texts.data
         places = np.flatnonzero(self._cut_before.take(data))
-        one_back, two_back, three_back = (data.take(places - n, mode="clip") for n in (1, 2, 3))
-        may_follow_space = (
+        ahead, here, one_back, two_back, three_back = (
+            data.take(places - distance, mode="clip") for distance in range(-1, 4)
+        )
+        begins_space = self._spaces[here] & ~(
             _CONTROL_OR_SPACE[one_back]
             | _SPACE_LEAD_OF_TWO[two_back]
             | _SPACE_LEAD_OF_THREE[three_back]
         )
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[places] = _ALPHANUMERIC[one_back] | self._spaces[data[places]] & ~may_follow_space
+        is_cut[places] = begins_space | _ALPHANUMERIC[one_back]
+        is_cut[places[begins_space & (here == ord("\n")) & ~_MAY_START_SPACE[ahead]] + 1] = True
         is_cut[texts.offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _packed_ids(self, pieces: np.ndarray) -> list[bytes]:
-        if self._recent_bytes > _MEMORY_BYTES:
-            self._recent, self._older, self._recent_bytes = {}, self._recent, 0
-        recent, older = self._recent, self._older
-        fresh = {piece: older.get(piece) for piece in pieces if piece not in recent}
-        unknown = [piece for piece, ids in fresh.items() if ids is None]
-        encoded = self.encode_pieces([piece.decode() for piece in unknown])
-        fresh.update(zip(unknown, (array("i", ids).tobytes() for ids in encoded)))
-        recent.update(fresh)
-        self._recent_bytes += sum(map(len, [*fresh, *fresh.values()]))
-        self._recent_bytes += _ENTRY_OVERHEAD * len(fresh)
-        return list(map(recent.__getitem__, pieces))
-
-
-class LibraryEncoder(PieceEncoder):
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(False)
+        ids = (
+            self.encode_word(piece.encode().decode("latin-1").translate(SYMBOL_OF_BYTE))
+            if is_word
+            else self._split_and_encode(piece)
+            for piece, is_word in zip(pieces.to_numpy(False), plain.tolist())
+        )
+        return pa.array(list(ids), self._ids.type)
+
+    def _split_and_encode(self, piece: str) -> list[int]:
+        ids = []
+        for part in self._around_added.split(piece):
+            if part in self._added:
+                ids.append(self._added[part])
+            else:
+                for word, _ in self._splitter.pre_tokenize_str(part):
+                    ids += self.encode_word(word)
+        return ids
+
+    def _count_uses(self, numbers: np.ndarray) -> None:
+        uses = np.bincount(numbers, minlength=len(self._pieces)).astype(float)
+        uses[: len(self._uses)] += self._uses
+        self._uses = uses
+        if self._pieces.nbytes + self._ids.nbytes + uses.nbytes > self._memory_bytes:
+            sizes = Texts.from_arrow(self._pieces).lengths + 4 * np.diff(self._ids.offsets)
+            most_used = np.argsort(-uses, kind="stable")
+            fits = np.cumsum(sizes[most_used] + _ENTRY_OVERHEAD) <= self._memory_bytes // 2
+            kept = np.sort(most_used[fits])
+            self._pieces, self._ids = self._pieces.take(kept), self._ids.take(kept)
+            self._uses = uses[kept] / 2
+
+
+class LibraryEncoder(TextEncoder):
     """Encodes with the ``tokenizers`` library, adding no special tokens."""
 
-    _PIECES_PER_CALL = 4096
-
-    def __init__(self, spec: dict):
-        super().__init__(spec)
+    def __init__(self, spec: dict, memory_bytes: int = _MEMORY_BYTES):
+        super().__init__(spec, memory_bytes)
         self._json = json.dumps(spec)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return Tokenizer.from_str(self._json)
-
-    def encode_pieces(self, pieces: list[str]) -> Iterable[Sequence[int]]:
-        for first in range(0, len(pieces), self._PIECES_PER_CALL):
-            some = pieces[first : first + self._PIECES_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+    def _model(self) -> Model:
+        return Tokenizer.from_str(self._json).model
+
+    def encode_word(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from funnelmart.llm.arrays import offsets_of, runs_within
 from funnelmart.llm.batches import BATCH_BYTES, Texts, prepare_workers
 from funnelmart.llm.corpus import whole_text
-from funnelmart.llm.pieces import LibraryEncoder, PieceEncoder, read_byte_level_bpe
+from funnelmart.llm.pieces import LibraryEncoder, TextEncoder, read_byte_level_bpe
 from funnelmart.llm.plane_file import PlaneFormat, PlaneReader, PlaneWriter
 from funnelmart.session import write_scratch
 from funnelmart.sources.files import Folder
@@ -48,7 +48,7 @@ def _in_stream_order(docs: DataFrame) -> DataFrame:
 
 
 def _encoded(
-    batches: Iterator[pa.RecordBatch], encoder: PieceEncoder, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Runs of documents as their ids, their token ids end to end, and their numbers of tokens."""
     for batch in batches:
