@@ -4,7 +4,7 @@ Jobs that learn leave one fold of the documents out of their training, and mark
 Jobs whose real output is bulky return digests of it, by which two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.llm.bpe import decode_ids, encode_texts
@@ -13,19 +13,32 @@ from funnelmart.llm.decontamination import contamination_report
 from funnelmart.llm.embeddings import embedding_groups
 from funnelmart.llm.language import fit_language_model, identify_languages
 from funnelmart.llm.licenses import scan_licenses
+from funnelmart.llm.quality import describe_texts, fit_quality_model, score_quality
 from funnelmart.llm.sharding import write_shards
 from funnelmart.llm.simhash import simhash_groups
 from funnelmart.llm.token_store import read_token_store, write_token_store
-from funnelmart.session import new_scratch_folder
+from funnelmart.llm.toxicity import fit_toxicity_model, score_toxicity
+from funnelmart.session import new_scratch_folder, write_scratch
 
 END_ID = 2
 SHARD_BYTES = 64 << 20
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.7
 
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "documents")
 
 
+def _verdicts(scored: DataFrame, score: str, held_out: Column, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col(score).alias("score"),
+        (F.col(score) >= threshold).cast("int").alias("predicted"),
+    )
+
+
 def token_planes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store all token ids as compressed planes, and give each document's place and checksum."""
     path = new_scratch_folder(spark)
@@ -54,6 +67,13 @@ def hash_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     return stored.select("doc_id", "n_bytes", "shard_id", "shard_depth", "shard_bytes", "oversized")
 
 
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a recurrent network over all its windows."""
+    docs, held_out = _documents(spark, input_dir), in_fold(3, 1)
+    model = fit_toxicity_model(docs, read_table(spark, input_dir, "labels").where(~held_out))
+    return _verdicts(score_toxicity(docs, model), "toxicity", held_out, TOXIC_FROM)
+
+
 def embedding_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the embeddings of each label that a cosine of 0.93 or more links."""
     return embedding_groups(read_table(spark, input_dir, "embeddings"), threshold=0.93)
@@ -92,6 +112,16 @@ def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How likely each document is to be good, learnt from trusted and unlabelled documents."""
+    held_out = in_fold(5, 0)
+    described = describe_texts(_documents(spark, input_dir))
+    described = write_scratch(described.select("doc_id", "features"))
+    trusted = read_table(spark, input_dir, "labels").where(F.col("quality") == 1)
+    model = fit_quality_model(described.where(~held_out), trusted)
+    return _verdicts(score_quality(described, model), "quality", held_out, GOOD_FROM)
+
+
 def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """The license phrases and notices in each document."""
     return scan_licenses(_documents(spark, input_dir)).select(
