@@ -4,6 +4,8 @@ Jobs that learn leave one fold of the documents out of their training, and mark
 Jobs whose real output is bulky return digests of it, by which two runs can be compared.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,10 @@ SHARD_BYTES = 64 << 20
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.7
 
+# DuckDB SQL for the results that plain SQL can state.
+BENCHMARK_OVERLAP_SQL = (files(__package__) / "sql/benchmark_overlap.sql").read_text()
+EMBEDDING_DUPLICATES_SQL = (files(__package__) / "sql/embedding_duplicates.sql").read_text()
+
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "documents")
