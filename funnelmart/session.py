@@ -1,9 +1,11 @@
 """Session settings, and scratch space that survives the loss of an executor."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -12,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that are already partitioned by some of a join's keys need not be shuffled again.
+    ALL_KEYS: "false",
     # Wide shuffles report only average block sizes unless asked, which hides skew from Spark.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -32,6 +37,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("funnelmart").config(map=options).getOrCreate()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers look for this library where it was imported from.
+
+    That is enough on one machine or a shared mount. Elsewhere, install it or use ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
