@@ -1,9 +1,7 @@
 """Hand texts to NumPy inside Spark tasks, a few megabytes at a time."""
 
-import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.llm.arrays import runs_within
+from funnelmart.session import share_library
 
 BATCH_BYTES = 4 << 20
 
@@ -22,9 +21,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers find this library, and send them small batches unless told otherwise."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, str(BATCH_BYTES * 7 // 8))
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+    share_library(spark)
 
 
 def byte_set(members: bytes) -> np.ndarray:
