@@ -88,35 +88,34 @@ def fit_language_model(
 ) -> LanguageModel:
     """Build a dictionary for every non-null ``lang`` from passages of its ``text``.
 
-    This is a bounded sample: passages are drawn by hash from anywhere in the texts, up to
+    This is a bounded sample: different passages are drawn by hash from anywhere in the texts, up to
     ``dictionary_bytes`` for a language. With very many languages the dictionaries get smaller, so
-    that together they stay within ``model_bytes``. Languages are listed by their number of rows.
+    that together they stay within ``model_bytes``. Those with the most text are listed first.
     """
-    labelled = docs.where(F.isnotnull("lang")).select(
-        "lang", whole_text().cast("binary").alias("text")
-    )
     n_passages = F.ceil(F.length("text") / _PASSAGE_BYTES).cast("int")
-    languages = write_scratch(
-        labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.sum(n_passages).alias("supply"))
+    passage = F.substring("text", F.col("number") * _PASSAGE_BYTES + 1, _PASSAGE_BYTES)
+    candidates = (
+        docs.where(F.isnotnull("lang"))
+        .select("lang", whole_text().cast("binary").alias("text"))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.greatest(n_passages - 1, F.lit(0)))))
+        .select("lang", passage.alias("passage"))
     )
+    draw = F.xxhash64("passage")
+    supply = F.approx_count_distinct(draw).alias("supply")
+    languages = write_scratch(candidates.groupBy("lang").agg(supply))
     wanted = min(dictionary_bytes, model_bytes // max(languages.count(), 1)) // _PASSAGE_BYTES
     if not wanted:
         raise ValueError(f"Each language needs a dictionary of {_PASSAGE_BYTES} bytes or more")
-    passage = F.substring("text", F.col("number") * _PASSAGE_BYTES + 1, _PASSAGE_BYTES)
-    draw = F.xxhash64("passage")
     # The check above bounds the languages. The draw leaves about four times the passages wanted.
     sample = (
-        labelled.withColumn("number", F.explode(F.sequence(F.lit(0), n_passages)))
-        .where(F.col("number") < n_passages)
-        .select("lang", passage.alias("passage"))
-        .join(F.broadcast(languages), "lang")
-        .where(F.pmod(draw, F.greatest("supply", F.lit(1))) < 4 * wanted)
+        candidates.join(F.broadcast(languages), "lang")
+        .where(F.pmod(draw, F.col("supply")) < 4 * wanted)
         .select("lang", "passage")
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
         .where(F.col("place") <= wanted)
     )
-    passages = {row.lang: [] for row in languages.orderBy(F.desc("rows"), "lang").collect()}
+    passages = {row.lang: [] for row in languages.orderBy(F.desc("supply"), "lang").collect()}
     for row in sorted(sample.collect(), key=lambda row: row.place):
         passages[row.lang].append(bytes(row.passage).decode(errors="ignore"))
     joined = pa.array([" ".join(texts) for texts in passages.values()], pa.string())

@@ -13,7 +13,8 @@ OTHER = "öz gü ştr ch wy éq ux bä"
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [("ka", prose(n, 300)) for n in range(20)] + [("öz", prose(n, 300, OTHER)) for n in range(9)]
+    rows = [("ka", prose(n, 300)) for n in range(20)]
+    rows += [("öz", prose(n, 300, OTHER)) for n in range(9)]
     return frame(spark, "lang string, text string", [*rows, (None, "unlabelled"), ("ka", None)])
 
 
@@ -49,6 +50,12 @@ def test_dictionaries_keep_to_their_bounds(labelled):
     assert fit_language_model(labelled.repartition(5), model_bytes=4096) == model
 
 
+def test_a_flood_of_copies_does_not_crowd_out_other_passages(spark, labelled):
+    copies = frame(spark, "lang string, text string", [("ka", prose(0, 300))] * 3000)
+    flooded = fit_language_model(labelled.union(copies), model_bytes=4096)
+    assert flooded == fit_language_model(labelled, model_bytes=4096)
+
+
 def test_empty_tables_and_a_single_language(spark, labelled):
     nothing, docs = fit_language_model(labelled.limit(0)), documents(spark, [(1, "word"), (2, "")])
     assert identify_languages(documents(spark, []), nothing).collect() == []
