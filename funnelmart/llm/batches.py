@@ -29,6 +29,9 @@ def byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+WHITE_SPACE = byte_set(b" \t\n\v\f\r")
+
+
 @dataclass(frozen=True)
 class Texts:
     """Byte strings stored end to end: number i is ``data[offsets[i]:offsets[i + 1]]``."""

@@ -51,9 +51,9 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     """Each ``node`` of edges to an ``other`` that can reach a smaller one, and the ``smallest``.
 
     A pass merges every node into a local minimum, which at least halves the nodes in two passes.
-    A hub meets its neighbours only in aggregations, which combine rows before they shuffle them, and
-    in joins of two stored tables, which Spark splits where they are skewed. Edges with a null end
-    are ignored.
+    A hub meets its neighbours only in aggregations, which combine rows before they shuffle them,
+    and in joins of two stored tables, which Spark splits where they are skewed. Edges with a null
+    end are ignored.
     """
     edges = _downhill(edges)
     merged = edges.limit(0).toDF("node", "parent")

@@ -64,10 +64,8 @@ def _token_set(words: str) -> Column:
 
 def _shingle_hash(words: Column, place: Column, widths: Sequence[int]) -> Column:
     """A hash that stands for a token during the scans. A collision only adds a candidate."""
-    return first_match(
-        (F.col("shingle_words") == width, F.xxhash64(*(F.get(words, place + n) for n in range(width))))
-        for width in widths
-    )
+    ahead = [F.get(words, place + distance) for distance in range(max(widths))]
+    return first_match((F.col("shingle_words") == n, F.xxhash64(*ahead[:n])) for n in widths)
 
 
 def _places(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -94,7 +92,7 @@ def _vocabulary(docs: DataFrame, patterns: DataFrame, widths: Sequence[int]) ->
 
 
 def _by_rarity(sets: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """A row for each known ``token`` of a set, with how many are ``left`` from it on, rarest first."""
+    """Each known ``token`` of each set, with how many are ``left`` from it on, rarest first."""
     owner = [name for name in sets.columns if name != "tokens"]
     return (
         sets.select(*owner, F.explode("tokens").alias("token"))
@@ -102,7 +100,8 @@ def _by_rarity(sets: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .groupBy(*owner)
         .agg(F.sort_array(F.collect_list(F.struct("count", "token", "hash"))).alias("ordered"))
         .select(*owner, F.size("ordered").alias("size"), F.posexplode("ordered"))
-        .select(*owner, "size", "col.token", "col.hash", (F.col("size") - F.col("pos")).alias("left"))
+        .withColumn("left", F.col("size") - F.col("pos"))
+        .select(*owner, "size", "col.token", "col.hash", "left")
     )
 
 
@@ -153,9 +152,8 @@ def _join_batch(docs: DataFrame, patterns: DataFrame) -> Containment:
     vocabulary = _vocabulary(docs, patterns, widths)
     required = F.col("required")
     ordered = _by_rarity(patterns.select("pattern", "required", *_SHAPE, "tokens"), vocabulary)
-    prefixes = write_scratch(
-        ordered.where(F.col("left") >= required).withColumnRenamed("left", "pattern_left").drop("size")
-    )
+    prefixes = ordered.where(F.col("left") >= required).drop("size")
+    prefixes = write_scratch(prefixes.withColumnRenamed("left", "pattern_left"))
     scanned = write_scratch(_scan(docs, prefixes, widths))
     # A passage that many documents share is filtered and verified only once.
     name = F.unhex(F.md5(F.concat_ws(" ", *_SHAPE, "block"))).alias("wording")

@@ -121,11 +121,11 @@ def _tree_pairs(rows: DataFrame, threshold: float, tree_size: int) -> DataFrame:
     others = trees.toDF("space", *(f"other_{name}" for name in trees.columns[1:]))
     squares = F.zip_with("centre", "other_centre", lambda x, y: (x - y) * (x - y))
     apart = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
-    within_reach = apart <= F.col("radius") + F.col("other_radius") + float(chord(threshold)) + SLACK
+    reach = F.col("radius") + F.col("other_radius") + float(chord(threshold)) + SLACK
     pairs = (
         trees.drop("body", "nodes")
         .join(others.drop("other_body", "other_nodes"), "space")
-        .where((F.col("tree") <= F.col("other_tree")) & within_reach)
+        .where((F.col("tree") <= F.col("other_tree")) & (apart <= reach))
         .select("space", "tree", "other_tree")
     )
     return (
@@ -213,7 +213,9 @@ def embedding_groups(
     )
 
 
-def similar_pairs(embeddings: DataFrame, threshold: float = 0.93, tree_size: int = 4096) -> DataFrame:
+def similar_pairs(
+    embeddings: DataFrame, threshold: float = 0.93, tree_size: int = 4096
+) -> DataFrame:
     """Every pair of different vectors at or above ``threshold``, once, with its ``cosine``.
 
     Equal vectors appear under the smallest of their ids, as ``vec_id`` or as ``other_id``.

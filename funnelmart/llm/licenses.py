@@ -58,7 +58,7 @@ TEMPLATES = (
 
 @dataclass(frozen=True)
 class LicenseRules:
-    """``phrases`` match word for word. ``templates`` match a block with ``threshold`` of their words.
+    """``phrases`` match word for word, ``templates`` any block with ``threshold`` of their words.
 
     A template's blocks start every half of its length and are that much longer than it, so every
     passage of the template's size lies wholly within one of them.
@@ -99,9 +99,9 @@ def _join(docs: DataFrame, rules: LicenseRules) -> Containment:
 
 
 def license_blocks(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> DataFrame:
-    """Each matching block: ``doc_id``, ``label``, ``is_phrase``, ``start``, ``block``, ``containment``.
+    """Each match: its ``doc_id``, its ``label``, whether it ``is_phrase``, and its ``containment``.
 
-    ``start`` counts words from 0, and ``block`` lists the words. Repeated rows are listed once.
+    ``block`` lists its words, which ``start`` counts from 0. Repeated rows are listed once.
     """
     columns = "key.doc_id", "label", "is_phrase", "start", "block", "containment"
     return _join(docs, rules).matches.select(*columns)

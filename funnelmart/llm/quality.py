@@ -93,8 +93,11 @@ def _minimize(
 
 
 def _estimate_prior(rows: DataFrame, ranker: QualityModel) -> float:
-    """Among the best scores nearly all rows are good, so their share of the corpus, over their share
-    of the trusted rows, is the prior. The cut-off is that with the lowest upper bound."""
+    """The share of the corpus with the best scores, over that share of the trusted rows.
+
+    Nearly all such rows are good, so the ratio is the prior. The cut-off for "best" is the one at
+    which the ratio has the lowest upper confidence bound.
+    """
     score_bin = F.floor(F.col("quality") * _SCORE_BINS).alias("bin")
     bins = score_quality(rows, ranker).groupBy(score_bin).agg(F.count_if("trusted"), F.count("*"))
     counts = np.cumsum([row[1:] for row in sorted(bins.collect(), reverse=True)], axis=0)

@@ -50,7 +50,8 @@ class ForwardPass:
             state = state + update * (candidate - state)
             states[step, 0], states[-1 - step, 1] = state
         self._states = states.reshape(length, 2 * hidden, windows)
-        energy, self._opinions = weights["attention"] @ self._states, weights["output"] @ self._states
+        self._opinions = weights["output"] @ self._states
+        energy = weights["attention"] @ self._states
         self._attention = np.exp(energy - energy.max(axis=0))
         self._attention /= self._attention.sum(axis=0)
         self._pooled = (self._attention * self._opinions).sum(axis=0)

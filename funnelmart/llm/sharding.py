@@ -102,7 +102,7 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
 
     A null text has no bytes, and a null id is hashed like any other. No hash can part a single text
     or exact copies of a row: if they exceed ``max_bytes``, they get a shard to themselves, and only
-    such a shard is ``oversized``. The result does not depend on the order or partitions of the rows.
+    such a shard is ``oversized``. The order and the partitions of the rows do not matter.
     """
     rows, helpers = docs.withColumn("n_bytes", _size()), []
     for page in build_directory(docs, max_bytes):

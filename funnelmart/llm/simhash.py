@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from funnelmart.llm.arrays import offsets_of, owners_of, spans
-from funnelmart.llm.batches import Texts, byte_set, map_texts
+from funnelmart.llm.batches import WHITE_SPACE, Texts, map_texts
 from funnelmart.llm.bk_trees import BKForest, grow_trees
 from funnelmart.llm.components import Forest, smallest_reachable
 from funnelmart.llm.corpus import filter_by_row_key, row_key, unused_name
@@ -24,7 +24,6 @@ from funnelmart.session import write_scratch
 
 HASH_SEED = 42
 
-_WHITE_SPACE = byte_set(b" \t\n\v\f\r")
 _ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _SHINGLES_AT_ONCE = 1 << 15
 # Shards are keyed by enough bits to hold about this many unrelated fingerprints each.
@@ -33,7 +32,7 @@ _SHARD_FILL = 256
 
 def _shingles(texts: Texts, shingle_words: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """All words joined by spaces, each shingle's start and end in them, and each text's count."""
-    words, n_words = texts.words(_WHITE_SPACE)
+    words, n_words = texts.words(WHITE_SPACE)
     spaced = np.insert(_ASCII_LOWER.take(words.data), words.offsets[1:], ord(" "))
     word_starts = words.offsets + np.arange(len(words) + 1)
     widths = np.minimum(n_words, shingle_words)
@@ -76,7 +75,7 @@ def shard_masks(count: int, radius: int) -> list[int]:
 
 
 def _shard_trees(points: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """One row per tree: its ``shard``, its ``part`` of that, its ``values`` and their ``parents``."""
+    """One row per tree: its ``shard``, its ``part`` of that, its ``values`` and ``parents``."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in shard_masks(points.count(), radius)))
     shard = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("shard")
     sharded = points.withColumn("mask", F.explode(masks)).select(shard, "fingerprint")
@@ -118,8 +117,10 @@ def _links(points: DataFrame, radius: int, tree_size: int) -> DataFrame:
     # The members of a tree search it and the earlier trees of their shard.
     parts = F.explode(F.sequence(F.lit(0).cast("long"), "part"))
     probes = trees.select("shard", parts.alias("part"), F.col("values").alias("probes"))
-    searches = probes.join(F.broadcast(trees) if fits_broadcast(trees) else trees, ["shard", "part"])
-    return searches.select("probes", "values", "parents").mapInArrow(search, "node long, other long")
+    if fits_broadcast(trees):
+        trees = F.broadcast(trees)
+    searches = probes.join(trees, ["shard", "part"]).select("probes", "values", "parents")
+    return searches.mapInArrow(search, "node long, other long")
 
 
 def _groups(docs: DataFrame, shingle_words: int, radius: int, tree_size: int) -> DataFrame:

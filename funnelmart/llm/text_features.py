@@ -5,7 +5,7 @@ import string
 import numpy as np
 
 from funnelmart.llm.arrays import owners_of
-from funnelmart.llm.batches import Texts, byte_set
+from funnelmart.llm.batches import WHITE_SPACE, Texts, byte_set
 
 # The kinds of bytes whose shares are measured. All other bytes count as symbols.
 _BYTE_KINDS = {
@@ -29,19 +29,18 @@ FEATURES = (
 
 _KINDS = len(_BYTE_KINDS) + 1
 _KIND_OF_BYTE = np.select(list(map(byte_set, _BYTE_KINDS.values())), range(_KINDS - 1), _KINDS - 1)
-_WHITE_SPACE = byte_set(string.whitespace.encode())
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def measure(texts: Texts) -> np.ndarray:
-    """A row of ``FEATURES`` for each whole text. All but the last are shares, and 0 if it is empty."""
+    """A row of ``FEATURES`` for each whole text. All but the last are shares, and 0 if empty."""
     count = len(texts)
     kinds = np.repeat(np.arange(count) * _KINDS, texts.lengths)
     kinds += _KIND_OF_BYTE.astype(np.uint8).take(texts.data)
     of_bytes = np.bincount(kinds, minlength=count * _KINDS).reshape(count, _KINDS)
 
-    words, n_words = texts.words(_WHITE_SPACE)
+    words, n_words = texts.words(WHITE_SPACE)
     owners = owners_of(n_words)
     # Each text gets word numbers of its own, so nothing is taken to repeat across texts.
     numbers = (owners << 32 | words.distinct()[1]).astype(np.uint64)

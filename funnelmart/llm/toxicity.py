@@ -17,7 +17,8 @@ from funnelmart.session import small_frame, write_scratch
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, texts: int, size: int) -> pa.Table:
     """Whole, different texts of each class in the order of their hashes, as long as they fit."""
-    hashed = docs.select("doc_id", whole_text().alias("text")).withColumn("hash", F.xxhash64("text"))
+    text = whole_text()
+    hashed = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("hash"))
     candidates = write_scratch(
         hashed.select("doc_id", "hash", F.octet_length("text").alias("bytes"))
         .join(labels.select("doc_id", "toxic").distinct(), "doc_id")
@@ -32,8 +33,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, texts: int, size: int)
                 room -= row.bytes
                 chosen.append((row.hash, toxic))
     wanted = F.broadcast(small_frame(docs.sparkSession, chosen, "hash long, toxic int"))
-    sample = hashed.join(wanted, "hash").select("hash", "toxic", F.make_valid_utf8("text").alias("text"))
-    return sample.distinct().toArrow().sort_by([("hash", "ascending"), ("toxic", "ascending")])
+    sample = hashed.join(wanted, "hash").drop("doc_id").distinct()
+    collected = sample.withColumn("text", F.make_valid_utf8("text")).toArrow()
+    return collected.sort_by([("hash", "ascending"), ("toxic", "ascending")])
 
 
 def fit_toxicity_model(
@@ -45,8 +47,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks, by ``doc_id``, as ``toxic`` 1 or 0.
 
-    Each class gives at most ``sample_texts`` different texts and ``sample_bytes`` bytes. Null labels
-    and null ids teach nothing. A model that saw no toxic text scores everything close to 0.
+    Each class gives at most ``sample_texts`` different texts and ``sample_bytes`` bytes. Null
+    labels and null ids teach nothing. A model that saw no toxic text scores everything close to 0.
     """
     sample = _labelled_sample(docs, labels, sample_texts, sample_bytes)
     texts = Texts.from_arrow(sample["text"].combine_chunks())

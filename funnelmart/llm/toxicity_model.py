@@ -148,12 +148,12 @@ class ToxicityModel:
 
 
 def _document_scores(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Top windows can only add evidence, so clean text around a toxic passage does not dilute it."""
+    """Windows only add evidence, so clean text around a toxic passage does not dilute it."""
     return sigmoid(_CLEAN_LOGIT + np.bincount(owners_of(counts), softplus(logits)))
 
 
 def _originality(windows: Windows) -> np.ndarray:
-    """A weight for each text that near copies share among them, found by a MinHash of four words."""
+    """A weight of 1 for each text, which near copies share. They are found by a MinHash."""
     hashes = windows.running.astype(np.uint64) + np.uint64(1)
     for shift in (1, 2):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
@@ -199,7 +199,11 @@ def _untrained(
 
 
 def _gradients(
-    model: ToxicityModel, inputs: WordInputs, read: np.ndarray, counts: np.ndarray, toxic: np.ndarray
+    model: ToxicityModel,
+    inputs: WordInputs,
+    read: np.ndarray,
+    counts: np.ndarray,
+    toxic: np.ndarray,
 ) -> Weights:
     """The gradients of the mean cross-entropy of documents, from the words of their top windows."""
     vectors = inputs.vectors(model.weights)

@@ -57,7 +57,8 @@ def texts_of(values: Sequence[str | None]) -> Texts:
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a stored table."""
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    stored = pq.read_table(f"{folder}/{table}.parquet").select(columns)
+    return list(zip(*stored.to_pydict().values()))
 
 
 def lower(text: str | None) -> str:
@@ -70,7 +71,7 @@ def plain_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
 
 
-def smallest_linked(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
+def smallest_linked(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list:
     """For each place in ``ids``, the smallest id that links between places lead to."""
     groups = [{place} for place in range(len(ids))]
     for one, other in links:

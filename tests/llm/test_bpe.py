@@ -25,9 +25,10 @@ from tests.llm.support import ODD_ROWS, documents, stored_rows, texts_of
 from tests.support import bag
 
 TRICKY = [
-    *" \n\t\r\x0b\x1c\x85\xa0   　\x00'.,!$|<aZ7é×ж語🙂́",
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\x00'.,!$|<aZ7é×ж語🙂\u0301",
     *["  ", "\n\n", "'s", "'ll", " the", "aaa", "<|endoftext|>", "<|endof"],
 ]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=30).map("".join)
 
 
 def merge_in_order(word, merges):
@@ -66,7 +67,7 @@ def encoders(tokenizer_file):
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join) | st.text(), max_size=8))
+@given(st.lists(TRICKY_TEXTS | st.text(), max_size=8))
 def test_cutting_and_remembering_pieces_changes_no_id(encoders, tokenizer, values):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in values]
     for encoder in encoders:
@@ -87,9 +88,9 @@ def test_odd_rows_survive_a_round_trip(spark, tokenizer, tokenizer_file):
 def test_broken_ids_decode_as_in_the_library(spark, tokenizer, tokenizer_file):
     draw = random.Random(1)
     lists = [[draw.randrange(94, 256) for _ in range(12)] for _ in range(400)] + [[], [60_000, 64]]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>")
-    expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
-    assert [row.decoded for row in decode_ids(rows, tokenizer_file).collect()] == [*expected, "", "a"]
+    rows = spark.createDataFrame(zip([*lists, None, [None, -1, 64]]), "ids array<int>")
+    expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in lists] + ["", "a"]
+    assert [row.decoded for row in decode_ids(rows, tokenizer_file).collect()] == expected
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path, tokenizer_file):

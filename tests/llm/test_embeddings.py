@@ -87,7 +87,8 @@ def test_pairs_are_listed_once_for_different_vectors(spark):
     different = list({(tuple(row[1]), row[2]): row for row in reversed(ROWS[:260])}.values())
     links = brute_force_links(different, 0.9)
     pairs = similar_pairs(embeddings(spark, ROWS[:260]), 0.9, tree_size=50).collect()
-    assert bag(row[:2] for row in pairs) == bag(sorted(different[n][0] for n in two) for two in links)
+    expected = [sorted(different[place][0] for place in link) for link in links]
+    assert bag(row[:2] for row in pairs) == bag(expected)
     assert min(row.cosine for row in pairs) >= 0.9
 
 

@@ -54,7 +54,8 @@ def test_notices_among_odd_rows(spark):
     assert bag((*row[:5], *map(",".join, row[5:7]), row.score) for row in found) == bag(
         (doc_id, *summary(text)) for doc_id, text in rows
     )
-    assert {row.doc_id: row.labels for row in found if 0 < row.score < 1} == {22: ["gpl"], 23: ["bsd"]}
+    reworded = {row.doc_id: row.labels for row in found if 0 < row.score < 1}
+    assert reworded == {22: ["gpl"], 23: ["bsd"]}
 
 
 def test_the_filters_lose_no_block(spark, as_if_large):

@@ -42,7 +42,8 @@ def test_each_stage_removes_its_cases(spark, medium_tables, clean, tokenizer):
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         before, docs = docs, write_scratch(stage(spark, docs, medium_tables))
-        removed[name] = {row[0] for row in before.select("doc_id").exceptAll(docs[["doc_id"]]).collect()}
+        gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        removed[name] = {row.doc_id for row in gone.collect()}
     cases = [ids & {-20, JUNK, INSULT, COPY, NEAR_COPY, LEAK} for ids in removed.values()]
     assert cases == [{JUNK}, {INSULT}, {COPY, NEAR_COPY}, {LEAK}, set()]
     assert len((removed["quality"] | removed["toxicity"]) & clean.keys()) <= 0.01 * len(clean)

@@ -61,7 +61,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(4).sample(range(150), 150)
     edges = [*zip(chain, chain[1:]), *((900, n) for n in range(500, 600)), (7, None), (999, 999)]
     expected = [(n, 0) for n in range(1, 150)] + [(n, 500) for n in [*range(501, 600), 900]]
-    assert bag(smallest_reachable(frame(spark, "node bigint, other bigint", edges))) == bag(expected)
+    reached = smallest_reachable(frame(spark, "node bigint, other bigint", edges))
+    assert bag(reached) == bag(expected)
 
 
 def test_split_shards_lose_no_link(spark, as_if_large):
@@ -74,7 +75,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "text")) == bag(ODD_ROWS[n] for n in (0, 3, 4, 5, 6, 8, 10, 12))
+    expected = [ODD_ROWS[place] for place in (0, 3, 4, 5, 6, 8, 10, 12)]
+    assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
 def test_an_empty_table_has_no_groups(spark):

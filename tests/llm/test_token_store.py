@@ -23,7 +23,8 @@ def plane_file(ids, layout):
 
 
 def packed(tokenizer, text):
-    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
+    ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+    return np.array([*ids, 2], "<u4").tobytes()
 
 
 @pytest.mark.parametrize("plane_bits", [1, 8])
@@ -54,11 +55,12 @@ def test_damage_is_noticed_and_stays_within_its_chunk():
         PlaneReader(pa.BufferReader(content[:-5]))
 
 
-def test_odd_rows_form_one_ordered_stream_over_many_files(spark, tmp_path, tokenizer, tokenizer_file):
+def test_odd_rows_form_one_stream_over_many_files(spark, tmp_path, tokenizer, tokenizer_file):
     rows, path = ODD_ROWS + [(100 - n, prose(n, 30)) for n in range(60)], tmp_path / "my tokens"
-    with session_settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        layout = PlaneFormat(plane_bits=1, chunk_ids=500)
-        manifest = write_token_store(documents(spark, rows), str(path), tokenizer_file, 2, layout, 200)
+    docs, layout = documents(spark, rows), PlaneFormat(plane_bits=1, chunk_ids=500)
+    tiny_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    with session_settings(spark, AS_IF_LARGE | tiny_batches):
+        manifest = write_token_store(docs, str(path), tokenizer_file, 2, layout, file_tokens=200)
     assert manifest.count() > 8
     (path / "files" / "00000000-000000-lost.planes").write_bytes(b"left by a task that was lost")
     stored = read_token_store(spark, str(path)).orderBy("start").collect()
