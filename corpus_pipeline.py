@@ -32,7 +32,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group. Repeated rows, and all wordless texts, are such groups."""
+    """Keep one row of each SimHash group. Repeated rows form a group, as do wordless texts."""
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
