@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or generate raw tables to try them on."""
+"""The command line: list the jobs, run one, and look after the stored tables."""
 
 import argparse
 import datetime as dt
@@ -9,10 +9,12 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from funnelmart.config import MarketingConfig
+from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.jobs import Job, all_jobs
+from funnelmart.plans.incremental import refresh_mix
+from funnelmart.plans.refresh import MARTS, default_reporting_dir
 from funnelmart.session import build_session
-from funnelmart.sources.synthetic import write_raw_tables
+from funnelmart.sources.publishing import published_path
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming.sinks import StreamOptions
 
@@ -26,7 +28,7 @@ _JOB_OPTIONS = {
     "config": (_config_file, "a JSON file with changes to the business vocabulary"),
     "run_id": (str, "resume the full refresh that was started under this name"),
     "first_cutoff": (dt.datetime.fromisoformat, "build a missing mart from earlier loads"),
-    "loaded_since": (dt.datetime.fromisoformat, "upsert the reports loaded from this time on"),
+    "reporting_dir": (str, "the folder of the published marts"),
     "train_before": (dt.date.fromisoformat, "learn from deals closed before this day"),
     "cutoff": (dt.date.fromisoformat, "score churn risk as of this day"),
     "seed": (int, "the seed of the random draws"),
@@ -45,19 +47,24 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
 
-    run = commands.add_parser("run", help="run a job and store its result")
+    def on_tables(name: str, meaning: str, *options: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=meaning)
+        command.add_argument("--output", required=True, help="the folder of the stored tables")
+        for option in options:
+            parse, text = _JOB_OPTIONS[option]
+            command.add_argument(f"--{option.replace('_', '-')}", type=parse, help=text)
+        return command
+
+    run = on_tables("run", "run a job and store its result", *_JOB_OPTIONS)
     run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--input", required=True, help="the folder of the raw tables")
-    run.add_argument("--output", required=True, help="the folder of the stored tables")
     run.add_argument("--show", type=int, default=0, metavar="ROWS", help="print some of the result")
     run.add_argument("--interval", help="keep a streaming job running, such as '5 minutes'")
     run.add_argument("--files-per-batch", type=int, help="limit a streaming job's batches")
-    for name, (parse, meaning) in _JOB_OPTIONS.items():
-        run.add_argument(f"--{name.replace('_', '-')}", type=parse, help=meaning)
 
-    generate = commands.add_parser("generate", help="write synthetic core tables")
-    generate.add_argument("--output", required=True, help="a folder without such tables")
-    generate.add_argument("--scale", type=int, default=1, help="1 is 10,000 conversions")
+    on_tables("refresh-mix", "update the mix features from the stored performance fact", "config")
+    on_tables("locate", "tell where each mart is published", "reporting_dir")
+    on_tables("compact", "rewrite a stored table without changing its rows").add_argument("table")
     return parser
 
 
@@ -90,8 +97,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, job in sorted(jobs.items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-    elif args.command == "generate":
-        write_raw_tables(build_session(settings), args.output, args.scale)
+    elif args.command == "locate":
+        folder = args.reporting_dir or default_reporting_dir(args.output)
+        for name in MARTS:
+            print(f"{name}: {published_path(folder, name)}")
+    elif args.command == "compact":
+        Warehouse(build_session(settings), args.output).compact(args.table)
+    elif args.command == "refresh-mix":
+        refresh_mix(Warehouse(build_session(settings), args.output), args.config or DEFAULT_CONFIG)
     else:
         job = jobs[args.job]
         if unknown := _job_arguments(args).keys() - inspect.signature(job).parameters.keys():

@@ -79,49 +79,57 @@ def cohort_sizes(acquired: DataFrame) -> DataFrame:
     )
 
 
-def _user_months(conversions: DataFrame, user: Sequence[str], config: MarketingConfig) -> DataFrame:
-    """One row per user and month with a conversion, with the user's cohort and its ``age``."""
-    month, whole_life = F.col("month"), Window.partitionBy(*user)
-    cohort_month = F.min(month).over(whole_life)
-    first_win = F.min(F.when(F.col("wins") > 0, month)).over(whole_life)
-    return (
-        clustered(conversions.where(F.isnotnull("user_id")), ["user_id"])
-        .groupBy(*user, month_start("conversion_date").alias("month"))
-        .agg(
-            F.min(F.struct(*_FIRST_ROW)).alias("first_row"),
-            money_sum("revenue").alias("revenue"),
-            money_sum(won_revenue(config)).alias("won_revenue"),
-            F.count_if(is_win(config)).alias("wins"),
-        )
-        .withColumns(
-            {
-                "cohort_month": cohort_month,
-                "campaign_id": F.min("first_row").over(whole_life)["campaign_id"],
-                "age": cohort_age_month(month, cohort_month),
-                "has_first_win": month == first_win,
-            }
-        )
+def add_up_months(activity: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Combine rows like those of ``user_months`` into one per user, month and ``per`` columns."""
+    return activity.groupBy("user_id", *per, "month").agg(
+        F.min("first_row").alias("first_row"),
+        money_sum("revenue").alias("revenue"),
+        money_sum("won_revenue").alias("won_revenue"),
+        F.sum("wins").alias("wins"),
     )
 
 
-def cohort_activity(
-    conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG, per: Sequence[str] = ()
-) -> DataFrame:
-    """The cells of the cohort matrix: active users, wins and revenue per cohort and age.
+def user_months(conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per user and month with a conversion: the first of them, revenue and wins."""
+    activity = clustered(conversions.where(F.isnotnull("user_id")), ["user_id"]).select(
+        "user_id",
+        month_start("conversion_date").alias("month"),
+        F.struct(*_FIRST_ROW).alias("first_row"),
+        "revenue",
+        won_revenue(config).alias("won_revenue"),
+        is_win(config).cast("int").alias("wins"),
+    )
+    return add_up_months(activity)
+
+
+def cohort_cells(months: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Active users, wins and revenue per cohort and age, from ``user_months``.
 
     With ``per``, each value of those columns gets cohorts and cells of its own.
     """
-    return (
-        _user_months(conversions, ["user_id", *per], config)
-        .groupBy(*per, *COHORT, "age")
-        .agg(
-            F.count("*").alias("active_users"),
-            money_sum("revenue").alias("revenue"),
-            money_sum("won_revenue").alias("won_revenue"),
-            F.sum("wins").alias("wins"),
-            F.count_if("has_first_win").alias("new_customers"),
-        )
+    month, whole_life = F.col("month"), Window.partitionBy("user_id", *per)
+    cohort_month = F.min(month).over(whole_life)
+    first_win = F.min(F.when(F.col("wins") > 0, month)).over(whole_life)
+    in_cohorts = months.withColumns(
+        {
+            "cohort_month": cohort_month,
+            "campaign_id": F.min("first_row").over(whole_life)["campaign_id"],
+            "age": cohort_age_month(month, cohort_month),
+            "has_first_win": month == first_win,
+        }
     )
+    return in_cohorts.groupBy(*per, *COHORT, "age").agg(
+        F.count("*").alias("active_users"),
+        money_sum("revenue").alias("revenue"),
+        money_sum("won_revenue").alias("won_revenue"),
+        F.sum("wins").alias("wins"),
+        F.count_if("has_first_win").alias("new_customers"),
+    )
+
+
+def cohort_activity(conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The cells of the cohort matrix, straight from the conversions."""
+    return cohort_cells(user_months(conversions, config))
 
 
 def attach_cohort_size(cells: DataFrame) -> DataFrame:

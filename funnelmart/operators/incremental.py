@@ -1,25 +1,26 @@
 """Work out which rows of a stored mart a new delivery changes.
 
-The raw inputs carry an ``is_new`` flag for the rows of the delivery, which may be dated any time.
-Only the campaigns, months or users that it touches are computed again.
+The rows of a delivery may be dated any time. Only the campaigns, months or users that it touches
+are computed again, from stored rows and without the earlier raw ones.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
-from funnelmart.functions.columns import all_present
-from funnelmart.functions.dates import first_possible_day, month_start
+from funnelmart.functions.columns import total
+from funnelmart.functions.dates import month_start
 from funnelmart.functions.money import money_sum
 from funnelmart.operators import cohorts
-from funnelmart.operators.budgets import CAMPAIGN_MONTH
+from funnelmart.operators.budgets import BUDGET, CAMPAIGN_MONTH
 from funnelmart.operators.campaigns import attach_channel
-from funnelmart.operators.joins import lookup_join, null_safe_join, with_keys, with_true_size
-from funnelmart.operators.pacing import PACING_KEY, budget_pacing
-from funnelmart.operators.performance import CAMPAIGN_DAY, daily_funnel, performance_from_funnel
-from funnelmart.session import materialize, write_scratch
+from funnelmart.operators.joins import lookup_join, with_keys
+from funnelmart.operators.pacing import PACING_KEY, daily_spend, pace
+from funnelmart.operators.performance import CAMPAIGN_DAY, ROLLING_ROWS, performance_from_funnel
+from funnelmart.session import write_scratch
+from funnelmart.sources.raw import SPEND_REPORTS
 
-IS_NEW = "is_new"
+REPORT_MONTH = ["campaign_id", "month"]
 
 # The key and the additive columns of the stored cohort matrix, by their names in its cells.
 _CELL_COLUMNS = {
@@ -33,44 +34,70 @@ _CELL_COLUMNS = {
 }
 
 
-def _not_before(rows: DataFrame, date: str, touched: DataFrame, touched_date: str) -> DataFrame:
-    """Leave out rows dated before everything touched, with a filter that lets scans skip files."""
-    earliest = touched.agg(F.min(touched_date)).scalar()
-    return rows.where((F.col(date) >= earliest) | F.isnull(date))
+def report_counts(reports: DataFrame, name: str = "reports") -> DataFrame:
+    """The number of rows per campaign and month of ``date``."""
+    months = reports.groupBy("campaign_id", month_start("date").alias("month"))
+    return months.agg(F.count("*").alias(name))
 
 
-def _flagged_performance(
-    reports: DataFrame, conversions: DataFrame, config: MarketingConfig
-) -> DataFrame:
-    """The performance fact, with ``is_new_row`` and its number of ``new_conversions``."""
-    funnel = daily_funnel(conversions, config, new_conversions=F.count_if(IS_NEW))
-    return performance_from_funnel(reports.withColumnRenamed(IS_NEW, "is_new_row"), funnel, config)
+def months_in_reach(counts: DataFrame, reports: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The campaign-months that a delivery ``may_change``, and those that their averages need.
+
+    ``counts`` are the ``report_counts`` with the delivery. A rolling average reaches over a fixed
+    number of rows, however many months without a report lie between them.
+    """
+    converted = conversions.withColumnRenamed("conversion_date", "date")
+    in_time = Window.partitionBy("campaign_id").orderBy("month")
+    from_here_on = Window.partitionBy("campaign_id").orderBy(F.desc("month"))
+    first, last = F.col("last") - F.col("reports") + 1, F.col("last")
+    after_new_row = first - F.max(F.when(F.col("new") > 0, last)).over(in_time) < ROLLING_ROWS
+    may_change = after_new_row.eqNullSafe(True) | (F.col("converted") > 0)
+    next_change = F.min(F.when(F.col("may_change"), first)).over(from_here_on)
+    return (
+        counts.unionByName(report_counts(reports, "new"), allowMissingColumns=True)
+        .unionByName(report_counts(converted, "converted"), allowMissingColumns=True)
+        .groupBy(*REPORT_MONTH)
+        .agg(*(total(name).alias(name) for name in ("reports", "new", "converted")))
+        .where(F.col("reports") > 0)
+        .withColumn("last", F.sum("reports").over(in_time))
+        .withColumn("may_change", may_change)
+        .withColumn("is_needed", next_change - last < ROLLING_ROWS)
+        .where("is_needed")
+        .select(*REPORT_MONTH, "may_change")
+    )
 
 
 def performance_changes(
-    reports: DataFrame, conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
+    stored: DataFrame,
+    funnel: DataFrame,
+    scope: DataFrame,
+    reports: DataFrame,
+    conversions: DataFrame,
+    config: MarketingConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """The new rows for each touched campaign, from the earliest day that the delivery touches.
+    """The rows of every campaign-day that new ``reports`` and ``conversions`` change.
 
-    Earlier reports are read only for the rolling average. Undated reports sort before all others.
+    ``scope`` is their ``months_in_reach``, which ``stored`` and the up-to-date daily ``funnel``
+    must cover. Each row says if it ``is_new_row``, and counts its ``new_conversions``.
     """
-    day = F.coalesce("date", first_possible_day())
-    new_conversions = conversions.where(IS_NEW).withColumnRenamed("conversion_date", "date")
-    touched = write_scratch(
-        reports.where(IS_NEW)
-        .select(*CAMPAIGN_DAY)
-        .union(new_conversions.where(all_present(*CAMPAIGN_DAY)).select(*CAMPAIGN_DAY))
-        .groupBy("campaign_id")
-        .agg(F.min(day).alias("touched_from"))
-    )
-    history = lookup_join(reports, touched, ["campaign_id"], null_safe=True)
-    recent = _not_before(conversions, "conversion_date", touched, "touched_from")
-    recent = lookup_join(recent, touched, ["campaign_id"]).where("conversion_date >= touched_from")
-    return (
-        _flagged_performance(history, recent, config)
-        .where(day >= F.col("touched_from"))
-        .drop("touched_from")
+    average, day = F.col(f"rolling_{ROLLING_ROWS}day_avg_spend"), ["conversion_date", "campaign_id"]
+    rows = (
+        stored.withColumn("is_new_row", F.lit(False))
+        .select(*SPEND_REPORTS.columns, "is_new_row", average.alias("was"))
+        .unionByName(reports.withColumn("is_new_row", F.lit(True)), allowMissingColumns=True)
+        .withColumn("month", month_start("date"))
     )
+    added = conversions.groupBy(*day).agg(F.count("*").alias("new_conversions"))
+    in_scope = lookup_join(rows, scope, REPORT_MONTH, null_safe=True)
+    fact = performance_from_funnel(in_scope, funnel.join(added, day, "left"), config)
+    fact = write_scratch(fact.where("may_change").drop("month", "may_change"))
+    differs = F.col("is_new_row") | (F.col("new_conversions") > 0) | (average != F.col("was"))
+    return with_keys(fact, fact.where(differs), CAMPAIGN_DAY).drop("was")
+
+
+def pacing_as_before() -> dict[str, Column]:
+    """The columns that keep a pacing row's budget and alert from before a refresh."""
+    return {"previous_budget": F.col(BUDGET), "previous_status": F.col("pacing_status_alert")}
 
 
 def pacing_changes(
@@ -79,44 +106,42 @@ def pacing_changes(
     budgets: DataFrame,
     config: MarketingConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """The new rows of every touched campaign-month, with the ``previous_status`` of each."""
-    month = month_start("date").alias("budget_month")
-    reports = reports.select(*PACING_KEY, "spend", IS_NEW, month)
-    touched = write_scratch(reports.where(IS_NEW).select(*CAMPAIGN_MONTH).distinct())
-
-    def in_touched_months(rows: DataFrame) -> DataFrame:
-        recent = _not_before(rows, "date", touched, "budget_month")
-        return with_keys(recent, touched, CAMPAIGN_MONTH)
-
-    repaced = budget_pacing(in_touched_months(reports), budgets, config)
-    previous = in_touched_months(stored).select(
-        *PACING_KEY, F.col("pacing_status_alert").alias("previous_status")
+    """The rows of each campaign-month with new ``reports`` or another budget than is ``stored``."""
+    previous = pacing_as_before()
+    spend = (
+        stored.withColumns(previous)
+        .select(*PACING_KEY, F.col("daily_actual_spend").alias("spend"), *previous)
+        .unionByName(reports.select(*PACING_KEY, "spend"), allowMissingColumns=True)
     )
-    return null_safe_join(repaced, previous, PACING_KEY, "left")
+    is_new = F.bool_or(F.isnull("previous_status"))
+    days = daily_spend(spend, is_new=is_new, **{name: F.max(name) for name in previous})
+    differs = F.col("is_new") | (F.col(BUDGET) != F.col("previous_budget"))
+    return (
+        pace(days, budgets, config, [*previous, "is_new"])
+        .withColumn("is_new", F.bool_or(differs).over(Window.partitionBy(*CAMPAIGN_MONTH)))
+        .where("is_new")
+        .drop("is_new")
+    )
+
 
+def cell_corrections(known: DataFrame, added: DataFrame) -> DataFrame:
+    """Cells that take out what some users used to add to the matrix, and put in what they add now.
 
-def _cell_corrections(conversions: DataFrame, config: MarketingConfig) -> DataFrame:
-    """Cells that take out what the delivery's users used to add, and put in what they add now."""
-    users = with_true_size(conversions.where(IS_NEW).select("user_id"))
-    touched = materialize(with_keys(conversions, users, ["user_id"]))
-    signs = F.when(F.col(IS_NEW), F.lit([1])).otherwise(F.lit([1, -1]))
-    cells = cohorts.cohort_activity(touched.withColumn("sign", F.explode(signs)), config, ["sign"])
+    Both tables are ``user_months``: of the earlier conversions, and of the delivery.
+    """
+    earlier = with_keys(known, added, ["user_id"]).withColumn("sign", F.explode(F.lit([1, -1])))
+    both = earlier.unionByName(added.withColumn("sign", F.lit(1))).repartition("user_id")
+    cells = cohorts.cohort_cells(cohorts.add_up_months(both, ["sign"]), ["sign"])
     measures = ("active_users", "revenue", "won_revenue", "wins")
     signed = cells.withColumns({name: F.col("sign") * F.col(name) for name in measures})
     return signed.select(*_CELL_COLUMNS)
 
 
-def cohort_changes(
-    stored: DataFrame,
-    conversions: DataFrame,
-    campaigns: DataFrame,
-    config: MarketingConfig = DEFAULT_CONFIG,
-) -> DataFrame:
-    """The new cells of every cohort that the delivery or a relabelled campaign changes.
+def cohort_changes(stored: DataFrame, corrections: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The new cells of every cohort with ``cell_corrections`` or a relabelled campaign.
 
     Each has its ``previous_active_users``. Cells that are left without users are to be deleted.
     """
-    corrections = materialize(_cell_corrections(conversions, config))
     stored = stored.select(
         *(F.col(published).alias(name) for name, published in _CELL_COLUMNS.items()),
         F.col("active_users_in_period").alias("previous_active_users"),

@@ -1,5 +1,7 @@
 """Budget pacing: is each campaign spending as fast as planned?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,17 +15,25 @@ from funnelmart.operators.budgets import BUDGET, CAMPAIGN_MONTH, attach_budget
 from funnelmart.operators.calendars import calendar_grid, sum_into_periods
 from funnelmart.operators.joins import lookup_join, with_true_size
 from funnelmart.operators.performance import CAMPAIGN_DAY
+from funnelmart.operators.skew import clustered
 
 PACING_KEY = ["date", "campaign_id", "channel"]
 _WEEKDAYS = range(1, 8)
 
 
-def daily_spend(reports: DataFrame) -> DataFrame:
-    """Spend per day, campaign and channel. Repeated reports add up."""
+def daily_spend(reports: DataFrame, **measures: Column) -> DataFrame:
+    """Spend and any further ``measures`` per day, campaign and channel. Repeated reports add up.
+
+    Unless one is hot, campaign-months stay together, so their windows need no second shuffle.
+    """
     return (
-        reports.groupBy(*PACING_KEY)
-        .agg(money_sum("spend").alias("daily_actual_spend"))
-        .withColumn("budget_month", month_start("date"))
+        clustered(reports.withColumn("budget_month", month_start("date")), CAMPAIGN_MONTH)
+        .groupBy(*PACING_KEY, "budget_month")
+        .agg(
+            money_sum("spend").alias("daily_actual_spend"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        )
+        .select(*PACING_KEY, "daily_actual_spend", "budget_month", *measures)
     )
 
 
@@ -34,9 +44,12 @@ def month_to_date_spend(days: DataFrame) -> DataFrame:
 
 
 def pace(
-    days: DataFrame, budgets: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
+    days: DataFrame,
+    budgets: DataFrame,
+    config: MarketingConfig = DEFAULT_CONFIG,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
-    """Set the result of ``daily_spend`` against an even use of each month's budget."""
+    """Set ``daily_spend`` against an even use of each month's budget. ``kept`` columns follow."""
     spent, target = "cumulative_mtd_spend", "target_linear_mtd_spend"
     status = metrics.pacing_status(spent, target, "channel_spend_type", config)
     return (
@@ -56,6 +69,7 @@ def pace(
             metrics.budget_burn_pct(spent, BUDGET).alias("monthly_budget_burn_pct"),
             metrics.budget_variance(spent, target).alias("budget_variance_amount"),
             status.alias("pacing_status_alert"),
+            *kept,
         )
     )
 

@@ -8,11 +8,13 @@ from funnelmart.functions import metrics
 from funnelmart.functions.labels import is_win, paid_channel_flag, won_revenue
 from funnelmart.functions.money import money_per, money_sum
 from funnelmart.operators.groups import look_back
-from funnelmart.operators.joins import lookup_join
+from funnelmart.operators.joins import fits_broadcast, lookup_join
 from funnelmart.operators.skew import HotKeys
+from funnelmart.session import ALL_KEYS
 from funnelmart.sources.raw import SPEND_REPORTS
 
 CAMPAIGN_DAY = ["campaign_id", "date"]
+ROLLING_ROWS = 7
 STAGE_COUNTS = ["mql_count", "demo_request_count", "trial_count", "closed_won_count"]
 
 # The columns of the performance table, in their published order.
@@ -94,7 +96,9 @@ def with_efficiency_metrics(
     )
 
 
-def rolling_avg_spend(reports: DataFrame, rows: int = 7, hot: HotKeys | None = None) -> DataFrame:
+def rolling_avg_spend(
+    reports: DataFrame, rows: int = ROLLING_ROWS, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the mean spend of a campaign's latest ``rows`` reports, counting the row itself.
 
     Reports are ordered by date and then by their other columns. They are calendar days only where
@@ -138,6 +142,9 @@ def performance_from_funnel(
 ) -> DataFrame:
     """The performance fact for a given daily funnel, followed by the inputs' further columns."""
     hot = HotKeys.measure(reports, ["campaign_id"])
+    if not (hot or fits_broadcast(funnel)) and reports.sparkSession.conf.get(ALL_KEYS) == "false":
+        # The join can then find the reports where their window has left them.
+        funnel = funnel.repartition("campaign_id")
     attributed = last_touch_attribution(rolling_avg_spend(reports, hot=hot), funnel, hot)
     further = [column for column in attributed.columns if column not in PERFORMANCE_COLUMNS]
     return with_efficiency_metrics(attributed, config).select(*PERFORMANCE_COLUMNS, *further)

@@ -98,11 +98,15 @@ def user_timeline(conversions: DataFrame, touches: DataFrame) -> DataFrame:
     return converted.unionByName(touched, allowMissingColumns=True)
 
 
-def history_around(history: DataFrame, arrivals: DataFrame, lookback_days: int) -> DataFrame:
-    """The conversions that new timeline rows may affect, and all touches that could match any."""
-    spans = arrivals.groupBy("user_id").agg(
+def affected_spans(arrivals: DataFrame, lookback_days: int) -> DataFrame:
+    """Per user, the ``first`` and ``last`` day of conversions that new timeline rows may affect."""
+    return arrivals.groupBy("user_id").agg(
         F.min("date").alias("first"), (F.max("date") + lookback_days).alias("last")
     )
+
+
+def history_around(history: DataFrame, spans: DataFrame, lookback_days: int) -> DataFrame:
+    """The conversions within ``affected_spans``, and all touches that could match any of them."""
     earliest = F.col("first") - F.when(F.isnull("touch"), 0).otherwise(lookback_days)
     return (
         lookup_join(history, spans, ["user_id"])

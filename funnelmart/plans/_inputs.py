@@ -1,11 +1,21 @@
 """Unstored views that many jobs start from. Spark computes only the columns that a job uses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.config import MarketingConfig
 from funnelmart.operators.campaigns import dim_campaigns
 from funnelmart.operators.performance import report_metrics, win_metrics
-from funnelmart.sources.raw import CONVERSIONS, SPEND_REPORTS
+from funnelmart.session import side_by_side
+from funnelmart.sources.deliveries import Snapshot
+from funnelmart.sources.raw import CONVERSIONS, SPEND_REPORTS, RawTable
+
+
+def snapshots(spark: SparkSession, input_dir: str, *tables: RawTable) -> list[Snapshot]:
+    """The raw tables as they are now."""
+    listings = (partial(Snapshot.take, spark, input_dir, table) for table in tables)
+    return side_by_side(spark, *listings)
 
 
 def read_campaigns(spark: SparkSession, input_dir: str) -> DataFrame:

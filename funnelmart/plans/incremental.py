@@ -1,91 +1,27 @@
-"""Scheduled refreshes that apply newly loaded rows to the stored marts.
+"""Scheduled refreshes of single marts, each of which shows what it has changed.
 
-A mart's bookmark is the load time up to which it is complete. Each run applies the rows loaded
-since, and commits its changes together with the new bookmark, so repeating or restarting a run is
-harmless. A mart without a bookmark is first built from the rows loaded before ``first_cutoff``.
+A run applies every raw file that the mart has not yet taken in, whatever load times its rows carry.
+A mart that does not exist yet is first built as it stood at ``first_cutoff``.
 """
 
 import datetime as dt
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
-from funnelmart.functions.dates import wall_clock
-from funnelmart.operators import cohorts, incremental, pacing, performance
-from funnelmart.operators.budgets import CAMPAIGN_MONTH
-from funnelmart.plans import marts
+from funnelmart.plans._inputs import snapshots
 from funnelmart.sources.raw import BUDGETS, CONVERSIONS, SPEND_REPORTS
 from funnelmart.sources.warehouse import Warehouse
+from funnelmart.upkeep.marts import Budgets, Campaigns, Cohorts, Mix, Pacing, Performance
+from funnelmart.upkeep.stored_table import StoredTable
 
 FIRST_CUTOFF = dt.datetime(2025, 6, 1)
 
-# Both the bookmark's entry and a stored column: the cutoff of the run that wrote the row.
-_LOADED_BEFORE = "loaded_before"
 
-
-@dataclass(frozen=True)
-class _Mart:
-    """How one mart is built and refreshed from the raw ``inputs``.
-
-    ``build`` takes the inputs. ``changes`` takes the stored rows and the flagged inputs, and gives
-    the rows that replace those with the same ``keys``. ``unchanged`` gives the columns that show
-    what a refresh did, as they read on a row that it left alone.
-    """
-
-    table: str
-    inputs: Sequence[DataFrame]
-    build: Callable[..., DataFrame]
-    changes: Callable[..., DataFrame]
-    keys: Sequence[str]
-    unchanged: Mapping[str, Column]
-    delete_when: Column | bool = False
-
-    def refresh(self, warehouse: Warehouse, first_cutoff: dt.datetime) -> DataFrame:
-        """Bring the stored table up to date and return it."""
-        if _LOADED_BEFORE not in warehouse.bookmark(self.table):
-            self._build(warehouse, first_cutoff)
-        cutoff = dt.datetime.fromisoformat(warehouse.bookmark(self.table)[_LOADED_BEFORE])
-        if latest := self._latest_load(since=cutoff):
-            since, cutoff = cutoff, latest + dt.timedelta.resolution
-            self._apply(warehouse, since, cutoff)
-        just_written = F.col(_LOADED_BEFORE) == wall_clock(cutoff)
-        shown = {
-            name: F.when(just_written, F.col(name)).otherwise(value)
-            for name, value in self.unchanged.items()
-        }
-        return warehouse.read(self.table).withColumns(shown).drop(_LOADED_BEFORE)
-
-    def _latest_load(self, since: dt.datetime) -> dt.datetime | None:
-        loads = reduce(DataFrame.union, (rows.select("loaded_at") for rows in self.inputs))
-        recent = loads.where(F.col("loaded_at") >= wall_clock(since))
-        return recent.agg(F.max("loaded_at")).first()[0]
-
-    def _loaded_before(self, cutoff: dt.datetime) -> list[DataFrame]:
-        return [rows.where(F.col("loaded_at") < wall_clock(cutoff)) for rows in self.inputs]
-
-    def _build(self, warehouse: Warehouse, cutoff: dt.datetime) -> None:
-        rows = self.build(*(rows.drop("loaded_at") for rows in self._loaded_before(cutoff)))
-        marked = rows.withColumns({**self.unchanged, _LOADED_BEFORE: wall_clock(cutoff)})
-        warehouse.replace(self.table, marked, {_LOADED_BEFORE: cutoff.isoformat()})
-
-    def _apply(self, warehouse: Warehouse, since: dt.datetime, cutoff: dt.datetime) -> None:
-        is_new = F.col("loaded_at") >= wall_clock(since)
-        flagged = (
-            rows.withColumn(incremental.IS_NEW, is_new).drop("loaded_at")
-            for rows in self._loaded_before(cutoff)
-        )
-        changes = self.changes(warehouse.read(self.table), *flagged)
-        warehouse.merge(
-            self.table,
-            changes.withColumn(_LOADED_BEFORE, wall_clock(cutoff)),
-            self.keys,
-            delete_when=self.delete_when,
-            bookmark={_LOADED_BEFORE: cutoff.isoformat()},
-        )
+def _refreshed(mart: StoredTable) -> DataFrame:
+    mart.refresh()
+    return mart.with_change_marks()
 
 
 def performance_incremental_refresh(
@@ -96,15 +32,10 @@ def performance_incremental_refresh(
     first_cutoff: dt.datetime = FIRST_CUTOFF,
 ) -> DataFrame:
     """Apply new and late reports and conversions to the performance fact, marking what is new."""
-    mart = _Mart(
-        marts.PERFORMANCE_TABLE,
-        [table.with_load_time.read(spark, input_dir) for table in (SPEND_REPORTS, CONVERSIONS)],
-        build=lambda *inputs: performance.marketing_performance(*inputs, config),
-        changes=lambda _, *inputs: incremental.performance_changes(*inputs, config),
-        keys=performance.CAMPAIGN_DAY,
-        unchanged={"is_new_row": F.lit(False), "new_conversions": F.lit(0).cast("long")},
-    )
-    return mart.refresh(Warehouse(spark, output_dir), first_cutoff)
+    sources = snapshots(spark, input_dir, SPEND_REPORTS, CONVERSIONS)
+    fact = Performance(Warehouse(spark, output_dir), config, *sources)
+    fact.as_of(first_cutoff).build_if_missing()
+    return _refreshed(fact)
 
 
 def pacing_incremental_refresh(
@@ -114,17 +45,31 @@ def pacing_incremental_refresh(
     config: MarketingConfig = DEFAULT_CONFIG,
     first_cutoff: dt.datetime = FIRST_CUTOFF,
 ) -> DataFrame:
-    """Apply new and late reports to the pacing fact, showing each row's previous alert."""
-    budgets = BUDGETS.read(spark, input_dir)
-    mart = _Mart(
-        marts.PACING_TABLE,
-        [SPEND_REPORTS.with_load_time.read(spark, input_dir)],
-        build=lambda reports: pacing.budget_pacing(reports, budgets, config),
-        changes=lambda *inputs: incremental.pacing_changes(*inputs, budgets, config),
-        keys=CAMPAIGN_MONTH,
-        unchanged={"previous_status": F.col("pacing_status_alert")},
-    )
-    return mart.refresh(Warehouse(spark, output_dir), first_cutoff)
+    """Apply new reports and budgets to the pacing fact, showing each row's previous alert."""
+    [reports] = snapshots(spark, input_dir, SPEND_REPORTS)
+    budgets = Budgets(BUDGETS.read(spark, input_dir))
+    fact = Pacing(Warehouse(spark, output_dir), config, reports, budgets)
+    fact.as_of(first_cutoff).build_if_missing()
+    return _refreshed(fact).drop("previous_budget")
+
+
+def budget_change_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    config: MarketingConfig = DEFAULT_CONFIG,
+    first_cutoff: dt.datetime = dt.datetime(2025, 4, 1),
+) -> DataFrame:
+    """Apply added, changed and withdrawn budgets to the pacing fact, showing what was before.
+
+    A missing fact is first built from all reports and the budgets of months before the cutoff.
+    """
+    warehouse, [reports] = Warehouse(spark, output_dir), snapshots(spark, input_dir, SPEND_REPORTS)
+    budgets = Budgets(BUDGETS.read(spark, input_dir))
+    if not warehouse.exists(Pacing.name):
+        earlier = Budgets(budgets.rows.where(F.col("budget_month") < first_cutoff.date()))
+        Pacing(warehouse, config, reports, earlier).rebuild()
+    return _refreshed(Pacing(warehouse, config, reports, budgets))
 
 
 def cohort_incremental_refresh(
@@ -134,17 +79,31 @@ def cohort_incremental_refresh(
     config: MarketingConfig = DEFAULT_CONFIG,
     first_cutoff: dt.datetime = FIRST_CUTOFF,
 ) -> DataFrame:
-    """Apply new and late conversions to the cohort matrix, moving users between cohorts."""
+    """Apply new conversions and labels to the cohort matrix, moving users between cohorts."""
+    warehouse = Warehouse(spark, output_dir)
+    reports, conversions = snapshots(spark, input_dir, SPEND_REPORTS, CONVERSIONS)
+    lookup = Campaigns(warehouse, config, reports).refresh()
+    matrix = Cohorts(warehouse, config, conversions, lookup)
+    matrix.as_of(first_cutoff).build_if_missing()
+    return _refreshed(matrix)
+
+
+def mmm_incremental_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    config: MarketingConfig = DEFAULT_CONFIG,
+    first_cutoff: dt.datetime = FIRST_CUTOFF,
+) -> DataFrame:
+    """Refresh the performance fact and then the mix features, showing the earlier revenue."""
     warehouse = Warehouse(spark, output_dir)
-    conversions = CONVERSIONS.with_load_time.read(spark, input_dir)
-    campaigns = marts.dim_campaigns(spark, input_dir, warehouse.root, config)
-    mart = _Mart(
-        marts.COHORTS_TABLE,
-        [conversions],
-        build=lambda earlier: cohorts.cohort_ltv_matrix(earlier, campaigns, config),
-        changes=lambda *inputs: incremental.cohort_changes(*inputs, campaigns, config),
-        keys=cohorts.MATRIX_KEY,
-        unchanged={"previous_active_users": F.col("active_users_in_period")},
-        delete_when=F.col("active_users_in_period") == 0,
-    )
-    return mart.refresh(warehouse, first_cutoff)
+    fact = Performance(warehouse, config, *snapshots(spark, input_dir, SPEND_REPORTS, CONVERSIONS))
+    fact.as_of(first_cutoff).build_if_missing()
+    Mix(warehouse, config).build_if_missing()
+    fact.refresh()
+    return refresh_mix(warehouse, config)
+
+
+def refresh_mix(warehouse: Warehouse, config: MarketingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Bring the mix features up to date from the stored performance fact, without raw tables."""
+    return _refreshed(Mix(warehouse, config))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.functions.columns import all_present
-from funnelmart.functions.dates import wall_clock
 from funnelmart.operators import ingest
 from funnelmart.operators.joins import with_keys, with_true_size
+from funnelmart.plans._inputs import snapshots
 from funnelmart.plans.incremental import FIRST_CUTOFF
-from funnelmart.session import materialize
+from funnelmart.session import materialize, write_scratch
+from funnelmart.sources.deliveries import Snapshot
 from funnelmart.sources.raw import CONVERSION_FEED, CONVERSIONS, SPEND_REPORTS
-from funnelmart.sources.warehouse import Warehouse
+from funnelmart.sources.warehouse import Bookmark, Warehouse, by_month
 
 ACCEPTED_FEED_TABLE = "conversion_feed_accepted"
 REJECTED_FEED_TABLE = "conversion_feed_quarantine"
@@ -21,6 +22,10 @@ CURRENT_REPORTS_TABLE = "spend_reports_current"
 REPORT_VERSIONS_TABLE = "spend_report_versions"
 KEYLESS_REPORTS_TABLE = "spend_reports_quarantine"
 
+# A correction may change a conversion's date but not its id. Ids rise with time, so a delivery
+# falls into few ranges of them, and the ranges take turns in a fixed number of partitions.
+_BY_ID_RANGE = "string(pmod(shiftright(coalesce(conversion_id, 0), 24), 256))"
+
 
 def conversion_feed_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -42,59 +47,81 @@ def conversion_feed_load(
     return parsed.drop("received_at", "original")
 
 
+def _unapplied(source: Snapshot, warehouse: Warehouse, table: str) -> DataFrame:
+    """The rows that a table has not taken in. Upserts may be repeated, so in doubt that is all."""
+    mark = warehouse.bookmark(table).get(source.table.name)
+    if mark and source.extends(earlier := source.recall(mark)):
+        return source.rows_since(earlier)
+    return source.rows()
+
+
+def _bookmark(*sources: Snapshot) -> Bookmark:
+    return {source.table.name: source.mark for source in sources}
+
+
 def conversion_feed_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep one current row per conversion, merging in resent rows and the feed's corrections."""
     warehouse, table = Warehouse(spark, output_dir), CURRENT_CONVERSIONS_TABLE
-    source = ingest.source_versions(CONVERSIONS.with_load_time.read(spark, input_dir))
-    incoming = ingest.feed_versions(ingest.parse_feed(CONVERSION_FEED.read(spark, input_dir)))
-    latest_load = source.agg(F.max("version_at")).first()[0] or dt.datetime.min
-    bookmark = {"latest_load": latest_load.isoformat()}
-    if known_load := warehouse.bookmark(table).get("latest_load"):
-        since = wall_clock(dt.datetime.fromisoformat(known_load))
-        incoming = incoming.unionByName(source.where(F.col("version_at") >= since))
-    else:
-        warehouse.replace(table, ingest.current_versions(source), bookmark)
-    incoming, key = materialize(incoming), ["conversion_id"]
-    rivals = with_keys(warehouse.read(table), incoming, key)
-    winners = ingest.current_versions(rivals.unionByName(incoming))
-    warehouse.merge(table, winners, key, bookmark=bookmark)
+    source, feed = snapshots(spark, input_dir, CONVERSIONS.with_load_time, CONVERSION_FEED)
+    if not warehouse.exists(table):
+        current = ingest.current_versions(ingest.source_versions(source.rows()))
+        warehouse.replace(table, current, _bookmark(source), _BY_ID_RANGE)
+    if warehouse.bookmark(table) != (bookmark := _bookmark(source, feed)):
+        resent = ingest.source_versions(_unapplied(source, warehouse, table))
+        corrected = ingest.feed_versions(ingest.parse_feed(_unapplied(feed, warehouse, table)))
+        incoming, key = write_scratch(resent.unionByName(corrected)), ["conversion_id"]
+        nearby = warehouse.read(table, warehouse.partitions_of(table, incoming))
+        winners = ingest.current_versions(with_keys(nearby, incoming, key).unionByName(incoming))
+        warehouse.merge(table, winners, key, bookmark=bookmark)
     return ingest.with_merge_outcome(warehouse.read(table))
 
 
-def upsert_reports(warehouse: Warehouse, delivery: DataFrame) -> None:
+def upsert_reports(
+    warehouse: Warehouse, delivery: DataFrame, bookmark: Bookmark | None = None
+) -> None:
     """Apply one delivery of spend reports to the table with one row per campaign-day.
 
     Every load of a campaign-day is kept in a table of versions, from which its current row is
-    derived. Deliveries can thus come in any order, overlap or be applied twice.
+    derived. Deliveries can thus come in any order, overlap or be applied twice. Only the months
+    that a delivery mentions are read and rewritten.
     """
-    has_key = all_present(*ingest.REPORT_KEY)
+    key, has_key = ingest.REPORT_KEY, all_present(*ingest.REPORT_KEY)
+
+    def store(table: str, rows: DataFrame) -> None:
+        if warehouse.exists(table):
+            warehouse.rewrite_partitions(table, rows, key, bookmark=bookmark)
+        else:
+            warehouse.replace(table, rows, bookmark, by_month("date"))
+
     warehouse.merge(KEYLESS_REPORTS_TABLE, delivery.where(~has_key).distinct(), delivery.columns)
     keyed = delivery.where(has_key)
     if warehouse.exists(REPORT_VERSIONS_TABLE):
-        touched = with_true_size(keyed.select(*ingest.REPORT_KEY))
-        known = with_keys(warehouse.read(REPORT_VERSIONS_TABLE), touched, ingest.REPORT_KEY)
+        touched = with_true_size(keyed.select(*key))
+        months = warehouse.partitions_of(REPORT_VERSIONS_TABLE, touched)
+        known = with_keys(warehouse.read(REPORT_VERSIONS_TABLE, months), touched, key)
         keyed = keyed.unionByName(known)
-    versions = materialize(ingest.report_versions(keyed))
-    warehouse.merge(REPORT_VERSIONS_TABLE, versions, ingest.REPORT_KEY)
-    warehouse.merge(CURRENT_REPORTS_TABLE, ingest.current_reports(versions), ingest.REPORT_KEY)
+    versions = write_scratch(ingest.report_versions(keyed))
+    store(REPORT_VERSIONS_TABLE, versions)
+    store(CURRENT_REPORTS_TABLE, ingest.current_reports(versions))
 
 
 def spend_restatement_upsert(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    loaded_since: dt.datetime = FIRST_CUTOFF,
+    first_cutoff: dt.datetime = FIRST_CUTOFF,
 ) -> DataFrame:
-    """Upsert recently loaded reports into the table with one row per campaign-day.
+    """Upsert the report files that are new into the table with one row per campaign-day.
 
-    If there is no such table yet, it is first built from the reports loaded earlier.
+    If there is no such table yet, it is first built from the reports loaded before the cutoff.
     """
-    warehouse = Warehouse(spark, output_dir)
-    reports = SPEND_REPORTS.with_load_time.read(spark, input_dir)
-    is_recent = F.col("loaded_at") >= wall_clock(loaded_since)
-    if not warehouse.exists(CURRENT_REPORTS_TABLE):
-        upsert_reports(warehouse, reports.where(~is_recent))
-    upsert_reports(warehouse, reports.where(is_recent))
-    return warehouse.read(CURRENT_REPORTS_TABLE)
+    warehouse, table = Warehouse(spark, output_dir), CURRENT_REPORTS_TABLE
+    [reports] = snapshots(spark, input_dir, SPEND_REPORTS.with_load_time)
+    if not warehouse.exists(table):
+        earlier = reports.before(first_cutoff)
+        upsert_reports(warehouse, earlier.rows(), _bookmark(earlier))
+    if warehouse.bookmark(table) != _bookmark(reports):
+        upsert_reports(warehouse, _unapplied(reports, warehouse, table), _bookmark(reports))
+    return warehouse.read(table)

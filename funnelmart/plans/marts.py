@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
-from funnelmart.operators import campaigns, cohorts, mix, pacing, performance
+from funnelmart.plans._inputs import snapshots
 from funnelmart.sources.raw import BUDGETS, CONVERSIONS, SPEND_REPORTS
 from funnelmart.sources.warehouse import Warehouse
-
-CAMPAIGNS_TABLE = "dim_campaigns"
-PERFORMANCE_TABLE = "fct_marketing_performance"
-PACING_TABLE = "fct_marketing_budget_pacing"
-COHORTS_TABLE = "fct_cohort_ltv_matrix"
-MIX_TABLE = "fct_marketing_mmm_features"
+from funnelmart.upkeep.marts import Budgets, Campaigns, Cohorts, Mix, Pacing, Performance
 
 
 def dim_campaigns(
@@ -21,8 +16,8 @@ def dim_campaigns(
     config: MarketingConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Store the campaign lookup, with one row per campaign."""
-    rows = campaigns.dim_campaigns(SPEND_REPORTS.read(spark, input_dir), config)
-    return Warehouse(spark, output_dir).replace(CAMPAIGNS_TABLE, rows)
+    [reports] = snapshots(spark, input_dir, SPEND_REPORTS)
+    return Campaigns(Warehouse(spark, output_dir), config, reports).rebuild()
 
 
 def marketing_performance(
@@ -32,9 +27,8 @@ def marketing_performance(
     config: MarketingConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Store funnel counts, revenue, acquisition cost and return for every spend report."""
-    reports, conversions = SPEND_REPORTS.read(spark, input_dir), CONVERSIONS.read(spark, input_dir)
-    rows = performance.marketing_performance(reports, conversions, config)
-    return Warehouse(spark, output_dir).replace(PERFORMANCE_TABLE, rows)
+    sources = snapshots(spark, input_dir, SPEND_REPORTS, CONVERSIONS)
+    return Performance(Warehouse(spark, output_dir), config, *sources).rebuild()
 
 
 def budget_pacing(
@@ -44,9 +38,9 @@ def budget_pacing(
     config: MarketingConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Store daily month-to-date spend against a linear target, with an alert."""
-    reports, budgets = SPEND_REPORTS.read(spark, input_dir), BUDGETS.read(spark, input_dir)
-    rows = pacing.budget_pacing(reports, budgets, config)
-    return Warehouse(spark, output_dir).replace(PACING_TABLE, rows)
+    [reports] = snapshots(spark, input_dir, SPEND_REPORTS)
+    budgets = Budgets(BUDGETS.read(spark, input_dir))
+    return Pacing(Warehouse(spark, output_dir), config, reports, budgets).rebuild()
 
 
 def cohort_ltv_matrix(
@@ -57,9 +51,9 @@ def cohort_ltv_matrix(
 ) -> DataFrame:
     """Store the campaign lookup, then retention and lifetime value per cohort and age."""
     warehouse = Warehouse(spark, output_dir)
-    conversions = CONVERSIONS.read(spark, input_dir)
-    lookup = dim_campaigns(spark, input_dir, warehouse.root, config)
-    return warehouse.replace(COHORTS_TABLE, cohorts.cohort_ltv_matrix(conversions, lookup, config))
+    reports, conversions = snapshots(spark, input_dir, SPEND_REPORTS, CONVERSIONS)
+    lookup = Campaigns(warehouse, config, reports).rebuild()
+    return Cohorts(warehouse, config, conversions, lookup).rebuild()
 
 
 def mmm_features(
@@ -70,5 +64,5 @@ def mmm_features(
 ) -> DataFrame:
     """Store the performance fact, then its daily channel totals with adstock."""
     warehouse = Warehouse(spark, output_dir)
-    fact = marketing_performance(spark, input_dir, warehouse.root, config)
-    return warehouse.replace(MIX_TABLE, mix.mmm_features(fact, config))
+    marketing_performance(spark, input_dir, warehouse.root, config)
+    return Mix(warehouse, config).rebuild()

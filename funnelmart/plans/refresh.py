@@ -1,36 +1,101 @@
-"""Rebuild every mart and both models from the raw tables."""
+"""Jobs over all marts at once: rebuild them, keep them up to date, and publish them."""
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
+from funnelmart.functions.dates import month_start
 from funnelmart.functions.money import money_sum
 from funnelmart.models.linear import LinearModel
 from funnelmart.models.training import ModelInputs
-from funnelmart.operators.campaigns import dim_campaigns
-from funnelmart.operators.cohorts import cohort_ltv_matrix
-from funnelmart.operators.mix import mmm_features
-from funnelmart.operators.pacing import budget_pacing
-from funnelmart.operators.performance import marketing_performance
-from funnelmart.plans import marts
+from funnelmart.plans._inputs import snapshots
 from funnelmart.plans.forecasting import CAC_MODEL, REVENUE_MODEL
-from funnelmart.session import side_by_side
+from funnelmart.plans.incremental import FIRST_CUTOFF
+from funnelmart.session import side_by_side, write_scratch
+from funnelmart.sources.deliveries import Snapshot
+from funnelmart.sources.publishing import publish
 from funnelmart.sources.raw import BUDGETS, CONVERSIONS, SPEND_REPORTS
 from funnelmart.sources.warehouse import Warehouse
+from funnelmart.upkeep.marts import Budgets, Campaigns, Cohorts, Mix, Pacing, Performance
+from funnelmart.upkeep.stored_table import StoredTable
 
+RUNS_TABLE = "scheduled_refresh_runs"
 
-def _summary(job: str, kind: str, rows: DataFrame, control_total: Column) -> DataFrame:
-    return rows.agg(
-        F.lit(job).alias("job"),
-        F.lit(kind).alias("kind"),
-        F.count("*").alias("row_count"),
-        control_total.cast("double").alias("control_total"),
+_Step = Callable[[StoredTable], DataFrame]
+
+
+class MartSummary(NamedTuple):
+    """The job that defines a mart, and the columns by which the mart is dated and checked."""
+
+    job: str
+    date: str | None = None
+    amount: str | None = None
+
+    def totals(self) -> list[Column]:
+        """Aggregates: ``row_count`` and ``control_total``."""
+        control_total = money_sum(self.amount) if self.amount else F.lit(None).cast("double")
+        return [F.count("*").alias("row_count"), control_total.alias("control_total")]
+
+
+MARTS = {
+    Campaigns.name: MartSummary("dim_campaigns"),
+    Performance.name: MartSummary("marketing_performance", "date", "attributed_revenue"),
+    Pacing.name: MartSummary("budget_pacing", "date", "daily_actual_spend"),
+    Cohorts.name: MartSummary(
+        "cohort_ltv_matrix", "acquisition_cohort_month", "gross_period_revenue"
+    ),
+    Mix.name: MartSummary("mmm_features", "date", "total_revenue"),
+}
+
+
+@dataclass(frozen=True)
+class _Inputs:
+    """The raw tables of the marts, all checked before anything is written."""
+
+    reports: Snapshot
+    conversions: Snapshot
+    budgets: Budgets
+
+    @classmethod
+    def read(cls, spark: SparkSession, input_dir: str) -> "_Inputs":
+        sources = snapshots(spark, input_dir, SPEND_REPORTS, CONVERSIONS)
+        return cls(*sources, Budgets(BUDGETS.read(spark, input_dir)))
+
+    def loaded_before(self, cutoff: dt.datetime, all_budgets: bool) -> "_Inputs":
+        earlier = self.budgets.rows.where(F.col("budget_month") < cutoff.date())
+        budgets = self.budgets if all_budgets else Budgets(earlier)
+        return _Inputs(self.reports.before(cutoff), self.conversions.before(cutoff), budgets)
+
+    def carry_through(self, warehouse: Warehouse, config: MarketingConfig, step: _Step) -> None:
+        """Take a step on every mart, each after those that it reads."""
+
+        def cohort_tables() -> None:
+            lookup = step(Campaigns(warehouse, config, self.reports))
+            step(Cohorts(warehouse, config, self.conversions, lookup))
+
+        def performance_tables() -> None:
+            step(Performance(warehouse, config, self.reports, self.conversions))
+            step(Mix(warehouse, config))
+
+        def pacing_table() -> None:
+            step(Pacing(warehouse, config, self.reports, self.budgets))
+
+        side_by_side(warehouse.spark, cohort_tables, performance_tables, pacing_table)
+
+
+def _mart_totals(warehouse: Warehouse) -> DataFrame:
+    totals = (
+        warehouse.read(name).agg(F.lit(mart.job).alias("job"), *mart.totals())
+        for name, mart in MARTS.items()
     )
+    return reduce(DataFrame.union, totals)
 
 
 def full_refresh(
@@ -45,46 +110,86 @@ def full_refresh(
     A stop leaves every table and model whole, old or new. Starting again under the same ``run_id``
     keeps what that run had finished; without one, everything is rebuilt.
     """
-    reports, conversions, budgets = (
-        table.read(spark, input_dir) for table in (SPEND_REPORTS, CONVERSIONS, BUDGETS)
+    inputs, warehouse = _Inputs.read(spark, input_dir), Warehouse(spark, output_dir)
+    run = run_id or uuid.uuid4().hex
+
+    def is_done(name: str) -> bool:
+        return warehouse.bookmark(name).get("run") == run
+
+    def model(name: str, fit: Callable[[], LinearModel], training_set: DataFrame) -> DataFrame:
+        if not is_done(name):
+            warehouse.replace(name, fit().to_terms(spark), {"run": run})
+        score = LinearModel.from_terms(warehouse.read(name)).score()
+        trained_on = training_set.where("is_train")
+        return trained_on.agg(F.lit(name), F.lit("model"), F.count("*"), F.sum(score))
+
+    inputs.carry_through(
+        warehouse, config, lambda mart: mart.read() if is_done(mart.name) else mart.rebuild(run=run)
     )
-    warehouse = Warehouse(spark, output_dir)
-    this_run = {"run": run_id or uuid.uuid4().hex}
+    facts = ModelInputs(warehouse.read(Performance.name), warehouse.read(Mix.name), config)
+    models = side_by_side(
+        spark,
+        lambda: model(REVENUE_MODEL, facts.fit_revenue_model, facts.revenue_set),
+        lambda: model(CAC_MODEL, facts.fit_cac_model, facts.cac_set),
+    )
+    kind = F.lit("table").alias("kind")
+    tables = _mart_totals(warehouse).select("job", kind, "row_count", "control_total")
+    return reduce(DataFrame.union, models, tables)
 
-    def store(name: str, build: Callable[..., DataFrame], *inputs: object) -> DataFrame:
-        if warehouse.bookmark(name) == this_run:
-            return warehouse.read(name)
-        return warehouse.replace(name, build(*inputs), this_run)
 
-    def cohort_tables() -> list[DataFrame]:
-        campaigns = store(marts.CAMPAIGNS_TABLE, dim_campaigns, reports, config)
-        cohorts = store(marts.COHORTS_TABLE, cohort_ltv_matrix, conversions, campaigns, config)
-        return [
-            _summary("dim_campaigns", "table", campaigns, F.lit(None)),
-            _summary("cohort_ltv_matrix", "table", cohorts, money_sum("gross_period_revenue")),
-        ]
+def scheduled_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    config: MarketingConfig = DEFAULT_CONFIG,
+    first_cutoff: dt.datetime = FIRST_CUTOFF,
+) -> DataFrame:
+    """Carry new reports, conversions and budgets through all five marts, and give their totals.
 
-    def pacing_table() -> list[DataFrame]:
-        pacing = store(marts.PACING_TABLE, budget_pacing, reports, budgets, config)
-        return [_summary("budget_pacing", "table", pacing, money_sum("daily_actual_spend"))]
+    A schedule starts with three runs: 1 builds the missing marts as they stood at the cutoff, 2
+    applies that day's loads and the remaining budgets, and 3 catches up. Each later call repeats
+    only run 3. No run takes a mart back to an earlier state.
+    """
+    inputs, warehouse = _Inputs.read(spark, input_dir), Warehouse(spark, output_dir)
 
-    def model(name: str, fit: Callable[[], LinearModel], training_set: DataFrame) -> DataFrame:
-        stored = LinearModel.from_terms(store(name, lambda: fit().to_terms(spark)))
-        return _summary(name, "model", training_set.where("is_train"), F.sum(stored.score()))
-
-    def performance_tables_and_models() -> list[DataFrame]:
-        fact = store(marts.PERFORMANCE_TABLE, marketing_performance, reports, conversions, config)
-        mix = store(marts.MIX_TABLE, mmm_features, fact, config)
-        inputs = ModelInputs(fact, mix, config)
-        return [
-            _summary("marketing_performance", "table", fact, money_sum("attributed_revenue")),
-            _summary("mmm_features", "table", mix, money_sum("total_revenue")),
-            *side_by_side(
-                spark,
-                lambda: model(REVENUE_MODEL, inputs.fit_revenue_model, inputs.revenue_set),
-                lambda: model(CAC_MODEL, inputs.fit_cac_model, inputs.cac_set),
-            ),
-        ]
-
-    branches = side_by_side(spark, cohort_tables, pacing_table, performance_tables_and_models)
-    return reduce(DataFrame.unionByName, chain(*branches))
+    def run(number: int, delivered: _Inputs, step: _Step) -> None:
+        delivered.carry_through(warehouse, config, step)
+        totals = _mart_totals(warehouse).select(F.lit(number).cast("long").alias("run"), "*")
+        if number > 1:
+            totals = warehouse.read(RUNS_TABLE).where(F.col("run") < number).union(totals)
+        warehouse.replace(RUNS_TABLE, totals, {"run": number})
+
+    done = warehouse.bookmark(RUNS_TABLE).get("run", 0)
+    if done < 1:
+        run(1, inputs.loaded_before(first_cutoff, all_budgets=False), StoredTable.build_if_missing)
+    if done < 2:
+        next_day = first_cutoff + dt.timedelta(days=1)
+        run(2, inputs.loaded_before(next_day, all_budgets=True), StoredTable.refresh)
+    run(3, inputs, StoredTable.refresh)
+    return warehouse.read(RUNS_TABLE)
+
+
+def default_reporting_dir(output_dir: str) -> str:
+    """Where the marts of a warehouse are published unless another folder is named."""
+    return f"{output_dir.rstrip('/')}/reporting"
+
+
+def mart_publish(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    config: MarketingConfig = DEFAULT_CONFIG,
+    reporting_dir: str | None = None,
+) -> DataFrame:
+    """Bring the five marts up to date, publish them at fixed paths, and total them by month."""
+    warehouse = Warehouse(spark, output_dir)
+    _Inputs.read(spark, input_dir).carry_through(warehouse, config, StoredTable.refresh)
+    folder = reporting_dir or default_reporting_dir(warehouse.root)
+
+    def published_totals(name: str, mart: MartSummary) -> DataFrame:
+        month = month_start(mart.date or F.lit(None)).alias("month")
+        rows = publish(warehouse.read(name), folder, name)
+        return rows.groupBy(F.lit(name).alias("table_name"), month).agg(*mart.totals())
+
+    # The totals are stored, as the next publication takes the place of the files that they read.
+    return write_scratch(reduce(DataFrame.union, map(published_totals, MARTS, MARTS.values())))

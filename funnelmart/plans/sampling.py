@@ -1,22 +1,19 @@
-"""Jobs built on repeatable random draws: test groups, reporting gaps and stand-in tables.
-
-A stand-in has the campaigns, dates and size of a real table but none of its figures or users, so
-it can be handed to development and load tests.
-"""
+"""Jobs built on repeatable random draws: test groups and reporting gaps."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.functions.draws import DEFAULT_SEED
 from funnelmart.operators import sampling
-from funnelmart.session import shuffle_partitions
-from funnelmart.sources import synthetic
-from funnelmart.sources.raw import CONVERSIONS, CRM_EVENTS, SPEND_REPORTS
+from funnelmart.sources.raw import CONVERSIONS, SPEND_REPORTS
 
 # The test groups with their shares of all users. The last one is held out.
 _GROUP_WEIGHTS = {"a": 0.35, "b": 0.30, "c": 0.25, "d": 0.10}
 _HOLDOUT_GROUP = "d"
 
+# The share of campaign-days on which each measure goes unreported.
+GAP_RATES = {"clicks": 0.03, "sessions": 0.02}
+
 
 def weighted_category(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Assign every converting user to a weighted test group, the same one on every run."""
@@ -33,68 +30,5 @@ def weighted_category(spark: SparkSession, input_dir: str, seed: int = DEFAULT_S
 def inject_nulls(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Clicks and sessions next to copies with random gaps, to test how reports cope."""
     key = ["date", "campaign_id"]
-    traffic = SPEND_REPORTS.read(spark, input_dir).select(*key, *synthetic.GAP_RATES)
-    return sampling.inject_nulls(traffic, key, synthetic.GAP_RATES, seed, prefix="masked_")
-
-
-def _flights(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each reporting campaign with its labels and its ``first`` and ``last`` day.
-
-    Each row grows into many, so they are spread over more partitions than their size calls for.
-    """
-    return (
-        SPEND_REPORTS.read(spark, input_dir)
-        .where(F.isnotnull("campaign_id"))
-        .groupBy("campaign_id")
-        .agg(
-            F.max("channel").alias("channel"),
-            F.max("source_medium").alias("source_medium"),
-            F.min("date").alias("first"),
-            F.max("date").alias("last"),
-        )
-        .repartition(shuffle_partitions(spark), "campaign_id")
-    )
-
-
-def _shape_of(events: DataFrame, date: str) -> dict[str, object]:
-    """Generator arguments for as many events as these, over as many days and possible users."""
-    rows, first, last, users = events.agg(
-        F.count("*"), F.min(date), F.max(date), F.approx_count_distinct("user_id")
-    ).first()
-    return {
-        "ids": synthetic.id_range(events.sparkSession, rows),
-        "start": first or synthetic.FIRST_DAY,
-        "days": (last - first).days + 1 if first else 1,
-        "users": synthetic.Span(synthetic.USER_NUMBERS.low, users),
-    }
-
-
-def gen_marketing_perf(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Stand-in spend reports, one for every day of each real campaign's flight."""
-    flights = _flights(spark, input_dir)
-    return synthetic.gen_marketing_perf(flights, F.col("first"), F.col("last"), seed)
-
-
-def gen_campaign_budgets(
-    spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Stand-in budgets, one for every month of each real campaign's flight."""
-    flights = _flights(spark, input_dir)
-    return synthetic.gen_campaign_budgets(flights, F.col("first"), F.col("last"), seed)
-
-
-def gen_conversions(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Stand-in conversions, as many as the real ones and over the same campaigns and days."""
-    conversions = CONVERSIONS.read(spark, input_dir)
-    lowest, highest = conversions.agg(
-        F.zeroifnull(F.min("campaign_id")), F.zeroifnull(F.max("campaign_id"))
-    ).first()
-    campaigns = synthetic.Span(lowest, highest - lowest + 1)
-    shape = _shape_of(conversions, "conversion_date")
-    return synthetic.gen_conversions(**shape, campaigns=campaigns, seed=seed)
-
-
-def gen_crm_events(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Stand-in status changes, as many as the real ones and over the same days."""
-    shape = _shape_of(CRM_EVENTS.read(spark, input_dir), "status_change_date")
-    return synthetic.gen_crm_events(**shape, seed=seed)
+    traffic = SPEND_REPORTS.read(spark, input_dir).select(*key, *GAP_RATES)
+    return sampling.inject_nulls(traffic, key, GAP_RATES, seed, prefix="masked_")

@@ -24,6 +24,18 @@ class Folder:
         """Whether the folder holds a plain file of this name."""
         return self._files.isFile(self._hadoop_path(self.path, name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a path within the folder that is still free."""
+        source, target = (self._hadoop_path(self.path, entry) for entry in (name, new_name))
+        if not self._files.exists(target.getParent()):
+            self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(f"Another writer has created {self.path}/{new_name}")
+
     def read_text(self, name: str) -> str:
         """The contents of one file."""
         stream = self._files.open(self._hadoop_path(self.path, name))
@@ -34,12 +46,10 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a new file, which appears whole or not at all."""
-        draft = self._hadoop_path(self.path, f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._hadoop_path(self.path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._hadoop_path(self.path, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"Another writer has created {self.path}/{name}")
+        self.rename(draft, name)

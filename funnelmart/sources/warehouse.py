@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes a table before it writes the new one, so a stop in between loses
 both. Here each write goes to a new folder, and takes effect when a small commit file lists it:
 
-    <root>/<table>/data/<id>/part-*.parquet
+    <root>/<table>/data/write=<id>/[part=<partition>/]part-*.parquet
     <root>/<table>/commits/<number>.json
 
 Nothing is ever deleted; ``superseded_folders`` tells housekeeping what may go. A table has one
@@ -14,9 +14,10 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,19 @@ from funnelmart.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-Bookmark = Mapping[str, str | int]
+Bookmark = Mapping[str, Any]
+# Written folders, oldest first, each with those of its partitions that still count.
+_Writes = Mapping[str, Sequence[str]]
 
-# Merged changes are applied on reading. When more than this many have piled up, they are combined.
-MAX_PENDING_MERGES = 8
+# This many folders of like size are combined, so their number grows only with the log of the rows.
+COMBINE_AT = 4
 _DELETED = "_deleted"
+_WRITE, _PARTITION = "write", "part"
+
+
+def by_month(column: str) -> str:
+    """A ``partition_by`` expression: the first day of the column's month, or "none" for null."""
+    return f"coalesce(string(trunc(date({column}), 'month')), 'none')"
 
 
 @dataclass(frozen=True)
@@ -40,8 +49,9 @@ class _Commit:
     """A table's state: its ``base`` folders, and ``changes`` that replace rows by ``keys``."""
 
     schema: dict
-    base: Sequence[str] = ()
-    changes: Sequence[str] = ()
+    partition_by: str | None = None
+    base: _Writes = field(default_factory=dict)
+    changes: _Writes = field(default_factory=dict)
     keys: Sequence[str] = ()
     bookmark: Bookmark | None = None
 
@@ -58,11 +68,93 @@ def _not_deleted(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED)
 
 
+def _split(writes: _Writes, older: int) -> tuple[dict, dict]:
+    listed = list(writes.items())
+    return dict(listed[:older]), dict(listed[older:])
+
+
+@dataclass(frozen=True)
+class _DataFolder:
+    """Reads and writes the folders of one table. Reading may be limited to some ``partitions``."""
+
+    spark: SparkSession
+    path: str
+    commit: _Commit
+    partitions: Collection[str] | None = None
+
+    def paths(self, writes: _Writes) -> list[str]:
+        if not self.commit.partition_by:
+            return [f"{self.path}/{folder}" for folder in writes]
+        return [
+            f"{self.path}/{folder}/{_PARTITION}={partition}"
+            for folder, partitions in writes.items()
+            for partition in partitions
+            if self.partitions is None or partition in self.partitions
+        ]
+
+    def scan(self, writes: _Writes, columns: StructType) -> DataFrame:
+        if not (paths := self.paths(writes)):
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
+            return self.spark.range(0).select(*nulls).limit(0)
+        if not self.commit.partition_by or self.partitions is None:
+            return self.spark.read.schema(columns).parquet(*paths)
+        stored = StructType([*columns]).add(_WRITE, "string").add(_PARTITION, "string")
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
+        return rows.where(F.col(_PARTITION).isin(*self.partitions)).drop(_WRITE, _PARTITION)
+
+    def rows(self) -> DataFrame:
+        commit = self.commit
+        base = self.scan(commit.base, commit.columns)
+        if not self.paths(commit.changes):
+            return base
+        kept = without_keys(base, self.scan(commit.changes, commit.columns), commit.keys)
+        return kept.unionByName(_not_deleted(self.net_changes(commit.changes)))
+
+    def net_changes(self, changes: _Writes) -> DataFrame:
+        """The changes that no later one has replaced."""
+        columns, keys = self.commit.change_columns, self.commit.keys
+        scans = [self.scan({folder: changes[folder]}, columns) for folder in changes]
+        survivors = (
+            without_keys(rows, self.scan(_split(changes, older)[1], columns), keys)
+            for older, rows in enumerate(scans[:-1], 1)
+        )
+        return reduce(DataFrame.unionByName, survivors, scans[-1])
+
+    def write(self, rows: DataFrame) -> dict[str, list[str]]:
+        folder = f"{_WRITE}=w{uuid.uuid4().hex}"
+        path = f"{self.path}/{folder}"
+        if not self.commit.partition_by:
+            rows.write.parquet(path)
+            return {folder: []}
+        marked = rows.withColumn(_PARTITION, F.expr(self.commit.partition_by))
+        marked.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        partitions = self.partitions_in(folder)
+        return {folder: partitions} if partitions else {}
+
+    def partitions_in(self, folder: str) -> list[str]:
+        names, prefix = Folder(self.spark, f"{self.path}/{folder}").names(), f"{_PARTITION}="
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def sizes(self, writes: _Writes) -> list[int]:
+        return [Folder(self.spark, f"{self.path}/{folder}").size() for folder in writes]
+
+    def due_for_combining(self, writes: _Writes) -> tuple[dict, dict]:
+        """The folders to leave alone, and the newest ones if enough of them are of like size."""
+        sizes = self.sizes(writes) if len(writes) >= COMBINE_AT else []
+        older = len(sizes) - 1
+        while older > 0 and sizes[older - 1] <= 2 * max(sizes[older:]):
+            older -= 1
+        return _split(writes, older if len(sizes) - older >= COMBINE_AT else len(writes))
+
+
 class Warehouse:
     """The tables under ``root``, or under a new scratch folder if no root is given.
 
     Every write can carry a bookmark, such as a batch number, that is committed with its rows. A
     restarted job reads it to learn what it has already applied.
+
+    A table may be partitioned by a SQL expression, such as ``by_month``, that gives a few plain,
+    non-null strings. Its readers can then name the partitions that they need.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -75,51 +167,73 @@ class Warehouse:
 
     def bookmark(self, name: str) -> Bookmark:
         """The bookmark of the table's latest write; empty without one."""
-        return (self._latest(name).bookmark if self.exists(name) else None) or {}
+        return (self._open(name).commit.bookmark if self.exists(name) else None) or {}
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders of the table. After ``replace`` or ``compact`` there is just one."""
-        latest = self._latest(name)
-        return self._paths(name, [*latest.base, *latest.changes])
+        """The folders that hold the table's Parquet files."""
+        data = self._open(name)
+        return data.paths({**data.commit.base, **data.commit.changes})
+
+    def partition_versions(self, name: str) -> dict[str, list[str]]:
+        """For each partition, a value that changes whenever its rows are written."""
+        commit, versions = self._open(name).commit, {}
+        for folder, partitions in {**commit.base, **commit.changes}.items():
+            for partition in partitions:
+                versions.setdefault(partition, []).append(folder)
+        return versions
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders of earlier versions and of unfinished writes. Ask while no job is writing."""
-        stored = self._paths(name, Folder(self.spark, f"{self.root}/{name}/data").names())
-        return sorted(set(stored) - set(self.folders(name)))
-
-    def read(self, name: str) -> DataFrame:
-        """The table as of now. Later writes do not change the returned rows."""
-        latest = self._latest(name)
-        if not latest.base:
-            return self.spark.createDataFrame([], latest.columns).limit(0)
-        base = self._scan(name, latest.base, latest.columns)
-        if not latest.changes:
-            return base
-        kept = without_keys(base, self._scan(name, latest.changes, latest.columns), latest.keys)
-        return kept.unionByName(_not_deleted(self._net_changes(name, latest)))
-
-    def create_if_missing(self, name: str, schema: StructType) -> None:
+        data = self._open(name)
+        in_use = {*data.commit.base, *data.commit.changes}
+        unused = set(Folder(self.spark, data.path).names()) - in_use
+        written = data.paths({folder: data.partitions_in(folder) for folder in in_use})
+        replaced = set(written) - set(self.folders(name))
+        return sorted(replaced | {f"{data.path}/{folder}" for folder in unused})
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
+        """The partitions of the table that these rows would fall into."""
+        partition = F.expr(self._open(name).commit.partition_by)
+        return {value for (value,) in rows.select(partition).distinct().collect()}
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some partitions of it. Later writes do not change the returned rows."""
+        return replace(self._open(name), partitions=partitions).rows()
+
+    def create_if_missing(
+        self, name: str, schema: StructType, partition_by: str | None = None
+    ) -> None:
         """Make sure that the table exists, if only without rows."""
         if not self.exists(name):
-            self._commit(name, _Commit(schema.jsonValue()))
+            self._commit(name, _Commit(schema.jsonValue(), partition_by))
 
-    def replace(self, name: str, rows: DataFrame, bookmark: Bookmark | None = None) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        bookmark: Bookmark | None = None,
+        partition_by: str | None = None,
+    ) -> DataFrame:
         """Store ``rows`` in place of the table's earlier contents, and read them back."""
-        folder = self._write(name, rows)
-        self._commit(name, _Commit(rows.schema.jsonValue(), [folder], bookmark=bookmark))
+        data = self._data(name, _Commit(rows.schema.jsonValue(), partition_by))
+        self._commit(name, data.commit, base=data.write(rows), bookmark=bookmark)
         return self.read(name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a much-changed table as one plain folder, which is faster to read."""
-        self.replace(name, self.read(name), self.bookmark(name))
+        """Rewrite a much-changed table in one go, after which it is faster to read."""
+        data = self._open(name)
+        self._commit(name, data.commit, base=data.write(data.rows()), changes={})
 
     def append(self, name: str, rows: DataFrame, bookmark: Bookmark | None = None) -> None:
         """Add rows to a table that is only ever added to."""
-        latest = self._latest_or_new(name, rows)
-        if latest.changes:
-            raise ValueError(f"{name} has merged changes by {latest.keys}; merge into it instead")
-        folder = self._write(name, rows.to(latest.columns))
-        self._commit(name, _Commit(latest.schema, [*latest.base, folder], bookmark=bookmark))
+        data = self._open_or_new(name, rows)
+        if data.commit.changes:
+            raise ValueError(f"{name} has merged changes; merge into it instead")
+        added = data.write(rows.to(data.commit.columns))
+        base, due = data.due_for_combining({**data.commit.base, **added})
+        if due:
+            base |= data.write(data.scan(due, data.commit.columns))
+        self._commit(name, data.commit, base=base, bookmark=bookmark)
 
     def merge(
         self,
@@ -133,43 +247,54 @@ class Warehouse:
         """Replace the stored rows of every key in ``changes``, writing only the changes.
 
         Null key values match each other. A change that meets ``delete_when`` removes its key's
-        rows and is not itself stored.
+        rows and is not itself stored. Changes are applied on reading, until they outgrow the rest
+        of the table and are folded into it.
         """
-        latest = self._latest_or_new(name, changes)
-        if latest.changes and latest.keys != list(keys):
-            raise ValueError(f"{name} is merged by {latest.keys}, not by {list(keys)}")
-        flagged = changes.withColumn(_DELETED, F.lit(delete_when)).to(latest.change_columns)
-        if not latest.base:
-            self.replace(name, _not_deleted(flagged), bookmark)
+        data = self._open_or_new(name, changes)
+        commit = data.commit
+        if commit.changes and commit.keys != list(keys):
+            raise ValueError(f"{name} is merged by {commit.keys}, not by {list(keys)}")
+        flagged = changes.withColumn(_DELETED, F.lit(delete_when)).to(commit.change_columns)
+        if not commit.base:
+            self._commit(name, commit, base=data.write(_not_deleted(flagged)), bookmark=bookmark)
             return
-        earlier = latest.changes
-        if len(earlier) >= MAX_PENDING_MERGES:
-            earlier = [self._write(name, self._net_changes(name, latest))]
-        pending = [*earlier, self._write(name, flagged)]
-        self._commit(name, _Commit(latest.schema, latest.base, pending, keys, bookmark))
-
-    def _net_changes(self, name: str, commit: _Commit) -> DataFrame:
-        """The pending changes that no later one has replaced."""
-
-        def scan(folders: Sequence[str]) -> DataFrame:
-            return self._scan(name, folders, commit.change_columns)
-
-        survivors = (
-            without_keys(scan([folder]), scan(commit.changes[later:]), commit.keys)
-            for later, folder in enumerate(commit.changes[:-1], 1)
-        )
-        return reduce(DataFrame.unionByName, survivors, scan(commit.changes[-1:]))
-
-    def _scan(self, name: str, folders: Sequence[str], columns: StructType) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(*self._paths(name, folders))
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(*self._paths(name, [folder]))
-        return folder
+        base, pending = commit.base, {**commit.changes, **data.write(flagged)}
+        data = self._data(name, replace(commit, changes=pending, keys=keys))
+        if len(pending) >= COMBINE_AT and sum(data.sizes(pending)) > sum(data.sizes(base)):
+            base, pending = data.write(data.rows()), {}
+        pending, due = data.due_for_combining(pending)
+        if due:
+            pending |= data.write(data.net_changes(due))
+        self._commit(name, data.commit, base=base, changes=pending, bookmark=bookmark)
+
+    def rewrite_partitions(
+        self,
+        name: str,
+        changes: DataFrame,
+        keys: Sequence[str],
+        *,
+        delete_when: Column | bool = False,
+        bookmark: Bookmark | None = None,
+    ) -> None:
+        """Like ``merge``, but write the partitions with changes anew, so that reading stays plain.
 
-    def _paths(self, name: str, folders: Sequence[str]) -> list[str]:
-        return [f"{self.root}/{name}/data/{folder}" for folder in folders]
+        The keys must decide the partition. ``changes`` is read three times, so it is best stored.
+        """
+        touched = self.partitions_of(name, changes)
+        data = replace(self._open(name), partitions=touched)
+        if data.commit.changes:
+            raise ValueError(f"{name} has merged changes; merge into it instead")
+        fresh = _not_deleted(changes.withColumn(_DELETED, F.lit(delete_when)))
+        rows = without_keys(data.rows(), changes, keys).unionByName(fresh.to(data.commit.columns))
+        untouched = {
+            folder: rest
+            for folder, partitions in data.commit.base.items()
+            if (rest := sorted(set(partitions) - touched))
+        }
+        self._commit(name, data.commit, base=untouched | data.write(rows), bookmark=bookmark)
+
+    def _data(self, name: str, commit: _Commit) -> _DataFolder:
+        return _DataFolder(self.spark, f"{self.root}/{name}/data", commit)
 
     def _commits(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{name}/commits")
@@ -181,15 +306,17 @@ class Warehouse:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=lambda n: not commits.has_file(f"{n}.json"))
 
-    def _commit(self, name: str, commit: _Commit) -> None:
-        number = self._commit_count(name) + 1
-        self._commits(name).create_text(f"{number}.json", json.dumps(asdict(commit)))
+    def _commit(self, name: str, commit: _Commit, **news: Any) -> None:
+        number, state = self._commit_count(name) + 1, asdict(replace(commit, **news))
+        self._commits(name).create_text(f"{number}.json", json.dumps(state))
         log.info("Stored version %d of %s/%s", number, self.root, name)
 
-    def _latest(self, name: str) -> _Commit:
+    def _open(self, name: str) -> _DataFolder:
         if not (number := self._commit_count(name)):
             raise FileNotFoundError(f"{self.root} holds no table named {name}")
-        return _Commit(**json.loads(self._commits(name).read_text(f"{number}.json")))
+        state = json.loads(self._commits(name).read_text(f"{number}.json"))
+        return self._data(name, _Commit(**state))
 
-    def _latest_or_new(self, name: str, rows: DataFrame) -> _Commit:
-        return self._latest(name) if self.exists(name) else _Commit(rows.schema.jsonValue())
+    def _open_or_new(self, name: str, rows: DataFrame) -> _DataFolder:
+        new = self._data(name, _Commit(rows.schema.jsonValue()))
+        return self._open(name) if self.exists(name) else new

@@ -15,7 +15,7 @@ from funnelmart.operators.performance import daily_funnel
 from funnelmart.operators.staging import stage_conversions
 from funnelmart.operators.subscriptions import customer_status
 from funnelmart.sources.raw import CONVERSIONS, CRM_EVENTS
-from funnelmart.sources.warehouse import Warehouse
+from funnelmart.sources.warehouse import Warehouse, by_month
 from funnelmart.streaming.sinks import (
     CATCH_UP,
     StreamOptions,
@@ -60,7 +60,8 @@ def stream_conversion_dedup(
     """
     warehouse = Warehouse(spark, output_dir)
     arriving = CONVERSIONS.with_load_time.stream(spark, input_dir, options.files_per_batch)
-    warehouse.create_if_missing(CONVERSIONS_TABLE, stage_conversions(arriving, config).schema)
+    columns = stage_conversions(arriving, config).schema
+    warehouse.create_if_missing(CONVERSIONS_TABLE, columns, by_month("conversion_date"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         keyless = batch.where(~all_present("conversion_id", "conversion_date"))

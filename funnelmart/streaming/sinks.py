@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.operators.joins import with_keys, without_keys
-from funnelmart.session import materialize
+from funnelmart.session import write_scratch
 from funnelmart.sources.warehouse import Bookmark, Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -106,11 +106,11 @@ def append_once(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int
 def not_yet_stored(batch: DataFrame, warehouse: Warehouse, table: str, id_column: str) -> DataFrame:
     """The rows of a batch that a table lacks, compared in all of the table's columns.
 
-    Ids rise with time, so the batch's range of ids lets the scan skip most older files, and only
-    stored rows with one of the batch's ids are compared.
+    A copy falls into the same partition as its original, so only the batch's partitions are read,
+    and only stored rows with one of the batch's ids are compared.
     """
     if not warehouse.folders(table):
         return batch
-    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
-    nearby = warehouse.read(table).where(F.col(id_column).between(lowest, highest))
-    return without_keys(batch, materialize(with_keys(nearby, batch, [id_column])), nearby.columns)
+    nearby = warehouse.read(table, warehouse.partitions_of(table, batch))
+    known = write_scratch(with_keys(nearby, batch, [id_column]))
+    return write_scratch(without_keys(batch, known, nearby.columns))

@@ -1,20 +1,23 @@
 """Streaming jobs over touchpoints.
 
 Spark's session windows and stream-to-stream joins need a watermark, which would drop late touches.
-These jobs keep their history in tables instead, and redo only the users that a batch mentions.
+These jobs keep their history in tables by month instead. They read only the months around a batch,
+and redo only the users that it mentions.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelmart.functions.dates import month_start
 from funnelmart.operators import visits
+from funnelmart.operators.calendars import calendar_grid
 from funnelmart.operators.joins import with_keys
-from funnelmart.session import materialize
+from funnelmart.session import write_scratch
 from funnelmart.sources.raw import CONVERSIONS, TOUCHPOINTS
-from funnelmart.sources.warehouse import Warehouse
+from funnelmart.sources.warehouse import Warehouse, by_month
 from funnelmart.streaming.sinks import (
     CATCH_UP,
     StreamOptions,
@@ -34,6 +37,21 @@ _MATCHES_SCHEMA = (
     "touched_at timestamp_ntz, touch_campaign_id bigint"
 )
 
+# A session may last any time. The few that outlast their month are kept where every batch looks.
+_ACROSS_MONTHS = "across"
+_BY_SESSION_MONTH = (
+    f"if({by_month('session_start')} = {by_month('session_end')}, "
+    f"{by_month('session_start')}, '{_ACROSS_MONTHS}')"
+)
+
+
+def _months_between(rows: DataFrame, first: Column, last: Column) -> set[str]:
+    """The partitions ``by_month`` that lie within any row's span of time."""
+    ends = (month_start(end.cast("date")) for end in (first, last))
+    spans = rows.select(*ends).toDF("first", "last").distinct()
+    months = calendar_grid(spans, F.col("first"), F.col("last"), "month")
+    return {month for (month,) in months.selectExpr(by_month("date")).distinct().collect()}
+
 
 def stream_touch_sessions(
     spark: SparkSession,
@@ -46,13 +64,16 @@ def stream_touch_sessions(
     warehouse = Warehouse(spark, output_dir)
     touches = TOUCHPOINTS.stream(spark, input_dir, options.files_per_batch)
     arrivals = visits.touches_as_sessions(touches)
-    warehouse.create_if_missing(SESSIONS_TABLE, arrivals.schema)
-    warehouse.create_if_missing(SEEN_TOUCHES_TABLE, arrivals.select(visits.ENTRY_TOUCH).schema)
+    warehouse.create_if_missing(SESSIONS_TABLE, arrivals.schema, _BY_SESSION_MONTH)
+    seen = arrivals.select(visits.ENTRY_TOUCH, "session_start")
+    warehouse.create_if_missing(SEEN_TOUCHES_TABLE, seen.schema, by_month("session_start"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         unseen = not_yet_stored(batch, warehouse, SEEN_TOUCHES_TABLE, visits.ENTRY_TOUCH)
         if warehouse.bookmark(SESSIONS_TABLE) != batch_bookmark(batch_id):
-            known = with_keys(warehouse.read(SESSIONS_TABLE), unseen, ["user_id"])
+            time = F.col("session_start")
+            months = {_ACROSS_MONTHS, *_months_between(unseen, time - gap, time + gap)}
+            known = with_keys(warehouse.read(SESSIONS_TABLE, months), unseen, ["user_id"])
             warehouse.merge(
                 SESSIONS_TABLE,
                 visits.session_changes(known, unseen, gap),
@@ -61,7 +82,7 @@ def stream_touch_sessions(
                 bookmark=batch_bookmark(batch_id),
             )
         # The ids are recorded last, so a batch that is repeated before that still finds them new.
-        append_once(warehouse, SEEN_TOUCHES_TABLE, unseen.select(visits.ENTRY_TOUCH), batch_id)
+        append_once(warehouse, SEEN_TOUCHES_TABLE, unseen.select(seen.columns), batch_id)
 
     sessions = run_stream(arrivals, warehouse, SESSIONS_TABLE, apply_batch, options)
     return sessions.drop(visits.ENTRY_TOUCH)
@@ -80,14 +101,17 @@ def stream_last_touch(
         CONVERSIONS.stream(spark, input_dir, options.files_per_batch),
         TOUCHPOINTS.stream(spark, input_dir, options.files_per_batch),
     )
-    warehouse.create_if_missing(TIMELINE_TABLE, timeline.schema)
+    warehouse.create_if_missing(TIMELINE_TABLE, timeline.schema, by_month("date"))
     warehouse.create_if_missing(MATCHES_TABLE, StructType.fromDDL(_MATCHES_SCHEMA))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         relevant = batch
         if warehouse.folders(TIMELINE_TABLE):
-            history = visits.history_around(warehouse.read(TIMELINE_TABLE), batch, lookback_days)
-            relevant = batch.unionByName(materialize(history))
+            spans = write_scratch(visits.affected_spans(batch, lookback_days))
+            months = _months_between(spans, F.col("first") - lookback_days, F.col("last"))
+            nearby = warehouse.read(TIMELINE_TABLE, months)
+            history = visits.history_around(nearby, spans, lookback_days)
+            relevant = batch.unionByName(write_scratch(history))
         matches = visits.match_last_touch(relevant, lookback_days)
         warehouse.merge(MATCHES_TABLE, matches, visits.MATCH_KEY)
         append_once(warehouse, TIMELINE_TABLE, batch, batch_id)

@@ -10,6 +10,12 @@ from tests.odd_tables import write_odd_tables
 from tests.support import AS_IF_LARGE, session_settings
 
 
+def stored_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -34,17 +40,17 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return stored_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,8 @@
 
 import datetime as dt
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -16,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic import dataframe as classic
 
 from funnelmart.jobs import expected_sql
 from funnelmart.operators.skew import MIN_HOT_ROWS
@@ -130,6 +132,33 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def at_once(run: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """The outcome of ``run`` for each name. Small jobs mostly plan, so a few run side by side."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of all that is stored, checkpointed or fetched as Arrow within a block."""
+    plans = []
+
+    def recording(action: Callable) -> Callable:
+        def record(rows: DataFrame) -> object:
+            plans.append(rows._jdf.queryExecution().simpleString())
+            return action(rows)
+
+        return record
+
+    with patch.multiple(
+        classic.DataFrame,
+        write=property(recording(classic.DataFrame.write.fget)),
+        checkpoint=recording(classic.DataFrame.checkpoint),
+        toArrow=recording(classic.DataFrame.toArrow),
+    ):
+        yield plans
+
+
 class SimulatedStop(Exception):
     """Stands for a job being killed."""
 

@@ -1,15 +1,17 @@
-"""The command line, from generated tables to stored results."""
+"""The command line, from raw tables to stored results."""
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from funnelmart import cli
 from funnelmart.config import MarketingConfig
-from funnelmart.jobs import all_jobs
+from funnelmart.jobs import all_jobs, expected_sql
+from funnelmart.plans.refresh import MARTS
 from funnelmart.sources.raw import SPEND_REPORTS
 from funnelmart.sources.warehouse import Warehouse
-from tests.support import deliver
+from tests.support import assert_same_table, deliver, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -24,22 +26,22 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
-def test_generated_tables_run_through_to_marts_models_and_reports(spark, tmp_path, capsys):
-    folders = ["--input", f"{tmp_path}/raw", "--output", f"{tmp_path}/out"]
-    cli.main(["generate", "--output", f"{tmp_path}/raw"])
+def test_raw_tables_run_through_to_marts_and_publications(spark, odd_tables, tmp_path, capsys):
+    output = ["--output", str(tmp_path)]
+    folders = ["--input", odd_tables, *output]
     cli.main(["run", "full_refresh", *folders, "--run-id", "first", "--show", "7"])
-    cli.main(["run", "budget_month_close", *folders])
     assert "revenue_model" in capsys.readouterr().out
-    warehouse = Warehouse(spark, tmp_path / "out")
-    sizes = {
-        "dim_campaigns": 5,
-        "fct_marketing_performance": 2_525,
-        "fct_marketing_budget_pacing": 2_525,
-        "fct_marketing_mmm_features": 505,
-        "cac_model": 8,
-        "budget_month_close": 85,
-    }
-    assert {table: warehouse.read(table).count() for table in sizes} == sizes
+    cli.main(["run", "budget_month_close", *folders])
+    stored = Warehouse(spark, tmp_path).read("budget_month_close")
+    assert_same_table(stored, run_sql(expected_sql("budget_month_close"), odd_tables))
+
+    cli.main(["compact", "fct_marketing_performance", *output])
+    cli.main(["refresh-mix", *output])
+    cli.main(["run", "mart_publish", *folders])
+    cli.main(["locate", *output])
+    paths = dict(line.split(": ") for line in capsys.readouterr().out.splitlines())
+    for name, mart in MARTS.items():
+        assert_same_table(pq.read_table(paths[name]), run_sql(expected_sql(mart.job), odd_tables))
 
 
 def test_an_option_of_another_job_is_refused(capsys):

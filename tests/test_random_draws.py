@@ -1,14 +1,12 @@
-"""Seeded draws, and the synthetic tables that are made of them."""
+"""Seeded draws have their shares and depend on nothing but their keys."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from funnelmart.operators.calendars import date_spine
 from funnelmart.operators.sampling import weighted_category
 from funnelmart.plans import sampling
-from funnelmart.sources import synthetic
-from funnelmart.sources.raw import BUDGETS, CONVERSIONS, CRM_EVENTS, SPEND_REPORTS
-from tests.support import assert_same_table, bag, day, expected_frame, run_sql
+from funnelmart.sources.raw import SPEND_REPORTS
+from tests.support import assert_same_table, bag, day, run_sql
 
 
 def assert_share(hits, share):
@@ -16,12 +14,6 @@ def assert_share(hits, share):
     assert abs(hits.sum() - len(hits) * share) <= 5 * (len(hits) * share * (1 - share)) ** 0.5
 
 
-def assert_fills(values, low, high):
-    """The values lie within the limits and come close to both."""
-    margin = (high - low) / 20
-    assert low <= values.min() <= low + margin and high - margin <= values.max() <= high
-
-
 @pytest.fixture(params=["large_tables", "odd_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
@@ -72,83 +64,3 @@ def test_date_spines_include_both_ends(spark):
     assert date_spine(spark, day("2025-01-02"), day("2025-01-01")).count() == 0
     months = date_spine(spark, day("2025-03-31"), day("2025-04-01"), "month")
     assert bag(months) == bag([(day("2025-03-01"), 1, 3), (day("2025-04-01"), 2, 4)])
-
-
-def test_generated_reports_follow_each_channels_pattern(spark):
-    generated = synthetic.gen_marketing_perf(synthetic.campaign_roster(spark, 20))
-    assert dict(generated.dtypes) == SPEND_REPORTS.columns
-    rows = generated.toPandas()
-    assert len(rows) == len(rows[["date", "campaign_id"]].drop_duplicates()) == 20 * 505
-    channels = dict(list(rows.groupby("channel")))
-    assert (rows.impressions.notna() == rows.channel.str.endswith("Ads")).all()
-    assert (rows.spend.isna() == rows.channel.isin(["Email", "Organic Search"])).all()
-    assert_fills(rows.impressions, 500, 30_499)
-    assert_fills(rows.clicks, 10, 809)
-    assert_fills(rows.sessions, 5, 604)
-    assert_fills(channels["LinkedIn Ads"].spend, 200, 2200)
-    assert_fills(channels["Google Ads"].spend, 100, 1600)
-    assert_fills(channels["Events"].query("spend > 0").spend, 500, 5500)
-    assert_share(channels["Events"].spend > 0, 0.08)
-    assert_share(rows.clicks.isna(), 0.03)
-    assert_share(rows.sessions.isna(), 0.02)
-
-
-def test_generated_budgets_follow_the_quarters_and_the_event_calendar(spark):
-    generated = synthetic.gen_campaign_budgets(synthetic.campaign_roster(spark, 500))
-    assert dict(generated.dtypes) == BUDGETS.columns
-    rows = generated.withColumn("month", F.month("budget_month")).toPandas()
-    assert len(rows) == 500 * 17
-
-    def budgets(condition):
-        return rows.query(condition).monthly_allocated_budget
-
-    assert_fills(budgets("channel == 'LinkedIn Ads' and month <= 3"), 12_000, 28_000)
-    assert_fills(budgets("channel == 'LinkedIn Ads' and 7 <= month <= 9"), 19_500, 58_500)
-    assert_fills(budgets("channel == 'Google Ads' and month >= 10"), 11_000, 33_000)
-    assert_fills(budgets("channel == 'Events' and month in (3, 6, 9, 11)"), 5_000, 20_000)
-    assert (budgets("channel == 'Events' and month not in (3, 6, 9, 11)") == 0).all()
-    assert (budgets("channel in ('Email', 'Organic Search')") == 0).all()
-
-
-def test_generated_conversions_have_revenue_exactly_when_won(spark):
-    ids = synthetic.id_range(spark, 10_000)
-    generated = synthetic.gen_conversions(ids)
-    assert dict(generated.dtypes) == CONVERSIONS.columns
-    assert_same_table(generated, synthetic.gen_conversions(ids.repartition(3)))
-    rows = generated.toPandas()
-    assert sorted(rows.conversion_id) == list(range(1, 10_001))
-    assert set(rows.campaign_id) == {101, 102, 103, 104, 105}
-    assert rows.user_id.str.fullmatch(r"USR-[1-9]\d{5}").all()
-    assert (rows.revenue.notna() == (rows.conversion_type == "Closed Won")).all()
-    assert_fills(rows.conversion_date, day("2025-01-01"), day("2026-02-24"))
-    assert_fills(rows.revenue, 500, 25_500)
-    for stage, weight in synthetic.STAGE_WEIGHTS.items():
-        assert_share(rows.conversion_type == stage, weight)
-
-
-def test_generated_customers_pay_unless_churned(spark):
-    generated = synthetic.gen_crm_events(synthetic.id_range(spark, 4_500))
-    assert dict(generated.dtypes) == CRM_EVENTS.columns
-    rows = generated.toPandas()
-    assert (rows.monthly_recurring_revenue.isna() == (rows.customer_status == "Churned")).all()
-    assert_fills(rows.status_change_date, day("2025-01-01"), day("2026-05-20"))
-    assert_fills(rows.monthly_recurring_revenue, 500, 4_999)
-    for status, weight in synthetic.STATUS_WEIGHTS.items():
-        assert_share(rows.customer_status == status, weight)
-
-
-def test_stand_ins_have_the_shape_of_the_real_tables(spark, odd_tables):
-    flights = expected_frame("campaign_day_grid", odd_tables)
-    days = list(zip(flights.campaign_id, flights.date))
-    reports = sampling.gen_marketing_perf(spark, odd_tables)
-    assert bag(reports.select("campaign_id", "date")) == bag(days)
-    budgets = sampling.gen_campaign_budgets(spark, odd_tables)
-    months = {(campaign, date.replace(day=1)) for campaign, date in days}
-    assert bag(budgets.select("campaign_id", "budget_month")) == bag(months)
-    for job, table, date in [
-        (sampling.gen_conversions, CONVERSIONS, "conversion_date"),
-        (sampling.gen_crm_events, CRM_EVENTS, "status_change_date"),
-    ]:
-        real, stand_in = table.read(spark, odd_tables).toPandas(), job(spark, odd_tables).toPandas()
-        assert stand_in.shape == real.shape
-        assert_fills(stand_in[date], real[date].dropna().min(), real[date].dropna().max())

@@ -5,13 +5,16 @@ import random
 import pytest
 
 from funnelmart.jobs import all_jobs, expected_sql
-from funnelmart.plans import loading, marts
-from funnelmart.plans.refresh import full_refresh
+from funnelmart.operators.performance import PERFORMANCE_COLUMNS
+from funnelmart.plans import loading
+from funnelmart.plans.refresh import MARTS, full_refresh, scheduled_refresh
 from funnelmart.sources import raw
 from funnelmart.sources.warehouse import Warehouse
+from funnelmart.upkeep.marts import Performance
 from tests.odd_tables import odd_rows
 from tests.support import (
     assert_same_table,
+    at_once,
     bag,
     deliver,
     expected_frame,
@@ -22,7 +25,20 @@ from tests.support import (
 )
 
 JOBS = all_jobs()
-INCREMENTAL = [f"{mart}_incremental_refresh" for mart in ("performance", "pacing", "cohort")]
+# The commit of a second refresh that comes after its changes are stored, but before they count.
+CRITICAL_COMMITS = {
+    "performance_incremental_refresh": 4,
+    "pacing_incremental_refresh": 2,
+    "cohort_incremental_refresh": 4,
+    "mmm_incremental_refresh": 6,
+}
+REBUILT_AS = {
+    "performance_incremental_refresh": "marketing_performance",
+    "pacing_incremental_refresh": "budget_pacing",
+    "cohort_incremental_refresh": "cohort_ltv_matrix",
+    "conversion_feed_merge": "conversion_feed_merge",
+    "spend_restatement_upsert": "spend_restatement_upsert",
+}
 
 
 def deliver_loaded(folder, since, until):
@@ -34,7 +50,7 @@ def deliver_loaded(folder, since, until):
             deliver(folder, table, rows)
 
 
-def test_full_refresh_resumes_after_a_stop(spark, odd_tables, tmp_path):
+def test_full_refresh_resumes_after_a_stop_and_is_never_rolled_back(spark, odd_tables, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     with stop_at_commit(4):
         full_refresh(spark, odd_tables, tmp_path, run_id="nightly")
@@ -60,6 +76,11 @@ def test_full_refresh_resumes_after_a_stop(spark, odd_tables, tmp_path):
         "cac_model": ("model", *totals("cac_training_set", "cac")),
     }
 
+    rebuilt = {name: warehouse.bookmark(name) for name in MARTS}
+    JOBS["performance_incremental_refresh"](spark, odd_tables, tmp_path)
+    scheduled_refresh(spark, odd_tables, tmp_path)
+    assert {name: warehouse.bookmark(name) for name in MARTS} == rebuilt
+
 
 def test_full_refresh_checks_every_input_before_writing(spark, tmp_path):
     deliver(tmp_path, raw.SPEND_REPORTS, [])
@@ -70,19 +91,57 @@ def test_full_refresh_checks_every_input_before_writing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize("name", INCREMENTAL)
-def test_refreshes_follow_deliveries_through_stops_and_repeats(spark, tmp_path, name):
-    def refresh():
-        return JOBS[name](spark, tmp_path, tmp_path / "out", first_cutoff=moment("2025-05-01"))
+@pytest.fixture(scope="module")
+def stopped_and_repeated(spark, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in CRITICAL_COMMITS}
+
+    def run(name):
+        folder = folders[name]
 
-    deliver_loaded(tmp_path, "", "2025-06-01")
-    refresh()
-    deliver_loaded(tmp_path, "2025-06-01", "9999")
-    with stop_at_commit(2 if name.startswith("cohort") else 1):
+        def refresh():
+            return JOBS[name](spark, folder, folder / "out", first_cutoff=moment("2025-05-01"))
+
+        deliver_loaded(folder, "", "2025-06-01")
         refresh()
-    expected = run_sql(expected_sql(name), tmp_path)
-    assert_same_table(refresh(), expected)
-    assert_same_table(refresh(), expected)
+        deliver_loaded(folder, "2025-06-01", "9999")
+        return folder, refresh
+
+    prepared = {name: outcome.result() for name, outcome in at_once(run, folders).items()}
+    for name, (_, refresh) in prepared.items():
+        with stop_at_commit(CRITICAL_COMMITS[name]):
+            refresh()
+    return folders, at_once(lambda name: [prepared[name][1]().toArrow() for _ in range(2)], folders)
+
+
+@pytest.mark.parametrize("name", CRITICAL_COMMITS)
+def test_refreshes_follow_deliveries_through_stops_and_repeats(stopped_and_repeated, name):
+    folders, outcomes = stopped_and_repeated
+    for result in outcomes[name].result():
+        assert_same_table(result, run_sql(expected_sql(name), folders[name]))
+
+
+@pytest.fixture(scope="module")
+def delivered_backwards(spark, tmp_path_factory):
+    """Half of the latest load comes first. Its other half follows, with all earlier loads."""
+    folder = tmp_path_factory.mktemp("backwards")
+    for is_first in (True, False):
+        for table, rows in odd_rows(seed=2):
+            if "loaded_at" in table.columns:
+                rows.sort(key=lambda row: row[-1], reverse=True)
+                half = sum(row[-1] == rows[0][-1] for row in rows) // 2
+                deliver(folder, table, rows[:half] if is_first else rows[half:])
+            elif is_first:
+                deliver(folder, table, rows)
+        outcomes = at_once(lambda name: JOBS[name](spark, folder, folder / name), REBUILT_AS)
+        results = {name: outcome.result() for name, outcome in outcomes.items()}
+    return folder, results
+
+
+@pytest.mark.parametrize("name", REBUILT_AS)
+def test_a_split_load_and_a_reverse_order_lose_no_row(delivered_backwards, name):
+    folder, results = delivered_backwards
+    rebuilt = run_sql(expected_sql(REBUILT_AS[name]), folder)
+    assert_same_table(results[name].select(rebuilt.column_names), rebuilt)
 
 
 def test_a_late_first_conversion_moves_a_user_and_a_new_label_reaches_old_cohorts(spark, tmp_path):
@@ -101,14 +160,16 @@ def test_a_late_first_conversion_moves_a_user_and_a_new_label_reaches_old_cohort
     )
 
 
-def test_a_refresh_writes_only_what_the_delivery_touches(spark, tmp_path):
+def test_a_refresh_lists_the_changed_rows_apart_from_the_table(spark, tmp_path):
     old = [(f"2025-05-{n:02d}", c, *[None] * 6, "2025-05-31") for n in range(1, 31) for c in (1, 2)]
     late = ("2025-05-28", 2, *[None] * 6, "2025-06-05")
     deliver(tmp_path, raw.SPEND_REPORTS.with_load_time, [*old, late])
     deliver(tmp_path, raw.CONVERSIONS.with_load_time, [])
     JOBS["performance_incremental_refresh"](spark, tmp_path, tmp_path / "out")
-    folders = Warehouse(spark, tmp_path / "out").folders(marts.PERFORMANCE_TABLE)
-    assert [spark.read.parquet(folder).count() for folder in folders] == [60, 4]
+    warehouse = Warehouse(spark, tmp_path / "out")
+    stored, changes = warehouse.read(Performance.name), warehouse.read(f"{Performance.name}_changes")
+    assert (stored.count(), changes.count()) == (61, 4)
+    assert stored.columns == PERFORMANCE_COLUMNS
 
 
 def test_feed_lines_are_all_accepted_or_quarantined_once(spark, odd_tables, tmp_path):
