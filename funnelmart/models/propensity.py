@@ -15,7 +15,6 @@ from funnelmart.session import materialize
 
 CHURN_HORIZON_DAYS = 90
 _RECENT_DAYS = 30
-_TRAINING_SNAPSHOTS = 2
 
 
 def score_opportunities(
@@ -64,14 +63,17 @@ def score_opportunities(
 def _paying_customers(events: DataFrame, cutoff: dt.date, config: MarketingConfig) -> DataFrame:
     """Paying customers as of each snapshot, with whether they churned within the horizon.
 
-    Snapshot 0 is taken at the cutoff, and snapshot n is n horizons before it.
+    Snapshot 0 is taken at the cutoff, and snapshot n is n horizons before it, as far back as a
+    customer's events go.
     """
+    horizons_back = F.ceil(F.datediff(F.lit(cutoff), "status_change_date") / CHURN_HORIZON_DAYS)
+    snapshots = F.sequence(F.lit(0), F.greatest(horizons_back.cast("int"), F.lit(0)))
     snapshot_date = F.lit(cutoff) - F.col("snapshot") * CHURN_HORIZON_DAYS
     days_ahead = F.col("days_ahead")
     is_past, is_churn = days_ahead < 0, has_status(config.statuses.churned)
     return (
         dated_events(events)
-        .withColumn("snapshot", F.explode(F.lit(list(range(_TRAINING_SNAPSHOTS + 1)))))
+        .withColumn("snapshot", F.explode(snapshots))
         .withColumn("days_ahead", F.datediff("status_change_date", snapshot_date))
         .where(is_past | (is_churn & (days_ahead < CHURN_HORIZON_DAYS)))
         .groupBy("user_id", "snapshot")
@@ -95,7 +97,7 @@ def _login_days(logins: DataFrame, cutoff: dt.date) -> DataFrame:
         return F.bit_count(F.bit_or(F.when(age.between(first, last), single_bit(age - first))))
 
     return (
-        logins.where(days_back.between(0, (_TRAINING_SNAPSHOTS + 1) * CHURN_HORIZON_DAYS - 1))
+        logins.where(days_back >= 0)
         .groupBy("user_id", F.floor(days_back / CHURN_HORIZON_DAYS).cast("int").alias("snapshot"))
         .agg(
             days_with_login(0, _RECENT_DAYS - 1).alias("recent_logins"),
@@ -109,7 +111,7 @@ def score_churn_risk(
 ) -> DataFrame:
     """Each customer who pays at the cutoff, with their chance of churning within 90 days.
 
-    The model learns from earlier snapshots whose horizons end before the cutoff, so later rows
+    The model learns from all earlier snapshots, whose horizons end before the cutoff, so later rows
     never affect a probability. ``churned`` tells what then happened, for checking the model.
     """
     features = {

@@ -5,6 +5,7 @@ campaign, from the day after their previous win through the day of this one. Win
 share a journey, so ``buyer`` and ``win_date`` identify it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -24,6 +25,9 @@ JOURNEY = ["buyer", "win_date"]
 TOUCH_ORDER = ["touched_at", "touchpoint_id"]
 PATH_SEPARATOR = " > "
 
+# A buyer with more events than this has their paths put together from slices, at any table size.
+_MAX_WHOLE_JOURNEY = 250_000
+
 
 def _touches_on_journeys(touches: DataFrame, wins: DataFrame, hot: HotKeys) -> DataFrame:
     """The touches that belong to a journey, each with that journey's ``win_date``.
@@ -49,11 +53,13 @@ def journey_events(
     touches: DataFrame,
     config: MarketingConfig = DEFAULT_CONFIG,
     buyer: str = "user_id",
+    max_rows: float = math.inf,
 ) -> tuple[DataFrame, HotKeys]:
     """All wins and the distinct touches of their journeys in one table, and the hot buyers.
 
     A row without a ``touchpoint_id`` holds the ``wins`` and ``revenue`` of one journey for the
     campaign named on those conversions. A win without a buyer or a date has a null in its key.
+    A buyer with more than ``max_rows`` events is always hot.
     """
     wins = conversions.where(is_win(config)).select(
         F.col(buyer).alias("buyer"),
@@ -64,7 +70,7 @@ def journey_events(
     tagged = touches.where(all_present(buyer, "campaign_id")).select(
         F.col(buyer).alias("buyer"), *TOUCH_ORDER, "campaign_id"
     )
-    hot = HotKeys.measure(wins.select("buyer").union(tagged.select("buyer")), ["buyer"])
+    hot = HotKeys.measure(wins.select("buyer").union(tagged.select("buyer")), ["buyer"], max_rows)
     events = wins.unionByName(_touches_on_journeys(tagged, wins, hot), allowMissingColumns=True)
     distinct = (
         clustered(events, JOURNEY, hot)
@@ -85,7 +91,8 @@ def _without_repeats(names: Column) -> Column:
 
 def _joined_up(pieces: GroupedData, order: Sequence[str]) -> DataFrame:
     """Join each group's pieces of a journey, in order, into one piece."""
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "steps")))
+    piece = F.when(F.size("steps") > 0, F.struct(*order, "steps"))
+    in_order = F.sort_array(F.collect_list(piece))
     return pieces.agg(
         F.flatten(in_order["steps"]).alias("steps"),
         F.sum("touches").alias("touches"),
@@ -157,17 +164,24 @@ def top_paths(
     top: int = 100,
 ) -> DataFrame:
     """The channel sequences that most often lead to a win. Equal neighbours count as one step."""
-    events, hot = journey_events(conversions, touches, config)
+    events, hot = journey_events(conversions, touches, config, max_rows=_MAX_WHOLE_JOURNEY)
     # Hot campaigns are measured on the inputs, which saves computing the events twice.
     mentions = touches.select("campaign_id").union(conversions.select("campaign_id"))
     hot_campaigns = HotKeys.measure(mentions, ["campaign_id"])
-    is_touch = F.isnotnull("touchpoint_id").cast("int")
-    steps = F.array_repeat(F.coalesce("channel", F.lit("Unknown")), is_touch)
+    is_touch, name = F.isnotnull("touchpoint_id"), F.col("name")
     named = attach_channel_to_events(events, campaigns, "left", hot_campaigns).select(
-        *JOURNEY, *TOUCH_ORDER, steps.alias("steps"), is_touch.alias("touches"), "wins", "revenue"
+        *JOURNEY,
+        *TOUCH_ORDER,
+        F.when(is_touch, F.coalesce("channel", F.lit("Unknown"))).alias("name"),
+        is_touch.cast("int").alias("touches"),
+        "wins",
+        "revenue",
     )
-    slices = slice_hot_groups(named, JOURNEY, TOUCH_ORDER, hot).groupBy(*JOURNEY, SLICE)
-    journeys = _joined_up(slices, TOUCH_ORDER)
+    # Only a touch that changes the channel is a step, so no array ever holds the others.
+    previous = F.lag(name).over(Window.partitionBy(*JOURNEY, SLICE).orderBy(*TOUCH_ORDER))
+    steps = F.array_repeat(name, (is_touch & ~name.eqNullSafe(previous)).cast("int"))
+    slices = slice_hot_groups(named, JOURNEY, TOUCH_ORDER, hot).withColumn("steps", steps)
+    journeys = _joined_up(slices.groupBy(*JOURNEY, SLICE), TOUCH_ORDER)
     if hot:
         journeys = _contending_journeys(materialize(journeys), top)
     ranking = [F.desc("wins"), F.asc("path")]

@@ -1,11 +1,10 @@
 """Markov attribution: weigh channels by how many wins would be lost without them.
 
 Spark reduces the touches to counts of steps from one channel to the next. What is then solved is a
-square system with one equation per channel, whatever the number of touches.
+square system with one equation per channel, in tiles, so there may be any number of labels.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
@@ -16,15 +15,8 @@ from funnelmart.operators.groups import look_back
 from funnelmart.operators.joins import lookup_join
 from funnelmart.operators.journeys import TOUCH_ORDER
 from funnelmart.operators.skew import HotKeys
-from funnelmart.session import materialize, small_frame
-
-# More labels than this are not a channel vocabulary but a fault in the source.
-MAX_CHANNELS = 2_000
-
-_RESULT_SCHEMA = (
-    "channel string, touches bigint, win_probability double, probability_without double, "
-    "removal_effect double, attributed_wins double"
-)
+from funnelmart.operators.tiled_chain import TILE_STATES, expected_visits
+from funnelmart.session import write_scratch
 
 
 def channel_steps(
@@ -66,42 +58,48 @@ def channel_steps(
     )
 
 
-def _solve_chain(steps: list[Row]) -> list[tuple]:
-    """The result rows for the given step counts. State 0 is the start of a path."""
-    channels = sorted({step.channel for step in steps})
-    state = {None: 0} | {channel: number for number, channel in enumerate(channels, 1)}
-    taken, winning = np.zeros((2, len(state), len(state)))
-    for step in steps:
-        taken[state[step.origin], state[step.channel]] = step.steps
-        winning[state[step.origin], state[step.channel]] = step.winning_steps
-
-    # Winners who enter a channel and do not go on to another one win from there.
-    visits, wins_from = taken.sum(axis=0), winning.sum(axis=0) - winning.sum(axis=1)
-    visits[0], wins_from[0] = taken[0].sum(), 0
-    expected_visits = np.linalg.inv(np.eye(len(state)) - taken / visits[:, None])
-    win_chance = expected_visits @ (wins_from / visits)
-
-    # Without a channel, the paths that would reach it and then win are lost.
-    lost = (expected_visits[0] / expected_visits.diagonal() * win_chance)[1:]
-    overall, winners = float(win_chance[0]), float(wins_from.sum())
-    return [
-        (
-            channel,
-            int(visits[state[channel]]),
-            overall,
-            max(overall - loss, 0.0),
-            min(loss / overall, 1.0) if winners else None,
-            winners * loss / float(lost.sum()) if winners else None,
+def _channel_totals(steps: DataFrame) -> DataFrame:
+    """Per channel: its touches, the paths that start there and the winning ones that end there."""
+    starts = F.when(F.isnull("origin"), F.col("steps")).otherwise(0)
+    entering = steps.select("channel", "steps", starts.alias("starts"), "winning_steps")
+    leaving = steps.select("origin", F.lit(0), F.lit(0), -F.col("winning_steps"))
+    return (
+        entering.union(leaving.where(F.isnotnull("origin")))
+        .groupBy("channel")
+        .agg(
+            F.sum("steps").alias("touches"),
+            F.sum("starts").alias("starts"),
+            F.sum("winning_steps").alias("wins"),
         )
-        for channel, loss in zip(channels, lost.clip(min=0).tolist())
-    ]
+    )
 
 
-def removal_effects(steps: DataFrame) -> DataFrame:
-    """Each channel's removal effect and share of the wins, from the result of ``channel_steps``."""
-    steps = materialize(steps)
-    channels = steps.select("channel").distinct().count()
-    if channels > MAX_CHANNELS:
-        raise ValueError(f"Found {channels} channel labels, more than {MAX_CHANNELS}")
-    rows = _solve_chain(steps.collect()) if channels else []
-    return small_frame(steps.sparkSession, rows, _RESULT_SCHEMA)
+def removal_effects(steps: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
+    """Each channel's removal effect and share of the wins, from the result of ``channel_steps``.
+
+    Without a channel, the paths that would reach it and then win are lost. The chain visits each
+    state as often as the real paths do, so the paths that reach a channel are its touches over the
+    visits that one arrival leads to.
+    """
+    steps = write_scratch(steps)
+    channels = write_scratch(_channel_totals(steps))
+    paths, winners = channels.agg(F.sum("starts"), F.sum("wins")).first()
+    # The state of a win has no name.
+    moves = steps.select("origin", F.col("channel").alias("target"), "steps").union(
+        channels.select("channel", F.lit(None), "wins")
+    )
+    chances = moves.join(channels.withColumnRenamed("channel", "origin"), "origin").select(
+        "origin", "target", (F.col("steps") / F.col("touches")).alias("chance")
+    )
+    visits = expected_visits(chances, tile_states).withColumnRenamed("state", "channel")
+    lost = F.col("touches") / F.col("own_visits") * F.greatest("final_visits", F.lit(0.0))
+    losses = write_scratch(channels.join(visits, "channel").withColumn("lost", lost))
+    lost, winners = F.col("lost"), F.lit(winners).cast("double")
+    return losses.select(
+        "channel",
+        "touches",
+        (winners / paths).alias("win_probability"),
+        (F.greatest(winners - lost, F.lit(0.0)) / paths).alias("probability_without"),
+        F.try_divide(F.least(lost, winners), winners).alias("removal_effect"),
+        F.try_divide(winners * lost, losses.agg(F.sum(lost)).scalar()).alias("attributed_wins"),
+    )

@@ -7,6 +7,7 @@ windows do not, so they ask ``HotKeys`` which keys to split. Results are the sam
 
 import logging
 import math
+import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -52,19 +53,23 @@ class HotKeys:
     partitions: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count ``rows`` by bucket, and plan parts of half the size from which a bucket is hot."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> "HotKeys":
+        """Count ``rows`` by bucket, and plan parts of half the size from which a key is hot.
+
+        That size follows the table and the number of partitions, but never exceeds ``max_rows``.
+        A bucket is hot when it holds that many rows more than the median bucket.
+        """
         partitions = shuffle_partitions(rows.sparkSession)
         buckets = min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
         counts = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
         total = sum(counts.values())
-        oversized = max(total / partitions / 2, 4 * total / buckets)
-        slow = min(total * _SLOW_SHARE, _SLOW_ROWS)
-        limit = max(oversized, slow, min_hot_rows(rows.sparkSession))
+        usual = statistics.median(counts.get(bucket, 0) for bucket in range(buckets))
+        oversized, slow = total / partitions / 2, min(total * _SLOW_SHARE, _SLOW_ROWS)
+        limit = min(max(oversized, slow, min_hot_rows(rows.sparkSession)), max_rows)
         splits = {
             bucket: math.ceil(2 * count / limit)
             for bucket, count in counts.items()
-            if count > limit
+            if count - usual > limit
         }
         if splits:
             log.info("Splitting about %d hot values of %s", len(splits), ", ".join(keys))

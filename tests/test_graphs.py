@@ -10,10 +10,10 @@ import pytest
 from funnelmart.jobs import expected_sql
 from funnelmart.operators.identity import connected_components, identity_links
 from funnelmart.operators.journeys import top_paths
-from funnelmart.operators.markov import removal_effects
+from funnelmart.operators.markov import channel_steps, removal_effects
 from funnelmart.plans.attribution import attribution_markov
 from funnelmart.sources.raw import CONTACTS, CONVERSIONS, TOUCHPOINTS
-from tests.support import bag, frame, moment, run_sql
+from tests.support import assert_same_table, bag, frame, moment, run_sql
 
 STEPS = "origin string, channel string, steps bigint, winning_steps bigint"
 
@@ -60,6 +60,19 @@ def test_paths_of_sliced_journeys_are_ranked_like_any_other(spark, top):
     assert bag(paths) == bag(expected[:top])
 
 
+def test_a_journey_of_a_million_touches_gives_its_whole_path(spark):
+    touches = spark.range(1_000_000).selectExpr(
+        "id AS touchpoint_id",
+        "'busy' AS user_id",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-01-01') AS touched_at",
+        "1 + (id div 1000) % 2 AS campaign_id",
+    )
+    wins = frame(spark, CONVERSIONS, [(1, "2025-02-01", None, "busy", "Closed Won", 10)])
+    channels = frame(spark, "campaign_id bigint, channel string", [(1, "Ads"), (2, "Email")])
+    path = " > ".join(["Ads", "Email"] * 500)
+    assert bag(top_paths(wins, touches, channels)) == bag([(1, path, 1, 10, 1_000_000)])
+
+
 def chance_of_a_win(paths, without=None):
     """Follow the chain's probabilities until they settle."""
     steps = Counter(step for path in paths for step in pairwise(path))
@@ -106,3 +119,21 @@ def test_removal_effects(spark, request, tables):
 def test_removal_effects_are_null_when_nobody_wins(spark):
     steps = frame(spark, STEPS, [(None, "Email", 2, 0), ("Email", "Email", 1, 0)])
     assert bag(removal_effects(steps)) == bag([("Email", 3, 0, 0, None, None)])
+
+
+def test_a_chain_of_thousands_of_labels_is_solved_in_tiles(spark):
+    # Two paths start at each channel of a ring and go on to the next one, where one of them wins.
+    size = 2100
+    ring = [(f"c{n}", f"c{(n + 1) % size}", 2, 1) for n in range(size)]
+    starts = [(None, origin, 2, 1) for origin, *_ in ring]
+    rows = removal_effects(frame(spark, STEPS, ring + starts)).collect()
+    assert len({row.channel for row in rows}) == size
+    expected = pytest.approx((4, 0.5, 0.5 - 1 / size, 2 / size, 1))
+    assert all(tuple(row)[1:] == expected for row in rows)
+
+
+def test_the_size_of_the_tiles_changes_no_removal_effect(spark, odd_tables):
+    inputs = (table.read(spark, odd_tables) for table in (CONVERSIONS, TOUCHPOINTS))
+    channels = frame(spark, "campaign_id bigint, channel string", [(n, str(n)) for n in range(9)])
+    steps = channel_steps(*inputs, channels)
+    assert_same_table(removal_effects(steps, tile_states=4), removal_effects(steps))
