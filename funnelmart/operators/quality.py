@@ -59,11 +59,18 @@ def check_rows(rows: DataFrame, table: str, tests: RowTests) -> DataFrame:
     return _outcomes(rows, table, failures, F.count("*"))
 
 
-def check_unique(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    """Fail the rows beyond the first of each key. Keys with a null are not compared."""
-    surplus = total(F.when(all_present(*key), F.col("count") - 1))
-    failures = {("unique", ",".join(key)): surplus}
-    return _outcomes(rows.groupBy(*key).count(), table, failures, total("count"))
+def check_unique(rows: DataFrame, table: str, key: Sequence[str], tests: RowTests) -> DataFrame:
+    """Fail the rows beyond the first of each key, and run row tests in the same scan.
+
+    Keys with a null are not compared.
+    """
+    names = {test: "_".join(test) for test in tests}
+    counted = rows.groupBy(*key).agg(
+        F.count("*").alias("count"), *(F.count_if(tests[test]).alias(names[test]) for test in tests)
+    )
+    failures = {test: total(name) for test, name in names.items()}
+    failures["unique", ",".join(key)] = total(F.when(all_present(*key), F.col("count") - 1))
+    return _outcomes(counted, table, failures, total("count"))
 
 
 def check_relationship(rows: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
@@ -96,10 +103,8 @@ def check_sources(
         | present_exactly_when("monthly_recurring_revenue", pays)
     )
     results = [
-        check_rows(reports, SPEND_REPORTS.name, report_tests),
-        check_unique(reports, SPEND_REPORTS.name, ["date", "campaign_id"]),
-        check_rows(conversions, CONVERSIONS.name, conversion_tests),
-        check_unique(conversions, CONVERSIONS.name, ["conversion_id"]),
+        check_unique(reports, SPEND_REPORTS.name, ["date", "campaign_id"], report_tests),
+        check_unique(conversions, CONVERSIONS.name, ["conversion_id"], conversion_tests),
         check_relationship(conversions, CONVERSIONS.name, "campaign_id", reports),
         check_rows(crm_events, CRM_EVENTS.name, crm_tests),
         check_relationship(budgets, BUDGETS.name, "campaign_id", reports),

@@ -3,6 +3,7 @@
 The marts read the raw tables instead, because they must tell "not reported" from zero.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,18 @@ def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(all_present(*keys))
 
 
-def _strict_cast(column: str, kind: str) -> Column:
-    """A cast that fails on a value it cannot convert, whether or not ANSI mode is on."""
+def _strict_cast(column: str, found: str, kind: str) -> Column:
+    """A cast that fails on a value it cannot convert, whether or not ANSI mode is on.
+
+    A fraction is not a whole number, and neither NaN nor infinity is an amount.
+    """
+    if found == kind != "double":
+        return F.col(column)
     typed = F.col(column).try_cast(kind)
+    if kind == "double":
+        typed = F.when(F.abs(typed) < math.inf, typed)
+    elif kind == "bigint" and found.startswith(("float", "double", "decimal")):
+        typed = F.when(F.col(column) % 1 == 0, typed)
     problem = F.concat(F.lit(f"Cannot read {column} as {kind}: "), F.col(column).cast("string"))
     return F.when(F.isnotnull(column), F.coalesce(typed, F.raise_error(problem)))
 
@@ -34,7 +44,7 @@ def cast_and_fill(
     found = dict(rows.dtypes)
 
     def typed(column: str, kind: str) -> Column:
-        value = F.col(column) if found[column] == kind else _strict_cast(column, kind)
+        value = _strict_cast(column, found[column], kind)
         return F.coalesce(value, F.lit(defaults[column])) if column in defaults else value
 
     return rows.select(*(typed(column, kind).alias(column) for column, kind in types.items()))

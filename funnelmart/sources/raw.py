@@ -80,19 +80,27 @@ class RawTable:
         """The table as a stream of arriving files, read with the declared schema.
 
         Files that are already there are checked first, since a missing column would read as null.
+        Where they hold a type that Parquet cannot widen, such as a decimal, it is read and cast.
         """
+        stored = {}
         try:
-            self.read(spark, input_dir)
+            self.conform(existing := self.scan(spark, input_dir))
+            stored = {column: kind for column, kind in existing.dtypes if kind != "void"}
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        reader = spark.readStream.schema(self.schema)
+        readable = {
+            column: kind if kind == "bigint" else stored.get(column, kind)
+            for column, kind in self.columns.items()
+        }
+        reader = spark.readStream.schema(RawTable(self.name, readable).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream's path must be a folder or a pattern, so a single file goes in as a pattern.
         parent, _, entry = self.path(input_dir).rpartition("/")
         is_file = Folder(spark, parent).has_file(entry)
-        return reader.parquet(f"{parent}/{{{entry}}}" if is_file else self.path(input_dir))
+        path = f"{parent}/{{{entry}}}" if is_file else self.path(input_dir)
+        return self.conform(reader.parquet(path))
 
 
 SPEND_REPORTS = RawTable(
@@ -215,3 +223,10 @@ CONVERSION_FEED = RawTable(
         **dict.fromkeys(CONVERSIONS.columns, "string"),
     },
 )
+
+
+def market_days(channels: Iterable[str]) -> RawTable:
+    """The table of each reseller market's daily revenue, with its spend on the given channels."""
+    spend = {f"spend_{channel}": "double" for channel in channels}
+    columns = {"market_id": "bigint", "date": "date", "total_revenue": "double", **spend}
+    return RawTable("market_mix_raw", columns)

@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from funnelmart.operators.staging import stage_conversions
-from funnelmart.plans import dashboards, marts
+from funnelmart.plans import dashboards, incremental, marts
 from funnelmart.session import CHECKPOINT_DIR, shared_folder
 from funnelmart.sources.raw import BUDGETS, CONVERSIONS, LOGINS, SPEND_REPORTS, SchemaError
-from funnelmart.sources.warehouse import MAX_PENDING_MERGES, Warehouse
-from tests.support import bag, day, deliver, frame, session_settings, stop_at_commit
+from funnelmart.sources.warehouse import COMBINE_AT, Warehouse
+from funnelmart.upkeep.marts import Pacing
+from tests.support import at_once, bag, day, deliver, frame, session_settings, stop_at_commit
 
 PAIRS = "key bigint, value string"
 UNTYPED_CONVERSIONS = ", ".join(f"{column} string" for column in CONVERSIONS.columns)
@@ -58,6 +59,23 @@ def test_staging_casts_strictly(spark):
         stage_conversions(good.drop("revenue"))
 
 
+@pytest.mark.usefixtures("either_ansi_mode")
+@pytest.mark.parametrize(
+    ("column", "value"),
+    [
+        ("conversion_id", "7.9d"),
+        ("campaign_id", "7.9"),
+        ("revenue", "'NaN'"),
+        ("revenue", "double('-inf')"),
+    ],
+)
+def test_staging_refuses_fractional_ids_and_money_that_is_not_finite(spark, column, value):
+    good = frame(spark, CONVERSIONS, [(7, "2025-01-01")]).withColumn("campaign_id", F.lit(7.0))
+    assert stage_conversions(good).first().campaign_id == 7
+    with pytest.raises(PySparkException, match=f"Cannot read {column}"):
+        stage_conversions(good.withColumn(column, F.expr(value))).collect()
+
+
 def test_scratch_space_is_where_the_session_says(spark):
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={CHECKPOINT_DIR: "hdfs:///scratch"}, sparkContext=cluster)
@@ -100,10 +118,10 @@ def test_merge_replaces_inserts_and_deletes_by_key(spark, warehouse):
 
 
 def test_many_merges_are_combined_without_rewriting_the_table(spark, warehouse):
-    expected = {key: "stored" for key in range(20)}
+    expected = {key: f"stored {key}" for key in range(5000)}
     warehouse.replace("pairs", frame(spark, PAIRS, expected.items()))
     [base] = warehouse.folders("pairs")
-    for step in range(MAX_PENDING_MERGES + 2):
+    for step in range(COMBINE_AT + 2):
         changes = {step % 3: f"step {step}", 19 - step: None}
         expected |= changes
         rows = frame(spark, PAIRS, changes.items())
@@ -114,7 +132,37 @@ def test_many_merges_are_combined_without_rewriting_the_table(spark, warehouse):
 
     warehouse.compact("pairs")
     assert bag(spark.read.parquet(*warehouse.folders("pairs"))) == remaining
-    assert warehouse.bookmark("pairs") == {"n": MAX_PENDING_MERGES + 1}
+    assert warehouse.bookmark("pairs") == {"n": COMBINE_AT + 1}
+
+
+def test_folders_stay_few_over_fifty_batches(spark, warehouse):
+    def most_folders(name):
+        counts = []
+        for batch in range(50):
+            rows = spark.range(100 * batch, 100 * batch + 100, numPartitions=1)
+            if name == "merged":
+                warehouse.merge(name, rows, ["id"])
+            else:
+                warehouse.append(name, rows)
+            counts.append(len(warehouse.folders(name)))
+        return max(counts)
+
+    for name, outcome in at_once(most_folders, ["merged", "appended"]).items():
+        assert outcome.result() <= 2 * COMBINE_AT
+        assert bag(warehouse.read(name)) == bag(spark.range(5000))
+        assert spark.read.parquet(warehouse.folders(name)[0]).count() > 1500
+
+
+def test_only_partitions_with_changes_are_rewritten(spark, warehouse):
+    stored = frame(spark, PAIRS, [(1, "a"), (2, "b"), (11, "c"), (21, "d")])
+    warehouse.replace("pairs", stored, partition_by="string(key div 10)")
+    first, second, third = warehouse.folders("pairs")
+    changes = frame(spark, PAIRS, [(1, "new"), (21, None)])
+    warehouse.rewrite_partitions("pairs", changes, ["key"], delete_when=F.isnull("value"))
+    assert bag(warehouse.read("pairs")) == bag([(1, "new"), (2, "b"), (11, "c")])
+    assert bag(warehouse.read("pairs", {"1", "2"})) == bag([(11, "c")])
+    assert second in warehouse.folders("pairs")
+    assert warehouse.superseded_folders("pairs") == [first, third]
 
 
 def test_appended_rows_survive_a_later_merge_of_other_keys(spark, warehouse):
@@ -129,12 +177,14 @@ def test_reading_an_unknown_table_fails_clearly(warehouse):
         warehouse.read("nothing")
 
 
-def test_two_budgets_for_a_month_fail_the_pacing_job(spark, tmp_path, warehouse):
-    deliver(tmp_path, SPEND_REPORTS, [("2025-01-05", 1, "Events")])
+@pytest.mark.parametrize("job", [marts.budget_pacing, incremental.budget_change_refresh])
+@pytest.mark.parametrize("reports", [[], [("2025-01-05", 1, "Events")]])
+def test_two_budgets_for_a_month_fail_the_pacing_jobs(spark, tmp_path, warehouse, job, reports):
+    deliver(tmp_path, SPEND_REPORTS, reports)
     deliver(tmp_path, BUDGETS, [("2025-02-01", 7, None, 10), ("2025-02-01", 7, None, 20)])
     with pytest.raises(Exception, match="Campaign 7 has more than one budget for 2025-02-01"):
-        marts.budget_pacing(spark, tmp_path, warehouse.root)
-    assert not warehouse.exists(marts.PACING_TABLE)
+        job(spark, tmp_path, warehouse.root)
+    assert not warehouse.exists(Pacing.name)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -1,5 +1,6 @@
 """Streams pick up where they stopped, whenever that was."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,16 @@ from funnelmart.sources.raw import CONVERSIONS, TOUCHPOINTS, RawTable, SchemaErr
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming import conversions, touches
 from tests.odd_tables import odd_rows
-from tests.support import assert_same_table, bag, deliver, frame, moment, run_sql, stop_at_commit
+from tests.support import (
+    assert_same_table,
+    bag,
+    deliver,
+    frame,
+    moment,
+    recorded_plans,
+    run_sql,
+    stop_at_commit,
+)
 
 JOBS = all_jobs()
 
@@ -65,6 +75,43 @@ def test_a_late_touch_fuses_two_sessions(spark, tmp_path):
     assert bag(sessions) == bag([("u", nine, ten, 3, None, "/a")])
 
 
+def test_a_session_that_outlasts_its_month_still_takes_in_touches(spark, tmp_path):
+    times = ["2025-01-31T23:20", "2025-01-31T23:45", "2025-02-01T00:15", "2025-02-01T00:45"]
+    for numbers in ([0, 1], [2], [3]):
+        deliver(tmp_path, TOUCHPOINTS, [(number, "u", times[number]) for number in numbers])
+        sessions = touches.stream_touch_sessions(spark, tmp_path, tmp_path / "out")
+    assert bag(sessions) == bag([("u", moment(times[0]), moment(times[3]), 4, None, None)])
+
+
+@pytest.mark.parametrize(
+    ("name", "months"),
+    [
+        ("stream_conversion_dedup", {"06"}),
+        ("stream_touch_sessions", {"06"}),
+        ("stream_last_touch", {"05", "06", "07"}),
+    ],
+)
+def test_a_batch_reads_only_the_stored_months_around_it(spark, tmp_path, name, months):
+    def run(days):
+        deliver(tmp_path, CONVERSIONS, [(n, f"2025-{n:02d}-{d}", 7, "u") for n, d in days])
+        deliver(tmp_path, TOUCHPOINTS, [(n * d, "u", f"2025-{n:02d}-{d}T12:00", 7) for n, d in days])
+        return JOBS[name](spark, tmp_path, tmp_path / "out")
+
+    run([(month, 15) for month in (1, 5, 6, 7, 12)])
+    with recorded_plans() as plans:
+        result = run([(6, 16)])
+    filters = " ".join(re.findall(r"PartitionFilters: \[(.*?)\]", " ".join(plans)))
+    assert set(re.findall(r"2025-(\d\d)-01", filters)) == months
+    assert_same_table(result, run_sql(expected_sql(name), tmp_path))
+
+
+def test_a_stream_reads_the_types_that_a_batch_job_accepts(spark, tmp_path):
+    rows = frame(spark, CONVERSIONS, [(1, "2025-01-01", 7, "u", "Closed Won", 12.5)])
+    narrow = {"revenue": rows.revenue.cast("decimal(9, 2)"), "campaign_id": rows[2].cast("int")}
+    rows.withColumns(narrow).write.parquet(CONVERSIONS.path(tmp_path))
+    assert_same_table(conversions.stream_daily_funnel(spark, tmp_path), daily_funnel(rows))
+
+
 def test_a_touch_that_arrives_after_its_conversion_still_counts(spark, tmp_path):
     def last_touches():
         matches = touches.stream_last_touch(spark, tmp_path, tmp_path / "out")
