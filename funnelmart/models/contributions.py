@@ -1,184 +1,147 @@
-"""A marketing-mix model that splits daily revenue into a baseline and channel contributions.
+"""Marketing-mix models that split daily revenue into a baseline and channel contributions.
 
-    revenue = the weekday's baseline + sum over channels of weight * hill(adstock(exposure))
+    revenue = baseline + sum over channels of weight * hill(adstock(exposure))
 
-Exposure is spend, or sessions for a zero-cost channel. Each channel's decay, half-saturation point
-and curve shape are learned from a fixed grid of candidates, and its weight may not be negative.
-Spark computes all candidate curves and their correlations on the training days. The search then
-needs only that matrix, whose size is set by the grid and not by the data.
+Each series, such as a market, gets a model of its own, fitted by one task on at most a calendar's
+worth of days. Rolling validation within the training days decides whether the channels, weekdays, a
+trend and a yearly season earn their place, so the later days play no part in any choice. A model is
+a table of terms, which Spark applies with windows.
 """
 
+import math
 from collections.abc import Sequence
-from itertools import product
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig, MixChannel
-from funnelmart.functions.columns import add_up, total
+from funnelmart.functions.columns import total
 from funnelmart.functions.dates import DAYS_PER_WEEK
 from funnelmart.functions.labels import in_mix_channel
 from funnelmart.functions.money import money_sum
 from funnelmart.functions.response import hill
-from funnelmart.models.response import DECAY_PERCENTAGES, adstock_by_decay
+from funnelmart.models.curve_search import CARRY_OVER_WEEKS, Curve, fit_series
 from funnelmart.models.training import REVENUE_LABEL, sequential_split
-from funnelmart.session import materialize
+from funnelmart.operators.calendars import fill_gaps
+from funnelmart.operators.mix import with_weeks_of_adstock
+from funnelmart.session import share_library, shuffle_partitions
 
 BASELINE = "baseline"
 RESIDUAL = "residual"
-
-# Half-saturation points are multiples of the channel's mean adstock on the training days.
-_HALF_SATURATION_MULTIPLES = (0.5, 1.0, 2.0, 4.0)
-_SHAPES = (1.0, 2.0)
-_CARRY_OVER_WEEKS = 8
-_MIN_IMPROVEMENT = 1e-9
-
-
-class _Fit(NamedTuple):
-    unexplained: float
-    weights: dict[int, float]
+SERIES = "series"
+
+_WEEKDAYS = {f"weekday_{day}": day for day in range(2, DAYS_PER_WEEK + 1)}
+_WEEKLY, _SEASON = ["intercept", *_WEEKDAYS], ["season_sine", "season_cosine"]
+# The baselines to choose from, simplest first.
+_BASELINES = [
+    ["intercept"],
+    _WEEKLY,
+    [*_WEEKLY, "trend"],
+    [*_WEEKLY, *_SEASON],
+    [*_WEEKLY, *_SEASON, "trend"],
+]
+_NUMBERS = dict.fromkeys(["weight", *Curve._fields], pa.float64())
+_TERMS = pa.schema({SERIES: pa.int64(), "term": pa.string(), **_NUMBERS})
+
+
+def _baseline_terms() -> dict[str, Column]:
+    years = F.unix_date("date") / 365.25
+    return {
+        "intercept": F.lit(1.0),
+        **{name: (F.dayofweek("date") == day).cast("double") for name, day in _WEEKDAYS.items()},
+        "trend": years,
+        "season_sine": F.sin(math.tau * years),
+        "season_cosine": F.cos(math.tau * years),
+    }
 
 
-def _daily_exposure(performance: DataFrame, config: MarketingConfig) -> DataFrame:
-    """Per date, revenue and one exposure column per channel suffix, split in time."""
+def company_days(performance: DataFrame, config: MarketingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The performance fact as one series. Exposure is spend, or sessions if a channel is free."""
 
     def exposure(channel: MixChannel) -> Column:
         if channel.label in config.zero_cost_channels:
             return total(F.when(in_mix_channel(channel), F.col("sessions")))
         return money_sum(F.when(in_mix_channel(channel), F.col("spend")))
 
-    exposures = (
-        F.greatest(exposure(channel), F.lit(0.0)).alias(channel.suffix)
-        for channel in config.mix_channels
-    )
-    days = (
+    exposures = (exposure(channel).alias(channel.suffix) for channel in config.mix_channels)
+    return (
         performance.where(F.isnotnull("date"))
         .groupBy("date")
         .agg(money_sum("attributed_revenue").alias(REVENUE_LABEL), *exposures)
+        .withColumn(SERIES, F.lit(0).cast("long"))
     )
-    return sequential_split(days, config.eval_fraction)
 
 
-def _candidate_curves(days: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Per date, the ``curves`` of all candidates, sorted by channel and then by parameters."""
-    signals = {suffix: suffix for suffix in suffixes}
-    typical = F.avg(F.when(F.col("is_train"), F.col("adstock"))).over(
-        Window.partitionBy("channel", "decay_pct")
-    )
-    grid = (
-        F.struct(F.lit(multiple).alias("multiple"), F.lit(shape).alias("shape"))
-        for multiple, shape in product(_HALF_SATURATION_MULTIPLES, _SHAPES)
-    )
-    half_saturation = (F.col("typical") * F.col("multiple")).alias("half_saturation")
-    response = F.zeroifnull(hill("adstock", half_saturation, F.col("shape"))).alias("response")
-    curve = F.struct("channel", "decay", "multiple", "shape", half_saturation, response)
-    return (
-        adstock_by_decay(days, signals, DECAY_PERCENTAGES, _CARRY_OVER_WEEKS)
-        .join(days.select("date", "is_train"), "date")
-        .withColumn("typical", typical)
-        .select("*", F.inline(F.array(*grid)))
-        .groupBy("date")
-        .agg(F.sort_array(F.collect_list(curve)).alias("curves"))
-    )
-
-
-def _controls() -> list[Column]:
-    """The baseline's terms: an effect for each weekday but Sunday.
+def model_calendar(days: DataFrame, channels: Sequence[str], eval_fraction: float) -> DataFrame:
+    """Prepare one row per series and date, with revenue and each channel's exposure.
 
-    There is no trend, because over a year or two it would pick up the season and extend it.
+    Null and negative exposures count as 0. The latest days of each series are held out. Missing
+    days that spend still carries over to are added, with a null ``is_train``.
     """
-    return [(F.dayofweek("date") == day).cast("double") for day in range(2, DAYS_PER_WEEK + 1)]
+    exposures = (F.greatest(name, F.lit(0.0)).alias(name) for name in channels)
+    side = F.when(F.col("is_train"), 1).otherwise(-1).alias("side")
+    split = sequential_split(days, eval_fraction, series=[SERIES])
+    known = split.select(SERIES, "date", REVENUE_LABEL, side, *exposures)
+    dense = fill_gaps(known, [SERIES], "date", at_most=CARRY_OVER_WEEKS * DAYS_PER_WEEK)
+    return dense.withColumn("is_train", F.nullifzero("side") > 0).drop("side")
 
 
-def _search(correlation: np.ndarray, controls: range, channels: Sequence[range]) -> _Fit:
-    """Pick at most one candidate per channel, changing one channel at a time until nothing helps.
+def fit_mix_models(calendar: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Each series' terms with their weights, and with the curve of each channel that has an effect.
 
-    Arguments and result refer to variables by their place in ``correlation``; the label is at 0.
+    A series without a training day that has revenue gets no terms.
     """
+    share_library(calendar.sparkSession)
+    names = [*_baseline_terms(), *channels]
 
-    def fit(picks: Sequence[int | None]) -> _Fit:
-        terms = [*controls, *(pick for pick in picks if pick is not None)]
-        to_label = correlation[terms, 0]
-        weights = np.linalg.lstsq(correlation[np.ix_(terms, terms)], to_label, rcond=1e-10)[0]
-        feasible = (weights[len(controls) :] > 0).all()
-        return _Fit(1 - weights @ to_label if feasible else np.inf, dict(zip(terms, weights)))
-
-    picks: list[int | None] = [None] * len(channels)
-    while True:
-        trials = (
-            [*picks[:place], candidate, *picks[place + 1 :]]
-            for place, candidates in enumerate(channels)
-            for candidate in (None, *candidates)
-        )
-        best = min(trials, key=lambda trial: fit(trial).unexplained)
-        if fit(best).unexplained > fit(picks).unexplained - _MIN_IMPROVEMENT:
-            return fit(picks)
-        picks = best
-
-
-def _fit_weights(
-    training: DataFrame, controls: range, channels: Sequence[range]
-) -> tuple[float, dict[int, float]]:
-    """The intercept, and the weights of the chosen elements of ``variables`` in their own units."""
-    if training.limit(2).count() < 2:
-        raise ValueError("Cannot fit the marketing-mix model: it needs two training days or more")
-    vectors = training.select(array_to_vector("variables").alias("vector"))
-    mean, spread = (
-        summary.toArray()
-        for summary in vectors.agg(
-            Summarizer.mean(F.col("vector")), Summarizer.std(F.col("vector"))
-        ).first()
-    )
-    correlation = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
-    weights = {
-        term: float(weight * spread[0] / spread[term])
-        for term, weight in _search(correlation, controls, channels).weights.items()
-        if spread[term] > 0
-    }
-    return float(mean[0] - sum(weights[term] * mean[term] for term in weights)), weights
+    def fit_terms(days: pa.Table) -> pa.Table:
+        days = days.sort_by("date")
+        usable = days["is_train"].fill_null(False).to_numpy() & days[REVENUE_LABEL].is_valid()
+        columns = {name: days[name].to_numpy() for name in names}
+        terms = fit_series(days[REVENUE_LABEL].to_numpy(), usable, columns, _BASELINES, channels)
+        rows = [
+            {SERIES: days[SERIES][0], "term": term, "weight": weight, **curve._asdict()}
+            for term, weight, curve in (terms if usable.any() else [])
+        ]
+        return pa.Table.from_pylist(rows, _TERMS)
+
+    tasks = calendar.repartition(shuffle_partitions(calendar.sparkSession), SERIES)
+    series = tasks.withColumns(_baseline_terms()).groupBy(SERIES)
+    return series.applyInArrow(fit_terms, from_arrow_schema(_TERMS))
 
 
 def channel_contributions(
-    performance: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
+    calendar: DataFrame, terms: DataFrame, channels: Sequence[str]
 ) -> DataFrame:
-    """One row per date and component: the baseline, each mix channel, and the residual.
+    """One row per series, date and component: the baseline, each channel, and the residual.
 
     A date's contributions add up to its revenue. A channel's rows also show its exposure and its
-    learned parameters, which are null if no curve with a positive weight improves the fit.
+    curve, which is null if the model gives the channel no effect.
     """
-    suffixes = sorted(channel.suffix for channel in config.mix_channels)
-    days = materialize(_daily_exposure(performance, config))
-    variables = F.concat(F.array(REVENUE_LABEL, *_controls()), "curves.response")
-    days = materialize(
-        days.join(_candidate_curves(days, suffixes), "date").withColumn("variables", variables)
+    is_channel, day = F.col("term").isin(*channels), [SERIES, "date", REVENUE_LABEL, "is_train"]
+    values = (
+        calendar.withColumns(_baseline_terms())
+        .unpivot(day, [*_baseline_terms(), *channels], "term", "spend")
+        .join(terms, [SERIES, "term"], "left")
+        .repartition(SERIES)
     )
-    controls = range(1, 1 + len(_controls()))
-    per_channel = len(DECAY_PERCENTAGES) * len(_HALF_SATURATION_MULTIPLES) * len(_SHAPES)
-    starts = range(controls.stop, controls.stop + per_channel * len(suffixes), per_channel)
-    channels = [range(start, start + per_channel) for start in starts]
-    intercept, weights = _fit_weights(days.where("is_train"), controls, channels)
-
-    def effect(terms: Sequence[int], constant: float = 0.0) -> Column:
-        chosen = (weights[term] * F.col("variables")[term] for term in terms if term in weights)
-        return add_up([F.lit(constant), *chosen])
-
-    def component(name: str, contribution: Column, candidates: Sequence[int] = ()) -> Column:
-        chosen = next((term - controls.stop for term in candidates if term in weights), -1)
-        curve = F.get("curves", chosen)
-        return F.struct(
-            F.lit(name).alias("component"),
-            contribution.alias("contribution"),
-            (F.col(name) if candidates else F.lit(None).cast("double")).alias("exposure"),
-            *(curve[field].alias(field) for field in ("decay", "half_saturation", "shape")),
+    response = hill("adstock", "half_saturation", F.col("shape"))
+    effect = F.col("weight") * F.when(is_channel, response).otherwise(F.col("spend"))
+    explained = (
+        with_weeks_of_adstock(values, [SERIES, "term"], {"adstock": CARRY_OVER_WEEKS})
+        .where(F.isnotnull("is_train"))
+        .groupBy(*day, F.when(is_channel, F.col("term")).otherwise(BASELINE).alias("component"))
+        .agg(
+            total(effect).alias("contribution"),
+            F.max(F.when(is_channel, F.col("spend"))).alias("exposure"),
+            *(F.max(name).alias(name) for name in Curve._fields),
         )
-
-    components = [
-        component(BASELINE, effect(controls, intercept)),
-        *(component(name, effect(terms), terms) for name, terms in zip(suffixes, channels)),
-        component(RESIDUAL, F.col(REVENUE_LABEL) - effect(list(weights), intercept)),
-    ]
-    return days.select("date", F.inline(F.array(*components)), REVENUE_LABEL, "is_train")
+        .withColumn("predicted", F.sum("contribution").over(Window.partitionBy(SERIES, "date")))
+    )
+    own = F.struct("component", "contribution")
+    unexplained = (F.col(REVENUE_LABEL) - F.col("predicted")).alias("contribution")
+    residual = F.struct(F.lit(RESIDUAL).alias("component"), unexplained)
+    parts = F.when(F.col("component") == BASELINE, F.array(own, residual)).otherwise(F.array(own))
+    return explained.select(*day[:2], F.inline(parts), "exposure", *Curve._fields, *day[2:])

@@ -22,14 +22,16 @@ CAC_LABEL = "cac"
 CRM_FEATURES = ("avg_deal_size", "avg_icp_score", "avg_cycle_days")
 
 
-def sequential_split(days: DataFrame, eval_fraction: float, rows: Column | int = 1) -> DataFrame:
-    """Add ``is_train`` to a table with one row per date, each of which stands for ``rows`` rows.
+def sequential_split(
+    days: DataFrame, eval_fraction: float, rows: Column | int = 1, series: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``is_train`` to one row per ``series`` and date, each of which stands for ``rows`` rows.
 
     The earliest dates train, as many as fit into the training share. A date is never divided, so
     nothing from the evaluation period can leak into training.
     """
     share = 1 - as_fraction(eval_fraction)
-    in_time = Window.orderBy("date")
+    in_time = Window.partitionBy(*series).orderBy("date")
     so_far = F.sum(F.lit(rows)).over(in_time)
     overall = F.sum(F.lit(rows)).over(
         in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

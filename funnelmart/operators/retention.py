@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.functions.columns import all_present, total
-from funnelmart.functions.dates import cohort_age_month, distinct_days_of_month, month_start
+from funnelmart.functions.dates import (
+    cohort_age_month,
+    distinct_days_of_month,
+    month_number,
+    month_start,
+)
 from funnelmart.functions.money import money_sum
 from funnelmart.operators.calendars import fill_gaps
 from funnelmart.operators.campaigns import attach_channel
 from funnelmart.operators.cohorts import COHORT, cohort_activity, user_acquisition
+from funnelmart.session import write_scratch
 
 CHANNEL_COHORT = ["cohort_month", "channel"]
 
@@ -115,6 +121,36 @@ def channel_ltv_curves(
     )
 
 
+def ltv_forecast(
+    conversions: DataFrame, campaigns: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each channel cohort's won revenue at every age that the oldest cohort has reached.
+
+    The month of the latest conversion is unfinished. From that month on, a cohort earns per user
+    what the channel's older cohorts earned at the same age, or nothing if there are none.
+    """
+    cells = write_scratch(_channel_cells(conversions, campaigns, config))
+    start = month_number("cohort_month")
+    month = start + F.col("age_month")
+    last_month, first_month = (cells.agg(end).scalar() for end in (F.max(month), F.min(start)))
+    observed, users, won = F.col("is_observed"), F.col("cohort_users"), F.col("won_revenue")
+    so_far = Window.partitionBy(*CHANNEL_COHORT).orderBy("age_month")
+    peers = Window.partitionBy("channel", "age_month")
+    rate = money_sum(F.when(observed, won), peers) / F.sum(F.when(observed, users)).over(peers)
+    return (
+        fill_gaps(cells, CHANNEL_COHORT, "age_month", through=last_month - first_month)
+        .select(
+            *CHANNEL_COHORT,
+            "age_month",
+            _users_at_start().over(so_far).alias("cohort_users"),
+            (month < last_month).alias("is_observed"),
+            won,
+        )
+        .withColumn("won_revenue", F.when(observed, won).otherwise(users * F.zeroifnull(rate)))
+        .withColumn("ltv_per_user", F.sum(won).over(so_far) / users)
+    )
+
+
 def login_retention(conversions: DataFrame, logins: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The share of each channel cohort that logged in, for every month up to the latest login."""
     users = user_acquisition(_dated(conversions)).select(

@@ -11,7 +11,7 @@ from funnelmart.functions.metrics import sales_cycle_days
 from funnelmart.functions.money import money_sum, pence, pounds
 from funnelmart.operators.calendars import fill_gaps
 from funnelmart.operators.campaigns import attach_channel_to_events
-from funnelmart.operators.groups import first_per_group
+from funnelmart.operators.groups import first_per_group, last_per_group
 from funnelmart.operators.joins import lookup_join
 
 
@@ -45,6 +45,38 @@ def opportunity_velocity(
     )
 
 
+def match_deals(
+    opportunities: DataFrame, conversions: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Every won opportunity, and every won conversion that none of them names, with a ``status``.
+
+    A conversion counts once, with the revenue of its latest load. Of several opportunities that
+    name it, the lowest id is the match and the others are duplicates.
+    """
+    key = "conversion_id"
+    deals = opportunities.where(F.col("stage") == config.closed_stages.won)
+    deals = deals.select("opportunity_id", key, "deal_size")
+    wins = last_per_group(
+        conversions.where(is_win(config) & F.isnotnull(key)), [key], ["loaded_at", "revenue"]
+    )
+    claims = deals.where(F.isnotnull(key)).groupBy(key).agg(F.min("opportunity_id").alias("first"))
+    known = claims.join(wins.withColumn("is_won", F.lit(True)), key, "full")
+    status = (
+        F.when(F.isnull("opportunity_id"), "marketing_only")
+        .when(F.isnull(key), "unlinked")
+        .when(F.col("opportunity_id") > F.col("first"), "duplicate")
+        .when(F.isnull("is_won"), "sales_only")
+        .otherwise("matched")
+    )
+    difference = F.when(status == "matched", pounds(pence("revenue") - pence("deal_size")))
+    return (
+        lookup_join(deals, known, [key], "left")
+        .unionByName(known.where(F.isnull("first")), allowMissingColumns=True)
+        .withColumns({"status": status, "difference": difference})
+        .select("opportunity_id", key, "status", "deal_size", "revenue", "difference")
+    )
+
+
 def won_contracts(
     conversions: DataFrame, opportunities: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:

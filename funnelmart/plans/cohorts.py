@@ -40,6 +40,14 @@ def channel_ltv_curves(
     return retention.channel_ltv_curves(conversions, read_campaigns(spark, input_dir), config)
 
 
+def cohort_ltv_forecast(
+    spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """What young cohorts will be worth, if they earn as their channel's older cohorts did."""
+    conversions = CONVERSIONS.read(spark, input_dir)
+    return retention.ltv_forecast(conversions, read_campaigns(spark, input_dir), config)
+
+
 def cohort_login_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cohort retention measured by product logins."""
     conversions, logins = CONVERSIONS.read(spark, input_dir), LOGINS.read(spark, input_dir)

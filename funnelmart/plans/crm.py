@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.models import propensity
-from funnelmart.operators import sales, subscriptions
+from funnelmart.operators import accounts, sales, subscriptions
 from funnelmart.plans._inputs import read_campaigns
-from funnelmart.sources.raw import CONVERSIONS, CRM_EVENTS, LOGINS, OPPORTUNITIES
+from funnelmart.sources.raw import (
+    CONTACTS,
+    CONVERSIONS,
+    CRM_EVENTS,
+    LOGINS,
+    OPPORTUNITIES,
+    TOUCHPOINTS,
+)
 from funnelmart.sources.warehouse import Warehouse
 
 VELOCITY_TABLE = "fct_opportunity_velocity"
@@ -45,6 +52,22 @@ def opportunity_velocity(
     return Warehouse(spark, output_dir).replace(VELOCITY_TABLE, rows)
 
 
+def crm_deal_matching(
+    spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Won deals against won conversions: double entries, one-sided wins and differing amounts."""
+    conversions = CONVERSIONS.with_load_time.read(spark, input_dir)
+    return sales.match_deals(OPPORTUNITIES.read(spark, input_dir), conversions, config)
+
+
+def account_overview(
+    spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each company's touches, funnel progress, open deals, recurring revenue and product use."""
+    tables = CONTACTS, TOUCHPOINTS, CONVERSIONS, OPPORTUNITIES, CRM_EVENTS.with_load_time, LOGINS
+    return accounts.account_overview(*(table.read(spark, input_dir) for table in tables), config)
+
+
 def contract_revenue_recognition(
     spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:

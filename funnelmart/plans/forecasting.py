@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.models import forecast, training
+from funnelmart.models.backtest import backtest
 from funnelmart.models.linear import LinearModel, evaluate_model, global_explain
 from funnelmart.operators.mix import mmm_features
 from funnelmart.plans._inputs import read_win_metrics
@@ -26,7 +27,8 @@ def _model_inputs(
     spark: SparkSession, input_dir: str, config: MarketingConfig
 ) -> training.ModelInputs:
     performance = read_win_metrics(spark, input_dir, config)
-    return training.ModelInputs(performance, mmm_features(performance, config), config)
+    mix = materialize(mmm_features(performance, config))
+    return training.ModelInputs(performance, mix, config)
 
 
 def _load_model(warehouse: Warehouse, name: str, fit: Callable[[], LinearModel]) -> LinearModel:
@@ -43,6 +45,12 @@ def _load_both_models(warehouse: Warehouse, inputs: training.ModelInputs) -> lis
     )
 
 
+def _by_model(of_revenue: DataFrame, of_cac: DataFrame) -> DataFrame:
+    return of_revenue.select(F.lit(REVENUE_MODEL).alias("model"), "*").unionByName(
+        of_cac.select(F.lit(CAC_MODEL).alias("model"), "*")
+    )
+
+
 def revenue_training_set(
     spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -108,8 +116,17 @@ def model_evaluation(
     revenue, cac = _load_both_models(Warehouse(spark, output_dir), inputs)
     of_revenue = evaluate_model(revenue, inputs.revenue_set, training.REVENUE_LABEL)
     of_cac = evaluate_model(cac, inputs.cac_set, training.CAC_LABEL)
-    return of_revenue.select(F.lit(REVENUE_MODEL).alias("model"), "*").unionByName(
-        of_cac.select(F.lit(CAC_MODEL).alias("model"), "*")
+    return _by_model(of_revenue, of_cac)
+
+
+def model_backtest(
+    spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each month's forecast errors, had both models been retrained on all that came before it."""
+    inputs = _model_inputs(spark, input_dir, config)
+    return _by_model(
+        backtest(inputs.revenue_set, config.revenue_features, training.REVENUE_LABEL),
+        backtest(inputs.cac_set, config.cac_features, training.CAC_LABEL),
     )
 
 

@@ -6,7 +6,12 @@ from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.models import contributions, response
 from funnelmart.operators import mix
 from funnelmart.plans._inputs import read_win_metrics
-from funnelmart.sources.raw import CONVERSIONS, SPEND_REPORTS
+from funnelmart.session import write_scratch
+from funnelmart.sources.raw import CONVERSIONS, SPEND_REPORTS, market_days
+from funnelmart.sources.warehouse import Warehouse
+
+MIX_MODEL = "mix_model"
+MARKET_MODELS = "market_mix_models"
 
 
 def adstock_long_window(
@@ -46,8 +51,36 @@ def campaign_response_models(
     return response.campaign_response(reports, conversions, config)
 
 
+def _contributions(
+    days: DataFrame, warehouse: Warehouse, table: str, config: MarketingConfig
+) -> DataFrame:
+    channels = [channel.suffix for channel in config.mix_channels]
+    calendar = write_scratch(contributions.model_calendar(days, channels, config.eval_fraction))
+    terms = warehouse.replace(table, contributions.fit_mix_models(calendar, channels))
+    return contributions.channel_contributions(calendar, terms, channels)
+
+
 def mmm_channel_contributions(
-    spark: SparkSession, input_dir: str, config: MarketingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    config: MarketingConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Store a mix model with learned carry-over and saturation, and split daily revenue by it."""
+    days = contributions.company_days(read_win_metrics(spark, input_dir, config), config)
+    split = _contributions(days, Warehouse(spark, output_dir), MIX_MODEL, config)
+    return split.drop(contributions.SERIES)
+
+
+def market_mix_contributions(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    config: MarketingConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Daily revenue split into baseline and channels, with learned carry-over and saturation."""
-    return contributions.channel_contributions(read_win_metrics(spark, input_dir, config), config)
+    """Store a mix model for each reseller market, and split each market's daily revenue by it."""
+    channels = [channel.suffix for channel in config.mix_channels]
+    days = market_days(channels).read(spark, input_dir)
+    days = days.toDF(contributions.SERIES, "date", "total_revenue", *channels)
+    split = _contributions(days, Warehouse(spark, output_dir), MARKET_MODELS, config)
+    return split.withColumnRenamed(contributions.SERIES, "market_id")

@@ -1,11 +1,5 @@
 -- Linear attribution after replacing each user by their account.
-WITH accounts AS (
-    SELECT user_id, translate(trim(company_domain, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                              'abcdefghijklmnopqrstuvwxyz') AS account
-    FROM crm_contacts_raw
-    WHERE account <> ''
-    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, contact_id DESC) = 1
-), account_conversions AS (
+WITH accounts AS (FROM {{user_accounts}}), account_conversions AS (
     SELECT c.* REPLACE (account AS user_id) FROM conversion_raw c JOIN accounts USING (user_id)
     WHERE conversion_date IS NOT NULL
 ), account_touches AS (

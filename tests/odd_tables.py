@@ -7,11 +7,12 @@ import datetime as dt
 import random
 from pathlib import Path
 
-from funnelmart.config import CustomerStatuses
+from funnelmart.config import DEFAULT_CONFIG, CustomerStatuses
 from funnelmart.sources import raw
 from tests.support import deliver
 
 FILES_PER_TABLE = 3
+MARKET_DAYS = raw.market_days(channel.suffix for channel in DEFAULT_CONFIG.mix_channels)
 
 CHANNELS = ["LinkedIn Ads", "Google Ads", "Organic Search", "Email", "Events", "Email Nurture"]
 ODD_LABELS = ["email", " Events", "", "Ärger", "～", "\U0001f4e3", "A > B", "Unknown"]
@@ -166,6 +167,12 @@ def _feed(odd):
     return [line(number) for number in range(400)]
 
 
+def _market_days(odd):
+    days = sorted({(odd.choice([1, 1, 1, 2]), odd.date()) for _ in range(400)})
+    rows = [(*key, *(odd.maybe(odd.amount()) for _ in range(6))) for key in days]
+    return [*rows, (3, odd.date(), 5.0), (4, odd.date(), None, 5.0)]
+
+
 def odd_rows(seed: int) -> list[tuple[raw.RawTable, list[tuple]]]:
     """Every raw table with rows for it."""
     odd = OddValues(seed)
@@ -185,6 +192,7 @@ def odd_rows(seed: int) -> list[tuple[raw.RawTable, list[tuple]]]:
         (raw.SPEND_PLANS, _spend_plans(odd)),
         (raw.MILESTONES, milestones),
         (raw.CONVERSION_FEED, _feed(odd)),
+        (MARKET_DAYS, _market_days(odd)),
     ]
 
 

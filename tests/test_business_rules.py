@@ -9,6 +9,7 @@ from funnelmart.operators.identity import resolve_identities
 from funnelmart.operators.ingest import parse_feed
 from funnelmart.operators.quality import id_gaps
 from funnelmart.operators.reporting import click_dropoff_alerts
+from funnelmart.operators.retention import ltv_forecast
 from funnelmart.operators.subscriptions import mrr_movements
 from funnelmart.sources import raw
 from tests.support import bag, day, frame
@@ -76,6 +77,17 @@ def test_a_contract_earns_a_twelfth_of_its_annual_value_in_each_of_its_months(sp
     )
 
 
+def test_young_cohorts_are_completed_from_older_ones_without_the_last_month(spark):
+    rows = [(1, "2025-01-05", 7, user, "MQL") for user in "ab"] + [(2, "2025-02-05", 7, "c")]
+    rows += [(3, "2025-02-09", 7, "a", "Closed Won", 90), (4, "2025-03-01", 7, "c", "Closed Won", 5)]
+    campaigns = frame(spark, "campaign_id bigint, channel string", [])
+    forecast = ltv_forecast(frame(spark, raw.CONVERSIONS, rows), campaigns)
+    assert [row[2:] for row in forecast.orderBy("cohort_month", "age_month").collect()] == [
+        *[(0, 2, True, 0, 0), (1, 2, True, 90, 45), (2, 2, False, 0, 45)],
+        *[(0, 1, True, 0, 0), (1, 1, False, 45, 45), (2, 1, False, 0, 45)],
+    ]
+
+
 def spend_reports(spark, channel, spend_by_date):
     rows = [
         {"date": date, "campaign_id": 1, "channel": channel, "spend": spend}

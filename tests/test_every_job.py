@@ -2,16 +2,21 @@
 
 import inspect
 import re
-from concurrent.futures import ThreadPoolExecutor
-from unittest.mock import patch
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from funnelmart.jobs import all_jobs, expected_sql
 from funnelmart.streaming.sinks import StreamOptions
 from tests.odd_tables import odd_rows
-from tests.support import AS_IF_LARGE, assert_same_table, deliver, run_sql, session_settings
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_table,
+    at_once,
+    deliver,
+    recorded_plans,
+    run_sql,
+    session_settings,
+)
 
 JOBS = all_jobs()
 WITH_SQL = sorted(name for name in JOBS if expected_sql(name))
@@ -20,7 +25,6 @@ NEED_TRAINING_ROWS = {
     "cac_model",
     "cac_model_crm",
     "full_refresh",
-    "mmm_channel_contributions",
     "model_evaluation",
     "revenue_model",
     "spend_plan_forecast",
@@ -31,8 +35,7 @@ NEED_TRAINING_ROWS = {
 def run_selected_jobs(request, spark, folder, settings):
     """Run the jobs of the selected tests that use a fixture, and return a future for each.
 
-    Small jobs spend their time on planning, so they run a few at once, in sessions of their own.
-    Streams get their input one file at a time.
+    Each has a session of its own. Streams get their input one file at a time.
     """
 
     def run(name):
@@ -44,8 +47,7 @@ def run_selected_jobs(request, spark, folder, settings):
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = {test.callspec.params["name"] for test in tests if hasattr(test, "callspec")}
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in sorted(names)}
+    return at_once(run, sorted(names))
 
 
 @pytest.fixture(scope="module")
@@ -61,20 +63,10 @@ def plans():
 
 @pytest.fixture(scope="module")
 def hostile_results(request, spark, odd_tables, plans):
-    def recording(action):
-        def record(rows):
-            plans.append(rows._jdf.queryExecution().simpleString())
-            return action(rows)
-
-        return record
-
-    with patch.multiple(
-        DataFrame,
-        write=property(recording(DataFrame.write.fget)),
-        checkpoint=recording(DataFrame.checkpoint),
-        toArrow=recording(DataFrame.toArrow),
-    ):
-        return run_selected_jobs(request, spark, odd_tables, AS_IF_LARGE)
+    with recorded_plans() as recorded:
+        results = run_selected_jobs(request, spark, odd_tables, AS_IF_LARGE)
+    plans += recorded
+    return results
 
 
 @pytest.fixture(scope="module")

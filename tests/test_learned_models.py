@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from funnelmart.models.contributions import channel_contributions
+from funnelmart.models import contributions
 from funnelmart.models.propensity import score_churn_risk, score_opportunities
 from funnelmart.plans import crm, mix
-from funnelmart.sources.raw import CRM_EVENTS, LOGINS, OPPORTUNITIES
+from funnelmart.session import write_scratch
+from funnelmart.sources.raw import CRM_EVENTS, LOGINS, OPPORTUNITIES, market_days
 from tests.support import assert_same_table, bag, day, expected_frame, frame, run_sql
 
 CUTOFF = day("2025-03-01")
@@ -87,6 +88,12 @@ def test_churn_model_scores_paying_customers_without_seeing_the_future(spark, re
     assert all(0 <= row.churn_probability <= 1 for row in scored.collect())
 
 
+def fit_and_split(days, channels):
+    calendar = write_scratch(contributions.model_calendar(days, channels, eval_fraction=0.2))
+    terms = write_scratch(contributions.fit_mix_models(calendar, channels))
+    return terms, contributions.channel_contributions(calendar, terms, channels)
+
+
 def test_mix_model_recovers_planted_curves(spark):
     draw, size = np.random.default_rng(0), 300
     planted = {
@@ -105,7 +112,8 @@ def test_mix_model_recovers_planted_curves(spark):
     rows += zip(dates, [None] * size, [None] * size, effects["baseline"].tolist())
     columns = "date date, channel string, spend double, attributed_revenue double, sessions bigint"
 
-    result = channel_contributions(frame(spark, columns, rows)).toPandas()
+    days = contributions.company_days(frame(spark, columns, rows))
+    result = fit_and_split(days, ["google", "events", "linkedin", "email"])[1].toPandas()
     found = result.pivot(index="date", columns="component", values="contribution")
     for component in found:
         np.testing.assert_allclose(found[component], effects.get(component, 0), atol=0.1)
@@ -120,6 +128,32 @@ def test_mix_model_predicts_later_days_better_than_the_training_mean(spark, larg
     assert (later.contribution**2).sum() < (around_the_mean**2).sum()
 
 
+def test_held_out_days_play_no_part_in_a_mix_model(spark, small_tables):
+    channels = ["google", "linkedin"]
+    days = market_days(channels).read(spark, small_tables)
+    days = days.toDF(contributions.SERIES, "date", "total_revenue", *channels)
+    terms, split = fit_and_split(days, channels)
+    sides = split.select(contributions.SERIES, "date", "is_train").distinct()
+    altered = days.join(sides, sides.columns[:2]).withColumns(
+        {name: F.when(F.col("is_train"), F.col(name)).otherwise(1e6) for name in days.columns[2:]}
+    )
+    assert_same_table(fit_and_split(altered, channels)[0], terms)
+
+
+def test_market_models_explain_most_of_the_held_out_revenue(spark, medium_tables):
+    days = mix.market_mix_contributions(spark, medium_tables)
+    markets = days.where("component = 'residual' AND NOT is_train").toPandas().groupby("market_id")
+    unexplained = markets.contribution.agg(lambda errors: (errors**2).mean())
+    assert (1 - unexplained / markets.total_revenue.var()).median() > 0.8
+
+
+def test_markets_with_gaps_nulls_or_a_single_day_are_split_too(spark, odd_tables):
+    split = mix.market_mix_contributions(spark, odd_tables).where(F.isnotnull("total_revenue"))
+    summed = split.groupBy("market_id", "date").agg(F.sum("contribution").alias("total_revenue"))
+    known = "SELECT market_id, date, total_revenue FROM market_mix_raw WHERE total_revenue NOT NULL"
+    assert_same_table(summed, run_sql(known, odd_tables))
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
 def test_contributions_add_up_to_each_days_revenue(spark, request, tables):
     folder = request.getfixturevalue(tables)

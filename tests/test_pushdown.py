@@ -1,10 +1,20 @@
-"""Jobs read no more of the raw tables than they need."""
+"""Jobs read and shuffle no more of the raw tables than they need."""
 
 import re
 
-from funnelmart.operators.performance import win_metrics
+import pytest
+
+from funnelmart.jobs import all_jobs
+from funnelmart.operators.pacing import budget_pacing
+from funnelmart.operators.performance import marketing_performance, win_metrics
 from funnelmart.plans import mix
-from funnelmart.sources.raw import CONVERSIONS, SPEND_REPORTS
+from funnelmart.sources.raw import BUDGETS, CONVERSIONS, SPEND_REPORTS
+from tests.support import recorded_plans, session_settings
+
+WHOLE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "1000",
+}
 
 
 def scans(rows, capsys):
@@ -25,3 +35,26 @@ def test_acquisition_cost_reads_only_the_wins(spark, small_tables, capsys):
     _, (filters, columns) = scans(win_metrics(*inputs).select("cac"), capsys)
     assert "conversion_type,Closed Won" in filters
     assert columns == ["conversion_date", "campaign_id", "conversion_type"]
+
+
+@pytest.mark.parametrize(
+    ("mart", "other"), [(marketing_performance, CONVERSIONS), (budget_pacing, BUDGETS)]
+)
+def test_the_reports_are_shuffled_once(spark, small_tables, capsys, mart, other):
+    with session_settings(spark, WHOLE_PLANS):
+        mart(SPEND_REPORTS.read(spark, small_tables), other.read(spark, small_tables)).explain()
+    # The reports are the plan's first leaf, so all that is printed before them lies on their way.
+    on_their_way = capsys.readouterr().out.partition(SPEND_REPORTS.name)[0]
+    assert on_their_way.count("FileScan") == on_their_way.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["cac_model", "model_evaluation", "spend_plan_forecast", "source_schema_tests"]
+)
+def test_reports_and_conversions_are_scanned_twice_at_most(spark, small_tables, name):
+    # Without adaptive planning, a plan shows which of its scans are reused.
+    settings = WHOLE_PLANS | {"spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings), recorded_plans() as plans:
+        all_jobs()[name](spark, small_tables).toArrow()
+    for table in (SPEND_REPORTS, CONVERSIONS):
+        assert " ".join(plans).count(f"{table.name}.parquet") == 2

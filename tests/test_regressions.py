@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from funnelmart.config import DEFAULT_CONFIG
 from funnelmart.jobs import expected_sql
 from funnelmart.models import training
+from funnelmart.models.backtest import backtest
 from funnelmart.models.forecast import compare_scenarios
 from funnelmart.models.linear import LinearModel, evaluate_model, fit_least_squares
 from funnelmart.models.response import calibrate_decays
@@ -97,6 +98,30 @@ def test_evaluation(spark, tables, stored, fits):
         assert (row.mae, row.rmse, row.r2) == close_to(fit.errors(is_train))
 
 
+def test_backtest(spark, tables, fits):
+    expected = {}
+    for name, fit in fits.items():
+        months = fit.rows.date.map(lambda date: date.replace(day=1))
+        for month in set(months):
+            if fit.rows.date[months < month].nunique() >= 180:
+                known = fit.rows.assign(is_train=months < month)[months <= month]
+                replay, tested = NumpyFit(known, fit.features, fit.label), known[~known.is_train]
+                bias = (tested[fit.label] - replay.predict(tested)).mean()
+                naive = (tested[fit.label] - replay.centre).abs().mean()
+                errors = bias, *replay.errors(False)[:2], naive
+                expected[name, month] = close_to((known.is_train.sum(), len(tested), *errors))
+    rows = forecasting.model_backtest(spark, tables).collect()
+    assert {row[:2]: row[2:] for row in rows} == expected
+
+
+def test_a_backtest_fills_nulls_and_drops_constants_by_the_training_rows_alone(spark):
+    earlier = [("2025-01-01", 1, 5, 10), ("2025-01-02", 3, 5, 30), ("2025-01-03", None, 5, 20)]
+    tested = [("2025-02-01", 5, 9, 54), ("2025-02-02", None, 0, 18)]
+    rows = frame(spark, "date date, x double, constant double, y double", earlier * 2 + tested)
+    [row] = backtest(rows, ["x", "constant"], "y", min_days=3).collect()
+    assert row[1:] == close_to((6, 2, 1, 3, 10**0.5, 18))
+
+
 def test_explanation(spark, tables, stored, fits):
     fit = fits["cac_model"]
     expected = fit.effects(fit.rows[~fit.rows.is_train]).abs().mean()
