@@ -14,7 +14,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -138,13 +138,17 @@ class _DataFolder:
     def sizes(self, writes: _Writes) -> list[int]:
         return [Folder(self.spark, f"{self.path}/{folder}").size() for folder in writes]
 
-    def due_for_combining(self, writes: _Writes) -> tuple[dict, dict]:
-        """The folders to leave alone, and the newest ones if enough of them are of like size."""
-        sizes = self.sizes(writes) if len(writes) >= COMBINE_AT else []
-        older = len(sizes) - 1
-        while older > 0 and sizes[older - 1] <= 2 * max(sizes[older:]):
-            older -= 1
-        return _split(writes, older if len(sizes) - older >= COMBINE_AT else len(writes))
+    def combined(self, writes: _Writes, rows_of: Callable[[_Writes], DataFrame]) -> _Writes:
+        """Write the newest folders as one, for as long as enough of them are of like size."""
+        while len(writes) >= COMBINE_AT:
+            sizes, older = self.sizes(writes), len(writes) - 1
+            while older > 0 and sizes[older - 1] <= 2 * max(sizes[older:]):
+                older -= 1
+            if len(writes) - older < COMBINE_AT:
+                break
+            kept, due = _split(writes, older)
+            writes = kept | self.write(rows_of(due))
+        return writes
 
 
 class Warehouse:
@@ -229,10 +233,9 @@ class Warehouse:
         data = self._open_or_new(name, rows)
         if data.commit.changes:
             raise ValueError(f"{name} has merged changes; merge into it instead")
-        added = data.write(rows.to(data.commit.columns))
-        base, due = data.due_for_combining({**data.commit.base, **added})
-        if due:
-            base |= data.write(data.scan(due, data.commit.columns))
+        columns = data.commit.columns
+        base = {**data.commit.base, **data.write(rows.to(columns))}
+        base = data.combined(base, lambda writes: data.scan(writes, columns))
         self._commit(name, data.commit, base=base, bookmark=bookmark)
 
     def merge(
@@ -262,9 +265,7 @@ class Warehouse:
         data = self._data(name, replace(commit, changes=pending, keys=keys))
         if len(pending) >= COMBINE_AT and sum(data.sizes(pending)) > sum(data.sizes(base)):
             base, pending = data.write(data.rows()), {}
-        pending, due = data.due_for_combining(pending)
-        if due:
-            pending |= data.write(data.net_changes(due))
+        pending = data.combined(pending, data.net_changes)
         self._commit(name, data.commit, base=base, changes=pending, bookmark=bookmark)
 
     def rewrite_partitions(

@@ -162,12 +162,12 @@ def test_a_late_first_conversion_moves_a_user_and_a_new_label_reaches_old_cohort
 
 def test_a_refresh_lists_the_changed_rows_apart_from_the_table(spark, tmp_path):
     old = [(f"2025-05-{n:02d}", c, *[None] * 6, "2025-05-31") for n in range(1, 31) for c in (1, 2)]
-    late = ("2025-05-28", 2, *[None] * 6, "2025-06-05")
+    late = ("2025-05-28", 2, *[None] * 4, 70, None, "2025-06-05")
     deliver(tmp_path, raw.SPEND_REPORTS.with_load_time, [*old, late])
     deliver(tmp_path, raw.CONVERSIONS.with_load_time, [])
     JOBS["performance_incremental_refresh"](spark, tmp_path, tmp_path / "out")
     warehouse = Warehouse(spark, tmp_path / "out")
-    stored, changes = warehouse.read(Performance.name), warehouse.read(f"{Performance.name}_changes")
+    stored, changes = map(warehouse.read, [Performance.name, f"{Performance.name}_changes"])
     assert (stored.count(), changes.count()) == (61, 4)
     assert stored.columns == PERFORMANCE_COLUMNS
 

@@ -93,8 +93,9 @@ def test_a_session_that_outlasts_its_month_still_takes_in_touches(spark, tmp_pat
 )
 def test_a_batch_reads_only_the_stored_months_around_it(spark, tmp_path, name, months):
     def run(days):
-        deliver(tmp_path, CONVERSIONS, [(n, f"2025-{n:02d}-{d}", 7, "u") for n, d in days])
-        deliver(tmp_path, TOUCHPOINTS, [(n * d, "u", f"2025-{n:02d}-{d}T12:00", 7) for n, d in days])
+        dates = {month * day: f"2025-{month:02d}-{day}" for month, day in days}
+        deliver(tmp_path, CONVERSIONS.with_load_time, [(n, dates[n], 7, "u") for n in dates])
+        deliver(tmp_path, TOUCHPOINTS, [(n, "u", f"{dates[n]}T12:00", 7) for n in dates])
         return JOBS[name](spark, tmp_path, tmp_path / "out")
 
     run([(month, 15) for month in (1, 5, 6, 7, 12)])
