@@ -79,7 +79,8 @@ def test_a_contract_earns_a_twelfth_of_its_annual_value_in_each_of_its_months(sp
 
 def test_young_cohorts_are_completed_from_older_ones_without_the_last_month(spark):
     rows = [(1, "2025-01-05", 7, user, "MQL") for user in "ab"] + [(2, "2025-02-05", 7, "c")]
-    rows += [(3, "2025-02-09", 7, "a", "Closed Won", 90), (4, "2025-03-01", 7, "c", "Closed Won", 5)]
+    rows += [(3, "2025-02-09", 7, "a", "Closed Won", 90)]
+    rows += [(4, "2025-03-01", 7, "c", "Closed Won", 5)]
     campaigns = frame(spark, "campaign_id bigint, channel string", [])
     forecast = ltv_forecast(frame(spark, raw.CONVERSIONS, rows), campaigns)
     assert [row[2:] for row in forecast.orderBy("cohort_month", "age_month").collect()] == [

@@ -93,7 +93,8 @@ def test_a_delivery_reads_and_rewrites_only_the_months_it_affects(spark, tmp_pat
         incremental.performance_incremental_refresh(spark, tmp_path, warehouse.root)
         incremental.pacing_incremental_refresh(spark, tmp_path, warehouse.root)
         incremental.refresh_mix(warehouse)
-        return {name: warehouse.partition_versions(name) for name in (Performance.name, Pacing.name)}
+        names = Performance.name, Pacing.name
+        return {name: warehouse.partition_versions(name) for name in names}
 
     def months(*numbers):
         return {f"2025-{number:02d}-01" for number in numbers}
