@@ -94,8 +94,7 @@ class _DataFolder:
 
     def scan(self, writes: _Writes, columns: StructType) -> DataFrame:
         if not (paths := self.paths(writes)):
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.createDataFrame([], columns).limit(0)
         if not self.commit.partition_by or self.partitions is None:
             return self.spark.read.schema(columns).parquet(*paths)
         stored = StructType([*columns]).add(_WRITE, "string").add(_PARTITION, "string")
