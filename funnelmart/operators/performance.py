@@ -1,16 +1,16 @@
 """The performance fact: what each campaign cost and returned on each day."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.functions import metrics
+from funnelmart.functions.columns import all_present
 from funnelmart.functions.labels import is_win, paid_channel_flag, won_revenue
 from funnelmart.functions.money import money_per, money_sum
 from funnelmart.operators.groups import look_back
 from funnelmart.operators.joins import fits_broadcast, lookup_join
 from funnelmart.operators.skew import HotKeys
-from funnelmart.session import ALL_KEYS
 from funnelmart.sources.raw import SPEND_REPORTS
 
 CAMPAIGN_DAY = ["campaign_id", "date"]
@@ -74,6 +74,25 @@ def last_touch_attribution(
     return lookup_join(reports, funnel, CAMPAIGN_DAY, "left", hot).fillna(0, measures)
 
 
+def _attributed_by_campaign(reports: DataFrame, funnel: DataFrame) -> DataFrame:
+    """``last_touch_attribution`` by a window, which leaves each campaign in one partition.
+
+    A join would need a shuffle by campaign and day, and a window by campaign then another.
+    """
+    measures = funnel.drop("conversion_date", "campaign_id").columns
+    days = funnel.select(
+        "campaign_id", F.col("conversion_date").alias("date"), F.struct(*measures).alias("funnel")
+    )
+    return (
+        reports.unionByName(days.where(all_present(*CAMPAIGN_DAY)), allowMissingColumns=True)
+        .repartition("campaign_id")
+        .withColumn("credit", F.first("funnel", True).over(Window.partitionBy(*CAMPAIGN_DAY)))
+        .where(F.isnull("funnel"))
+        .select(*reports.columns, "credit.*")
+        .fillna(0, measures)
+    )
+
+
 def with_efficiency_metrics(
     attributed: DataFrame, config: MarketingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -142,10 +161,10 @@ def performance_from_funnel(
 ) -> DataFrame:
     """The performance fact for a given daily funnel, followed by the inputs' further columns."""
     hot = HotKeys.measure(reports, ["campaign_id"])
-    if not (hot or fits_broadcast(funnel)) and reports.sparkSession.conf.get(ALL_KEYS) == "false":
-        # The join can then find the reports where their window has left them.
-        funnel = funnel.repartition("campaign_id")
-    attributed = last_touch_attribution(rolling_avg_spend(reports, hot=hot), funnel, hot)
+    if hot or fits_broadcast(funnel):
+        attributed = last_touch_attribution(rolling_avg_spend(reports, hot=hot), funnel, hot)
+    else:
+        attributed = rolling_avg_spend(_attributed_by_campaign(reports, funnel), hot=hot)
     further = [column for column in attributed.columns if column not in PERFORMANCE_COLUMNS]
     return with_efficiency_metrics(attributed, config).select(*PERFORMANCE_COLUMNS, *further)
 

@@ -14,14 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows that are already partitioned by some of a join's keys need not be shuffled again.
-    ALL_KEYS: "false",
     # Wide shuffles report only average block sizes unless asked, which hides skew from Spark.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

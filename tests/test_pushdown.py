@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from funnelmart.jobs import all_jobs
+from funnelmart.jobs import all_jobs, expected_sql
 from funnelmart.operators.pacing import budget_pacing
 from funnelmart.operators.performance import marketing_performance, win_metrics
 from funnelmart.plans import mix
 from funnelmart.sources.raw import BUDGETS, CONVERSIONS, SPEND_REPORTS
-from tests.support import recorded_plans, session_settings
+from tests.support import assert_same_table, recorded_plans, run_sql, session_settings
 
 WHOLE_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -40,9 +40,11 @@ def test_acquisition_cost_reads_only_the_wins(spark, small_tables, capsys):
 @pytest.mark.parametrize(
     ("mart", "other"), [(marketing_performance, CONVERSIONS), (budget_pacing, BUDGETS)]
 )
-def test_the_reports_are_shuffled_once(spark, small_tables, capsys, mart, other):
+def test_the_reports_are_shuffled_once(spark, odd_tables, capsys, mart, other):
     with session_settings(spark, WHOLE_PLANS):
-        mart(SPEND_REPORTS.read(spark, small_tables), other.read(spark, small_tables)).explain()
+        rows = mart(SPEND_REPORTS.read(spark, odd_tables), other.read(spark, odd_tables))
+        rows.explain()
+        assert_same_table(rows, run_sql(expected_sql(mart.__name__), odd_tables))
     # The reports are the plan's first leaf, so all that is printed before them lies on their way.
     on_their_way = capsys.readouterr().out.partition(SPEND_REPORTS.name)[0]
     assert on_their_way.count("FileScan") == on_their_way.count("Exchange") == 1
