@@ -89,7 +89,11 @@ def resolve_identities(contacts: DataFrame, conversions: DataFrame) -> DataFrame
     )
 
 
-def by_person(events: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The events with each ``user_id`` replaced by that of its person."""
-    resolved = lookup_join(events, write_scratch(linked_persons(contacts)), ["user_id"], "left")
+def by_person(events: DataFrame, contacts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The events with each ``user_id`` replaced by that of its person.
+
+    ``hot`` names the users with many events, and saves measuring them.
+    """
+    persons = write_scratch(linked_persons(contacts))
+    resolved = lookup_join(events, persons, ["user_id"], "left", hot)
     return resolved.withColumn("user_id", F.coalesce("person_id", "user_id")).select(events.columns)

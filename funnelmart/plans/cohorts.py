@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig
 from funnelmart.operators import cohorts, identity, retention
 from funnelmart.operators.campaigns import dim_campaigns
+from funnelmart.operators.skew import NO_HOT_KEYS
 from funnelmart.plans._inputs import read_campaigns
 from funnelmart.sources.raw import CONTACTS, CONVERSIONS, LOGINS, SPEND_REPORTS
 from funnelmart.sources.warehouse import Warehouse
@@ -79,5 +80,8 @@ def cohort_ltv_resolved(
 ) -> DataFrame:
     """The cohort matrix over persons, so that a buyer with several user ids is acquired once."""
     conversions, campaigns = CONVERSIONS.read(spark, input_dir), read_campaigns(spark, input_dir)
-    resolved = identity.by_person(conversions, CONTACTS.read(spark, input_dir))
-    return cohorts.cohort_ltv_matrix(resolved, campaigns, config)
+    # With one row per user and month, no user can overload the join.
+    months = cohorts.user_months(conversions, config)
+    resolved = identity.by_person(months, CONTACTS.read(spark, input_dir), NO_HOT_KEYS)
+    cells = cohorts.cohort_cells(cohorts.add_up_months(resolved))
+    return cohorts.with_lifetime_value(cells, campaigns)

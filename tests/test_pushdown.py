@@ -7,7 +7,8 @@ import pytest
 from funnelmart.jobs import all_jobs, expected_sql
 from funnelmart.operators.pacing import budget_pacing
 from funnelmart.operators.performance import marketing_performance, win_metrics
-from funnelmart.plans import mix
+from funnelmart.operators.skew import HotKeys
+from funnelmart.plans import cohorts, mix
 from funnelmart.sources.raw import BUDGETS, CONVERSIONS, SPEND_REPORTS
 from tests.support import assert_same_table, recorded_plans, run_sql, session_settings
 
@@ -60,3 +61,17 @@ def test_reports_and_conversions_are_scanned_twice_at_most(spark, small_tables,
         all_jobs()[name](spark, small_tables).toArrow()
     for table in (SPEND_REPORTS, CONVERSIONS):
         assert " ".join(plans).count(f"{table.name}.parquet") == 2
+
+
+def test_resolved_cohorts_look_for_hot_users_once(spark, small_tables, monkeypatch):
+    measure, measured = HotKeys.measure, []
+
+    def note_files(rows, *arguments):
+        measured.append(rows.inputFiles())
+        return measure(rows, *arguments)
+
+    monkeypatch.setattr(HotKeys, "measure", note_files)
+    with session_settings(spark, WHOLE_PLANS):
+        cohorts.cohort_ltv_resolved(spark, small_tables)
+    [files] = [files for files in measured if CONVERSIONS.name in " ".join(files)]
+    assert all(CONVERSIONS.name in file for file in files)
