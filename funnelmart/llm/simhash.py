@@ -163,17 +163,19 @@ def drop_near_duplicates(
     """One row of each of the ``simhash_groups``: that with the smallest id, null ids last.
 
     Rows under one id go by a hash of their text, and of rows equal in both any one stays.
+    Documents are joined with the keys that lose a row, usually far fewer than those that stay. No
+    other text is shuffled while these keys are within Spark's broadcast threshold.
     """
+    rows = _groups(docs, shingle_words, radius, tree_size)
+    keys = write_scratch(rows.groupBy("group", "key").count())
     rank = F.struct(F.isnull("key.doc_id"), "key", "count")
     kept = write_scratch(
-        _groups(docs, shingle_words, radius, tree_size)
-        .groupBy("group", "key")
-        .count()
-        .groupBy("group")
+        keys.groupBy("group")
         .agg(F.min(rank).alias("first"))
         .select("first.key", (F.col("first.count") > 1).alias("repeated"))
     )
-    single = filter_by_row_key(docs, kept.where(~F.col("repeated")), "left_semi")
+    losing = keys.select("key").join(kept.where(~F.col("repeated")), "key", "left_anti")
+    single = filter_by_row_key(docs, write_scratch(losing), "left_anti")
     if kept.where("repeated").isEmpty():
         return single
     repeated = filter_by_row_key(docs, kept.where("repeated"), "left_semi")
