@@ -172,7 +172,9 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def spell(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         spelt = Texts.from_arrow(labels.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        bounds = offsets_of(lists.value_lengths().to_numpy())
         return Texts(spelt.data, spelt.offsets[bounds]).to_arrow().cast(pa.binary())
 
-    return encoded.withColumn("decoded", F.make_valid_utf8(spell("ids").cast("string")))
+    # Given the bare column, Spark would chain this UDF to the encoder, and so encode twice.
+    spelt = spell(F.coalesce("ids", F.array()))
+    return encoded.withColumn("decoded", F.make_valid_utf8(spelt.cast("string")))

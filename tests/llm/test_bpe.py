@@ -85,6 +85,11 @@ def test_odd_rows_survive_a_round_trip(spark, tokenizer, tokenizer_file):
     assert encode_texts(documents(spark, []), tokenizer_file).collect() == []
 
 
+def test_a_round_trip_encodes_each_text_once(spark, tokenizer_file):
+    result = decode_ids(encode_texts(documents(spark, ODD_ROWS), tokenizer_file), tokenizer_file)
+    assert result._jdf.queryExecution().executedPlan().toString().count("apply(") == 1
+
+
 def test_broken_ids_decode_as_in_the_library(spark, tokenizer, tokenizer_file):
     draw = random.Random(1)
     lists = [[draw.randrange(94, 256) for _ in range(12)] for _ in range(400)] + [[], [60_000, 64]]
