@@ -10,6 +10,7 @@ a table of terms, which Spark applies with windows.
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelmart.config import DEFAULT_CONFIG, MarketingConfig, MixChannel
-from funnelmart.functions.columns import total
+from funnelmart.functions.columns import add_up, total
 from funnelmart.functions.dates import DAYS_PER_WEEK
 from funnelmart.functions.labels import in_mix_channel
 from funnelmart.functions.money import money_sum
@@ -26,6 +27,7 @@ from funnelmart.models.curve_search import CARRY_OVER_WEEKS, Curve, fit_series
 from funnelmart.models.training import REVENUE_LABEL, sequential_split
 from funnelmart.operators.calendars import fill_gaps
 from funnelmart.operators.mix import with_weeks_of_adstock
+from funnelmart.operators.skew import in_bounded_tasks
 from funnelmart.session import share_library, shuffle_partitions
 
 BASELINE = "baseline"
@@ -112,36 +114,58 @@ def fit_mix_models(calendar: DataFrame, channels: Sequence[str]) -> DataFrame:
     return series.applyInArrow(fit_terms, from_arrow_schema(_TERMS))
 
 
+def _model_rows(terms: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """One row per series, with columns such as ``weight_trend`` and ``decay_google``."""
+    numbers = [*product(["weight"], _baseline_terms()), *product(_NUMBERS, channels)]
+    return terms.groupBy(SERIES).agg(
+        *(
+            F.max(F.when(F.col("term") == term, F.col(number))).alias(f"{number}_{term}")
+            for number, term in numbers
+        )
+    )
+
+
 def channel_contributions(
     calendar: DataFrame, terms: DataFrame, channels: Sequence[str]
 ) -> DataFrame:
     """One row per series, date and component: the baseline, each channel, and the residual.
 
     A date's contributions add up to its revenue. A channel's rows also show its exposure and its
-    curve, which is null if the model gives the channel no effect.
+    curve, which is null if the model gives the channel no effect. A date stays one row through the
+    shuffle and the windows, and is split into its components last.
     """
-    is_channel, day = F.col("term").isin(*channels), [SERIES, "date", REVENUE_LABEL, "is_train"]
-    values = (
-        calendar.withColumns(_baseline_terms())
-        .unpivot(day, [*_baseline_terms(), *channels], "term", "spend")
-        .join(terms, [SERIES, "term"], "left")
-        .repartition(SERIES)
-    )
-    response = hill("adstock", "half_saturation", F.col("shape"))
-    effect = F.col("weight") * F.when(is_channel, response).otherwise(F.col("spend"))
+    day, shown = [SERIES, "date", REVENUE_LABEL, "is_train"], ["spend", *Curve._fields]
+    spends = calendar.select(*day, *(F.col(name).alias(f"spend_{name}") for name in channels))
+    days = in_bounded_tasks(spends, [SERIES], calendar.count())
+    modelled = days.join(_model_rows(terms, channels), SERIES, "left")
+
+    baseline = (F.col(f"weight_{name}") * value for name, value in _baseline_terms().items())
+    effects = {BASELINE: add_up(map(F.zeroifnull, baseline))}
+    for name in channels:
+        response = hill(f"adstock_{name}", f"half_saturation_{name}", F.col(f"shape_{name}"))
+        effects[name] = F.col(f"weight_{name}") * response
+    suffixes = [f"_{name}" for name in channels]
+    all_effects = add_up(F.col(f"effect_{name}") for name in effects)
     explained = (
-        with_weeks_of_adstock(values, [SERIES, "term"], {"adstock": CARRY_OVER_WEEKS})
+        with_weeks_of_adstock(modelled, [SERIES], {"adstock": CARRY_OVER_WEEKS}, suffixes)
         .where(F.isnotnull("is_train"))
-        .groupBy(*day, F.when(is_channel, F.col("term")).otherwise(BASELINE).alias("component"))
+        .groupBy(*day)
         .agg(
-            total(effect).alias("contribution"),
-            F.max(F.when(is_channel, F.col("spend"))).alias("exposure"),
-            *(F.max(name).alias(name) for name in Curve._fields),
+            *(total(effect).alias(f"effect_{name}") for name, effect in effects.items()),
+            *(F.max(name + end).alias(name + end) for name, end in product(shown, suffixes)),
         )
-        .withColumn("predicted", F.sum("contribution").over(Window.partitionBy(SERIES, "date")))
+        .withColumn("predicted", F.sum(all_effects).over(Window.partitionBy(SERIES, "date")))
+        .withColumn(f"effect_{RESIDUAL}", F.col(REVENUE_LABEL) - F.col("predicted"))
     )
-    own = F.struct("component", "contribution")
-    unexplained = (F.col(REVENUE_LABEL) - F.col("predicted")).alias("contribution")
-    residual = F.struct(F.lit(RESIDUAL).alias("component"), unexplained)
-    parts = F.when(F.col("component") == BASELINE, F.array(own, residual)).otherwise(F.array(own))
-    return explained.select(*day[:2], F.inline(parts), "exposure", *Curve._fields, *day[2:])
+
+    def component(name: str) -> Column:
+        details = (F.col(f"{field}_{name}") if name in channels else F.lit(None) for field in shown)
+        titled = zip(details, ["exposure", *Curve._fields])
+        return F.struct(
+            F.lit(name).alias("component"),
+            F.col(f"effect_{name}").alias("contribution"),
+            *(detail.cast("double").alias(title) for detail, title in titled),
+        )
+
+    parts = F.array(*map(component, [BASELINE, RESIDUAL, *channels]))
+    return explained.select(*day[:2], F.inline(parts), *day[2:])

@@ -1,7 +1,7 @@
 """Choose the response curves and the baseline of one daily series, from its training days alone."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import product
+from itertools import cycle, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -10,14 +10,19 @@ from funnelmart.functions.dates import DAYS_PER_WEEK
 
 CARRY_OVER_WEEKS = 8
 
-_DECAYS = [tenths / 10 for tenths in range(10)]
+_DECAYS = np.arange(10) / 10
+_CARRY_OVER = [decay ** np.arange(CARRY_OVER_WEEKS * DAYS_PER_WEEK) for decay in _DECAYS]
 # Half-saturation points are multiples of the channel's mean adstock on the training days.
-_HALF_SATURATION_MULTIPLES = (0.5, 0.7, 1.0, 1.4, 2.0, 4.0)
-_SHAPES = (1.0, 1.5, 2.0, 3.0)
+_HALF_SATURATION_MULTIPLES = np.array([0.5, 0.7, 1.0, 1.4, 2.0, 4.0])
+_SHAPES = np.array([1.0, 1.5, 2.0, 3.0])
 # Rolling validation fits on the days up to one of these shares, and predicts those up to the next.
 _FOLD_SHARES = (0.55, 0.7, 0.85, 1.0)
 _MIN_DAYS_PER_TERM = 3
 _MIN_IMPROVEMENT = 1e-9
+# Singular values below this share of the largest count as 0.
+_RANK_CUTOFF = 1e-10
+# A difference of sums of squares below this share of them is only rounding.
+_ROUNDING = 1e-13
 
 
 class Curve(NamedTuple):
@@ -28,63 +33,104 @@ class Curve(NamedTuple):
     shape: float | None = None
 
 
-def _candidates(exposure: np.ndarray, is_train: np.ndarray) -> dict[Curve, np.ndarray]:
-    """The response to a calendar of exposures on the training days, for every curve of the grid."""
-    responses = {}
-    for decay in _DECAYS:
-        weights = decay ** np.arange(CARRY_OVER_WEEKS * DAYS_PER_WEEK)
-        carried = np.convolve(exposure, weights)[: len(exposure)][is_train]
-        for multiple, shape in product(_HALF_SATURATION_MULTIPLES, _SHAPES):
-            if half := multiple * carried.mean():
-                responses[Curve(decay, half, shape)] = 1 - 1 / (1 + (carried / half) ** shape)
-    return responses
+class _Grid:
+    """The curves that one channel may take, given a calendar of its exposures."""
 
+    def __init__(self, exposure: np.ndarray, is_train: np.ndarray):
+        carried = np.asarray_chkfinite(
+            [np.convolve(exposure, weights)[: len(exposure)][is_train] for weights in _CARRY_OVER]
+        )
+        means = carried.mean(axis=1)
+        used = means != 0
+        self._decays, self._means, self._carried = _DECAYS[used], means[used], carried[used]
+        self._axes = (len(self._decays), len(_HALF_SATURATION_MULTIPLES), len(_SHAPES))
+        self.size = int(np.prod(self._axes))
 
-def _design(baseline: np.ndarray, responses: Mapping, picks: Mapping[str, int]) -> np.ndarray:
-    return np.column_stack([baseline, *(responses[name][:, pick] for name, pick in picks.items())])
+    def curve(self, number: int) -> Curve:
+        decay, multiple, shape = np.unravel_index(number, self._axes)
+        half = _HALF_SATURATION_MULTIPLES[multiple] * self._means[decay]
+        return Curve(self._decays[decay], half, _SHAPES[shape])
+
+    def fill(self, responses: np.ndarray) -> None:
+        """Write one row per curve, with its response on each training day."""
+        powers = (self._carried / self._means[:, None])[:, None, None] ** _SHAPES[:, None]
+        halves = (_HALF_SATURATION_MULTIPLES[:, None] ** _SHAPES)[:, :, None]
+        cells = responses.reshape(*self._axes, -1)
+        np.divide(powers, np.add(powers, halves, out=cells), out=cells)
+
+
+class _Search:
+    """Picks curves for the days that ``label`` covers.
+
+    ``responses`` has a row for each candidate curve, and ``spans`` holds each channel's rows. Least
+    squares needs only sums of products over the days. They are taken once and serve every baseline,
+    so that trying a channel's curves takes no pass over the days.
+    """
+
+    def __init__(self, label: np.ndarray, responses: np.ndarray, spans: Mapping[str, slice]):
+        self._label, self._curves, self._spans = label, responses[:, : len(label)], spans
+        self._squares = np.vecdot(self._curves, self._curves)
+        self._products = {}
+
+    def _products_with(self, pick: int) -> np.ndarray:
+        if pick not in self._products:
+            self._products[pick] = self._curves @ self._curves[pick]
+        return self._products[pick]
+
+    def picks(self, baseline: np.ndarray) -> dict[str, int]:
+        """At most one row of the responses per channel, each with a positive weight.
+
+        One channel at a time takes the curve that best explains what all other terms leave over,
+        until no channel can do better.
+        """
+        label = self._label
+        basis, scales, _ = np.linalg.svd(baseline[: len(label)], full_matrices=False)
+        cutoff = _RANK_CUTOFF * scales.max(initial=0)
+        basis = basis[:, scales > cutoff]
+        # Sizes, fits and overlaps are sums of products of what the baseline leaves over.
+        in_baseline = self._curves @ basis
+        sizes = self._squares - np.einsum("ij,ij->i", in_baseline, in_baseline)
+        fits = self._curves @ (label - basis @ (label @ basis))
+        min_sizes = np.maximum(_ROUNDING * self._squares, cutoff**2)
+        min_gain = _MIN_IMPROVEMENT * (label @ label)
+
+        picks, explained, settled = {}, 0.0, 0
+        overlaps = np.empty((len(self._spans), len(sizes)))
+        for channel, span in cycle(enumerate(self._spans.values())):
+            if settled == len(self._spans):
+                break
+            settled += 1
+            others = {other: pick for other, pick in picks.items() if other != channel}
+            theirs, rows = overlaps.take(list(others), axis=0), list(others.values())
+            inverse, their_fits = np.linalg.inv(theirs.take(rows, axis=1)), fits.take(rows)
+            shared = theirs[:, span]
+            weights, slopes = inverse @ their_fits, inverse @ shared
+            left_sizes = np.maximum(sizes[span] - (slopes * shared).sum(axis=0), 0)
+            left_fits = fits[span] - weights @ shared
+            best = int((left_fits / (np.sqrt(left_sizes) + 1e-6)).argmax())
+            pick = span.start + best
+            if pick == picks.get(channel) or left_sizes[best] <= min_sizes[pick]:
+                continue
+            weight = left_fits[best] / left_sizes[best]
+            trial = weights @ their_fits + weight * left_fits[best]
+            feasible = weight > 0 and (weights > weight * slopes[:, best]).all()
+            if feasible and trial > explained + min_gain:
+                picks, explained, settled = others | {channel: pick}, trial, 1
+                overlaps[channel] = self._products_with(pick) - in_baseline @ in_baseline[pick]
+        names = list(self._spans)
+        return {names[channel]: pick for channel, pick in picks.items()}
 
 
 def _fit(
-    label: np.ndarray, baseline: np.ndarray, responses: Mapping[str, np.ndarray]
-) -> tuple[dict[str, int], np.ndarray]:
-    """At most one curve per channel, with a positive weight, for the days that ``label`` covers.
+    label: np.ndarray, baseline: np.ndarray, responses: np.ndarray, picks: Mapping[str, int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the baseline's terms and then the picked curves on the days that ``label`` covers.
 
-    One channel at a time takes the curve that best explains what all other terms leave over.
-    Returns the chosen candidates, and the weights of the baseline's terms and then of the curves.
+    Returns their weights, and the predictions for all training days.
     """
-    days = len(label)
-
-    def solve(picks: Mapping[str, int]) -> tuple[float, np.ndarray]:
-        design = _design(baseline, responses, picks)[:days]
-        weights = np.linalg.lstsq(design, label, 1e-10)[0]
-        feasible = (weights[baseline.shape[1] :] > 0).all()
-        return np.sum((label - design @ weights) ** 2) if feasible else np.inf, weights
-
-    picks, (error, weights), has_improved = {}, solve({}), True
-    while has_improved:
-        has_improved = False
-        for name, curves in responses.items():
-            others = {other: pick for other, pick in picks.items() if other != name}
-            design = _design(baseline, responses, others)[:days]
-            left = curves[:days] - design @ (np.linalg.pinv(design, 1e-10) @ curves[:days])
-            gains = label @ left / (np.linalg.norm(left, axis=0) + 1e-6)
-            trial = others | {name: int(gains.argmax())}
-            trial_error, trial_weights = solve(trial)
-            if trial_error < error - _MIN_IMPROVEMENT * (label @ label):
-                picks, error, weights, has_improved = trial, trial_error, trial_weights, True
-    return picks, weights
-
-
-def _validation_error(label: np.ndarray, baseline: np.ndarray, responses: Mapping) -> float:
-    """The squared error of forecasts from earlier days, or infinity if there are too few days."""
-    ends = [int(share * len(label)) for share in _FOLD_SHARES]
-    if ends[0] < _MIN_DAYS_PER_TERM * (baseline.shape[1] + len(responses)):
-        return np.inf
-    error = 0.0
-    for start, stop in zip(ends, ends[1:]):
-        picks, weights = _fit(label[:start], baseline, responses)
-        error += np.sum((label - _design(baseline, responses, picks) @ weights)[start:stop] ** 2)
-    return error
+    design = np.column_stack([baseline, responses[list(picks.values())].T])
+    weights = np.linalg.lstsq(design[: len(label)], label, _RANK_CUTOFF)[0]
+    return weights, design @ weights
 
 
 def fit_series(
@@ -100,13 +146,33 @@ def fit_series(
     channels. Of equally good models the earliest wins, as does the first if none can be validated.
     """
     label = label[is_train]
-    curves = {name: found for name in channels if (found := _candidates(columns[name], is_train))}
-    all_responses = {name: np.column_stack(list(found.values())) for name, found in curves.items()}
+    grids = {name: grid for name in channels if (grid := _Grid(columns[name], is_train)).size}
+    bounds = np.cumsum([0, *(grid.size for grid in grids.values())]).tolist()
+    spans = {name: slice(*rows) for name, rows in zip(grids, pairwise(bounds))}
+    responses = np.empty((bounds[-1], len(label)))
+    for name, grid in grids.items():
+        grid.fill(responses[spans[name]])
+    ends = [int(share * len(label)) for share in _FOLD_SHARES]
+    searches = {end: _Search(label[:end], responses, spans) for end in ends}
+
+    def validation_error(baseline: np.ndarray, with_channels: bool) -> float:
+        """The squared error of forecasts from earlier days, or infinity with too few days."""
+        if ends[0] < _MIN_DAYS_PER_TERM * (baseline.shape[1] + with_channels * len(spans)):
+            return np.inf
+        error = 0.0
+        for start, stop in pairwise(ends):
+            picks = searches[start].picks(baseline) if with_channels else {}
+            _, predicted = _fit(label[:start], baseline, responses, picks)
+            error += np.sum((label - predicted)[start:stop] ** 2)
+        return error
+
     models = [
-        (terms, np.column_stack([columns[term][is_train] for term in terms]), responses)
-        for terms, responses in product(baselines, [{}, all_responses])
+        (terms, np.column_stack([columns[term][is_train] for term in terms]), with_channels)
+        for terms, with_channels in product(baselines, [False, True])
     ]
-    terms, *model = min(models, key=lambda model: _validation_error(label, *model[1:]))
-    picks, weights = _fit(label, *model)
+    terms, baseline, with_channels = min(models, key=lambda model: validation_error(*model[1:]))
+    picks = searches[len(label)].picks(baseline) if with_channels else {}
+    curves = {name: grids[name].curve(pick - spans[name].start) for name, pick in picks.items()}
+    weights, _ = _fit(label, baseline, responses, picks)
     for term, weight in zip([*terms, *picks], weights):
-        yield term, weight, list(curves[term])[picks[term]] if term in picks else Curve()
+        yield term, weight, curves.get(term, Curve())

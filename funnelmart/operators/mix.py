@@ -95,24 +95,33 @@ def free_channel_adstock(
 
 
 def with_weeks_of_adstock(
-    days: DataFrame, series: Sequence[str], weeks: Mapping[str, int]
+    days: DataFrame,
+    series: Sequence[str],
+    weeks: Mapping[str, int],
+    suffixes: Sequence[str] = ("",),
 ) -> DataFrame:
     """Add a column per entry of ``weeks`` that carries ``spend`` over that many weeks.
 
     ``days`` has a row for every calendar day of each series, and the series' ``decay``. The days
     of a week are added up first and then the weeks, so eight weeks take 13 lags and not 55.
+    Several spends share the windows if their columns are told apart by ``suffixes``.
     """
     in_time = Window.partitionBy(*series).orderBy("date")
 
-    def carried(column: str, lags: range) -> Column:
-        return add_up(F.pow("decay", lag) * F.lag(column, lag, 0).over(in_time) for lag in lags)
+    def carried(column: str, suffix: str, lags: range) -> Column:
+        return add_up(
+            F.pow(f"decay{suffix}", lag) * F.lag(column + suffix, lag, 0).over(in_time)
+            for lag in lags
+        )
 
-    spans = {name: range(0, count * DAYS_PER_WEEK, DAYS_PER_WEEK) for name, count in weeks.items()}
-    return (
-        days.withColumn("_week", carried("spend", range(DAYS_PER_WEEK)))
-        .withColumns({name: carried("_week", lags) for name, lags in spans.items()})
-        .drop("_week")
-    )
+    week = range(DAYS_PER_WEEK)
+    weekly = {f"_week{suffix}": carried("spend", suffix, week) for suffix in suffixes}
+    spans = {
+        name + suffix: carried("_week", suffix, range(0, count * DAYS_PER_WEEK, DAYS_PER_WEEK))
+        for name, count in weeks.items()
+        for suffix in suffixes
+    }
+    return days.withColumns(weekly).withColumns(spans).drop(*weekly)
 
 
 def series_spend(reports: DataFrame) -> DataFrame:

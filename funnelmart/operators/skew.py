@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 # Session setting: a key with no more rows than this is never worth splitting.
 MIN_HOT_ROWS = "spark.funnelmart.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 25_000
+# Session setting: about how many rows one task sorts or aggregates after ``in_bounded_tasks``.
+ROWS_PER_TASK = "spark.funnelmart.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 250_000
 
 # An oversized key holds up its stage once it has this many rows, or this share of all rows.
 _SLOW_ROWS = 1_000_000
@@ -35,6 +38,11 @@ def min_hot_rows(spark: SparkSession) -> int:
     return max(int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS))), 1)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows that one task should hold in memory."""
+    return max(int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK))), 1)
+
+
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
@@ -110,6 +118,19 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys(keys=(), buckets=1, splits={}, partitions=1)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle by ``keys`` so that a larger table gets more tasks, and not larger ones.
+
+    Spark never adds shuffle partitions, and merges them by their compressed size, which is a
+    fraction of what sorts and aggregations hold. It may do so only while one task per core will do.
+    """
+    spark = rows.sparkSession
+    needed, usual = math.ceil(row_count / rows_per_task(spark)), shuffle_partitions(spark)
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(max(needed, usual), *keys)
+
+
 def clustered(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Shuffle once by ``keys``, so that later aggregations and windows within a key need not.
 

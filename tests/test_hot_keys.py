@@ -16,7 +16,7 @@ from funnelmart.operators.joins import (
     with_true_size,
     without_keys,
 )
-from funnelmart.operators.skew import HotKeys
+from funnelmart.operators.skew import ROWS_PER_TASK, HotKeys, in_bounded_tasks
 from tests.support import bag, frame, session_settings
 
 ROWS = 6000
@@ -50,6 +50,14 @@ def test_even_keys_are_not_hot(spark):
     assert not HotKeys.measure(spark.range(ROWS), ["id"])
 
 
+@pytest.mark.parametrize("size", [ROWS // 4, ROWS])
+def test_a_larger_table_gets_more_tasks_and_not_larger_ones(spark, size):
+    with session_settings(spark, {ROWS_PER_TASK: "150"}):
+        shuffled = in_bounded_tasks(spark.range(size), ["id"], size)
+    assert shuffled.count() == size
+    assert largest_share(shuffled) * ROWS < 2 * 150
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_spreads_a_hot_key(skewed, how):
     lookup = skewed.where("key % 3 != 0").groupBy("key").agg(F.min("value").alias("least"))

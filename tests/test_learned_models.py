@@ -121,6 +121,19 @@ def test_mix_model_recovers_planted_curves(spark):
     assert curves.loc[["google", "events"]].values.tolist() == [[0.3, 1.0], [0.8, 2.0]]
 
 
+def test_days_are_split_into_components_after_all_shuffles_and_windows(spark, capsys):
+    columns = "series bigint, date date, total_revenue double, google double"
+    rows = [(market, f"2025-01-{n:02d}", 70.0, 5.0) for market in (1, 2) for n in range(1, 11)]
+    _, split = fit_and_split(frame(spark, columns, rows), ["google"])
+    split.explain()
+    # A plan is printed from its last step to its first.
+    after, _, before = capsys.readouterr().out.partition("Generate")
+    assert "Exchange" not in after and "Window" not in after
+    assert "Expand" not in before and "Generate" not in before
+    found = bag(split.select("component", F.round("contribution", 6), "exposure"))
+    assert found == bag([("baseline", 70, None), ("google", 0, 5), ("residual", 0, None)] * 20)
+
+
 def test_mix_model_predicts_later_days_better_than_the_training_mean(spark, large_tables):
     days = mix.mmm_channel_contributions(spark, large_tables).where("component = 'residual'")
     later, earlier = (rows for _, rows in days.toPandas().groupby("is_train"))
