@@ -59,6 +59,7 @@ class HotKeys:
     buckets: int
     splits: Mapping[int, int]
     partitions: int
+    row_count: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> "HotKeys":
@@ -81,7 +82,8 @@ class HotKeys:
         }
         if splits:
             log.info("Splitting about %d hot values of %s", len(splits), ", ".join(keys))
-        return cls(tuple(keys), buckets, splits, min(partitions, math.ceil(4 * total / limit)))
+        spread_over = min(partitions, math.ceil(4 * total / limit))
+        return cls(tuple(keys), buckets, splits, spread_over, total)
 
     def __bool__(self) -> bool:
         return bool(self.splits)
@@ -138,4 +140,4 @@ def clustered(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None)
     """
     if hot is None:
         hot = HotKeys.measure(rows, keys)
-    return rows if hot else rows.repartition(*keys)
+    return rows if hot else in_bounded_tasks(rows, keys, hot.row_count)

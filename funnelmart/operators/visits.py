@@ -4,6 +4,7 @@ Both results can be brought up to date with new rows that are dated any time.
 """
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from funnelmart.functions.columns import all_present
 from funnelmart.functions.dates import wall_clock
 from funnelmart.operators.joins import lookup_join
 from funnelmart.operators.journeys import TOUCH_ORDER
-from funnelmart.operators.skew import HotKeys, clustered
+from funnelmart.operators.skew import HotKeys, clustered, rows_per_task
 
 SESSION_KEY = ["user_id", "session_start"]
 MATCH_KEY = ["conversion_id", "conversion_date", "user_id"]
@@ -57,15 +58,17 @@ def session_changes(known: DataFrame, arrivals: DataFrame, gap: dt.timedelta) ->
     """The sessions that new ``touches_as_sessions`` start, extend or fuse. Copies count once.
 
     A ``known`` session that has become part of another comes back with ``is_absorbed`` set.
+    Users with too many pieces for one task are shrunk to bursts first, after which none is hot.
     """
     is_absorbed, is_new = F.col(IS_ABSORBED), F.col("is_new")
     pieces = known.withColumn("is_new", F.lit(False)).unionByName(
         arrivals.withColumn("is_new", F.lit(True))
     )
-    hot = HotKeys.measure(arrivals, ["user_id"])
-    pieces = clustered(pieces, ["user_id"], hot).distinct()
+    hot = HotKeys.measure(pieces, ["user_id"], rows_per_task(pieces.sparkSession))
     if hot:
-        pieces = _bursts(pieces, gap)
+        crowded = pieces.where(hot.is_hot).distinct()
+        pieces = pieces.where(~hot.is_hot).unionByName(_bursts(crowded, gap))
+    pieces = clustered(pieces, ["user_id"], replace(hot, splits={})).distinct()
     in_time = Window.partitionBy("user_id").orderBy("session_start", ENTRY_TOUCH)
     busy_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     carries_on = F.col("session_start") - busy_until <= gap

@@ -1,5 +1,6 @@
 """Splitting hot keys spreads their rows and changes no result."""
 
+import datetime as dt
 import random
 import statistics
 from collections import Counter
@@ -16,7 +17,9 @@ from funnelmart.operators.joins import (
     with_true_size,
     without_keys,
 )
-from funnelmart.operators.skew import ROWS_PER_TASK, HotKeys, in_bounded_tasks
+from funnelmart.operators.skew import ROWS_PER_TASK, HotKeys, clustered, in_bounded_tasks
+from funnelmart.operators.visits import session_changes, touches_as_sessions
+from funnelmart.sources.raw import TOUCHPOINTS
 from tests.support import bag, frame, session_settings
 
 ROWS = 6000
@@ -58,6 +61,23 @@ def test_a_larger_table_gets_more_tasks_and_not_larger_ones(spark, size):
     assert largest_share(shuffled) * ROWS < 2 * 150
 
 
+def test_clustering_bounds_the_rows_of_a_task(spark):
+    with session_settings(spark, {ROWS_PER_TASK: "150"}):
+        assert largest_share(clustered(spark.range(ROWS), ["id"])) * ROWS < 2 * 150
+
+
+@pytest.mark.parametrize("shared_touches", [0, ROWS // 2])
+def test_sessions_are_formed_in_tasks_of_bounded_size(spark, shared_touches):
+    start, second = dt.datetime(2025, 1, 1), dt.timedelta(seconds=1)
+    users = ["shared" if n < shared_touches else f"user {n // 3}" for n in range(ROWS)]
+    touches = [(n, user, start + n * second) for n, user in enumerate(users)]
+    arrivals = touches_as_sessions(frame(spark, TOUCHPOINTS, touches + touches[::10]))
+    with session_settings(spark, {ROWS_PER_TASK: "300"}):
+        sessions = session_changes(arrivals.limit(0), arrivals, dt.timedelta(minutes=30))
+    assert bag(sessions.select("user_id", "touches")) == bag(Counter(users).items())
+    assert 3 * largest_share(sessions) * ROWS < 2 * 300
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_spreads_a_hot_key(skewed, how):
     lookup = skewed.where("key % 3 != 0").groupBy("key").agg(F.min("value").alias("least"))
